@@ -66,3 +66,32 @@ def frequent_pages_per_window(spark: SparkSession, tables_dir: str, k: int = 20,
     edits = with_window(distinct_edits(spark, tables_dir, ("ts", "title")), "ts", width)
     out = frequent_items(edits, "title", k, keys=["window_start", "window_end"])
     return out.select("window_start", "window_end", "title", "count")
+
+
+# Reference SQL (DuckDB dialect) for the exact jobs above.
+
+_EDITS_SQL = "SELECT DISTINCT * FROM edit_events"
+
+BYTES_BY_USER_SQL = f"""
+SELECT "user", count(*) AS edits, coalesce(sum(byte_diff), 0) AS bytes FROM ({_EDITS_SQL}) GROUP BY "user"
+"""
+
+FIVE_SECOND_USER_VOLUME_SQL = f"""
+WITH e AS (SELECT *, make_timestamp(epoch_us(ts) // 5000000 * 5000000) AS window_start FROM ({_EDITS_SQL}))
+SELECT "user", window_start, window_start + INTERVAL 5 SECOND AS window_end, coalesce(sum(byte_diff), 0) AS bytes
+FROM e GROUP BY "user", window_start
+"""
+
+HOURLY_CHANNEL_VOLUME_SQL = f"""
+WITH e AS (SELECT *, make_timestamp(epoch_us(ts) // 3600000000 * 3600000000) AS window_start FROM ({_EDITS_SQL}))
+SELECT channel, window_start, window_start + INTERVAL 1 HOUR AS window_end, count(*) AS edits,
+       coalesce(sum(byte_diff), 0) AS bytes
+FROM e GROUP BY channel, window_start
+"""
+
+RUNNING_USER_BYTES_SQL = f"""
+SELECT edit_id, "user",
+       coalesce(sum(byte_diff) OVER (PARTITION BY "user" ORDER BY edit_id
+                                     ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW), 0) AS running_bytes
+FROM ({_EDITS_SQL})
+"""

@@ -27,3 +27,25 @@ def segment_window_concat(spark: SparkSession, tables_dir: str, width: str = "1
     segs = delimited_segments(spark, tables_dir)
     out = tumbling_concat(segs, "ts", width, "segment", "seq", keys=["channel"], separator="->")
     return out.select("channel", "window_start", "window_end", "text")
+
+
+# Reference SQL (DuckDB dialect) for the jobs above.
+
+SEGMENTS_SQL = """
+WITH v AS (SELECT DISTINCT seq, ts, channel, value FROM value_feed WHERE value IS NOT NULL),
+     g AS (SELECT *, CAST(value = 1 AS INTEGER) AS d,
+                  sum(CAST(value = 1 AS INTEGER)) OVER (PARTITION BY channel ORDER BY seq ROWS UNBOUNDED PRECEDING)
+                      - CAST(value = 1 AS INTEGER) AS seg
+           FROM v)
+SELECT channel, max(CASE WHEN d = 1 THEN seq END) AS seq, max(CASE WHEN d = 1 THEN ts END) AS ts,
+       string_agg(CASE WHEN d = 0 THEN CAST(value AS VARCHAR) || ' ' END, '' ORDER BY seq) AS segment
+FROM g GROUP BY channel, seg HAVING max(d) = 1 AND sum(1 - d) > 0
+"""
+
+SEGMENT_WINDOWS_SQL = f"""
+WITH s AS ({SEGMENTS_SQL}),
+     w AS (SELECT *, make_timestamp(epoch_us(ts) // 1000000 * 1000000) AS window_start FROM s)
+SELECT channel, window_start, window_start + INTERVAL 1 SECOND AS window_end,
+       string_agg(segment, '->' ORDER BY seq) AS text
+FROM w GROUP BY channel, window_start
+"""

@@ -156,3 +156,42 @@ def two_source_summary_merge(
     summaries = two_feed_summaries(spark, tables_dir, feeds, k)
     merged = merge_summaries(summaries.select("item", "count"), k, [], "item", "count", "subtract_min")
     return rank_summary(merged).select("item", "count", "rank")
+
+
+# Reference SQL (DuckDB dialect, tables registered as views under their
+# names) stating what the exact jobs above return.
+
+VALID_ITEMS_SQL = """
+SELECT DISTINCT seq, ts, source, TRY_CAST(line AS BIGINT) AS item
+FROM item_lines
+WHERE regexp_full_match(line, '[+-]?[0-9]+') AND TRY_CAST(line AS BIGINT) IS NOT NULL
+"""
+
+PARSED_ITEM_LINES_SQL = """
+SELECT DISTINCT seq, ts, source,
+       CASE WHEN regexp_full_match(line, '[+-]?[0-9]+') THEN TRY_CAST(line AS BIGINT) END AS item
+FROM item_lines
+"""
+
+REJECTED_ITEM_LINES_SQL = """
+SELECT DISTINCT seq, source, line
+FROM item_lines
+WHERE NOT (regexp_full_match(line, '[+-]?[0-9]+') AND TRY_CAST(line AS BIGINT) IS NOT NULL)
+"""
+
+EXACT_ITEM_COUNTS_SQL = f"""
+WITH v AS ({VALID_ITEMS_SQL})
+SELECT item, count(*) AS count FROM v GROUP BY item
+"""
+
+HEAVY_ITEMS_SQL = f"""
+WITH v AS ({VALID_ITEMS_SQL}),
+     c AS (SELECT item, count(*) AS count FROM v GROUP BY item),
+     n AS (SELECT sum(count) AS n FROM c)
+SELECT item, count, count / n AS share FROM c, n WHERE count * 100 > n
+"""
+
+RUNNING_ITEM_COUNT_SQL = f"""
+WITH v AS ({VALID_ITEMS_SQL})
+SELECT seq, source, item, row_number() OVER (PARTITION BY source, item ORDER BY seq) AS count FROM v
+"""

@@ -89,3 +89,42 @@ def catalogue_lines_from_files(spark: SparkSession, path: str, header: str = HEA
     parsed by :func:`rivulet.functions.csv_fields` rather than by splitting."""
     lines = spark.read.text(path).withColumnRenamed("value", "line")
     return lines.where(F.col("line") != header).withColumn("file", F.input_file_name())
+
+
+# Reference SQL (DuckDB dialect) for the jobs above.
+
+_PARSED_CATALOGUE_SQL = """
+WITH b AS (SELECT line_id, line_no, regexp_extract_all(',' || line, ',("(?:[^"]|"")*"|[^,]*)', 1) AS raw
+           FROM movie_lines WHERE line_no <> 1),
+     f AS (SELECT *, list_transform(raw, lambda x: CASE WHEN length(x) >= 2 AND starts_with(x, '"')
+                                                           AND ends_with(x, '"')
+                                                      THEN replace(x[2:length(x) - 1], '""', '"') ELSE x END) AS fl
+           FROM b),
+     p AS (SELECT *, coalesce(len(fl) >= 3 AND regexp_full_match(fl[1], '[+-]?[0-9]+')
+                              AND TRY_CAST(fl[1] AS BIGINT) IS NOT NULL, false) AS valid FROM f)
+SELECT line_id, valid,
+       CASE WHEN valid THEN TRY_CAST(fl[1] AS BIGINT) END AS movie_id,
+       CASE WHEN valid THEN fl[2] END AS title,
+       CASE WHEN valid THEN fl[3] END AS genres
+FROM p
+"""
+
+CATALOGUE_VALIDATION_SQL = _PARSED_CATALOGUE_SQL
+
+_GENRE_SETS_SQL = f"""
+SELECT line_id, movie_id, title,
+       CASE WHEN regexp_replace(genres, '[|]+$', '') = '' THEN []::VARCHAR[]
+            ELSE list_sort(list_distinct(string_split(regexp_replace(genres, '[|]+$', ''), '|'))) END AS genres
+FROM ({_PARSED_CATALOGUE_SQL}) WHERE valid
+"""
+
+GENRE_SETS_SQL = f"SELECT line_id, title, genres FROM ({_GENRE_SETS_SQL})"
+
+GENRE_MOVIE_COUNTS_SQL = f"""
+SELECT genre, count(DISTINCT movie_id) AS movies
+FROM (SELECT movie_id, UNNEST(genres) AS genre FROM ({_GENRE_SETS_SQL})) GROUP BY genre
+"""
+
+ACTION_MOVIES_SQL = f"""
+SELECT line_id, movie_id, title, genres FROM ({_GENRE_SETS_SQL}) WHERE list_contains(genres, 'Action')
+"""

@@ -29,3 +29,15 @@ def category_totals(spark: SparkSession, tables_dir: str, index: int = 3) -> Dat
     are skipped."""
     fields = people_field_extract(spark, tables_dir, index).where(F.col("field").isNotNull())
     return fields.groupBy(F.col("field").alias("category")).agg(F.count(F.lit(1)).alias("count"))
+
+
+# Reference SQL (DuckDB dialect) for the jobs above.
+
+FOURTH_FIELD_SQL = """
+SELECT line_id, CASE WHEN s = '' THEN NULL ELSE string_split(s, ',')[4] END AS field
+FROM (SELECT line_id, regexp_replace(line, ',+$', '') AS s FROM (SELECT DISTINCT line_id, line FROM people_lines))
+"""
+
+CATEGORY_TOTALS_SQL = f"""
+SELECT field AS category, count(*) AS count FROM ({FOURTH_FIELD_SQL}) WHERE field IS NOT NULL GROUP BY field
+"""

@@ -50,3 +50,32 @@ def running_histogram(spark: SparkSession, tables_dir: str, max_kinds: int = 64)
     kinds = distinct_values(read_table(spark, tables_dir, TABLE), "kind", max_kinds)
     out = running_value_counts(rows, ["sensor_id"], "seq", "kind", kinds, _span(spark, tables_dir))
     return out.select("seq", "sensor_id", "counts")
+
+
+# Reference SQL (DuckDB dialect) for the jobs above.
+
+_READING_STATE_SQL = """
+SELECT seq, sensor_id, kind,
+       sum(CASE WHEN kind = 0 AND reading IS NOT NULL THEN 1 ELSE 0 END)
+           OVER (PARTITION BY sensor_id ORDER BY seq ROWS UNBOUNDED PRECEDING) AS count,
+       max(CASE WHEN kind = 0 THEN reading END)
+           OVER (PARTITION BY sensor_id ORDER BY seq ROWS UNBOUNDED PRECEDING) AS max_reading
+FROM (SELECT DISTINCT seq, sensor_id, kind, reading FROM sensor_log)
+"""
+
+RUNNING_READING_COUNT_SQL = f"SELECT seq, sensor_id, count FROM ({_READING_STATE_SQL})"
+
+RUNNING_MAX_READING_SQL = f"SELECT seq, sensor_id, max_reading FROM ({_READING_STATE_SQL})"
+
+PROBE_ANSWERS_SQL = f"""
+SELECT seq, sensor_id, kind, CASE WHEN kind = 1 THEN max_reading ELSE count END AS answer
+FROM ({_READING_STATE_SQL}) WHERE kind IN (1, 2)
+"""
+
+RUNNING_KIND_HISTOGRAM_SQL = """
+WITH s AS (SELECT DISTINCT seq, sensor_id, kind FROM sensor_log WHERE kind IS NOT NULL),
+     c AS (SELECT seq, sensor_id, kind, row_number() OVER (PARTITION BY sensor_id, kind ORDER BY seq) AS n FROM s),
+     j AS (SELECT r.seq, r.sensor_id, c.kind, max(c.n) AS n
+           FROM s r JOIN c ON c.sensor_id = r.sensor_id AND c.seq <= r.seq GROUP BY ALL)
+SELECT seq, sensor_id, map(list(kind ORDER BY kind), list(n ORDER BY kind)) AS counts FROM j GROUP BY ALL
+"""

@@ -63,3 +63,45 @@ def merge_summaries_bounded(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hourly merge by subtracting each group's k-th largest total, which
     keeps at most k - 1 items and the error bound."""
     return merge_summaries_hourly(spark, tables_dir, "bounded")
+
+
+# Reference SQL (DuckDB dialect) for the jobs above.
+
+_COUNTERS_SQL = """
+SELECT summary_id, item, max(counter) AS counter, max(k) AS k
+FROM shard_summaries WHERE item IS NOT NULL GROUP BY summary_id, item
+"""
+
+SUMMARY_MAPS_SQL = f"""
+WITH c AS ({_COUNTERS_SQL})
+SELECT summary_id, max(k) AS k, map(list(item ORDER BY item), list(counter ORDER BY item)) AS counts
+FROM c GROUP BY summary_id
+"""
+
+RANKED_SUMMARIES_SQL = f"""
+WITH c AS ({_COUNTERS_SQL})
+SELECT summary_id, item, counter,
+       CAST(row_number() OVER (PARTITION BY summary_id ORDER BY counter DESC, item) AS INTEGER) AS rank
+FROM c
+"""
+
+_HOURLY_TOTALS_SQL = """
+SELECT k, make_timestamp(epoch_us(built_at) // 3600000000 * 3600000000) AS hour_start, item, sum(counter) AS total
+FROM (SELECT DISTINCT * FROM shard_summaries)
+WHERE item IS NOT NULL AND counter > 0
+GROUP BY ALL
+"""
+
+HOURLY_MERGE_SUBTRACT_MIN_SQL = f"""
+WITH g AS ({_HOURLY_TOTALS_SQL}),
+     m AS (SELECT *, total - min(total) OVER (PARTITION BY k, hour_start) AS count FROM g)
+SELECT k, hour_start, item, count FROM m WHERE count > 0
+"""
+
+HOURLY_MERGE_BOUNDED_SQL = f"""
+WITH g AS ({_HOURLY_TOTALS_SQL}),
+     r AS (SELECT *, row_number() OVER (PARTITION BY k, hour_start ORDER BY total DESC, item) AS rn FROM g),
+     m AS (SELECT *, total - coalesce(max(CASE WHEN rn = k THEN total END) OVER (PARTITION BY k, hour_start), 0) AS count
+           FROM r)
+SELECT k, hour_start, item, count FROM m WHERE count > 0
+"""

@@ -61,3 +61,25 @@ def top_words(spark: SparkSession, tables_dir: str, n: int = 20) -> DataFrame:
 def word_frequent_items(spark: SparkSession, tables_dir: str, k: int = 100) -> DataFrame:
     """Approximate frequent words with at most ``k - 1`` counters."""
     return frequent_items(words_of(distinct_lines(spark, tables_dir)), "word", k).select("word", "count")
+
+
+# Reference SQL (DuckDB dialect) for the exact jobs above.
+
+_LINE_TOKENS_SQL = """
+SELECT line_id, list_filter(regexp_split_to_array(lower(line), '[^A-Za-z0-9_]+'), lambda w: w <> '') AS toks
+FROM (SELECT DISTINCT line_id, line FROM text_lines)
+"""
+
+LINE_TOKENS_SQL = f"""
+SELECT line_id, CAST(UNNEST(generate_series(0, len(toks) - 1)) AS INTEGER) AS pos, UNNEST(toks) AS token
+FROM ({_LINE_TOKENS_SQL})
+"""
+
+WORD_COUNTS_SQL = f"""
+SELECT word, count(*) AS count FROM (SELECT UNNEST(toks) AS word FROM ({_LINE_TOKENS_SQL})) GROUP BY word
+"""
+
+TOP_WORDS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY count DESC, word) AS INTEGER) AS rank, word, count
+FROM ({WORD_COUNTS_SQL}) ORDER BY count DESC, word LIMIT 20
+"""
