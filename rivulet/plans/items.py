@@ -158,6 +158,17 @@ def two_source_summary_merge(
     return rank_summary(merged).select("item", "count", "rank")
 
 
+def windowed_frequent_items(spark: SparkSession, tables_dir: str, k: int = 3, width: str = "3 seconds") -> DataFrame:
+    """Batch form of the windowed frequent-items stream: one never-reset
+    summary over the whole stream in ``seq`` order, traced per row; per
+    window each item's last count minus the window minimum, as one map.
+    A single summary is inherently one ordered pass; the keyed forms scale
+    out."""
+    items = valid_items(item_lines(spark, tables_dir), ("seq", "ts"))
+    trace = frequent_items_trace(items, "item", "seq", k, carry=["ts"])
+    return last_count_maps(trace, "ts", width, "seq").select("window_start", "window_end", "counts")
+
+
 # Reference SQL (DuckDB dialect, tables registered as views under their
 # names) stating what the exact jobs above return.
 

@@ -16,3 +16,24 @@ def kafka_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every record once, with key and value decoded as UTF-8 text."""
     records = read_table(spark, tables_dir, TABLE).dropDuplicates(POSITION)
     return decode_records(records)
+
+
+def kafka_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Batch form of the message word count: words of every decoded value,
+    counted per topic."""
+    from pyspark.sql import functions as F
+
+    from rivulet.functions import tokens
+
+    values = kafka_decode(spark, tables_dir).where(F.col("value").isNotNull())
+    words = values.select("topic", F.explode(tokens("value")).alias("word"))
+    return words.groupBy("topic", "word").agg(F.count(F.lit(1)).alias("count"))
+
+
+def kafka_echo(spark: SparkSession, tables_dir: str, topic: str = "clickstream", prefix: str = "hi: ") -> DataFrame:
+    """Batch form of the echo job: every message of one topic, prefixed."""
+    from pyspark.sql import functions as F
+
+    records = read_table(spark, tables_dir, TABLE).where(F.col("topic") == topic).dropDuplicates(POSITION)
+    decoded = decode_records(records).where(F.col("value").isNotNull())
+    return decoded.select("partition", "offset", F.concat(F.lit(prefix), F.col("value")).alias("message"))

@@ -31,6 +31,23 @@ def category_totals(spark: SparkSession, tables_dir: str, index: int = 3) -> Dat
     return fields.groupBy(F.col("field").alias("category")).agg(F.count(F.lit(1)).alias("count"))
 
 
+def category_running_count(spark: SparkSession, tables_dir: str, index: int = 3) -> DataFrame:
+    """Batch form of the category stream: for every kept line, the number of
+    kept lines with its category up to it in ``line_id`` order."""
+    from rivulet.operators.running import running_aggregates, suggest_block_span
+
+    fields = people_field_extract(spark, tables_dir, index).where(F.col("field").isNotNull())
+    span = suggest_block_span(read_table(spark, tables_dir, TABLE).select("line_id"), "line_id")
+    out = running_aggregates(
+        fields.withColumnRenamed("field", "category"),
+        ["category"],
+        "line_id",
+        {"running_count": ("sum", F.lit(1).cast("bigint"))},
+        span,
+    )
+    return out.select("line_id", "category", "running_count")
+
+
 # Reference SQL (DuckDB dialect) for the jobs above.
 
 FOURTH_FIELD_SQL = """

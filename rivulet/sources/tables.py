@@ -47,20 +47,23 @@ def stream_table(
     name: str | None = None,
     schema: str | None = None,
     max_files_per_trigger: int | None = None,
+    glob: str | None = None,
 ) -> DataFrame:
     """Read Parquet files landing in ``source_dir`` as a stream.
 
-    With ``name`` only the file ``<name>.parquet`` of a shared folder is read
-    (a file stream needs a folder, not a file path); without it every Parquet
-    file in the folder is. ``schema`` defaults to the table's fixed schema.
+    ``glob`` selects the files (by default ``<name>.parquet``, so one table
+    of a shared folder can be streamed; a file stream needs a folder, not a
+    file path). ``schema`` defaults to the table's fixed schema.
+    ``max_files_per_trigger`` bounds the size of each micro-batch.
     """
     if schema is None:
         if name is None or name not in SCHEMAS:
             raise ValueError("a schema is required for streams of unknown tables")
         schema = SCHEMAS[name]
     reader = spark.readStream.schema(schema)
-    if name is not None:
-        reader = reader.option("pathGlobFilter", f"{name}.parquet")
+    pattern = glob or (f"{name}.parquet" if name else None)
+    if pattern:
+        reader = reader.option("pathGlobFilter", pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(source_dir)
