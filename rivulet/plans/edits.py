@@ -95,3 +95,7 @@ SELECT edit_id, "user",
                                      ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW), 0) AS running_bytes
 FROM ({_EDITS_SQL})
 """
+
+DISTINCT_EDITS_SQL = _EDITS_SQL
+
+ALL_EDITS_SQL = "SELECT * FROM edit_events"

@@ -169,6 +169,36 @@ def windowed_frequent_items(spark: SparkSession, tables_dir: str, k: int = 3, wi
     return last_count_maps(trace, "ts", width, "seq").select("window_start", "window_end", "counts")
 
 
+
+def upsert_source_summaries(
+    spark: SparkSession, tables_dir: str, store_dir: str | None = None, k: int = 100, days: list | None = None
+) -> DataFrame:
+    """Keep a stored table of per-feed summaries current, one UTC day at a
+    time in ascending order. The summaries of all pending days are built in
+    one parallel pass (per feed and day) and staged; each day's summary is
+    then merged into the stored table with the bounded rule, giving one
+    stored version per day within the ``n/k`` bound of all days so far.
+    Days already merged are skipped, so rerunning a day leaves the table as
+    it is. Returns the stored table after the last day."""
+    from rivulet.sources.summary_store import SummaryStore
+    from rivulet.sources.tables import materialize
+
+    path = store_dir or work_path(spark, "source_summaries")
+    store = SummaryStore(spark, path, ["source"], "BIGINT", k)
+    items = valid_items(item_lines(spark, tables_dir)).withColumn("day", F.window("ts", "1 day").start)
+    done = store.merged_days()
+    if days is None:
+        days = [r.day for r in items.select("day").distinct().collect()]
+    pending = sorted(d for d in days if d not in done)
+    if pending:
+        todo = items.where(F.col("day").isin(*pending))
+        staged = materialize(
+            frequent_items(todo, "item", k, keys=["source", "day"]), f"{path}/staging/run-{store.version():06d}"
+        )
+        for day in pending:
+            store.merge_day(day, staged.where(F.col("day") == F.lit(day)).drop("day"))
+    return store.current()
+
 # Reference SQL (DuckDB dialect, tables registered as views under their
 # names) stating what the exact jobs above return.
 

@@ -58,3 +58,8 @@ FROM (SELECT line_id, regexp_replace(line, ',+$', '') AS s FROM (SELECT DISTINCT
 CATEGORY_TOTALS_SQL = f"""
 SELECT field AS category, count(*) AS count FROM ({FOURTH_FIELD_SQL}) WHERE field IS NOT NULL GROUP BY field
 """
+
+CATEGORY_RUNNING_COUNT_SQL = f"""
+SELECT line_id, field AS category, row_number() OVER (PARTITION BY field ORDER BY line_id) AS running_count
+FROM ({FOURTH_FIELD_SQL}) WHERE field IS NOT NULL
+"""
