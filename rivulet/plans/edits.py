@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rivulet.operators.dedup import drop_redelivered
 from rivulet.operators.frequent import frequent_items
 from rivulet.operators.running import running_aggregates, suggest_block_span
 from rivulet.operators.windows import tumbling_sum, with_window
@@ -19,7 +20,7 @@ TABLE = "edit_events"
 
 def distinct_edits(spark: SparkSession, tables_dir: str, columns: tuple[str, ...]) -> DataFrame:
     edits = read_table(spark, tables_dir, TABLE).select("edit_id", *[c for c in columns if c != "edit_id"])
-    return edits.dropDuplicates(["edit_id"])
+    return drop_redelivered(edits)
 
 
 def edit_bytes_by_user(spark: SparkSession, tables_dir: str) -> DataFrame:

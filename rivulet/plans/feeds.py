@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rivulet.operators.dedup import drop_redelivered
 from rivulet.operators.running import suggest_block_span
 from rivulet.operators.segments import split_on_delimiter
 from rivulet.operators.windows import tumbling_concat
@@ -16,7 +17,7 @@ TABLE = "value_feed"
 def delimited_segments(spark: SparkSession, tables_dir: str, delimiter: int = 1) -> DataFrame:
     """Closed, non-empty segments of each channel as space-terminated text."""
     raw = read_table(spark, tables_dir, TABLE)
-    rows = raw.select("seq", "ts", "channel", "value").dropDuplicates(["seq"])
+    rows = drop_redelivered(raw.select("seq", "ts", "channel", "value"))
     span = suggest_block_span(raw.select("seq"), "seq")
     segs = split_on_delimiter(rows, ["channel"], "seq", "value", span, delimiter, carry=["ts"])
     return segs.select("channel", "seq", "ts", "segment")

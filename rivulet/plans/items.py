@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.functions import is_plain_integer, parse_long
+from rivulet.operators.dedup import drop_redelivered
 from rivulet.operators.frequent import (
     frequent_items,
     frequent_items_final,
@@ -34,7 +35,7 @@ def item_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 def valid_items(lines: DataFrame, columns: tuple[str, ...] = ("seq", "ts", "source")) -> DataFrame:
     """One row per distinct ``seq`` with a valid line: ``columns`` plus ``item``."""
     parsed = lines.select(*columns, parse_long("line").alias("item")).where(F.col("item").isNotNull())
-    return parsed.dropDuplicates(["seq"])
+    return drop_redelivered(parsed)
 
 
 def seq_block_span(spark: SparkSession, tables_dir: str, rows_per_block: int = 1 << 20) -> int:
@@ -45,7 +46,7 @@ def parse_item_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every distinct delivery with its item parsed leniently (NULL when the
     line is not a plain 64-bit integer)."""
     lines = item_lines(spark, tables_dir)
-    return lines.select("seq", "ts", "source", parse_long("line").alias("item")).dropDuplicates(["seq"])
+    return drop_redelivered(lines.select("seq", "ts", "source", parse_long("line").alias("item")))
 
 
 def item_parse_rejects(spark: SparkSession, tables_dir: str, quarantine_path: str | None = None) -> DataFrame:
@@ -53,7 +54,7 @@ def item_parse_rejects(spark: SparkSession, tables_dir: str, quarantine_path: st
     exactly as given, and return the quarantine table."""
     path = quarantine_path or work_path(spark, "quarantine", "item_lines")
     lines = item_lines(spark, tables_dir)
-    rejects = lines.where(~is_plain_integer("line")).select("seq", "source", "line").dropDuplicates(["seq"])
+    rejects = drop_redelivered(lines.where(~is_plain_integer("line")).select("seq", "source", "line"))
     rejects.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rivulet.operators.dedup import drop_redelivered
 from rivulet.sources.kafka import decode_records
 from rivulet.sources.tables import read_table
 
@@ -14,7 +15,7 @@ POSITION = ["topic", "partition", "offset"]
 
 def kafka_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every record once, with key and value decoded as UTF-8 text."""
-    records = read_table(spark, tables_dir, TABLE).dropDuplicates(POSITION)
+    records = drop_redelivered(read_table(spark, tables_dir, TABLE))
     return decode_records(records)
 
 
@@ -34,6 +35,6 @@ def kafka_echo(spark: SparkSession, tables_dir: str, topic: str = "clickstream",
     """Batch form of the echo job: every message of one topic, prefixed."""
     from pyspark.sql import functions as F
 
-    records = read_table(spark, tables_dir, TABLE).where(F.col("topic") == topic).dropDuplicates(POSITION)
+    records = drop_redelivered(read_table(spark, tables_dir, TABLE).where(F.col("topic") == topic))
     decoded = decode_records(records).where(F.col("value").isNotNull())
     return decoded.select("partition", "offset", F.concat(F.lit(prefix), F.col("value")).alias("message"))

@@ -9,13 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.functions import field_at
+from rivulet.operators.dedup import drop_redelivered
 from rivulet.sources.tables import read_table
 
 TABLE = "people_lines"
 
 
 def distinct_people_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, TABLE).select("line_id", "ts", "line").dropDuplicates(["line_id"])
+    return drop_redelivered(read_table(spark, tables_dir, TABLE).select("line_id", "line"))
 
 
 def people_field_extract(spark: SparkSession, tables_dir: str, index: int = 3) -> DataFrame:

@@ -7,6 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rivulet.operators.dedup import drop_redelivered
 from rivulet.operators.probes import answer_probes, running_reading_stats
 from rivulet.operators.running import distinct_values, running_value_counts, suggest_block_span
 from rivulet.sources.tables import read_table
@@ -15,7 +16,7 @@ TABLE = "sensor_log"
 
 
 def distinct_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, TABLE).select("seq", "sensor_id", "kind", "reading").dropDuplicates(["seq"])
+    return drop_redelivered(read_table(spark, tables_dir, TABLE).select("seq", "sensor_id", "kind", "reading"))
 
 
 def _span(spark: SparkSession, tables_dir: str) -> int:

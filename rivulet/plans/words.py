@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rivulet.functions import tokens
+from rivulet.operators.dedup import drop_redelivered
 from rivulet.operators.frequent import frequent_items
 from rivulet.session import work_path
 from rivulet.sources.files import read_lines
@@ -16,7 +17,7 @@ TABLE = "text_lines"
 
 
 def distinct_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, TABLE).select("line_id", "line").dropDuplicates(["line_id"])
+    return drop_redelivered(read_table(spark, tables_dir, TABLE).select("line_id", "line"))
 
 
 def words_of(lines: DataFrame, line: str = "line") -> DataFrame:
