@@ -285,16 +285,28 @@ def _merge_global(totals: DataFrame, k, item: str, count: str, mode: str) -> Dat
     return totals.withColumn(count, F.col(count) - cut).where(F.col(count) > 0)
 
 
-def frequent_items(df: DataFrame, item: str, k: int, keys: Sequence[str] = (), fanin: int = 256) -> DataFrame:
+def frequent_items(
+    df: DataFrame, item: str, k: int, keys: Sequence[str] = (), fanin: int = 256, partitions: int | None = None
+) -> DataFrame:
     """Frequent items per key with at most ``k - 1`` counters each:
     ``(keys..., item, count)`` with ``true - n/k <= count <= true``, and every
     item above ``n/k`` present. Summaries are built per partition and merged
     in a tree of fan-in ``fanin``, so the final merge sees a bounded number of
-    counters however many partitions the input has."""
+    counters however many partitions the input has.
+
+    ``partitions`` bounds the number of input partitions (by default the
+    session's shuffle partitions or default parallelism, whichever is larger,
+    which holds for any input coming out of a shuffle). It only shapes the
+    tree; any tree gives a summary within the bound. Counting partitions
+    exactly would run the upstream stages of an adaptive plan twice.
+    """
     keys = list(keys)
     partials = partial_summaries(df, item, k, keys)
-    parts = max(1, df.rdd.getNumPartitions())
-    level = partials
+    spark = df.sparkSession
+    if partitions is None:
+        shuffle = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+        partitions = max(shuffle, spark.sparkContext.defaultParallelism)
+    level, parts = partials, max(1, partitions)
     while parts > fanin:
         level = level.withColumn("part", F.floor(F.col("part") / fanin).cast("int"))
         level = merge_summaries(level, k, [*keys, "part"], item, "count", "bounded")

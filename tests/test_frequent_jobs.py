@@ -143,7 +143,7 @@ def test_bound_holds_with_many_partitions(spark):
     v = brute.valid_items(d)
     exact = Counter(v.item.tolist())
     df = items.valid_items(items.item_lines(spark, d), ("seq",)).repartition(64)
-    got = {r.item: r["count"] for r in frequent_items(df, "item", 100, fanin=8).collect()}
+    got = {r.item: r["count"] for r in frequent_items(df, "item", 100, fanin=8, partitions=64).collect()}
     _check_bound(got, exact, 100)
 
 

@@ -44,7 +44,7 @@ def test_parallel_summary_bound_with_a_hot_item(spark):
     rng = np.random.default_rng(7)
     items = np.where(rng.random(20000) < 0.3, 5, rng.integers(0, 5000, 20000))
     df = spark.createDataFrame(pd.DataFrame({"item": items.astype("int64")})).repartition(37)
-    got = {r.item: r["count"] for r in frequent_items(df, "item", 20, fanin=4).collect()}
+    got = {r.item: r["count"] for r in frequent_items(df, "item", 20, fanin=4, partitions=37).collect()}
     exact = Counter(items.tolist())
     n = len(items)
     assert len(got) <= 19
