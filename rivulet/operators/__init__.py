@@ -13,6 +13,7 @@ from rivulet.operators.frequent import (
 )
 from rivulet.operators.probes import answer_probes, running_reading_stats
 from rivulet.operators.running import (
+    block_plan,
     block_of,
     distinct_values,
     running_aggregates,
@@ -42,6 +43,7 @@ __all__ = [
     "running_value_counts",
     "split_on_delimiter",
     "suggest_block_span",
+    "block_plan",
     "summary_to_map",
     "tumbling_concat",
     "tumbling_sum",

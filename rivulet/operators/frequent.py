@@ -62,58 +62,69 @@ def _type_of(df: DataFrame, column: str) -> str:
 # ---------------------------------------------------------------------------
 
 
-def _trace_rows(
-    keys: list[str], item: str, order: str, carry: list[str], capacity: int, final_only: bool, flush_rows: int = 65536
+def _trace_rows(keys: list[str], item: str, order: str, carry: list[str], capacity: int, final_only: bool):
+    """Scan process for ordered summaries. State starts empty for every key,
+    or from the run's ``_start_items``/``_start_counts`` columns when
+    ``seeded`` (see :mod:`rivulet.operators.replay`)."""
+    return _summary_scan(keys, item, order, carry, capacity, final_only, seeded=False)
+
+
+def _summary_scan(
+    keys: list[str], item: str, order: str, carry: list[str], capacity: int, final_only: bool, seeded: bool
 ):
     sentinel = object()
+    emit_cols = [*keys, order, *carry]
 
-    def process(runs: Iterator[tuple[tuple, pd.DataFrame]]) -> Iterator[pd.DataFrame]:
+    def process(runs) -> Iterator[pd.DataFrame]:
         current = sentinel
         counters: dict = {}
         finals: list[tuple] = []
-        pieces: list[pd.DataFrame] = []
-        pending = 0
-
-        def flush_finals():
-            if current is not sentinel:
-                for it, c in counters.items():
-                    finals.append((*current, it, c))
+        batch, items, idx, out_items, out_counts = None, None, [], [], []
 
-        for key, chunk in runs:
+        def flush():
+            if idx:
+                piece = batch[emit_cols].iloc[idx].reset_index(drop=True)
+                piece[item] = out_items
+                piece["count"] = np.asarray(out_counts, dtype=np.int64)
+                return piece
+            return None
+
+        for key, pdf, start, end in runs:
+            if pdf is not batch:
+                if not final_only and batch is not None:
+                    piece = flush()
+                    if piece is not None:
+                        yield piece
+                batch, items = pdf, pdf[item].tolist()
+                idx, out_items, out_counts = [], [], []
             if key != current:
-                if final_only:
-                    flush_finals()
+                if final_only and current is not sentinel:
+                    finals.extend((*current[: len(keys)], it, c) for it, c in counters.items())
                 current = key
-                counters = {}
-            items = chunk[item].tolist()
+                if seeded:
+                    first = pdf.iloc[start]
+                    counters = dict(zip(list(first["_start_items"]), [int(c) for c in first["_start_counts"]]))
+                else:
+                    counters = {}
             if final_only:
-                for x in items:
+                for x in items[start:end]:
                     misra_gries_update(counters, x, capacity)
                 continue
-            idx: list[int] = []
-            out_items: list = []
-            out_counts: list[int] = []
-            for i, x in enumerate(items):
-                misra_gries_update(counters, x, capacity)
+            for i in range(start, end):
+                misra_gries_update(counters, items[i], capacity)
                 for it, c in counters.items():
                     idx.append(i)
                     out_items.append(it)
                     out_counts.append(c)
-            if idx:
-                piece = chunk[[*keys, order, *carry]].iloc[idx].reset_index(drop=True)
-                piece[item] = out_items
-                piece["count"] = np.asarray(out_counts, dtype=np.int64)
-                pieces.append(piece)
-                pending += len(piece)
-            if pending >= flush_rows:
-                yield pd.concat(pieces, ignore_index=True)
-                pieces, pending = [], 0
         if final_only:
-            flush_finals()
+            if current is not sentinel:
+                finals.extend((*current[: len(keys)], it, c) for it, c in counters.items())
             if finals:
                 yield pd.DataFrame(finals, columns=[*keys, item, "count"])
-        elif pieces:
-            yield pd.concat(pieces, ignore_index=True)
+        elif batch is not None:
+            piece = flush()
+            if piece is not None:
+                yield piece
 
     return process
 
@@ -125,25 +136,39 @@ def frequent_items_trace(
     k: int,
     keys: Sequence[str] = (),
     carry: Sequence[str] = (),
+    block_span: int | None = None,
 ) -> DataFrame:
     """Update a summary per key on each row, in ``order``, and emit every live
     counter after each update: ``(keys..., order, carry..., item, count)``.
 
     A row after which no counter is live emits nothing. Rows with a NULL item
-    are skipped. ``order`` must be unique within a key.
+    are skipped. ``order`` must be unique within a key. With ``block_span``
+    the keys' rows are replayed in parallel blocks of that many order units
+    (:mod:`rivulet.operators.replay`), with the same result.
     """
     keys, carry = list(keys), list(carry)
+    if block_span:
+        from rivulet.operators.replay import replay_summaries
+
+        return replay_summaries(df, item, order, k, keys, block_span, carry=carry)
     src = df.where(F.col(item).isNotNull()).select(*keys, order, *carry, item)
     fields = [f"`{c}` {_type_of(src, c)}" for c in [*keys, order, *carry, item]]
     schema = ", ".join([*fields, "count BIGINT"])
     return ordered_scan(src, keys, order, _trace_rows(keys, item, order, carry, k - 1, False), schema)
 
 
-def frequent_items_final(df: DataFrame, item: str, order: str, k: int, keys: Sequence[str] = ()) -> DataFrame:
+def frequent_items_final(
+    df: DataFrame, item: str, order: str, k: int, keys: Sequence[str] = (), block_span: int | None = None
+) -> DataFrame:
     """The summary of each key after all its rows, in ``order``: one row per
     counter left, ``(keys..., item, count)``. Keys whose summary ends empty
-    give no row."""
+    give no row. ``block_span`` replays in parallel blocks as in
+    :func:`frequent_items_trace`."""
     keys = list(keys)
+    if block_span:
+        from rivulet.operators.replay import replay_summaries
+
+        return replay_summaries(df, item, order, k, keys, block_span, final_only=True)
     src = df.where(F.col(item).isNotNull()).select(*keys, order, item)
     fields = [f"`{c}` {_type_of(src, c)}" for c in [*keys, item]]
     schema = ", ".join([*fields, "count BIGINT"])

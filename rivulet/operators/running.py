@@ -31,14 +31,21 @@ def block_of(order: str | Column, span: int) -> Column:
     return ((o - F.pmod(o, F.lit(span))) / F.lit(span)).cast("bigint")
 
 
-def suggest_block_span(df: DataFrame, order: str, rows_per_block: int = 1 << 20) -> int:
-    """A block width in order units that holds about ``rows_per_block`` rows,
-    from the order column's range and row count (one small aggregate job)."""
+def block_plan(df: DataFrame, order: str, rows_per_block: int = 1 << 20) -> tuple[int, int]:
+    """``(span, blocks)``: a block width in order units that holds about
+    ``rows_per_block`` rows, from the order column's range and row count (one
+    small aggregate job), and the number of blocks it gives."""
     row = df.agg(F.min(order).alias("lo"), F.max(order).alias("hi"), F.count(order).alias("n")).first()
     if row is None or not row["n"]:
-        return 1
-    spread = int(row["hi"]) - int(row["lo"]) + 1
-    return max(1, spread * rows_per_block // int(row["n"]))
+        return 1, 0
+    lo, hi, n = int(row["lo"]), int(row["hi"]), int(row["n"])
+    span = max(1, (hi - lo + 1) * rows_per_block // n)
+    return span, (hi // span) - (lo // span) + 1
+
+
+def suggest_block_span(df: DataFrame, order: str, rows_per_block: int = 1 << 20) -> int:
+    """A block width in order units that holds about ``rows_per_block`` rows."""
+    return block_plan(df, order, rows_per_block)[0]
 
 
 _AGGS = {"sum": F.sum, "max": F.max, "min": F.min}

@@ -27,11 +27,13 @@ def _none_if_na(v):
     return v.item() if hasattr(v, "item") else v
 
 
-def key_runs(batches: Iterator[pd.DataFrame], keys: Sequence[str]) -> Iterator[tuple[tuple, pd.DataFrame]]:
-    """Split sorted batches into runs of equal key, in order.
+def key_runs(batches: Iterator[pd.DataFrame], keys: Sequence[str]) -> Iterator[tuple[tuple, pd.DataFrame, int, int]]:
+    """Split sorted batches into runs of equal key, in order: ``(key, batch,
+    start, end)`` with the run's rows at ``batch.iloc[start:end]``.
 
     A run may continue in the next batch with the same key; consumers keep
-    state across consecutive runs of one key.
+    state across consecutive runs of one key. Consumers that emit rows
+    gather positions per batch and slice the batch once.
     """
     keys = list(keys)
     for pdf in batches:
@@ -39,7 +41,7 @@ def key_runs(batches: Iterator[pd.DataFrame], keys: Sequence[str]) -> Iterator[t
         if n == 0:
             continue
         if not keys:
-            yield (), pdf
+            yield (), pdf, 0, n
             continue
         change = np.zeros(n, dtype=bool)
         change[0] = True
@@ -51,17 +53,16 @@ def key_runs(batches: Iterator[pd.DataFrame], keys: Sequence[str]) -> Iterator[t
             change[1:] |= ~same
         starts = np.flatnonzero(change)
         ends = np.append(starts[1:], n)
-        key_frame = pdf[keys]
-        for s, e in zip(starts, ends):
-            key = tuple(_none_if_na(v) for v in key_frame.iloc[s])
-            yield key, pdf.iloc[s:e]
+        columns = [pdf[c].tolist() for c in keys]
+        for s, e in zip(starts.tolist(), ends.tolist()):
+            yield tuple(_none_if_na(col[s]) for col in columns), pdf, s, e
 
 
 def ordered_scan(
     df: DataFrame,
     keys: Sequence[str],
     order: str,
-    process: Callable[[Iterator[tuple[tuple, pd.DataFrame]]], Iterator[pd.DataFrame]],
+    process: Callable[[Iterator[tuple[tuple, pd.DataFrame, int, int]]], Iterator[pd.DataFrame]],
     schema: str,
 ) -> DataFrame:
     """Run ``process`` over each partition's key runs in ``order``.

@@ -20,7 +20,7 @@ from rivulet.operators.frequent import (
     merge_summaries,
     rank_summary,
 )
-from rivulet.operators.running import running_aggregates, suggest_block_span
+from rivulet.operators.running import block_plan, running_aggregates, suggest_block_span
 from rivulet.operators.windows import last_count_maps, with_window
 from rivulet.session import work_path
 from rivulet.sources.tables import read_table
@@ -42,6 +42,13 @@ def seq_block_span(spark: SparkSession, tables_dir: str, rows_per_block: int = 1
     return suggest_block_span(item_lines(spark, tables_dir).select("seq"), "seq", rows_per_block)
 
 
+def replay_span(spark: SparkSession, tables_dir: str, rows_per_block: int = 1 << 20) -> int | None:
+    """Block width for replaying ordered summaries in parallel, or None when
+    the whole stream fits one block and a plain ordered pass is cheaper."""
+    span, blocks = block_plan(item_lines(spark, tables_dir).select("seq"), "seq", rows_per_block)
+    return span if blocks > 1 else None
+
+
 def parse_item_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every distinct delivery with its item parsed leniently (NULL when the
     line is not a plain 64-bit integer)."""
@@ -104,14 +111,17 @@ def sharded_frequent_items(
 def frequent_items_trace_by_source(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:
     """Per feed, in ``seq`` order, every live counter after each update."""
     items = valid_items(item_lines(spark, tables_dir))
-    trace = frequent_items_trace(items, "item", "seq", k, keys=["source"], carry=["ts"])
+    span = replay_span(spark, tables_dir)
+    trace = frequent_items_trace(items, "item", "seq", k, keys=["source"], carry=["ts"], block_span=span)
     return trace.select("source", "seq", "ts", "item", "count")
 
 
 def frequent_items_by_key(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:
     """Each feed's summary after its whole ordered history."""
     items = valid_items(item_lines(spark, tables_dir), ("seq", "source"))
-    return frequent_items_final(items, "item", "seq", k, keys=["source"]).select("source", "item", "count")
+    span = replay_span(spark, tables_dir)
+    final = frequent_items_final(items, "item", "seq", k, keys=["source"], block_span=span)
+    return final.select("source", "item", "count")
 
 
 def windowed_frequent_items_by_source(
@@ -129,7 +139,8 @@ def frequent_items_per_window(spark: SparkSession, tables_dir: str, k: int = 3,
     """An independent summary for every window, built from empty in ``seq``
     order."""
     items = with_window(valid_items(item_lines(spark, tables_dir), ("seq", "ts")), "ts", width)
-    final = frequent_items_final(items, "item", "seq", k, keys=["window_start", "window_end"])
+    span = replay_span(spark, tables_dir)
+    final = frequent_items_final(items, "item", "seq", k, keys=["window_start", "window_end"], block_span=span)
     return final.select("window_start", "window_end", "item", "count")
 
 
@@ -146,7 +157,8 @@ def two_feed_summaries(
 ) -> DataFrame:
     """The ordered summary of each of two feeds, ranked by count."""
     items = valid_items(item_lines(spark, tables_dir), ("seq", "source")).where(F.col("source").isin(*feeds))
-    return rank_summary(frequent_items_final(items, "item", "seq", k, keys=["source"]), ["source"])
+    span = replay_span(spark, tables_dir)
+    return rank_summary(frequent_items_final(items, "item", "seq", k, keys=["source"], block_span=span), ["source"])
 
 
 def two_source_summary_merge(
@@ -166,7 +178,7 @@ def windowed_frequent_items(spark: SparkSession, tables_dir: str, k: int = 3, wi
     A single summary is inherently one ordered pass; the keyed forms scale
     out."""
     items = valid_items(item_lines(spark, tables_dir), ("seq", "ts"))
-    trace = frequent_items_trace(items, "item", "seq", k, carry=["ts"])
+    trace = frequent_items_trace(items, "item", "seq", k, carry=["ts"], block_span=replay_span(spark, tables_dir))
     return last_count_maps(trace, "ts", width, "seq").select("window_start", "window_end", "counts")
 
 

@@ -178,3 +178,27 @@ def test_word_frequent_items_bound(spark, scale):
     exact = Counter(w for line in t.line for w in re.split(r"[^A-Za-z0-9_]+", line.lower()) if w)
     got = {r.word: r["count"] for r in words.word_frequent_items(spark, d).collect()}
     _check_bound(got, exact, 100)
+
+
+@pytest.mark.parametrize("span", [7_000, 60_000])
+def test_parallel_replay_equals_sequential_rule(spark, span):
+    """Blocks replayed in parallel give the row-by-row result, per feed and
+    for the whole stream, as traces and as final summaries."""
+    from rivulet.operators.frequent import frequent_items_final, frequent_items_trace
+
+    d = tables_dir("odd")
+    v = brute.valid_items(d)
+    df = items.valid_items(items.item_lines(spark, d))
+    want_trace = []
+    for source, g in v.groupby("source"):
+        want_trace += [(source, seq, item, n) for seq, _, item, n in brute.trace(zip(g.seq, g.ts, g.item), 3)]
+    got = frequent_items_trace(df, "item", "seq", 3, keys=["source"], block_span=span)
+    assert sorted((r.source, r.seq, r.item, r["count"]) for r in got.collect()) == sorted(want_trace)
+
+    want_global = brute.final(v.item, 3)
+    got_global = frequent_items_final(df, "item", "seq", 3, block_span=span).collect()
+    assert {r.item: r["count"] for r in got_global} == want_global
+
+    global_trace = frequent_items_trace(df, "item", "seq", 3, block_span=span).collect()
+    want = [(seq, item, n) for seq, _, item, n in brute.trace(zip(v.seq, v.ts, v.item), 3)]
+    assert sorted((r.seq, r.item, r["count"]) for r in global_trace) == sorted(want)

@@ -66,3 +66,40 @@ def test_block_split_running_aggregates_match_plain_window(spark):
     w = Window.partitionBy("key").orderBy("seq").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     want = df.select("seq", F.sum("v").over(w).alias("s"), F.max("v").over(w).alias("m"))
     assert sorted(tuple(r) for r in out.select("seq", "s", "m").collect()) == sorted(tuple(r) for r in want.collect())
+
+
+def test_replay_falls_back_when_blocks_never_meet(spark):
+    """Two alternating items after a long run of one of them: a block started
+    from empty never reaches the true counters, so the replay must carry the
+    key's remaining blocks as one sequential tail."""
+    from rivulet.operators.frequent import frequent_items_final, frequent_items_trace
+    from rivulet.sources import from_values
+
+    values = ["A"] * 300 + ["A", "B"] * 600 + ["C"] * 5 + ["A", "B"] * 50
+    rows = [("hot", v) for v in values] + [("cold", v) for v in ["x", "y", "z", "x"] * 40]
+    df = from_values(spark, rows, "key STRING, item STRING")
+    plain = sorted(tuple(r) for r in frequent_items_trace(df, "item", "seq", 3, keys=["key"]).collect())
+    from rivulet.operators.replay import replay_summaries
+
+    replayed = replay_summaries(df, "item", "seq", 3, ["key"], 97, prefix=10)
+    assert sorted(tuple(r) for r in replayed.collect()) == plain
+    finals = sorted(tuple(r) for r in frequent_items_final(df, "item", "seq", 3, keys=["key"], block_span=97).collect())
+    assert finals == sorted(tuple(r) for r in frequent_items_final(df, "item", "seq", 3, keys=["key"]).collect())
+
+
+@settings(max_examples=25, deadline=None)
+@given(
+    values=st.lists(st.integers(0, 5), min_size=1, max_size=300),
+    span=st.integers(1, 80),
+    prefix=st.integers(1, 20),
+)
+def test_replay_matches_sequential_pass(spark, values, span, prefix):
+    from rivulet.operators.replay import replay_summaries
+
+    from tests import brute
+
+    pdf = pd.DataFrame({"seq": np.arange(len(values), dtype="int64"), "item": np.asarray(values, dtype="int64")})
+    df = spark.createDataFrame(pdf)
+    got = replay_summaries(df, "item", "seq", 3, [], span, prefix=prefix).collect()
+    want = brute.trace(((s, None, x) for s, x in zip(pdf.seq, pdf.item)), 3)
+    assert sorted((r.seq, r.item, r["count"]) for r in got) == sorted((s, x, n) for s, _, x, n in want)
