@@ -144,9 +144,14 @@ def frequent_items_trace(
     A row after which no counter is live emits nothing. Rows with a NULL item
     are skipped. ``order`` must be unique within a key. With ``block_span``
     the keys' rows are replayed in parallel blocks of that many order units
-    (:mod:`rivulet.operators.replay`), with the same result.
+    (:mod:`rivulet.operators.replay`), with the same result. A streaming
+    input keeps each key's summary in state across micro-batches.
     """
     keys, carry = list(keys), list(carry)
+    if df.isStreaming:
+        from rivulet.streaming.dual import summary_stream
+
+        return summary_stream(df, item, order, k, keys, carry, "trace")
     if block_span:
         from rivulet.operators.replay import replay_summaries
 
@@ -163,8 +168,14 @@ def frequent_items_final(
     """The summary of each key after all its rows, in ``order``: one row per
     counter left, ``(keys..., item, count)``. Keys whose summary ends empty
     give no row. ``block_span`` replays in parallel blocks as in
-    :func:`frequent_items_trace`."""
+    :func:`frequent_items_trace`. On a stream, where there is no end, each
+    key's whole summary is emitted as a map after every row instead:
+    ``(keys..., order, counts)``."""
     keys = list(keys)
+    if df.isStreaming:
+        from rivulet.streaming.dual import summary_stream
+
+        return summary_stream(df, item, order, k, keys, [], "summary")
     if block_span:
         from rivulet.operators.replay import replay_summaries
 

@@ -57,8 +57,18 @@ def answer_probes(
     value is ignored and state is never reset. Other kinds produce nothing.
 
     The running state is computed over all rows first and probes are picked
-    out only afterwards, so readings between probes are never lost.
+    out only afterwards, so readings between probes are never lost. A
+    streaming input keeps ``(count, max)`` per key in state and emits
+    ``key, order, kind, answer``.
     """
+    if df.isStreaming:
+        from rivulet.streaming.dual import probe_stream
+
+        if len(keys) != 1:
+            raise ValueError("streaming probes take exactly one key column")
+        return probe_stream(
+            df, keys[0], order, kind, reading, reading_kind=reading_kind, max_kind=max_kind, count_kind=count_kind
+        )
     stats = running_reading_stats(df, keys, order, kind, reading, block_span, reading_kind)
     probes = stats.where(F.col(kind).isin(max_kind, count_kind))
     answer = F.when(F.col(kind) == max_kind, F.col("max_reading").cast("bigint")).otherwise(F.col("reading_count"))

@@ -64,12 +64,18 @@ def running_aggregates(
     ``"sum"``, ``"max"`` or ``"min"``; a count is the sum of an indicator.
     The value at a row covers the key's rows with order up to and including
     it; NULL values are ignored (a running sum over only NULLs is NULL).
-    NULL keys form their own group.
+    NULL keys form their own group. A streaming input keeps the running
+    values per key in state (integer values only); ``block_span`` is then
+    unused.
     """
     keys = list(keys)
     for kind, _ in aggs.values():
         if kind not in _AGGS:
             raise ValueError(f"unsupported running aggregate {kind!r}")
+    if df.isStreaming:
+        from rivulet.streaming.dual import running_stream
+
+        return running_stream(df, keys, order, aggs)
     vcols = {name: f"_v_{name}" for name in aggs}
     data = df.withColumns({vcols[n]: expr for n, (_, expr) in aggs.items()})
     data = data.withColumns({BLOCK: block_of(order, block_span), _IS_DATA: F.lit(1)})
@@ -111,8 +117,17 @@ def running_value_counts(
     """For every row, a map from each value of ``value`` seen so far in the
     key (this row included) to its number of rows. ``values`` lists the
     distinct values that can occur; each becomes one running count inside
-    the same window, and entries still at zero are left out of the map."""
+    the same window, and entries still at zero are left out of the map.
+    A streaming input keeps each key's map in state instead, and fails once
+    a map holds more entries than ``values`` lists."""
     values = list(values)
+    if df.isStreaming:
+        from rivulet.streaming.dual import histogram_stream
+
+        if len(keys) != 1:
+            raise ValueError("a streaming histogram takes exactly one key column")
+        out = histogram_stream(df, keys[0], order, value, len(values))
+        return out.withColumnRenamed("counts", name)
     aggs = {
         f"_c{i}": ("sum", F.when(F.col(value) == F.lit(v), F.lit(1)).otherwise(F.lit(0)).cast("bigint"))
         for i, v in enumerate(values)

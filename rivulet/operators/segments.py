@@ -32,9 +32,16 @@ def split_on_delimiter(
     Every row belongs to the segment numbered by the delimiters strictly
     before it, which is a running count; the delimiter that closes a segment
     shares its number, so one group-by builds each segment with its closing
-    row and no join.
+    row and no join. A streaming input buffers open segments in state per
+    key instead.
     """
     keys, carry = list(keys), list(carry)
+    if df.isStreaming:
+        from rivulet.streaming.dual import segment_stream
+
+        if len(keys) != 1:
+            raise ValueError("streaming segments take exactly one key column")
+        return segment_stream(df, keys[0], order, value, delimiter, carry).withColumnRenamed("segment", name)
     v = df.where(F.col(value).isNotNull()).select(*keys, order, *carry, value)
     v = v.withColumn("_is_d", (F.col(value) == F.lit(delimiter)).cast("int"))
     v = running_aggregates(v, keys, order, {"_n_d": ("sum", F.col("_is_d").cast("bigint"))}, block_span)

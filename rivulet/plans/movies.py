@@ -8,9 +8,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rivulet.functions import csv_fields, is_plain_integer, split_set
+from rivulet.functions import split_set
 from rivulet.session import work_path
-from rivulet.sources.files import write_text
+from rivulet.sources.files import parse_csv_lines, write_text
 from rivulet.sources.tables import materialize, read_table
 
 TABLE = "movie_lines"
@@ -22,16 +22,7 @@ def parse_catalogue(lines: DataFrame) -> DataFrame:
     ``genres`` field, the last three NULL when the line is invalid. Checking
     the shape explicitly, rather than dropping malformed rows at the scan,
     makes validity independent of which columns a job selects."""
-    f = csv_fields("line")
-    parsed = lines.withColumn("_f", f)
-    valid = (F.size("_f") >= 3) & is_plain_integer(F.get("_f", 0))
-    return parsed.withColumn("valid", valid).select(
-        *[c for c in lines.columns],
-        "valid",
-        F.when(F.col("valid"), F.get("_f", 0).try_cast("bigint")).alias("movie_id"),
-        F.when(F.col("valid"), F.get("_f", 1)).alias("title"),
-        F.when(F.col("valid"), F.get("_f", 2)).alias("genres"),
-    )
+    return parse_csv_lines(lines, [("movie_id", "bigint"), ("title", "string"), ("genres", "string")])
 
 
 def body_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -48,3 +48,11 @@ def decode_records(records: DataFrame) -> DataFrame:
         decode_utf8("key").alias("key"),
         decode_utf8("value").alias("value"),
     )
+
+
+def parse_json_values(records: DataFrame, schema: str, value: str = "value") -> DataFrame:
+    """Records whose decoded value is a JSON object of ``schema`` (for example
+    edit events published to a topic), as typed columns; values that do not
+    parse give NULL columns."""
+    decoded = decode_utf8(value) if dict(records.dtypes).get(value) == "binary" else F.col(value)
+    return records.select(F.from_json(decoded, schema).alias("_j")).select("_j.*")

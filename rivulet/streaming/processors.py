@@ -273,3 +273,60 @@ def redelivery_filter(keys: Sequence[str], order: str, schema: str, on_late: str
         yield pdf
 
     return func, schema, state_schema
+
+
+def running_aggregates_processor(
+    keys: Sequence[str],
+    order: str,
+    key_types: Sequence[str],
+    aggs: Sequence[tuple[str, str, str]],
+    passthrough: Sequence[tuple[str, str]] = (),
+    on_late: str = "drop",
+):
+    """Running ``sum``, ``max`` or ``min`` of integer columns per key, one
+    output row per new input row: ``keys..., order, passthrough..., names``.
+    ``aggs`` lists ``(name, kind, column)``; NULL values are ignored, and a
+    running value over only NULLs is NULL, as in the batch operator."""
+    keys, passthrough, aggs = list(keys), list(passthrough), list(aggs)
+    pass_names = [c for c, _ in passthrough]
+    output_schema = ", ".join(
+        [*[f"`{n}` {t}" for n, t in zip(keys, key_types)], f"`{order}` BIGINT",
+         *[f"`{c}` {t}" for c, t in passthrough], *[f"`{name}` BIGINT" for name, _, _ in aggs]]
+    )
+    state_schema = "last BIGINT, " + ", ".join(f"a{i} BIGINT" for i in range(len(aggs)))
+
+    def func(key, pdfs, state):
+        if state.exists:
+            last, *acc = state.get
+        else:
+            last, acc = None, [None] * len(aggs)
+        pdf = _fresh_rows(pdfs, order, last, on_late)
+        if pdf.empty:
+            return
+        out = pd.DataFrame({**_key_frame(key, keys, len(pdf)), order: pdf[order].to_numpy()})
+        for c in pass_names:
+            out[c] = pdf[c].to_numpy()
+        new_acc = []
+        for (name, kind, column), start in zip(aggs, acc):
+            values = pd.to_numeric(pdf[column]).to_numpy(dtype=float)
+            if kind == "sum":
+                run = np.cumsum(np.nan_to_num(values, nan=0.0))
+                seen = np.cumsum(~np.isnan(values)) > 0
+                if start is not None:
+                    run, seen = run + start, np.ones(len(run), dtype=bool)
+                result = np.where(seen, run, np.nan)
+            elif kind in ("max", "min"):
+                fill = -np.inf if kind == "max" else np.inf
+                acc_fn = np.maximum if kind == "max" else np.minimum
+                result = acc_fn.accumulate(np.where(np.isnan(values), fill, values))
+                if start is not None:
+                    result = acc_fn(result, float(start))
+                result = np.where(np.isinf(result), np.nan, result)
+            else:
+                raise ValueError(f"unsupported running aggregate {kind!r}")
+            out[name] = pd.array([None if np.isnan(v) else int(v) for v in result], dtype="Int64")
+            new_acc.append(None if np.isnan(result[-1]) else int(result[-1]))
+        state.update((int(pdf[order].iloc[-1]), *new_acc))
+        yield out
+
+    return func, output_schema, state_schema

@@ -232,3 +232,58 @@ def test_message_prefix(spark):
     df = spark.createDataFrame([("t", 0, 0, secs(0), None, bytearray(b"x"))], "topic STRING, partition INT, offset BIGINT, ts TIMESTAMP, key BINARY, value BINARY")
     out = decode_records(df).select(F.concat(F.lit("hi: "), "value").alias("m")).first()
     assert out.m == "hi: x"
+
+
+def test_typed_csv_files_skip_header_and_invalid_lines(spark, tmp_path):
+    from rivulet.sources import read_csv_typed
+
+    # Made-up catalogue file for the test.
+    (tmp_path / "a.csv").write_text('movieId,title,genres\n1,"Heat, The",Action\nx,Bad,Drama\n2,Short\n3,Ok,Comedy,extra\n')
+    rows = read_csv_typed(
+        spark, str(tmp_path), [("movie_id", "bigint"), ("title", "string"), ("genres", "string")], "movieId,title,genres"
+    ).orderBy("movie_id").collect()
+    assert [(r.movie_id, r.title, r.genres) for r in rows] == [(1, "Heat, The", "Action"), (3, "Ok", "Comedy")]
+
+
+def test_json_values_become_typed_edits(spark):
+    from rivulet.sources import SCHEMAS, parse_json_values
+
+    # Made-up edit event for the test.
+    payload = bytearray(b'{"edit_id": 5, "ts": "2026-03-02T00:00:01Z", "user": "a", "byte_diff": -3}')
+    df = spark.createDataFrame([(payload,)], "value BINARY")
+    row = parse_json_values(df, SCHEMAS["edit_events"]).first()
+    assert (row.edit_id, row.user, row.byte_diff) == (5, "a", -3)
+
+
+def test_operators_take_streams(spark, tmp_path):
+    """The ordered operators accept a streaming frame and keep their state
+    across micro-batches; the result equals the batch operator."""
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    kinds = [0, 0, 0, 1, 0, 0, 2, 0, 1, 0, 2, 0]
+    readings = [10, 11, 12, 113, 114, 16, 19, 18, 15, 17, 20, 21]
+    for part in range(3):
+        idx = range(part * 4, part * 4 + 4)
+        table = pa.table(
+            {
+                "seq": pa.array(list(idx), pa.int64()),
+                "sensor_id": pa.array([0] * 4, pa.int32()),
+                "kind": pa.array([kinds[i] for i in idx], pa.int32()),
+                "reading": pa.array([readings[i] for i in idx], pa.int32()),
+            }
+        )
+        pq.write_table(table, tmp_path / f"p{part}.parquet")
+    stream = spark.readStream.schema("seq BIGINT, sensor_id INT, kind INT, reading INT").option("maxFilesPerTrigger", 1).parquet(str(tmp_path))
+    answers = answer_probes(stream, ["sensor_id"], "seq", "kind", "reading", block_span=1)
+    running = running_aggregates(stream, ["sensor_id"], "seq", {"top": ("max", F.col("reading"))}, block_span=1)
+    q1 = answers.writeStream.format("memory").queryName("probe_answers").start()
+    q2 = running.writeStream.format("memory").queryName("running_top").start()
+    q1.processAllAvailable()
+    q2.processAllAvailable()
+    q1.stop()
+    q2.stop()
+    got = sorted((r.kind, r.answer) for r in spark.sql("SELECT * FROM probe_answers").collect())
+    assert got == sorted([(1, 12), (2, 5), (1, 114), (2, 7)])
+    tops = [r.top for r in spark.sql("SELECT * FROM running_top ORDER BY seq").collect()]
+    assert tops == [10, 11, 12, 113, 114, 114, 114, 114, 114, 114, 114, 114]
