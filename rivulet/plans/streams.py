@@ -19,6 +19,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from rivulet.functions import field_at, is_plain_integer, parse_long, tokens
+from rivulet.operators.frequent import frequent_items_final, frequent_items_trace
+from rivulet.operators.probes import answer_probes
+from rivulet.operators.running import running_aggregates
+from rivulet.operators.segments import split_on_delimiter
 from rivulet.operators.windows import last_count_maps, tumbling_concat, with_window
 from rivulet.session import work_path
 from rivulet.sources.kafka import decode_records
@@ -85,10 +89,14 @@ def frequent_items_trace_stream(
     counters are written to the sink: ``source, seq, ts, item, count``."""
     base = _dir(spark, work_dir, "frequent_items_trace")
     items = _valid_items(_source(spark, source_dir, "item_lines", glob, max_files))
-    proc = processors.frequent_items_processor(
-        ["source"], "seq", "item", k, ["STRING"], "BIGINT", carry=[("ts", "TIMESTAMP")], on_late=on_late
-    )
-    return _to_parquet(spark, _stateful(items, ["source"], proc), base)
+    if on_late == "drop":
+        trace = frequent_items_trace(items, "item", "seq", k, keys=["source"], carry=["ts"])
+    else:
+        proc = processors.frequent_items_processor(
+            ["source"], "seq", "item", k, ["STRING"], "BIGINT", carry=[("ts", "TIMESTAMP")], on_late=on_late
+        )
+        trace = _stateful(items, ["source"], proc)
+    return _to_parquet(spark, trace, base)
 
 
 def windowed_frequent_items_stream(
@@ -115,11 +123,8 @@ def windowed_frequent_items_stream(
     _to_parquet(spark, bad, base, "quarantine")
     if clock:
         lines = lines.withColumn("ts", F.current_timestamp())
-    items = _valid_items(lines).withColumn("_all", F.lit(0))
-    proc = processors.frequent_items_processor(
-        ["_all"], "seq", "item", k, ["INT"], "BIGINT", carry=[("ts", "TIMESTAMP")]
-    )
-    trace = _to_parquet(spark, _stateful(items, ["_all"], proc), base, "trace")
+    items = _valid_items(lines)
+    trace = _to_parquet(spark, frequent_items_trace(items, "item", "seq", k, carry=["ts"]), base, "trace")
     windows = last_count_maps(trace, "ts", width, "seq")
     return materialize(windows.select("window_start", "window_end", "counts"), f"{base}/windows")
 
@@ -145,8 +150,7 @@ def keyed_frequent_items_stream(
     the latest summary per feed: ``source, counts``."""
     base = _dir(spark, work_dir, "keyed_frequent_items")
     items = _valid_items(_source(spark, source_dir, "item_lines", glob, max_files))
-    proc = processors.frequent_items_processor(["source"], "seq", "item", k, ["STRING"], "BIGINT", emit="summary")
-    summaries = _stateful(items, ["source"], proc)
+    summaries = frequent_items_final(items, "item", "seq", k, keys=["source"])
     table = BatchTable(f"{base}/latest")
 
     def store(batch: DataFrame, batch_id: int) -> None:
@@ -168,8 +172,8 @@ def running_item_count_stream(
     """For every arriving valid item, its exact count so far in its feed."""
     base = _dir(spark, work_dir, "running_item_count")
     items = _valid_items(_source(spark, source_dir, "item_lines", glob, max_files))
-    proc = processors.running_total_processor(["source", "item"], "seq", ["STRING", "BIGINT"], None, "count")
-    out = _to_parquet(spark, _stateful(items, ["source", "item"], proc), base)
+    counts = running_aggregates(items, ["source", "item"], "seq", {"count": ("sum", F.lit(1))}, block_span=1)
+    out = _to_parquet(spark, counts, base)
     return out.select("seq", "source", "item", "count")
 
 
@@ -192,8 +196,8 @@ def category_running_count_stream(
     base = _dir(spark, work_dir, "category_running_count")
     lines = _source(spark, source_dir, "people_lines", glob, max_files)
     cats = lines.select("line_id", field_at("line", ",", index).alias("category")).where(F.col("category").isNotNull())
-    proc = processors.running_total_processor(["category"], "line_id", ["STRING"], None, "running_count")
-    out = _to_parquet(spark, _stateful(cats, ["category"], proc), base)
+    counts = running_aggregates(cats, ["category"], "line_id", {"running_count": ("sum", F.lit(1))}, block_span=1)
+    out = _to_parquet(spark, counts, base)
     return out.select("line_id", "category", "running_count")
 
 
@@ -208,8 +212,7 @@ def sensor_probe_stream(
     ``seq, sensor_id, kind, answer``."""
     base = _dir(spark, work_dir, "sensor_probes")
     rows = _source(spark, source_dir, "sensor_log", glob, max_files).select("seq", "sensor_id", "kind", "reading")
-    proc = processors.probe_processor("sensor_id", "INT", "seq", "kind", "reading")
-    out = _to_parquet(spark, _stateful(rows, ["sensor_id"], proc), base)
+    out = _to_parquet(spark, answer_probes(rows, ["sensor_id"], "seq", "kind", "reading", block_span=1), base)
     return out.select("seq", "sensor_id", "kind", "answer")
 
 
@@ -244,8 +247,8 @@ def delimited_segments_stream(
     then joined per channel and tumbling window with '->' in order."""
     base = _dir(spark, work_dir, "delimited_segments")
     rows = _source(spark, source_dir, "value_feed", glob, max_files).where(F.col("value").isNotNull())
-    proc = processors.segment_processor("channel", "STRING", "seq", "value", delimiter, carry=[("ts", "TIMESTAMP")])
-    segments = _to_parquet(spark, _stateful(rows, ["channel"], proc), base, "segments")
+    segs = split_on_delimiter(rows, ["channel"], "seq", "value", block_span=1, delimiter=delimiter, carry=["ts"])
+    segments = _to_parquet(spark, segs, base, "segments")
     windows = tumbling_concat(segments, "ts", width, "segment", "seq", keys=["channel"], separator="->")
     return materialize(windows.select("channel", "window_start", "window_end", "text"), f"{base}/windows")
 
@@ -327,8 +330,9 @@ def running_byte_total_stream(
     stop, it resumes with the totals intact."""
     base = _dir(spark, work_dir, "running_byte_total")
     edits = _source(spark, source_dir, "edit_events", glob, max_files).select("edit_id", "user", "byte_diff")
-    proc = processors.running_total_processor(["user"], "edit_id", ["STRING"], "byte_diff", "running_bytes")
-    out = _to_parquet(spark, _stateful(edits, ["user"], proc), base)
+    totals = running_aggregates(edits, ["user"], "edit_id", {"running_bytes": ("sum", F.col("byte_diff"))}, block_span=1)
+    totals = totals.withColumn("running_bytes", F.coalesce("running_bytes", F.lit(0)).cast("bigint"))
+    out = _to_parquet(spark, totals, base)
     return out.select("edit_id", "user", "running_bytes")
 
 

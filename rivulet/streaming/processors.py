@@ -99,45 +99,6 @@ def frequent_items_processor(
     return func, output_schema, state_schema
 
 
-def running_total_processor(
-    keys: Sequence[str],
-    order: str,
-    key_types: Sequence[str],
-    value: str | None,
-    name: str,
-    passthrough: Sequence[tuple[str, str]] = (),
-    on_late: str = "drop",
-):
-    """Running count (``value=None``) or running sum of ``value`` per key;
-    one output row per new input row: ``keys..., order, passthrough...,
-    name``. NULL values add nothing."""
-    keys, passthrough = list(keys), list(passthrough)
-    pass_names = [c for c, _ in passthrough]
-    output_schema = ", ".join(
-        [*[f"`{n}` {t}" for n, t in zip(keys, key_types)], f"`{order}` BIGINT", *[f"`{c}` {t}" for c, t in passthrough], f"`{name}` BIGINT"]
-    )
-    state_schema = "last BIGINT, total BIGINT"
-
-    def func(key, pdfs, state):
-        last, total = state.get if state.exists else (None, 0)
-        pdf = _fresh_rows(pdfs, order, last, on_late)
-        if pdf.empty:
-            return
-        if value is None:
-            steps = np.ones(len(pdf), dtype=np.int64)
-        else:
-            steps = pd.to_numeric(pdf[value]).fillna(0).to_numpy(dtype=np.int64)
-        running = total + np.cumsum(steps)
-        out = pd.DataFrame({**_key_frame(key, keys, len(pdf)), order: pdf[order].to_numpy()})
-        for c in pass_names:
-            out[c] = pdf[c].to_numpy()
-        out[name] = running
-        state.update((int(pdf[order].iloc[-1]), int(running[-1])))
-        yield out
-
-    return func, output_schema, state_schema
-
-
 def probe_processor(
     key: str,
     key_type: str,
