@@ -25,7 +25,7 @@ from rivulet.operators.running import running_aggregates
 from rivulet.operators.segments import split_on_delimiter
 from rivulet.operators.windows import last_count_maps, tumbling_concat, with_window
 from rivulet.session import work_path
-from rivulet.sources.kafka import decode_records
+from rivulet.sources.kafka import decode_records, read_kafka
 from rivulet.sources.tables import SCHEMAS, materialize, stream_table
 from rivulet.streaming import processors
 from rivulet.streaming.runner import BatchTable, run_available
@@ -343,6 +343,19 @@ def running_byte_total_stream(
 _RECORD_SCHEMA = "topic STRING, partition INT, offset BIGINT, ts TIMESTAMP, key BINARY, value BINARY"
 
 
+def _records(spark, source_dir, glob, max_files, topics, bootstrap_servers, consumer_options) -> DataFrame:
+    """Kafka-shaped records: a live subscription, or landed files."""
+    if bootstrap_servers:
+        if not topics:
+            raise ValueError("a topic is required")
+        live = read_kafka(spark, topics, bootstrap_servers, consumer_options)
+        return live.select(*[c.split(" ")[0] for c in _RECORD_SCHEMA.split(", ")])
+    records = _source(spark, source_dir, "kafka_records", glob, max_files)
+    if topics:
+        records = records.where(F.col("topic").isin(*[t.strip() for t in topics.split(",")]))
+    return records
+
+
 def _fresh_records(records: DataFrame) -> DataFrame:
     """Each record once: per topic partition, only offsets beyond the last
     one processed pass, so the state is one number per partition."""
@@ -359,13 +372,16 @@ def kafka_echo_stream(
     tasks: int = 8,
     glob: str | None = None,
     max_files: int | None = None,
+    bootstrap_servers: str | None = None,
+    consumer_options: dict[str, str] | None = None,
 ) -> DataFrame:
     """Consume one topic, prefix every message and write it out, spread
-    evenly over ``tasks`` tasks: ``partition, offset, message``. Records
-    landed as files are filtered to the topic at the scan; a live topic is
-    read with :func:`rivulet.sources.read_kafka`."""
+    evenly over ``tasks`` tasks: ``partition, offset, message``. With
+    ``bootstrap_servers`` the topic is subscribed live (consumer options
+    passed through, offsets kept in the checkpoint); otherwise records landed
+    as files in ``source_dir`` are read, filtered to the topic at the scan."""
     base = _dir(spark, work_dir, "kafka_echo")
-    records = _source(spark, source_dir, "kafka_records", glob, max_files).where(F.col("topic") == topic)
+    records = _records(spark, source_dir, glob, max_files, topic, bootstrap_servers, consumer_options)
     fresh = _fresh_records(records).where(F.col("value").isNotNull())
     messages = decode_records(fresh).select(
         "partition", "offset", F.concat(F.lit(prefix), F.col("value")).alias("message")
@@ -390,12 +406,16 @@ def kafka_word_count_stream(
     work_dir: str | None = None,
     glob: str | None = None,
     max_files: int | None = None,
+    topics: str | None = None,
+    bootstrap_servers: str | None = None,
+    consumer_options: dict[str, str] | None = None,
 ) -> DataFrame:
     """Word counts per topic over decoded message values, kept current as
     records arrive: every micro-batch stores its partial counts and the
-    result adds them up."""
+    result adds them up. ``topics`` (comma-separated) limits the topics; with
+    ``bootstrap_servers`` they are subscribed live."""
     base = _dir(spark, work_dir, "kafka_word_count")
-    records = _fresh_records(_source(spark, source_dir, "kafka_records", glob, max_files))
+    records = _fresh_records(_records(spark, source_dir, glob, max_files, topics, bootstrap_servers, consumer_options))
     values = decode_records(records.where(F.col("value").isNotNull()))
     words = values.select("topic", F.explode(tokens("value")).alias("word"))
     table = _word_count_partials(words, ["topic", "word"], base)
