@@ -189,8 +189,9 @@ def upsert_source_summaries(
     """Keep a stored table of per-feed summaries current, one UTC day at a
     time in ascending order. The summaries of all pending days are built in
     one parallel pass (per feed and day) and staged; each day's summary is
-    then merged into the stored table with the bounded rule, giving one
-    stored version per day within the ``n/k`` bound of all days so far.
+    then folded into the stored table per feed with the bounded rule in one
+    job, giving one stored version per day within the ``n/k`` bound of all
+    days so far.
     Days already merged are skipped, so rerunning a day leaves the table as
     it is. Returns the stored table after the last day."""
     from rivulet.sources.summary_store import SummaryStore
@@ -208,8 +209,7 @@ def upsert_source_summaries(
         staged = materialize(
             frequent_items(todo, "item", k, keys=["source", "day"]), f"{path}/staging/run-{store.version():06d}"
         )
-        for day in pending:
-            store.merge_day(day, staged.where(F.col("day") == F.lit(day)).drop("day"))
+        store.merge_days(staged, pending)
     return store.current()
 
 # Reference SQL (DuckDB dialect, tables registered as views under their
