@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rivulet.operators.dedup import drop_redelivered
+from rivulet.functions import decode_utf8
 from rivulet.sources.kafka import decode_records
 from rivulet.sources.tables import read_table
 
@@ -26,7 +27,8 @@ def kafka_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     from rivulet.functions import tokens
 
-    values = kafka_decode(spark, tables_dir).where(F.col("value").isNotNull())
+    records = drop_redelivered(read_table(spark, tables_dir, TABLE).select("topic", "partition", "offset", "value"))
+    values = records.where(F.col("value").isNotNull()).select("topic", decode_utf8("value").alias("value"))
     words = values.select("topic", F.explode(tokens("value")).alias("word"))
     return words.groupBy("topic", "word").agg(F.count(F.lit(1)).alias("count"))
 
@@ -35,6 +37,7 @@ def kafka_echo(spark: SparkSession, tables_dir: str, topic: str = "clickstream",
     """Batch form of the echo job: every message of one topic, prefixed."""
     from pyspark.sql import functions as F
 
-    records = drop_redelivered(read_table(spark, tables_dir, TABLE).where(F.col("topic") == topic))
-    decoded = decode_records(records).where(F.col("value").isNotNull())
-    return decoded.select("partition", "offset", F.concat(F.lit(prefix), F.col("value")).alias("message"))
+    records = read_table(spark, tables_dir, TABLE).where(F.col("topic") == topic)
+    records = drop_redelivered(records.select("topic", "partition", "offset", "value")).where(F.col("value").isNotNull())
+    message = F.concat(F.lit(prefix), decode_utf8("value"))
+    return records.select("partition", "offset", message.alias("message"))
