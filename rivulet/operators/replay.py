@@ -8,7 +8,8 @@ and runs in three passes:
 1. **Speculate** (parallel over key and block): run each block from an
    empty summary; keep its end state, its length and the items of its first
    ``prefix`` rows.
-2. **Chain** (per key, over blocks only): the true start of a key's first
+2. **Chain** (an ordered scan over the block summaries, one key at a time,
+   state carried across Arrow batches): the true start of a key's first
    block is empty; for each next block, run its prefix from both the true
    start and from empty. Once the two summaries coincide they stay equal, so
    the block's true end is its speculative end. Frequent evictions make the
@@ -28,7 +29,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rivulet.operators.frequent import _summary_scan, _type_of, misra_gries_update
@@ -38,7 +39,6 @@ from rivulet.operators.scan import ordered_scan
 SEGMENT = "_seg"
 _START_ITEMS = "_start_items"
 _START_COUNTS = "_start_counts"
-_LAST = "_last"
 _ONE = "_one"
 
 
@@ -71,39 +71,43 @@ def _speculate(keys: list[str], item: str, capacity: int, prefix: int):
 
 
 def _chain(keys: list[str], capacity: int):
-    def chain(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(BLOCK, kind="mergesort")
-        key_values = [pdf[c].iloc[0] for c in keys]
-        state: dict = {}
-        tail = None
-        rows = []
-        for blk, end_items, end_counts, head, n in zip(
-            pdf[BLOCK], pdf["_end_items"], pdf["_end_counts"], pdf["_prefix"], pdf["_n"]
-        ):
-            blk = int(blk)
-            if tail is not None:
-                rows.append((*key_values, blk, tail, [], []))
-                continue
-            rows.append((*key_values, blk, blk, list(state), [int(c) for c in state.values()]))
-            true, spec = dict(state), {}
-            met = true == spec
-            for x in head:
-                if met:
-                    break
-                misra_gries_update(true, x, capacity)
-                misra_gries_update(spec, x, capacity)
+    """Scan process over block summaries sorted by key and block: carries the
+    key's true state from block to block, so no key's blocks are ever held
+    together in memory."""
+    sentinel = object()
+
+    def process(runs):
+        current, state, tail = sentinel, {}, None
+        out = []
+        for key, pdf, start, end in runs:
+            if key != current:
+                current, state, tail = key, {}, None
+            part = pdf.iloc[start:end]
+            for blk, end_items, end_counts, head, n in zip(
+                part[BLOCK].tolist(), part["_end_items"], part["_end_counts"], part["_prefix"], part["_n"].tolist()
+            ):
+                if tail is not None:
+                    out.append((*key, blk, tail, [], []))
+                    continue
+                out.append((*key, blk, blk, list(state), [int(c) for c in state.values()]))
+                true, spec = dict(state), {}
                 met = true == spec
-            if met:
-                state = dict(zip(list(end_items), [int(c) for c in end_counts]))
-            elif len(head) >= n:
-                state = true
-            else:
-                tail = blk
-        out = pd.DataFrame(rows, columns=[*keys, BLOCK, SEGMENT, _START_ITEMS, _START_COUNTS])
-        out[_LAST] = out[SEGMENT] == out[SEGMENT].max()
-        return out
+                for x in head:
+                    if met:
+                        break
+                    misra_gries_update(true, x, capacity)
+                    misra_gries_update(spec, x, capacity)
+                    met = true == spec
+                if met:
+                    state = dict(zip(list(end_items), [int(c) for c in end_counts]))
+                elif len(head) >= n:
+                    state = true
+                else:
+                    tail = blk
+        if out:
+            yield pd.DataFrame(out, columns=[*keys, BLOCK, SEGMENT, _START_ITEMS, _START_COUNTS])
 
-    return chain
+    return process
 
 
 def replay_summaries(
@@ -115,7 +119,7 @@ def replay_summaries(
     block_span: int,
     carry: Sequence[str] = (),
     final_only: bool = False,
-    prefix: int = 4096,
+    prefix: int = 512,
 ) -> DataFrame:
     """The ordered Misra-Gries trace (or final summary) per key, computed in
     parallel over blocks of ``block_span`` order units; identical to one
@@ -140,11 +144,12 @@ def replay_summaries(
 
     chain_schema = ", ".join(
         [*key_fields, f"`{BLOCK}` BIGINT", f"`{SEGMENT}` BIGINT", f"{_START_ITEMS} ARRAY<{item_type}>",
-         f"{_START_COUNTS} ARRAY<BIGINT>", f"{_LAST} BOOLEAN"]
+         f"{_START_COUNTS} ARRAY<BIGINT>"]
     )
-    starts = specs.groupBy(*group_keys).applyInPandas(_chain(group_keys, capacity), chain_schema)
+    starts = ordered_scan(specs, group_keys, BLOCK, _chain(group_keys, capacity), chain_schema)
     if final_only:
-        starts = starts.where(F.col(_LAST))
+        starts = starts.withColumn("_last_seg", F.max(SEGMENT).over(Window.partitionBy(*group_keys)))
+        starts = starts.where(F.col(SEGMENT) == F.col("_last_seg")).drop("_last_seg")
 
     cond = None
     left, right = src.alias("_rows"), starts.alias("_starts")
