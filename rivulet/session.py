@@ -12,8 +12,13 @@ def build_session(master: str | None = None, app_name: str = "rivulet", **conf:
 
     Time windows are aligned to the epoch and do not depend on the session
     time zone, but UTC keeps printed timestamps unambiguous. AQE re-plans
-    shuffles at run time: it coalesces small partitions and splits skewed
-    join partitions.
+    shuffles at run time: it coalesces small partitions towards the advisory
+    size and splits skewed join partitions, so ``spark.sql.shuffle.partitions``
+    can be set high for large inputs (for example a few times the number of
+    cores) without leaving tiny tasks. Streaming state lives in RocksDB with
+    changelog checkpoints, so de-duplication state that grows with distinct
+    ids stays off the JVM heap and each micro-batch uploads only its changes.
+    Any setting can be overridden through ``conf``.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -23,6 +28,12 @@ def build_session(master: str | None = None, app_name: str = "rivulet", **conf:
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
+        "spark.sql.files.maxPartitionBytes": "128m",
+        "spark.sql.streaming.stateStore.providerClass": (
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+        ),
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
         "spark.ui.enabled": "false",
     }
