@@ -31,20 +31,28 @@ def block_of(order: str | Column, span: int) -> Column:
     return ((o - F.pmod(o, F.lit(span))) / F.lit(span)).cast("bigint")
 
 
-def block_plan(df: DataFrame, order: str, rows_per_block: int = 1 << 20) -> tuple[int, int]:
-    """``(span, blocks)``: a block width in order units that holds about
-    ``rows_per_block`` rows, from the order column's range and row count (one
-    small aggregate job), and the number of blocks it gives."""
+def block_plan(df: DataFrame, order: str, rows_per_block: int | None = None) -> tuple[int, int]:
+    """``(span, blocks)``: a block width in order units and the number of
+    blocks it gives, from the order column's range and row count (one small
+    aggregate job).
+
+    Without ``rows_per_block`` blocks hold about a quarter of the rows per
+    core, kept between 16 thousand and 1 million rows: small inputs still
+    spread over every core, and large ones get tasks of a million rows.
+    """
     row = df.agg(F.min(order).alias("lo"), F.max(order).alias("hi"), F.count(order).alias("n")).first()
     if row is None or not row["n"]:
         return 1, 0
     lo, hi, n = int(row["lo"]), int(row["hi"]), int(row["n"])
+    if rows_per_block is None:
+        cores = max(1, df.sparkSession.sparkContext.defaultParallelism)
+        rows_per_block = min(1 << 20, max(1 << 14, n // (4 * cores)))
     span = max(1, (hi - lo + 1) * rows_per_block // n)
     return span, (hi // span) - (lo // span) + 1
 
 
-def suggest_block_span(df: DataFrame, order: str, rows_per_block: int = 1 << 20) -> int:
-    """A block width in order units that holds about ``rows_per_block`` rows."""
+def suggest_block_span(df: DataFrame, order: str, rows_per_block: int | None = None) -> int:
+    """A block width in order units for :func:`running_aggregates`."""
     return block_plan(df, order, rows_per_block)[0]
 
 

@@ -38,7 +38,7 @@ def valid_items(lines: DataFrame, columns: tuple[str, ...] = ("seq", "ts", "sour
     return drop_redelivered(parsed)
 
 
-def seq_block_span(spark: SparkSession, tables_dir: str, rows_per_block: int = 1 << 20) -> int:
+def seq_block_span(spark: SparkSession, tables_dir: str, rows_per_block: int | None = None) -> int:
     return suggest_block_span(item_lines(spark, tables_dir).select("seq"), "seq", rows_per_block)
 
 

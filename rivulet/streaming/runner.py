@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
 
 def run_available(writer: DataStreamWriter, checkpoint: str, query_name: str | None = None) -> None:
     """Process everything available now, checkpointing to ``checkpoint``, and
@@ -21,7 +19,6 @@ def run_available(writer: DataStreamWriter, checkpoint: str, query_name: str | N
     if error is not None:
         raise RuntimeError(f"stream failed: {error}")
 
-
 class BatchTable:
     """A Parquet table written one micro-batch at a time.
 
