@@ -5,7 +5,8 @@ schema, processes everything available, checkpoints its progress and state
 below ``work_dir``, and returns its result table. Called again with the same
 ``work_dir`` it resumes from the checkpoint: state is intact and no row is
 lost, repeated or recounted. ``glob`` picks the files of the folder (by
-default the table's own file) and ``max_files`` bounds each micro-batch.
+default the table's own file) and ``max_files`` bounds each micro-batch
+(``DEFAULT_MAX_FILES`` when not given).
 
 Stateful stages keep per-key state keyed by the data (feed, sensor, channel,
 user, topic partition), so micro-batches spread over as many tasks as there
@@ -35,8 +36,14 @@ def _dir(spark: SparkSession, work_dir: str | None, job: str) -> str:
     return (work_dir or work_path(spark, "streams", job)).rstrip("/")
 
 
+# Files per micro-batch when the caller gives no limit. A backlog is then
+# worked off in bounded micro-batches, so a hot key's rows in one batch,
+# which a stateful processor sorts in memory, stay bounded too.
+DEFAULT_MAX_FILES = 16
+
+
 def _source(spark, source_dir, table, glob, max_files) -> DataFrame:
-    return stream_table(spark, source_dir, table, SCHEMAS[table], max_files, glob)
+    return stream_table(spark, source_dir, table, SCHEMAS[table], max_files or DEFAULT_MAX_FILES, glob)
 
 
 def _stateful(df: DataFrame, keys: list[str], processor) -> DataFrame:
