@@ -63,15 +63,16 @@ def _type_of(df: DataFrame, column: str) -> str:
 
 
 def _trace_rows(keys: list[str], item: str, order: str, carry: list[str], capacity: int, final_only: bool):
-    """Scan process for ordered summaries. State starts empty for every key,
-    or from the run's ``_start_items``/``_start_counts`` columns when
-    ``seeded`` (see :mod:`rivulet.operators.replay`)."""
+    """Scan process for ordered summaries; state starts empty for every key."""
     return _summary_scan(keys, item, order, carry, capacity, final_only, seeded=False)
 
 
 def _summary_scan(
     keys: list[str], item: str, order: str, carry: list[str], capacity: int, final_only: bool, seeded: bool
 ):
+    """Scan process for ordered summaries. With ``seeded`` a run may start
+    with rows flagged ``_is_data = 0`` that each hold one starting counter
+    (``item`` and ``_seed``); see :mod:`rivulet.operators.replay`."""
     sentinel = object()
     emit_cols = [*keys, order, *carry]
 
@@ -96,16 +97,18 @@ def _summary_scan(
                     if piece is not None:
                         yield piece
                 batch, items = pdf, pdf[item].tolist()
+                if seeded:
+                    flags, seeds = pdf["_is_data"].tolist(), pdf["_seed"].tolist()
                 idx, out_items, out_counts = [], [], []
             if key != current:
                 if final_only and current is not sentinel:
                     finals.extend((*current[: len(keys)], it, c) for it, c in counters.items())
                 current = key
-                if seeded:
-                    first = pdf.iloc[start]
-                    counters = dict(zip(list(first["_start_items"]), [int(c) for c in first["_start_counts"]]))
-                else:
-                    counters = {}
+                counters = {}
+            if seeded:
+                while start < end and flags[start] == 0:
+                    counters[items[start]] = int(seeds[start])
+                    start += 1
             if final_only:
                 for x in items[start:end]:
                     misra_gries_update(counters, x, capacity)

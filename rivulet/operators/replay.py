@@ -39,6 +39,7 @@ from rivulet.operators.scan import ordered_scan
 SEGMENT = "_seg"
 _START_ITEMS = "_start_items"
 _START_COUNTS = "_start_counts"
+_SEED = "_seed"
 _ONE = "_one"
 
 
@@ -147,21 +148,45 @@ def replay_summaries(
          f"{_START_COUNTS} ARRAY<BIGINT>"]
     )
     starts = ordered_scan(specs, group_keys, BLOCK, _chain(group_keys, capacity), chain_schema)
-    if final_only:
-        starts = starts.withColumn("_last_seg", F.max(SEGMENT).over(Window.partitionBy(*group_keys)))
-        starts = starts.where(F.col(SEGMENT) == F.col("_last_seg")).drop("_last_seg")
 
+    # Each block learns its segment, and whether that is its key's last one,
+    # from one small row per block; the join spreads a hot key over its
+    # blocks, and no start state travels with the data rows.
+    starts = starts.withColumn("_last_seg", F.max(SEGMENT).over(Window.partitionBy(*group_keys)))
+    block_info = starts.select(*group_keys, BLOCK, SEGMENT, "_last_seg")
     cond = None
-    left, right = src.alias("_rows"), starts.alias("_starts")
+    rows, info = src.alias("_rows"), block_info.alias("_blocks")
     for c in [*group_keys, BLOCK]:
-        eq = F.col(f"_rows.{c}").eqNullSafe(F.col(f"_starts.{c}"))
+        eq = F.col(f"_rows.{c}").eqNullSafe(F.col(f"_blocks.{c}"))
         cond = eq if cond is None else cond & eq
-    joined = left.join(right, cond, "inner").select(
+    data = rows.join(info, cond, "inner").select(
         *[F.col(f"_rows.{c}") for c in [*group_keys, order, *carry, item]],
-        F.col(f"_starts.{SEGMENT}"),
-        F.col(f"_starts.{_START_ITEMS}"),
-        F.col(f"_starts.{_START_COUNTS}"),
+        F.col(f"_blocks.{SEGMENT}"),
+        F.col("_blocks._last_seg"),
+    )
+    if final_only:
+        data = data.where(F.col(SEGMENT) == F.col("_last_seg"))
+        starts = starts.where(F.col(SEGMENT) == F.col("_last_seg"))
+    data = data.drop("_last_seg").withColumn("_is_data", F.lit(1))
+    # Each segment's start state enters as leading rows, one per counter
+    # (item, count), sorted before the segment's data. Order and carried
+    # columns hold typed placeholders, never read: a NULL would turn an
+    # integer column into floats on the way to pandas.
+    placeholders = [F.lit(0).cast(_type_of(src, c)).alias(c) for c in [order, *carry]]
+    counters = F.explode(F.arrays_zip(F.col(_START_ITEMS).alias("i"), F.col(_START_COUNTS).alias("c")))
+    heads = (
+        starts.where(F.col(SEGMENT) == F.col(BLOCK))
+        .select(*group_keys, SEGMENT, counters.alias("_h"))
+        .select(
+            *group_keys,
+            SEGMENT,
+            F.col("_h.i").alias(item),
+            F.col("_h.c").alias(_SEED),
+            F.lit(0).alias("_is_data"),
+            *placeholders,
+        )
     )
+    joined = data.unionByName(heads, allowMissingColumns=True)
 
     if final_only:
         schema = ", ".join([*key_fields, f"`{item}` {item_type}", "count BIGINT"])
@@ -169,6 +194,10 @@ def replay_summaries(
         fields = [*key_fields, f"`{order}` {_type_of(src, order)}", *[f"`{c}` {_type_of(src, c)}" for c in carry]]
         schema = ", ".join([*fields, f"`{item}` {item_type}", "count BIGINT"])
     out = ordered_scan(
-        joined, [*group_keys, SEGMENT], order, _summary_scan(group_keys, item, order, carry, capacity, final_only, True), schema
+        joined,
+        [*group_keys, SEGMENT],
+        ["_is_data", order],
+        _summary_scan(group_keys, item, order, carry, capacity, final_only, True),
+        schema,
     )
     return out.drop(_ONE) if not keys else out

@@ -61,7 +61,7 @@ def key_runs(batches: Iterator[pd.DataFrame], keys: Sequence[str]) -> Iterator[t
 def ordered_scan(
     df: DataFrame,
     keys: Sequence[str],
-    order: str,
+    order: str | Sequence[str],
     process: Callable[[Iterator[tuple[tuple, pd.DataFrame, int, int]]], Iterator[pd.DataFrame]],
     schema: str,
 ) -> DataFrame:
@@ -71,10 +71,11 @@ def ordered_scan(
     global ordered state machine; keyed scans run one task per key range.
     """
     keys = list(keys)
+    orders = [order] if isinstance(order, str) else list(order)
     if keys:
-        parted = df.repartition(*keys).sortWithinPartitions(*keys, order)
+        parted = df.repartition(*keys).sortWithinPartitions(*keys, *orders)
     else:
-        parted = df.repartition(1).sortWithinPartitions(order)
+        parted = df.repartition(1).sortWithinPartitions(*orders)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield from process(key_runs(batches, keys))

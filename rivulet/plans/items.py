@@ -42,9 +42,19 @@ def seq_block_span(spark: SparkSession, tables_dir: str, rows_per_block: int | N
     return suggest_block_span(item_lines(spark, tables_dir).select("seq"), "seq", rows_per_block)
 
 
-def replay_span(spark: SparkSession, tables_dir: str, rows_per_block: int = 1 << 20) -> int | None:
-    """Block width for replaying ordered summaries in parallel, or None when
-    the whole stream fits one block and a plain ordered pass is cheaper."""
+def replay_span(spark: SparkSession, tables_dir: str, rows_per_block: int | None) -> int | None:
+    """Block width for replaying ordered summaries in parallel
+    (:mod:`rivulet.operators.replay`), or None for one ordered pass per key.
+
+    The replay pays off only when a block started from an empty summary
+    meets the true run within its prefix. With few counters over a
+    long-tailed item stream the two runs tend to stay out of phase, and the
+    replay falls back to one ordered pass after two extra ones, so it is
+    opt-in: pass ``rows_per_block`` for streams where summaries converge
+    (for example when one item dominates).
+    """
+    if not rows_per_block:
+        return None
     span, blocks = block_plan(item_lines(spark, tables_dir).select("seq"), "seq", rows_per_block)
     return span if blocks > 1 else None
 
@@ -108,18 +118,22 @@ def sharded_frequent_items(
     return merge_summaries(summaries.drop("shard"), k, [], "item", "count", "bounded")
 
 
-def frequent_items_trace_by_source(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:
+def frequent_items_trace_by_source(
+    spark: SparkSession, tables_dir: str, k: int = 3, replay_rows_per_block: int | None = None
+) -> DataFrame:
     """Per feed, in ``seq`` order, every live counter after each update."""
     items = valid_items(item_lines(spark, tables_dir))
-    span = replay_span(spark, tables_dir)
+    span = replay_span(spark, tables_dir, replay_rows_per_block)
     trace = frequent_items_trace(items, "item", "seq", k, keys=["source"], carry=["ts"], block_span=span)
     return trace.select("source", "seq", "ts", "item", "count")
 
 
-def frequent_items_by_key(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:
+def frequent_items_by_key(
+    spark: SparkSession, tables_dir: str, k: int = 3, replay_rows_per_block: int | None = None
+) -> DataFrame:
     """Each feed's summary after its whole ordered history."""
     items = valid_items(item_lines(spark, tables_dir), ("seq", "source"))
-    span = replay_span(spark, tables_dir)
+    span = replay_span(spark, tables_dir, replay_rows_per_block)
     final = frequent_items_final(items, "item", "seq", k, keys=["source"], block_span=span)
     return final.select("source", "item", "count")
 
@@ -135,11 +149,13 @@ def windowed_frequent_items_by_source(
     )
 
 
-def frequent_items_per_window(spark: SparkSession, tables_dir: str, k: int = 3, width: str = "1 hour") -> DataFrame:
+def frequent_items_per_window(
+    spark: SparkSession, tables_dir: str, k: int = 3, width: str = "1 hour", replay_rows_per_block: int | None = None
+) -> DataFrame:
     """An independent summary for every window, built from empty in ``seq``
     order."""
     items = with_window(valid_items(item_lines(spark, tables_dir), ("seq", "ts")), "ts", width)
-    span = replay_span(spark, tables_dir)
+    span = replay_span(spark, tables_dir, replay_rows_per_block)
     final = frequent_items_final(items, "item", "seq", k, keys=["window_start", "window_end"], block_span=span)
     return final.select("window_start", "window_end", "item", "count")
 
@@ -153,11 +169,15 @@ def running_item_count(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def two_feed_summaries(
-    spark: SparkSession, tables_dir: str, feeds: tuple[str, str] = ("feed-00", "feed-01"), k: int = 5
+    spark: SparkSession,
+    tables_dir: str,
+    feeds: tuple[str, str] = ("feed-00", "feed-01"),
+    k: int = 5,
+    replay_rows_per_block: int | None = None,
 ) -> DataFrame:
     """The ordered summary of each of two feeds, ranked by count."""
     items = valid_items(item_lines(spark, tables_dir), ("seq", "source")).where(F.col("source").isin(*feeds))
-    span = replay_span(spark, tables_dir)
+    span = replay_span(spark, tables_dir, replay_rows_per_block)
     return rank_summary(frequent_items_final(items, "item", "seq", k, keys=["source"], block_span=span), ["source"])
 
 
@@ -171,14 +191,17 @@ def two_source_summary_merge(
     return rank_summary(merged).select("item", "count", "rank")
 
 
-def windowed_frequent_items(spark: SparkSession, tables_dir: str, k: int = 3, width: str = "3 seconds") -> DataFrame:
+def windowed_frequent_items(
+    spark: SparkSession, tables_dir: str, k: int = 3, width: str = "3 seconds", replay_rows_per_block: int | None = None
+) -> DataFrame:
     """Batch form of the windowed frequent-items stream: one never-reset
     summary over the whole stream in ``seq`` order, traced per row; per
     window each item's last count minus the window minimum, as one map.
     A single summary is inherently one ordered pass; the keyed forms scale
     out."""
     items = valid_items(item_lines(spark, tables_dir), ("seq", "ts"))
-    trace = frequent_items_trace(items, "item", "seq", k, carry=["ts"], block_span=replay_span(spark, tables_dir))
+    span = replay_span(spark, tables_dir, replay_rows_per_block)
+    trace = frequent_items_trace(items, "item", "seq", k, carry=["ts"], block_span=span)
     return last_count_maps(trace, "ts", width, "seq").select("window_start", "window_end", "counts")
 
 

@@ -202,3 +202,10 @@ def test_parallel_replay_equals_sequential_rule(spark, span):
     global_trace = frequent_items_trace(df, "item", "seq", 3, block_span=span).collect()
     want = [(seq, item, n) for seq, _, item, n in brute.trace(zip(v.seq, v.ts, v.item), 3)]
     assert sorted((r.seq, r.item, r["count"]) for r in global_trace) == sorted(want)
+
+
+def test_jobs_replay_in_blocks_on_request(spark):
+    d = tables_dir("sf0.01")
+    plain = sorted(tuple(r) for r in items.frequent_items_by_key(spark, d).collect())
+    blocks = sorted(tuple(r) for r in items.frequent_items_by_key(spark, d, replay_rows_per_block=3000).collect())
+    assert plain == blocks
