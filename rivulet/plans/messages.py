@@ -4,14 +4,14 @@ Records sharing topic, partition and offset are one record."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from rivulet.functions import decode_utf8, tokens
 from rivulet.operators.dedup import drop_redelivered
-from rivulet.functions import decode_utf8
 from rivulet.sources.kafka import decode_records
 from rivulet.sources.tables import read_table
 
 TABLE = "kafka_records"
-POSITION = ["topic", "partition", "offset"]
 
 
 def kafka_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -23,10 +23,6 @@ def kafka_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
 def kafka_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Batch form of the message word count: words of every decoded value,
     counted per topic."""
-    from pyspark.sql import functions as F
-
-    from rivulet.functions import tokens
-
     records = drop_redelivered(read_table(spark, tables_dir, TABLE).select("topic", "partition", "offset", "value"))
     values = records.where(F.col("value").isNotNull()).select("topic", decode_utf8("value").alias("value"))
     words = values.select("topic", F.explode(tokens("value")).alias("word"))
@@ -35,8 +31,6 @@ def kafka_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def kafka_echo(spark: SparkSession, tables_dir: str, topic: str = "clickstream", prefix: str = "hi: ") -> DataFrame:
     """Batch form of the echo job: every message of one topic, prefixed."""
-    from pyspark.sql import functions as F
-
     records = read_table(spark, tables_dir, TABLE).where(F.col("topic") == topic)
     records = drop_redelivered(records.select("topic", "partition", "offset", "value")).where(F.col("value").isNotNull())
     message = F.concat(F.lit(prefix), decode_utf8("value"))

@@ -72,9 +72,3 @@ def work_path(spark: SparkSession, *parts: str, fresh: bool = True) -> str:
         path = f"{path}/run-{uuid.uuid4().hex[:12]}"
     return path
 
-
-def ensure_rdd_checkpoint_dir(spark: SparkSession) -> None:
-    """Make ``DataFrame.checkpoint()`` write below the shared checkpoint root."""
-    sc = spark.sparkContext
-    if sc.getCheckpointDir() is None:
-        sc.setCheckpointDir(checkpoint_root(spark) + "/rivulet/rdd")
