@@ -32,7 +32,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rivulet.operators.frequent import _summary_scan, _type_of, misra_gries_update
+from rivulet.operators.frequent import _summary_scan, _type_of, misra_gries_update, summary_advance
 from rivulet.operators.running import BLOCK, block_of
 from rivulet.operators.scan import ordered_scan
 
@@ -61,8 +61,7 @@ def _speculate(keys: list[str], item: str, capacity: int, prefix: int):
             if len(head) < prefix:
                 head.extend(run[: prefix - len(head)])
             n += len(run)
-            for x in run:
-                misra_gries_update(counters, x, capacity)
+            counters = summary_advance(run, counters, capacity, False)[0]
         if current is not sentinel:
             out.append((*current, list(counters), list(counters.values()), head, n))
         if out:

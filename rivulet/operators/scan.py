@@ -68,12 +68,17 @@ def ordered_scan(
     """Run ``process`` over each partition's key runs in ``order``.
 
     Without keys every row goes to a single task, which is inherent to a
-    global ordered state machine; keyed scans run one task per key range.
+    global ordered state machine; keyed scans spread keys over
+    ``spark.sql.shuffle.partitions`` tasks.
     """
     keys = list(keys)
     orders = [order] if isinstance(order, str) else list(order)
     if keys:
-        parted = df.repartition(*keys).sortWithinPartitions(*keys, *orders)
+        # A fixed partition count: adaptive execution would coalesce the
+        # exchange by bytes, but the scan's cost is per-row Python work, so
+        # fewer, larger tasks would only lengthen it.
+        parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+        parted = df.repartition(parts, *keys).sortWithinPartitions(*keys, *orders)
     else:
         parted = df.repartition(1).sortWithinPartitions(*orders)
 

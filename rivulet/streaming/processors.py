@@ -14,7 +14,7 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pandas as pd
 
-from rivulet.operators.frequent import misra_gries_update
+from rivulet.operators.frequent import misra_gries_update, summary_advance
 
 
 def _fresh_rows(pdfs: Iterator[pd.DataFrame], order: str, last, on_late: str) -> pd.DataFrame:
@@ -73,13 +73,7 @@ def frequent_items_processor(
             return
         items = pdf[item].tolist()
         if emit == "trace":
-            idx, out_items, out_counts = [], [], []
-            for i, x in enumerate(items):
-                misra_gries_update(counters, x, cap)
-                for it, c in counters.items():
-                    idx.append(i)
-                    out_items.append(it)
-                    out_counts.append(c)
+            counters, idx, out_items, out_counts = summary_advance(items, counters, cap, True)
             out = pdf[[order, *carry_names]].iloc[idx].reset_index(drop=True)
             for name, value in zip(keys, key):
                 out[name] = value

@@ -103,3 +103,24 @@ def test_replay_matches_sequential_pass(spark, values, span, prefix):
     got = replay_summaries(df, "item", "seq", 3, [], span, prefix=prefix).collect()
     want = brute.trace(((s, None, x) for s, x in zip(pdf.seq, pdf.item)), 3)
     assert sorted((r.seq, r.item, r["count"]) for r in got) == sorted((s, x, n) for s, _, x, n in want)
+
+
+@settings(max_examples=300, deadline=None)
+@given(
+    items=st.lists(st.sampled_from([0, 1, 2, 3, -1, 7]), max_size=80),
+    start=st.dictionaries(st.sampled_from([0, 1, 2, 9]), st.integers(1, 4), max_size=2),
+    capacity=st.integers(1, 4),
+)
+def test_fast_two_counter_path_matches_the_rule(items, start, capacity):
+    """The slot form for two counters (and the general form) equal the rule
+    applied one item at a time, including items that look empty (0)."""
+    from rivulet.operators.frequent import misra_gries_update, summary_advance
+
+    start = dict(list(start.items())[:capacity])
+    want, trace = dict(start), []
+    for i, x in enumerate(items):
+        misra_gries_update(want, x, capacity)
+        trace += [(i, it, c) for it, c in want.items()]
+    got, pos, its, cts = summary_advance(items, dict(start), capacity, True)
+    assert got == want
+    assert sorted(zip(pos, its, cts)) == sorted(trace)
