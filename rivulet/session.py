@@ -44,18 +44,20 @@ def build_session(master: str | None = None, app_name: str = "rivulet", **conf:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared folder named by ``spark.checkpoint.dir``, or else the
+    context's checkpoint folder (``SparkContext.setCheckpointDir``).
 
     Stream checkpoints, landed tables and lineage cuts go below it, so they
     survive the loss of any executor. The setting must name storage every
     node can reach; a machine-local folder is only acceptable in local mode.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a shared folder "
-            "(for example an object-store or HDFS path) before running jobs "
-            "that keep state or write tables"
+            "no checkpoint folder: set spark.checkpoint.dir (or call "
+            "SparkContext.setCheckpointDir) to a shared folder, for example an "
+            "object-store or HDFS path, before running jobs that keep state or "
+            "write tables"
         )
     return root.rstrip("/")
 
