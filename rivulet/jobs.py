@@ -17,6 +17,7 @@ JOBS: dict[str, Job] = {
     "exact_item_counts": items.exact_item_counts,
     "exact_heavy_items": items.exact_heavy_items,
     "frequent_items": items.frequent_items_all,
+    "frequent_items_error": items.frequent_items_error,
     "frequent_items_by_source": items.frequent_items_by_source,
     "sharded_frequent_items": items.sharded_frequent_items,
     "frequent_items_trace": items.frequent_items_trace_by_source,

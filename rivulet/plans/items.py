@@ -97,6 +97,30 @@ def frequent_items_all(spark: SparkSession, tables_dir: str, k: int = 100) -> Da
     return frequent_items(items, "item", k)
 
 
+
+def frequent_items_error(spark: SparkSession, tables_dir: str, k: int = 100) -> DataFrame:
+    """Accuracy of the parallel summary against exact counts: for every
+    reported item its summary count, exact count, error (exact - count) and
+    whether it lies within the Misra-Gries bound ``n/k``; plus every item
+    above ``n/k`` that the summary missed (count NULL), which would be a
+    defect. The summary side holds at most ``k - 1`` rows, so the join with
+    the exact counts keeps only the items that matter."""
+    exact = exact_item_counts(spark, tables_dir).withColumnRenamed("count", "exact")
+    n = exact.agg(F.sum("exact")).scalar()
+    summary = frequent_items_all(spark, tables_dir, k)
+    joined = summary.join(exact.where(F.col("exact") * k > n), "item", "full_outer").join(
+        exact.withColumnRenamed("exact", "_exact"), "item", "left"
+    )
+    error = F.col("_exact") - F.col("count")
+    return joined.select(
+        "item",
+        "count",
+        F.col("_exact").alias("exact"),
+        error.alias("error"),
+        (F.lit(1.0) * n / k).alias("bound"),
+        (F.col("count").isNotNull() & (error >= 0) & (error <= n / k)).alias("within_bound"),
+    )
+
 def frequent_items_by_source(spark: SparkSession, tables_dir: str, k: int = 100) -> DataFrame:
     """Approximate frequent items of each feed, at most ``k - 1`` per feed."""
     items = valid_items(item_lines(spark, tables_dir), ("seq", "source"))

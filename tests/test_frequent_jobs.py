@@ -209,3 +209,15 @@ def test_jobs_replay_in_blocks_on_request(spark):
     plain = sorted(tuple(r) for r in items.frequent_items_by_key(spark, d).collect())
     blocks = sorted(tuple(r) for r in items.frequent_items_by_key(spark, d, replay_rows_per_block=3000).collect())
     assert plain == blocks
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_error_report_shows_every_item_within_bound(spark, scale):
+    d = tables_dir(scale)
+    rows = items.frequent_items_error(spark, d).collect()
+    v = brute.valid_items(d)
+    exact = Counter(v.item.tolist())
+    n = sum(exact.values())
+    assert rows and all(r.within_bound for r in rows)
+    assert all(r.exact == exact[r.item] for r in rows)
+    assert {r.item for r in rows} >= {it for it, t in exact.items() if t > n / 100}
