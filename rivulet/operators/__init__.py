@@ -9,8 +9,11 @@ from rivulet.operators.frequent import (
     misra_gries_update,
     partial_summaries,
     rank_summary,
+    summary_advance,
     summary_to_map,
 )
+from rivulet.operators.dedup import drop_redelivered
+from rivulet.operators.replay import replay_summaries
 from rivulet.operators.probes import answer_probes, running_reading_stats
 from rivulet.operators.running import (
     block_plan,
@@ -28,6 +31,7 @@ __all__ = [
     "answer_probes",
     "block_of",
     "distinct_values",
+    "drop_redelivered",
     "frequent_items",
     "frequent_items_final",
     "frequent_items_trace",
@@ -38,11 +42,13 @@ __all__ = [
     "ordered_scan",
     "partial_summaries",
     "rank_summary",
+    "replay_summaries",
     "running_aggregates",
     "running_reading_stats",
     "running_value_counts",
     "split_on_delimiter",
     "suggest_block_span",
+    "summary_advance",
     "block_plan",
     "summary_to_map",
     "tumbling_concat",
