@@ -6,8 +6,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A plain integer: optional sign, then ASCII digits, nothing else. Spark's own
-# cast would trim padding and accept it, so the shape is checked first.
-PLAIN_INTEGER = r"^[+-]?[0-9]+$"
+# cast would trim padding and accept it, so the shape is checked first. The
+# end anchor is \z: Java's $ would also match before a final line break.
+PLAIN_INTEGER = r"^[+-]?[0-9]+\z"
 
 
 def _col(c: str | Column) -> Column:
@@ -50,7 +51,7 @@ def split_keep_inner(text: str | Column, separator: str) -> Column:
     """
     t = _col(text)
     sep = "\\" + separator if separator in r"\^$.|?*+()[]{}" else separator
-    stripped = F.regexp_replace(t, f"(?:{sep})+$", "")
+    stripped = F.regexp_replace(t, f"(?:{sep})+\\z", "")
     return F.when(t.isNull(), F.lit(None)).when(
         stripped == "", F.array().cast("array<string>")
     ).otherwise(F.split(stripped, sep, -1))

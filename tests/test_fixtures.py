@@ -287,3 +287,9 @@ def test_operators_take_streams(spark, tmp_path):
     assert got == sorted([(1, 12), (2, 5), (1, 114), (2, 7)])
     tops = [r.top for r in spark.sql("SELECT * FROM running_top ORDER BY seq").collect()]
     assert tops == [10, 11, 12, 113, 114, 114, 114, 114, 114, 114, 114, 114]
+
+
+def test_line_breaks_are_not_plain_integers_or_trailing_separators(spark):
+    df = spark.createDataFrame([("7\n",), ("7\r\n",), ("a,b,\n",)], "s STRING")
+    assert [r.v for r in df.select(parse_long("s").alias("v")).collect()] == [None, None, None]
+    assert df.select(field_at("s", ",", 2).alias("f")).collect()[2].f == "\n"
