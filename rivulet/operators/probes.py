@@ -20,7 +20,7 @@ def running_reading_stats(
     order: str,
     kind: str,
     reading: str,
-    block_span: int,
+    block_span: int | Column,
     reading_kind: int = 0,
 ) -> DataFrame:
     """Add ``reading_count`` (readings so far, from 0) and ``max_reading``
@@ -46,7 +46,7 @@ def answer_probes(
     order: str,
     kind: str,
     reading: str,
-    block_span: int,
+    block_span: int | Column,
     reading_kind: int = 0,
     max_kind: int = 1,
     count_kind: int = 2,

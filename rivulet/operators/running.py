@@ -25,10 +25,11 @@ BLOCK = "_blk"
 _IS_DATA = "_is_data"
 
 
-def block_of(order: str | Column, span: int) -> Column:
+def block_of(order: str | Column, span: int | Column) -> Column:
     """Block number of an integer order value: ``floor(order / span)``."""
     o = F.col(order) if isinstance(order, str) else order
-    return ((o - F.pmod(o, F.lit(span))) / F.lit(span)).cast("bigint")
+    w = F.lit(span) if isinstance(span, int) else span
+    return ((o - F.pmod(o, w)) / w).cast("bigint")
 
 
 def block_plan(df: DataFrame, order: str, rows_per_block: int | None = None) -> tuple[int, int]:
@@ -51,9 +52,19 @@ def block_plan(df: DataFrame, order: str, rows_per_block: int | None = None) ->
     return span, (hi // span) - (lo // span) + 1
 
 
-def suggest_block_span(df: DataFrame, order: str, rows_per_block: int | None = None) -> int:
-    """A block width in order units for :func:`running_aggregates`."""
-    return block_plan(df, order, rows_per_block)[0]
+def suggest_block_span(df: DataFrame, order: str, rows_per_block: int | None = None) -> Column:
+    """A block width in order units for :func:`running_aggregates`, as a
+    scalar subquery over ``df``'s order column: it is evaluated once inside
+    the query that uses it, so jobs stay lazy until an action. The width
+    follows :func:`block_plan`'s default sizing."""
+    if rows_per_block is None:
+        cores = max(1, df.sparkSession.sparkContext.defaultParallelism)
+        rows = F.least(F.lit(1 << 20), F.greatest(F.lit(1 << 14), F.count(order) / F.lit(4 * cores)))
+    else:
+        rows = F.lit(rows_per_block)
+    spread = F.max(order) - F.min(order) + F.lit(1)
+    width = F.greatest(F.lit(1), F.floor(spread * F.floor(rows) / F.count(order)))
+    return df.agg(F.coalesce(width, F.lit(1)).cast("bigint")).scalar()
 
 
 _AGGS = {"sum": F.sum, "max": F.max, "min": F.min}
@@ -64,7 +75,7 @@ def running_aggregates(
     keys: Sequence[str],
     order: str,
     aggs: Mapping[str, tuple[str, Column]],
-    block_span: int,
+    block_span: int | Column,
 ) -> DataFrame:
     """Add one running column per entry of ``aggs``.
 
@@ -119,7 +130,7 @@ def running_value_counts(
     order: str,
     value: str,
     values: Sequence,
-    block_span: int,
+    block_span: int | Column,
     name: str = "counts",
 ) -> DataFrame:
     """For every row, a map from each value of ``value`` seen so far in the

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rivulet.operators.running import running_aggregates
@@ -15,7 +15,7 @@ def split_on_delimiter(
     keys: Sequence[str],
     order: str,
     value: str,
-    block_span: int,
+    block_span: int | Column,
     delimiter: int = 1,
     carry: Sequence[str] = ("ts",),
     name: str = "segment",

@@ -8,7 +8,7 @@ the raw text and invalid lines never cross it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.functions import is_plain_integer, parse_long
@@ -39,7 +39,7 @@ def valid_items(lines: DataFrame, columns: tuple[str, ...] = ("seq", "ts", "sour
     return drop_redelivered(parsed)
 
 
-def seq_block_span(spark: SparkSession, tables_dir: str, rows_per_block: int | None = None) -> int:
+def seq_block_span(spark: SparkSession, tables_dir: str, rows_per_block: int | None = None) -> Column:
     return suggest_block_span(item_lines(spark, tables_dir).select("seq"), "seq", rows_per_block)
 
 

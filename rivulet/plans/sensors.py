@@ -4,7 +4,7 @@ sensor's largest reading so far and kind 2 for its number of readings."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.operators.dedup import drop_redelivered
@@ -19,7 +19,7 @@ def distinct_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return drop_redelivered(read_table(spark, tables_dir, TABLE).select("seq", "sensor_id", "kind", "reading"))
 
 
-def _span(spark: SparkSession, tables_dir: str) -> int:
+def _span(spark: SparkSession, tables_dir: str) -> Column:
     return suggest_block_span(read_table(spark, tables_dir, TABLE).select("seq"), "seq")
 
 

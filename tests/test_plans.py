@@ -56,8 +56,13 @@ def test_exact_jobs_run_without_python(spark, name):
 
 @pytest.mark.parametrize("name", sorted(KEYED))
 def test_keyed_jobs_never_gather_rows_in_one_partition(spark, name):
-    text = plan(KEYED[name](spark, tables_dir("sf0.01")))
-    assert "SinglePartition" not in text
+    """A single-partition exchange may only carry partial aggregates (one
+    row per task, as in a scalar subquery), never data rows."""
+    lines = plan(KEYED[name](spark, tables_dir("sf0.01"))).splitlines()
+    for i, line in enumerate(lines):
+        if "Exchange SinglePartition" in line:
+            child = lines[i + 1]
+            assert "HashAggregate(keys=[], functions=[partial_" in child, child
 
 
 def test_scans_read_only_needed_columns(spark):
