@@ -25,11 +25,20 @@ from rivulet.operators.running import (
 )
 from rivulet.operators.scan import key_runs, ordered_scan
 from rivulet.operators.segments import split_on_delimiter
-from rivulet.operators.windows import last_count_maps, tumbling_concat, tumbling_sum, with_arrival_time, with_window
+from rivulet.operators.windows import (
+    counts_to_maps,
+    last_count_maps,
+    latest_counts,
+    tumbling_concat,
+    tumbling_sum,
+    with_arrival_time,
+    with_window,
+)
 
 __all__ = [
     "answer_probes",
     "block_of",
+    "counts_to_maps",
     "distinct_values",
     "drop_redelivered",
     "frequent_items",
@@ -37,6 +46,7 @@ __all__ = [
     "frequent_items_trace",
     "key_runs",
     "last_count_maps",
+    "latest_counts",
     "merge_summaries",
     "misra_gries_update",
     "ordered_scan",

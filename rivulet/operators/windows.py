@@ -42,6 +42,31 @@ def tumbling_concat(
     return w.groupBy(*keys, "window_start", "window_end").agg(text.alias(name))
 
 
+def latest_counts(
+    df: DataFrame, groups: Sequence[str], order: str, item: str = "item", count: str = "count"
+) -> DataFrame:
+    """Each item's count from its latest row (by ``order``) within each group,
+    with that row's order value; applied again to its own output it gives
+    the same result, so partial results can be combined."""
+    return df.groupBy(*groups, item).agg(F.max(order).alias(order), F.max_by(count, order).alias(count))
+
+
+def counts_to_maps(
+    latest: DataFrame, groups: Sequence[str], item: str = "item", count: str = "count", name: str = "counts"
+) -> DataFrame:
+    """Per group, every count minus the group's smallest, keeping results
+    above zero, as one map (possibly empty)."""
+    per_group = latest.groupBy(*groups).agg(
+        F.collect_list(F.struct(F.col(item).alias("k"), F.col(count).alias("v"))).alias("_e"),
+        F.min(count).alias("_m"),
+    )
+    entries = F.filter(
+        F.transform("_e", lambda e: F.struct(e["k"].alias("k"), (e["v"] - F.col("_m")).alias("v"))),
+        lambda e: e["v"] > 0,
+    )
+    return per_group.select(*groups, F.map_from_entries(entries).alias(name))
+
+
 def last_count_maps(
     trace: DataFrame,
     ts: str,
@@ -55,17 +80,9 @@ def last_count_maps(
     """Window a summary trace: per key and window, each item's count from its
     latest trace row there, minus the smallest of those counts, keeping
     results above zero, as one map per window (possibly empty)."""
-    w = with_window(trace, ts, width)
-    last = w.groupBy(*keys, "window_start", "window_end", item).agg(F.max_by(count, order).alias(count))
-    per_window = last.groupBy(*keys, "window_start", "window_end").agg(
-        F.collect_list(F.struct(F.col(item).alias("k"), F.col(count).alias("v"))).alias("_e"),
-        F.min(count).alias("_m"),
-    )
-    entries = F.filter(
-        F.transform("_e", lambda e: F.struct(e["k"].alias("k"), (e["v"] - F.col("_m")).alias("v"))),
-        lambda e: e["v"] > 0,
-    )
-    return per_window.select(*keys, "window_start", "window_end", F.map_from_entries(entries).alias(name))
+    groups = [*keys, "window_start", "window_end"]
+    latest = latest_counts(with_window(trace, ts, width), groups, order, item, count)
+    return counts_to_maps(latest, groups, item, count, name)
 
 
 def with_arrival_time(df: DataFrame, name: str = "arrival_ts") -> DataFrame:

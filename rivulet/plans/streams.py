@@ -24,7 +24,7 @@ from rivulet.operators.frequent import frequent_items_final, frequent_items_trac
 from rivulet.operators.probes import answer_probes
 from rivulet.operators.running import running_aggregates
 from rivulet.operators.segments import split_on_delimiter
-from rivulet.operators.windows import last_count_maps, tumbling_concat, with_window
+from rivulet.operators.windows import counts_to_maps, latest_counts, tumbling_concat, with_window
 from rivulet.session import work_path
 from rivulet.sources.kafka import decode_records, read_kafka
 from rivulet.sources.tables import SCHEMAS, materialize, stream_table
@@ -118,8 +118,10 @@ def windowed_frequent_items_stream(
 ) -> DataFrame:
     """One never-reset summary over the whole stream, traced per item; per
     tumbling window each item's last count minus the window minimum, as one
-    map per window. With ``clock`` the window time is the ingestion time
-    stamped on each micro-batch instead of the ``ts`` column.
+    map per window. Each micro-batch stores only every window's latest count
+    per item, so late rows update their own window and the maps are merged
+    from those partials. With ``clock`` the window time is the ingestion
+    time stamped on each micro-batch instead of the ``ts`` column.
 
     Lines that are not integers are written to a quarantine by a second,
     stateless query over the same files.
@@ -131,8 +133,16 @@ def windowed_frequent_items_stream(
     if clock:
         lines = lines.withColumn("ts", F.current_timestamp())
     items = _valid_items(lines)
-    trace = _to_parquet(spark, frequent_items_trace(items, "item", "seq", k, carry=["ts"]), base, "trace")
-    windows = last_count_maps(trace, "ts", width, "seq")
+    trace = frequent_items_trace(items, "item", "seq", k, carry=["ts"])
+    groups = ["window_start", "window_end"]
+    partials = BatchTable(f"{base}/latest")
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        partials.write(latest_counts(with_window(batch, "ts", width), groups, "seq"), batch_id)
+
+    _foreach_batch(trace, base, "latest", store)
+    parts = partials.read(spark, "window_start TIMESTAMP, window_end TIMESTAMP, item BIGINT, seq BIGINT, count BIGINT")
+    windows = counts_to_maps(latest_counts(parts, groups, "seq"), groups)
     return materialize(windows.select("window_start", "window_end", "counts"), f"{base}/windows")
 
 
