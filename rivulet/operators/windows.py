@@ -55,16 +55,34 @@ def counts_to_maps(
     latest: DataFrame, groups: Sequence[str], item: str = "item", count: str = "count", name: str = "counts"
 ) -> DataFrame:
     """Per group, every count minus the group's smallest, keeping results
-    above zero, as one map (possibly empty)."""
-    per_group = latest.groupBy(*groups).agg(
-        F.collect_list(F.struct(F.col(item).alias("k"), F.col(count).alias("v"))).alias("_e"),
-        F.min(count).alias("_m"),
+    above zero, as one map (possibly empty).
+
+    The minimum is found first (one row per group), so only the counts that
+    survive the subtraction are gathered into a map; a group's long tail of
+    items at the minimum never has to sit in one task's memory.
+    """
+    groups = list(groups)
+    mins = latest.groupBy(*groups).agg(F.min(count).alias("_m"))
+    left, right = latest.alias("_l"), mins.alias("_r")
+    cond = None
+    for c in groups:
+        eq = F.col(f"_l.{c}").eqNullSafe(F.col(f"_r.{c}"))
+        cond = eq if cond is None else cond & eq
+    kept = left.join(right, cond).where(F.col(f"_l.{count}") > F.col("_r._m")).select(
+        *[F.col(f"_l.{c}") for c in groups],
+        F.struct(F.col(f"_l.{item}").alias("k"), (F.col(f"_l.{count}") - F.col("_r._m")).alias("v")).alias("_e"),
     )
-    entries = F.filter(
-        F.transform("_e", lambda e: F.struct(e["k"].alias("k"), (e["v"] - F.col("_m")).alias("v"))),
-        lambda e: e["v"] > 0,
+    maps = kept.groupBy(*groups).agg(F.map_from_entries(F.collect_list("_e")).alias(name))
+    item_type = latest.schema[item].dataType.simpleString()
+    empty = F.create_map().cast(f"map<{item_type},bigint>")
+    m, g = mins.alias("_m"), maps.alias("_g")
+    cond = None
+    for c in groups:
+        eq = F.col(f"_m.{c}").eqNullSafe(F.col(f"_g.{c}"))
+        cond = eq if cond is None else cond & eq
+    return m.join(g, cond, "left").select(
+        *[F.col(f"_m.{c}") for c in groups], F.coalesce(F.col(f"_g.{name}"), empty).alias(name)
     )
-    return per_group.select(*groups, F.map_from_entries(entries).alias(name))
 
 
 def last_count_maps(
