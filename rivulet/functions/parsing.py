@@ -33,7 +33,8 @@ def parse_long(text: str | Column, strict: bool = False) -> Column:
     first such value instead, for jobs that must not skip input silently.
     """
     t = _col(text)
-    value = F.when(is_plain_integer(t), t.try_cast("bigint"))
+    # The cast is NULL on overflow, so the shape check is the only guard.
+    value = F.when(t.rlike(PLAIN_INTEGER), t.try_cast("bigint"))
     if not strict:
         return value
     return F.when(
