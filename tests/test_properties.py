@@ -124,3 +124,56 @@ def test_fast_two_counter_path_matches_the_rule(items, start, capacity):
     got, pos, its, cts = summary_advance(items, dict(start), capacity, True)
     assert got == want
     assert sorted(zip(pos, its, cts)) == sorted(trace)
+
+
+def _segments(values, delimiter=1):
+    out, buffer = [], []
+    for seq, v in enumerate(values):
+        if v is None:
+            continue
+        if v == delimiter:
+            if buffer:
+                out.append((seq, "".join(f"{b} " for b in buffer)))
+                buffer = []
+        else:
+            buffer.append(v)
+    return out
+
+
+@settings(max_examples=30, deadline=None)
+@given(
+    values=st.lists(st.one_of(st.none(), st.sampled_from([1, 1, 2, -3, 40, 123456789012])), max_size=60),
+    span=st.integers(1, 25),
+)
+def test_segments_match_a_plain_buffer(spark, values, span):
+    from rivulet.operators.segments import split_on_delimiter
+
+    rows = [("c", i, v) for i, v in enumerate(values)]
+    df = spark.createDataFrame(rows, "channel STRING, seq BIGINT, value BIGINT")
+    got = split_on_delimiter(df, ["channel"], "seq", "value", block_span=span, carry=[]).collect()
+    assert sorted((r.seq, r.segment) for r in got) == _segments(values)
+
+
+@settings(max_examples=30, deadline=None)
+@given(
+    rows=st.lists(
+        st.tuples(st.sampled_from([0, 1]), st.one_of(st.none(), st.sampled_from([0, 1, 2, 3, 7])), st.one_of(st.none(), st.integers(-5, 50))),
+        max_size=60,
+    ),
+    span=st.integers(1, 25),
+)
+def test_probe_answers_match_a_plain_scan(spark, rows, span):
+    from rivulet.operators.probes import answer_probes
+
+    df = spark.createDataFrame([(i, s, k, r) for i, (s, k, r) in enumerate(rows)], "seq BIGINT, sensor INT, kind INT, reading INT")
+    want, state = [], {}
+    for i, (s, k, r) in enumerate(rows):
+        count, top = state.get(s, (0, None))
+        if k == 0 and r is not None:
+            state[s] = (count + 1, r if top is None else max(top, r))
+        elif k == 1:
+            want.append((i, top))
+        elif k == 2:
+            want.append((i, count))
+    got = answer_probes(df, ["sensor"], "seq", "kind", "reading", block_span=span).collect()
+    assert sorted((r.seq, r.answer) for r in got) == want
