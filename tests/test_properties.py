@@ -177,3 +177,21 @@ def test_probe_answers_match_a_plain_scan(spark, rows, span):
             want.append((i, count))
     got = answer_probes(df, ["sensor"], "seq", "kind", "reading", block_span=span).collect()
     assert sorted((r.seq, r.answer) for r in got) == want
+
+
+@settings(max_examples=25, deadline=None)
+@given(
+    rows=st.lists(st.tuples(st.sampled_from([0, 1, None]), st.sampled_from([0, 1, 2, 9])), max_size=50),
+    span=st.integers(1, 20),
+)
+def test_running_histograms_match_a_plain_scan(spark, rows, span):
+    from rivulet.operators.running import running_value_counts
+
+    df = spark.createDataFrame([(i, s, k) for i, (s, k) in enumerate(rows)], "seq BIGINT, sensor INT, kind INT")
+    got = running_value_counts(df, ["sensor"], "seq", "kind", [0, 1, 2, 9], block_span=span).collect()
+    want, seen = {}, {}
+    for i, (s, k) in enumerate(rows):
+        counts = seen.setdefault(s, {})
+        counts[k] = counts.get(k, 0) + 1
+        want[i] = dict(counts)
+    assert {r.seq: dict(r.counts) for r in got} == want
