@@ -65,6 +65,7 @@ JOBS: dict[str, Job] = {
     "kafka_echo": messages.kafka_echo,
     # streams over files landing in the tables folder
     "frequent_items_trace_stream": streams.frequent_items_trace_stream,
+    "frequent_items_by_source_stream": streams.frequent_items_by_source_stream,
     "windowed_frequent_items_stream": streams.windowed_frequent_items_stream,
     "arrival_time_windows": streams.arrival_time_windows,
     "keyed_frequent_items_stream": streams.keyed_frequent_items_stream,

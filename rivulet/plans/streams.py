@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from rivulet.functions import field_at, is_plain_integer, parse_long, tokens
-from rivulet.operators.frequent import frequent_items_final, frequent_items_trace
+from rivulet.operators.frequent import frequent_items, frequent_items_final, frequent_items_trace, merge_summaries
 from rivulet.operators.probes import answer_probes
 from rivulet.operators.running import running_aggregates
 from rivulet.operators.segments import split_on_delimiter
@@ -179,6 +179,48 @@ def keyed_frequent_items_stream(
     return latest.groupBy("source").agg(F.max_by("counts", "seq").alias("counts"))
 
 
+def frequent_items_by_source_stream(
+    spark: SparkSession,
+    source_dir: str,
+    work_dir: str | None = None,
+    k: int = 100,
+    glob: str | None = None,
+    max_files: int | None = None,
+) -> DataFrame:
+    """Approximate frequent items per feed, kept current as items arrive:
+    each micro-batch summarises its new items in parallel and merges them
+    into the previous stored summary with the bounded rule, so every stored
+    version holds at most ``k - 1`` counters per feed within the ``n/k``
+    bound of all items so far. Re-deliveries are dropped per feed by
+    ``seq``; versions are written per micro-batch id, so a replayed batch
+    overwrites its own version. Returns the latest version."""
+    base = _dir(spark, work_dir, "frequent_items_by_source")
+    lines = _source(spark, source_dir, "item_lines", glob, max_files).select("seq", "source", "line")
+    proc = processors.redelivery_filter(["source"], "seq", "seq BIGINT, source STRING, line STRING")
+    fresh = _stateful(lines, ["source"], proc)
+    items = fresh.select("source", parse_long("line").alias("item")).where(F.col("item").isNotNull())
+    versions = BatchTable(f"{base}/versions")
+    schema = "source STRING, item BIGINT, count BIGINT"
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        earlier = versions.read(spark, schema + ", batch INT") if batch_id else None
+        previous = spark.createDataFrame([], schema)
+        if earlier is not None and "batch" in earlier.columns:
+            last = earlier.where(F.col("batch") < batch_id).agg(F.max("batch")).first()[0]
+            if last is not None:
+                previous = earlier.where(F.col("batch") == last).select("source", "item", "count")
+        partial = frequent_items(batch, "item", k, keys=["source"])
+        merged = merge_summaries(previous.unionByName(partial), k, ["source"], "item", "count", "bounded")
+        versions.write(merged, batch_id)
+
+    _foreach_batch(items, base, "versions", store)
+    table = versions.read(spark, schema + ", batch INT")
+    if "batch" not in table.columns:
+        return table
+    latest = table.agg(F.max("batch")).scalar()
+    return table.where(F.col("batch") == latest).select("source", "item", "count")
+
+
 def running_item_count_stream(
     spark: SparkSession,
     source_dir: str,

@@ -35,9 +35,11 @@ class BatchTable:
 
     def read(self, spark: SparkSession, schema: str) -> DataFrame:
         """All committed batches; an empty frame of ``schema`` before the
-        first batch."""
+        first batch. A ``batch`` column in ``schema`` keeps the batch id."""
+        keep = "batch" in [f.strip().split(" ")[0] for f in schema.split(",")]
         try:
-            return spark.read.parquet(self.path).drop("batch")
+            table = spark.read.parquet(self.path)
+            return table if keep else table.drop("batch")
         except Exception as error:
             if "PATH_NOT_FOUND" in str(error) or "UNABLE_TO_INFER_SCHEMA" in str(error):
                 return spark.createDataFrame([], schema)

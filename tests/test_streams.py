@@ -118,3 +118,23 @@ def test_pass_through_keeps_every_row(spark):
     got = streams.keyed_pass_through(spark, folder, glob="*.parquet")
     total = sum(pq.read_metadata(os.path.join(folder, n)).num_rows for n in names)
     assert got.count() == total
+
+
+def test_incremental_summaries_stay_within_bound(spark):
+    from collections import Counter
+
+    from tests import brute
+
+    got = run_in_two_halves(spark, streams.frequent_items_by_source_stream, "item_lines", "sf0.01")
+    rows = got.collect()
+    v = brute.valid_items(tables_dir("sf0.01"))
+    for source, g in v.groupby("source"):
+        exact = Counter(g.item.tolist())
+        n = sum(exact.values())
+        summary = {r.item: r["count"] for r in rows if r.source == source}
+        assert len(summary) <= 99
+        for item, c in summary.items():
+            assert exact[item] - n / 100 <= c <= exact[item]
+        for item, t in exact.items():
+            if t > n / 100:
+                assert item in summary
