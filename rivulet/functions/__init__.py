@@ -11,12 +11,13 @@ from rivulet.functions.parsing import (
     split_keep_inner,
 )
 from rivulet.functions.text import WORD_SEPARATOR, tokens
-from rivulet.functions.csv import csv_fields, split_set
+from rivulet.functions.csv import csv_fields, csv_quote, split_set
 from rivulet.functions.binary import decode_utf8
 
 __all__ = [
     "WORD_SEPARATOR",
     "csv_fields",
+    "csv_quote",
     "decode_utf8",
     "field_at",
     "is_plain_integer",

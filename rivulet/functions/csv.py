@@ -37,3 +37,12 @@ def split_set(text: str | Column, separator: str = "|") -> Column:
     duplicates removed, sorted ascending by code point. Case and spaces are
     kept, so ``'Action '`` and ``'action'`` differ from ``'Action'``."""
     return F.array_sort(F.array_distinct(split_keep_inner(text, separator)))
+
+
+def csv_quote(field: str | Column) -> Column:
+    """A field as CSV text: double-quoted, with quotes doubled, when it holds
+    a comma, a quote or a line break; as it is otherwise."""
+    f = F.col(field) if isinstance(field, str) else field
+    needs = f.contains(",") | f.contains('"') | f.contains("\n") | f.contains("\r")
+    quoted = F.concat(F.lit('"'), F.replace(f, F.lit('"'), F.lit('""')), F.lit('"'))
+    return F.when(needs, quoted).otherwise(f)

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rivulet.functions import split_set
+from rivulet.functions import csv_quote, split_set
 from rivulet.session import work_path
 from rivulet.sources.files import parse_csv_lines, write_text
 from rivulet.sources.tables import materialize, read_table
@@ -64,12 +64,13 @@ def movie_tag_filter(
     spark: SparkSession, tables_dir: str, tag: str = "Action", out_dir: str | None = None
 ) -> DataFrame:
     """Keep movies whose genre set holds ``tag`` (whole element, case
-    sensitive) and write one text line per movie into a folder."""
+    sensitive) and write one CSV text line per movie into a folder
+    (``movie_id,title,genres``, genres joined by ``|``)."""
     kept = valid_movies(spark, tables_dir).where(F.array_contains("genres", tag))
     kept = kept.select("line_id", "movie_id", "title", "genres")
     path = out_dir or work_path(spark, "movie_tag_filter")
     kept = materialize(kept, f"{path}/table")
-    line = F.concat_ws(",", F.col("movie_id").cast("string"), F.col("title"), F.array_join("genres", "|"))
+    line = F.concat_ws(",", F.col("movie_id").cast("string"), csv_quote("title"), csv_quote(F.array_join("genres", "|")))
     write_text(kept, f"{path}/text", line)
     return kept
 

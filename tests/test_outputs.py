@@ -26,3 +26,15 @@ def test_rejects_go_to_the_given_quarantine(spark, tmp_path):
     path = str(tmp_path / "rejects")
     out = items.item_parse_rejects(spark, tables_dir("odd"), quarantine_path=path)
     assert out.count() == pq.read_table(path).num_rows > 0
+
+
+def test_written_catalogue_lines_parse_back(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    from rivulet.functions import csv_fields
+
+    kept = movies.movie_tag_filter(spark, tables_dir("sf0.01"), out_dir=str(tmp_path / "tagged"))
+    text = spark.read.text(str(tmp_path / "tagged" / "text")).select(csv_fields("value").alias("f"))
+    back = sorted((int(r.f[0]), r.f[1]) for r in text.collect())
+    assert back == sorted((r.movie_id, r.title) for r in kept.select("movie_id", "title").collect())
+    assert text.where(F.size("f") != 3).count() == 0
