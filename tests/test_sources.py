@@ -29,3 +29,21 @@ def test_table_stream_reads_one_table_of_a_shared_folder(spark, tmp_path):
     q.awaitTermination()
     n = spark.sql("SELECT n FROM sensor_rows").first().n
     assert n == spark.read.parquet(f"{tables_dir('sf0.001')}/sensor_log.parquet").count()
+
+
+def test_console_shows_rows(spark, capsys):
+    from rivulet.sources import write_console
+
+    write_console(spark.createDataFrame([("hello", 1)], "word STRING, n INT"))
+    assert "hello" in capsys.readouterr().out
+
+
+def test_catalogue_files_drop_headers(spark, tmp_path):
+    from rivulet.plans.movies import catalogue_lines_from_files, parse_catalogue
+
+    # Made-up catalogue files for the test.
+    (tmp_path / "a.csv").write_text('movieId,title,genres\n1,"Heat, The",Action\n')
+    (tmp_path / "b.csv").write_text("movieId,title,genres\n2,Blue,Drama|Action\nbad\n")
+    parsed = parse_catalogue(catalogue_lines_from_files(spark, str(tmp_path))).collect()
+    assert sorted((r.movie_id, r.title) for r in parsed if r.valid) == [(1, "Heat, The"), (2, "Blue")]
+    assert [r.line for r in parsed if not r.valid] == ["bad"]
