@@ -10,8 +10,9 @@ from rivulet.functions.parsing import split_keep_inner
 # One CSV field: a comma, then either a double-quoted run (a doubled quote
 # inside stands for one quote) or any run of non-commas. The line gets a
 # leading comma first, so every match is non-empty and a line of n commas has
-# n + 1 fields; an empty line has one empty field.
-CSV_FIELD = r',("(?:[^"]|"")*"|[^,]*)'
+# n + 1 fields; an empty line has one empty field. Possessive repeats keep long
+# quoted fields from using up the stack.
+CSV_FIELD = r',("[^"]*+(?:""[^"]*+)*+"|[^,]*)'
 
 
 def csv_fields(line: str | Column) -> Column:
