@@ -62,8 +62,9 @@ def suggest_block_span(df: DataFrame, order: str, rows_per_block: int | None = N
         rows = F.least(F.lit(1 << 20), F.greatest(F.lit(1 << 14), F.count(order) / F.lit(4 * cores)))
     else:
         rows = F.lit(rows_per_block)
-    spread = F.max(order) - F.min(order) + F.lit(1)
-    width = F.greatest(F.lit(1), F.floor(spread * F.floor(rows) / F.count(order)))
+    blocks = F.greatest(F.lit(1), F.floor(F.count(order) / rows))
+    spread = F.floor((F.max(order) / F.lit(2) - F.min(order) / F.lit(2)) / blocks * F.lit(2)) + F.lit(1)
+    width = F.least(spread, F.lit(1 << 62))  # divided first, so that no range of ids overflows
     return df.agg(F.coalesce(width, F.lit(1)).cast("bigint")).scalar()
 
 
@@ -160,13 +161,14 @@ def running_value_counts(
     return out.withColumn(name, F.map_filter(counts, lambda _, c: c > 0)).drop(*aggs)
 
 
-def distinct_values(df: DataFrame, column: str, limit: int) -> list:
+def distinct_values(df: DataFrame, column: str, limit: int | None = None) -> list:
     """The distinct non-NULL values of a low-cardinality column, sorted.
 
-    Raises when there are more than ``limit``, so a map-per-row operator never
-    grows without bound unnoticed.
+    Raises when there are more than ``limit``, if one is given, so a
+    map-per-row operator does not grow without bound unnoticed.
     """
-    rows = df.where(F.col(column).isNotNull()).select(column).distinct().limit(limit + 1).collect()
-    if len(rows) > limit:
+    values = df.where(F.col(column).isNotNull()).select(column).distinct()
+    rows = (values if limit is None else values.limit(limit + 1)).collect()
+    if limit is not None and len(rows) > limit:
         raise ValueError(f"{column} has more than {limit} distinct values")
     return sorted(r[0] for r in rows)

@@ -41,11 +41,11 @@ def sensor_probe_answers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return answers.select("seq", "sensor_id", "kind", "answer")
 
 
-def running_histogram(spark: SparkSession, tables_dir: str, max_kinds: int = 64) -> DataFrame:
+def running_histogram(spark: SparkSession, tables_dir: str, max_kinds: int | None = None) -> DataFrame:
     """For every row with a kind, its sensor's exact kind-to-count map so far.
 
-    The kind codes are few; more than ``max_kinds`` distinct codes is an
-    error rather than an ever-growing map per row.
+    With ``max_kinds``, more distinct codes than that are an error rather than
+    an ever-growing map per row.
     """
     rows = distinct_rows(spark, tables_dir).where(F.col("kind").isNotNull())
     kinds = distinct_values(read_table(spark, tables_dir, TABLE), "kind", max_kinds)
