@@ -12,6 +12,14 @@ from pyspark.sql import functions as F
 
 from rivulet.functions import decode_utf8
 
+# Options that Spark's Kafka source takes itself, in lower case.
+SOURCE_OPTIONS = frozenset(
+    "startingoffsets endingoffsets startingtimestamp endingtimestamp startingoffsetsbytimestamp "
+    "endingoffsetsbytimestamp startingoffsetsbytimestampstrategy failondataloss kafkaconsumer.polltimeoutms "
+    "fetchoffset.numretries fetchoffset.retryintervalms maxoffsetspertrigger minoffsetspertrigger maxtriggerdelay "
+    "minpartitions maxrecordsperpartition groupidprefix includeheaders".split()
+)
+
 
 def read_kafka(
     spark: SparkSession,
@@ -20,19 +28,20 @@ def read_kafka(
     consumer_options: dict[str, str] | None = None,
     streaming: bool = True,
 ) -> DataFrame:
-    """Subscribe to ``topics`` (comma-separated). ``consumer_options`` are
-    passed through to the consumer with the ``kafka.`` prefix; offsets of a
-    streaming query are kept in its checkpoint, so a restart resumes after the
-    last processed record. The frame has the Kafka columns, with the record
-    time renamed to ``ts``."""
+    """Subscribe to ``topics`` (comma-separated). Options of Spark's source,
+    such as ``startingOffsets``, are passed on as they are, all others to the
+    consumer with the ``kafka.`` prefix. A first run starts at the earliest
+    record unless told otherwise; offsets of a streaming query are kept in its
+    checkpoint, so a restart resumes after the last processed record. The
+    frame has the Kafka columns, with the record time renamed to ``ts``."""
     if not topics:
         raise ValueError("a topic is required")
     reader = spark.readStream if streaming else spark.read
     reader = reader.format("kafka").option("subscribe", topics)
-    reader = reader.option("kafka.bootstrap.servers", bootstrap_servers)
+    reader = reader.option("kafka.bootstrap.servers", bootstrap_servers).option("startingOffsets", "earliest")
     for key, value in (consumer_options or {}).items():
-        name = key if key.startswith("kafka.") else f"kafka.{key}"
-        reader = reader.option(name, value)
+        own = key.startswith("kafka.") or key.lower() in SOURCE_OPTIONS
+        reader = reader.option(key if own else f"kafka.{key}", value)
     return reader.load().withColumnRenamed("timestamp", "ts")
 
 
