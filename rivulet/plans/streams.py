@@ -1,86 +1,93 @@
 """Streaming jobs.
 
-Every job reads Parquet files landing in a folder as a stream with a fixed
-schema, processes everything available, checkpoints its progress and state
-below ``work_dir``, and returns its result table. Called again with the same
-``work_dir`` it resumes from the checkpoint: state is intact and no row is
-lost, repeated or recounted. ``glob`` picks the files of the folder (by
-default the table's own file) and ``max_files`` bounds each micro-batch
-(``DEFAULT_MAX_FILES`` when not given).
-
-Stateful stages keep per-key state keyed by the data (feed, sensor, channel,
-user, topic partition), so micro-batches spread over as many tasks as there
-are keys in flight; a hot key's work per batch is bounded by the batch size.
+Every job reads records as a stream with a fixed schema, from files landing in
+a folder or from a message queue, and appends them to a landed table below
+``work_dir``. The result is then the batch job over everything landed so far,
+so it is the same whatever the micro-batch boundaries are, and rows that
+arrive late or repeatedly count as they should. No per-row state is kept.
+
+Called again with the same ``work_dir``, a job resumes from its checkpoint: no
+row is lost or landed twice. ``glob`` picks the files of the folder (by default
+the table's own file or folder) and ``max_files`` bounds each micro-batch. To
+keep a table current without an end, run :func:`start_landing` and call the
+batch jobs on the folder it fills whenever results are wanted.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from rivulet.functions import field_at, is_plain_integer, parse_long, tokens
-from rivulet.operators.frequent import frequent_items, frequent_items_final, frequent_items_trace, merge_summaries
-from rivulet.operators.probes import answer_probes
-from rivulet.operators.running import running_aggregates
-from rivulet.operators.segments import split_on_delimiter
-from rivulet.operators.windows import counts_to_maps, latest_counts, tumbling_concat, with_window
+from rivulet.functions import parse_long
+from rivulet.plans import edits, feeds, items, messages, people, sensors, words
 from rivulet.session import work_path
-from rivulet.sources.kafka import decode_records, read_kafka
-from rivulet.sources.tables import SCHEMAS, materialize, stream_table
+from rivulet.sources.kafka import parse_json_values, read_kafka
+from rivulet.sources.tables import SCHEMAS, materialize, read_table, stream_table, table_path
 from rivulet.streaming import processors
-from rivulet.streaming.runner import BatchTable, run_available
+from rivulet.streaming.runner import run_available
 
 
 def _dir(spark: SparkSession, work_dir: str | None, job: str) -> str:
     return (work_dir or work_path(spark, "streams", job)).rstrip("/")
 
 
-# Files per micro-batch when the caller gives no limit. A backlog is then
-# worked off in bounded micro-batches, so a hot key's rows in one batch,
-# which a stateful processor sorts in memory, stay bounded too.
-DEFAULT_MAX_FILES = 16
-
+def _writer(rows: DataFrame, tables_dir: str, table: str):
+    return rows.writeStream.format("parquet").option("path", table_path(tables_dir, table)).outputMode("append")
 
-def _source(spark, source_dir, table, glob, max_files) -> DataFrame:
-    return stream_table(spark, source_dir, table, SCHEMAS[table], max_files or DEFAULT_MAX_FILES, glob)
 
-
-def _stateful(df: DataFrame, keys: list[str], processor) -> DataFrame:
-    func, output_schema, state_schema = processor
-    return df.groupBy(*keys).applyInPandasWithState(
-        func, output_schema, state_schema, "append", GroupStateTimeout.NoTimeout
-    )
+def start_landing(rows: DataFrame, tables_dir: str, table: str, every: str = "1 minute") -> StreamingQuery:
+    """Append a stream of rows to ``<tables_dir>/<table>.parquet`` until the
+    returned query is stopped. The checkpoint lies beside the table."""
+    writer = _writer(rows, tables_dir, table).option("checkpointLocation", f"{tables_dir.rstrip('/')}/checkpoint-{table}")
+    return writer.trigger(processingTime=every).start()
 
 
-def _to_parquet(spark: SparkSession, df: DataFrame, base: str, name: str = "out") -> DataFrame:
-    """Append the stream to an exactly-once Parquet sink and read it back."""
-    path = f"{base}/{name}"
-    run_available(df.writeStream.format("parquet").option("path", path).outputMode("append"), f"{base}/checkpoint-{name}")
-    return _read_sink(spark, path, df.schema.simpleString())
+def _land(rows: DataFrame, base: str, table: str) -> str:
+    """Append what is available now to the landed table; return its folder."""
+    tables_dir = f"{base}/landed"
+    run_available(_writer(rows, tables_dir, table), f"{tables_dir}/checkpoint-{table}")
+    return tables_dir
 
 
-def _read_sink(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    try:
-        return spark.read.parquet(path)
-    except Exception as error:
-        if "PATH_NOT_FOUND" in str(error) or "UNABLE_TO_INFER_SCHEMA" in str(error):
-            ddl = schema[len("struct<") : -1].replace(":", " ") if schema.startswith("struct<") else schema
-            return spark.createDataFrame([], ddl)
-        raise
+def _file_job(table: str, job: str, batch: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """The streaming form of a batch job over one table of landing files."""
 
+    def run(
+        spark: SparkSession,
+        source_dir: str,
+        work_dir: str | None = None,
+        glob: str | None = None,
+        max_files: int | None = None,
+        **options,
+    ) -> DataFrame:
+        base = _dir(spark, work_dir, job)
+        rows = stream_table(spark, source_dir, table, SCHEMAS[table], max_files, glob)
+        return materialize(batch(spark, _land(rows, base, table), **options), f"{base}/result")
 
-def _foreach_batch(df: DataFrame, base: str, name: str, handle) -> None:
-    run_available(df.writeStream.foreachBatch(handle).outputMode("append"), f"{base}/checkpoint-{name}")
+    run.__name__ = run.__qualname__ = f"{job}_stream"
+    run.__doc__ = f"Streaming form of ``{batch.__name__}`` over ``{table}``; its options are passed on."
+    return run
 
 
-def _valid_items(lines: DataFrame) -> DataFrame:
-    return lines.select("seq", "ts", "source", parse_long("line").alias("item")).where(F.col("item").isNotNull())
+running_item_count_stream = _file_job("item_lines", "running_item_count", items.running_item_count)
+frequent_items_by_source_stream = _file_job("item_lines", "frequent_items_by_source", items.frequent_items_by_source)
+category_running_count_stream = _file_job("people_lines", "category_running_count", people.category_running_count)
+sensor_probe_stream = _file_job("sensor_log", "sensor_probes", sensors.sensor_probe_answers)
+delimited_segments_stream = _file_job("value_feed", "delimited_segments", feeds.segment_window_concat)
+edit_volume_stream = _file_job("edit_events", "edit_volume", edits.edit_volume_windows)
+running_byte_total_stream = _file_job("edit_events", "running_byte_total", edits.running_byte_total)
+word_count_stream = _file_job("text_lines", "word_count", words.word_count)
 
 
-# ---------------------------------------------------------------------------
-# Item stream
-# ---------------------------------------------------------------------------
+def running_histogram_stream(spark: SparkSession, source_dir: str, work_dir: str | None = None, max_entries: int = 64, **files) -> DataFrame:
+    """For every row with a kind, its sensor's kind-to-count map so far; more
+    than ``max_entries`` kinds fail the job."""
+    run = _file_job("sensor_log", "running_histogram", sensors.running_histogram)
+    return run(spark, source_dir, work_dir, max_kinds=max_entries, **files)
 
 
 def frequent_items_trace_stream(
@@ -90,20 +97,24 @@ def frequent_items_trace_stream(
     k: int = 3,
     glob: str | None = None,
     max_files: int | None = None,
-    on_late: str = "drop",
+    on_late: str = "count",
 ) -> DataFrame:
-    """Per feed, every arriving item updates the feed's summary and all live
-    counters are written to the sink: ``source, seq, ts, item, count``."""
+    """Per feed, every live counter after each item: ``source, seq, ts, item,
+    count``. Late rows count in their place; with ``on_late="fail"`` the
+    summaries are kept in state instead, and a row older than its feed's
+    progress stops the job."""
+    if on_late == "count":
+        run = _file_job("item_lines", "frequent_items_trace", items.frequent_items_trace_by_source)
+        return run(spark, source_dir, work_dir, glob, max_files, k=k)
     base = _dir(spark, work_dir, "frequent_items_trace")
-    items = _valid_items(_source(spark, source_dir, "item_lines", glob, max_files))
-    if on_late == "drop":
-        trace = frequent_items_trace(items, "item", "seq", k, keys=["source"], carry=["ts"])
-    else:
-        proc = processors.frequent_items_processor(
-            ["source"], "seq", "item", k, ["STRING"], "BIGINT", carry=[("ts", "TIMESTAMP")], on_late=on_late
-        )
-        trace = _stateful(items, ["source"], proc)
-    return _to_parquet(spark, trace, base)
+    lines = stream_table(spark, source_dir, "item_lines", SCHEMAS["item_lines"], max_files, glob)
+    valid = lines.select("seq", "ts", "source", parse_long("line").alias("item")).where(F.col("item").isNotNull())
+    function, output, state = processors.frequent_items_processor(
+        ["source"], "seq", "item", k, ["STRING"], "BIGINT", carry=[("ts", "TIMESTAMP")], on_late=on_late
+    )
+    trace = valid.groupBy("source").applyInPandasWithState(function, output, state, "append", GroupStateTimeout.NoTimeout)
+    run_available(trace.writeStream.format("parquet").option("path", f"{base}/trace").outputMode("append"), f"{base}/checkpoint")
+    return spark.read.schema(trace.schema).parquet(f"{base}/trace")
 
 
 def windowed_frequent_items_stream(
@@ -116,205 +127,42 @@ def windowed_frequent_items_stream(
     glob: str | None = None,
     max_files: int | None = None,
 ) -> DataFrame:
-    """One never-reset summary over the whole stream, traced per item; per
-    tumbling window each item's last count minus the window minimum, as one
-    map per window. Each micro-batch stores only every window's latest count
-    per item, so late rows update their own window and the maps are merged
-    from those partials. With ``clock`` the window time is the ingestion
-    time stamped on each micro-batch instead of the ``ts`` column.
-
-    Lines that are not integers are written to a quarantine by a second,
-    stateless query over the same files.
-    """
+    """One never-reset summary over the whole stream; per tumbling window each
+    item's last count minus the window minimum, as one map. With ``clock`` the
+    window time is when a row was landed instead of its ``ts``. Lines that are
+    not integers are written to a quarantine below ``work_dir``."""
     base = _dir(spark, work_dir, "windowed_frequent_items")
-    lines = _source(spark, source_dir, "item_lines", glob, max_files)
-    bad = lines.where(~is_plain_integer("line")).select("seq", "source", "line")
-    _to_parquet(spark, bad, base, "quarantine")
+    lines = stream_table(spark, source_dir, "item_lines", SCHEMAS["item_lines"], max_files, glob)
     if clock:
         lines = lines.withColumn("ts", F.current_timestamp())
-    items = _valid_items(lines)
-    trace = frequent_items_trace(items, "item", "seq", k, carry=["ts"])
-    groups = ["window_start", "window_end"]
-    partials = BatchTable(f"{base}/latest")
-
-    def store(batch: DataFrame, batch_id: int) -> None:
-        partials.write(latest_counts(with_window(batch, "ts", width), groups, "seq"), batch_id)
-
-    _foreach_batch(trace, base, "latest", store)
-    parts = partials.read(spark, "window_start TIMESTAMP, window_end TIMESTAMP, item BIGINT, seq BIGINT, count BIGINT")
-    windows = counts_to_maps(latest_counts(parts, groups, "seq"), groups)
-    return materialize(windows.select("window_start", "window_end", "counts"), f"{base}/windows")
+    landed = _land(lines, base, "item_lines")
+    items.item_parse_rejects(spark, landed, f"{base}/quarantine")
+    return materialize(items.windowed_frequent_items(spark, landed, k, width), f"{base}/result")
 
 
 def arrival_time_windows(
     spark: SparkSession, source_dir: str, work_dir: str | None = None, width: str = "3 seconds", glob: str | None = None
 ) -> DataFrame:
-    """The windowed frequent-items stream with windows taken from the clock
-    at ingestion rather than a data column."""
+    """The windowed frequent-items stream by the clock at ingestion."""
     return windowed_frequent_items_stream(spark, source_dir, work_dir, width=width, clock=True, glob=glob)
 
 
 def keyed_frequent_items_stream(
-    spark: SparkSession,
-    source_dir: str,
-    work_dir: str | None = None,
-    k: int = 3,
-    glob: str | None = None,
-    max_files: int | None = None,
-) -> DataFrame:
-    """One summary per feed, emitted after every row; each micro-batch
-    stores the latest summary of every feed it touched, and the result is
-    the latest summary per feed: ``source, counts``."""
-    base = _dir(spark, work_dir, "keyed_frequent_items")
-    items = _valid_items(_source(spark, source_dir, "item_lines", glob, max_files))
-    summaries = frequent_items_final(items, "item", "seq", k, keys=["source"])
-    table = BatchTable(f"{base}/latest")
-
-    def store(batch: DataFrame, batch_id: int) -> None:
-        latest = batch.groupBy("source").agg(F.max("seq").alias("seq"), F.max_by("counts", "seq").alias("counts"))
-        table.write(latest, batch_id)
-
-    _foreach_batch(summaries, base, "latest", store)
-    latest = table.read(spark, "source STRING, seq BIGINT, counts MAP<BIGINT, BIGINT>")
-    return latest.groupBy("source").agg(F.max_by("counts", "seq").alias("counts"))
-
-
-def frequent_items_by_source_stream(
-    spark: SparkSession,
-    source_dir: str,
-    work_dir: str | None = None,
-    k: int = 100,
-    glob: str | None = None,
-    max_files: int | None = None,
-) -> DataFrame:
-    """Approximate frequent items per feed, kept current as items arrive:
-    each micro-batch summarises its new items in parallel and merges them
-    into the previous stored summary with the bounded rule, so every stored
-    version holds at most ``k - 1`` counters per feed within the ``n/k``
-    bound of all items so far. Re-deliveries are dropped per feed by
-    ``seq``; versions are written per micro-batch id, so a replayed batch
-    overwrites its own version. Returns the latest version."""
-    base = _dir(spark, work_dir, "frequent_items_by_source")
-    lines = _source(spark, source_dir, "item_lines", glob, max_files).select("seq", "source", "line")
-    proc = processors.redelivery_filter(["source"], "seq", "seq BIGINT, source STRING, line STRING")
-    fresh = _stateful(lines, ["source"], proc)
-    items = fresh.select("source", parse_long("line").alias("item")).where(F.col("item").isNotNull())
-    versions = BatchTable(f"{base}/versions")
-    schema = "source STRING, item BIGINT, count BIGINT"
-
-    def store(batch: DataFrame, batch_id: int) -> None:
-        earlier = versions.read(spark, schema + ", batch INT") if batch_id else None
-        previous = spark.createDataFrame([], schema)
-        if earlier is not None and "batch" in earlier.columns:
-            last = earlier.where(F.col("batch") < batch_id).agg(F.max("batch")).first()[0]
-            if last is not None:
-                previous = earlier.where(F.col("batch") == last).select("source", "item", "count")
-        partial = frequent_items(batch, "item", k, keys=["source"])
-        merged = merge_summaries(previous.unionByName(partial), k, ["source"], "item", "count", "bounded")
-        versions.write(merged, batch_id)
-
-    _foreach_batch(items, base, "versions", store)
-    table = versions.read(spark, schema + ", batch INT")
-    if "batch" not in table.columns:
-        return table
-    latest = table.agg(F.max("batch")).scalar()
-    return table.where(F.col("batch") == latest).select("source", "item", "count")
-
-
-def running_item_count_stream(
-    spark: SparkSession,
-    source_dir: str,
-    work_dir: str | None = None,
-    glob: str | None = None,
-    max_files: int | None = None,
-) -> DataFrame:
-    """For every arriving valid item, its exact count so far in its feed."""
-    base = _dir(spark, work_dir, "running_item_count")
-    items = _valid_items(_source(spark, source_dir, "item_lines", glob, max_files))
-    counts = running_aggregates(items, ["source", "item"], "seq", {"count": ("sum", F.lit(1))}, block_span=1)
-    out = _to_parquet(spark, counts, base)
-    return out.select("seq", "source", "item", "count")
-
-
-# ---------------------------------------------------------------------------
-# People, sensors, value feeds
-# ---------------------------------------------------------------------------
-
-
-def category_running_count_stream(
-    spark: SparkSession,
-    source_dir: str,
-    work_dir: str | None = None,
-    index: int = 3,
-    glob: str | None = None,
-    max_files: int | None = None,
-) -> DataFrame:
-    """The running count of each line's category (the comma-separated field
-    at ``index``), in ``line_id`` order; lines that are too short are
-    skipped."""
-    base = _dir(spark, work_dir, "category_running_count")
-    lines = _source(spark, source_dir, "people_lines", glob, max_files)
-    cats = lines.select("line_id", field_at("line", ",", index).alias("category")).where(F.col("category").isNotNull())
-    counts = running_aggregates(cats, ["category"], "line_id", {"running_count": ("sum", F.lit(1))}, block_span=1)
-    out = _to_parquet(spark, counts, base)
-    return out.select("line_id", "category", "running_count")
-
-
-def sensor_probe_stream(
-    spark: SparkSession,
-    source_dir: str,
-    work_dir: str | None = None,
-    glob: str | None = None,
-    max_files: int | None = None,
-) -> DataFrame:
-    """Answer every probe from the sensor's readings so far:
-    ``seq, sensor_id, kind, answer``."""
-    base = _dir(spark, work_dir, "sensor_probes")
-    rows = _source(spark, source_dir, "sensor_log", glob, max_files).select("seq", "sensor_id", "kind", "reading")
-    out = _to_parquet(spark, answer_probes(rows, ["sensor_id"], "seq", "kind", "reading", block_span=1), base)
-    return out.select("seq", "sensor_id", "kind", "answer")
-
-
-def running_histogram_stream(
-    spark: SparkSession,
-    source_dir: str,
-    work_dir: str | None = None,
-    max_entries: int = 64,
-    glob: str | None = None,
-    max_files: int | None = None,
-) -> DataFrame:
-    """For every row with a kind, its sensor's kind-to-count map so far; a
-    map beyond ``max_entries`` entries fails the query."""
-    base = _dir(spark, work_dir, "running_histogram")
-    rows = _source(spark, source_dir, "sensor_log", glob, max_files).select("seq", "sensor_id", "kind")
-    rows = rows.where(F.col("kind").isNotNull())
-    proc = processors.histogram_processor("sensor_id", "INT", "seq", "kind", "INT", max_entries)
-    out = _to_parquet(spark, _stateful(rows, ["sensor_id"], proc), base)
-    return out.select("seq", "sensor_id", "counts")
-
-
-def delimited_segments_stream(
-    spark: SparkSession,
-    source_dir: str,
-    work_dir: str | None = None,
-    width: str = "1 second",
-    delimiter: int = 1,
-    glob: str | None = None,
-    max_files: int | None = None,
-) -> DataFrame:
-    """Closed segments per channel, buffered in state across micro-batches,
-    then joined per channel and tumbling window with '->' in order."""
-    base = _dir(spark, work_dir, "delimited_segments")
-    rows = _source(spark, source_dir, "value_feed", glob, max_files).where(F.col("value").isNotNull())
-    segs = split_on_delimiter(rows, ["channel"], "seq", "value", block_span=1, delimiter=delimiter, carry=["ts"])
-    segments = _to_parquet(spark, segs, base, "segments")
-    windows = tumbling_concat(segments, "ts", width, "segment", "seq", keys=["channel"], separator="->")
-    return materialize(windows.select("channel", "window_start", "window_end", "text"), f"{base}/windows")
-
+    spark: SparkSession, source_dir: str, work_dir: str | None = None, k: int = 3, **files
+) -> DataFrame:
+    """One summary per feed with a valid item, possibly empty: ``source,
+    counts``."""
+
+    def summaries(spark: SparkSession, tables_dir: str) -> DataFrame:
+        lines = read_table(spark, tables_dir, "item_lines")
+        valid = lines.where(parse_long("line").isNotNull()).select("source").distinct()
+        final = items.frequent_items_by_key(spark, tables_dir, k)
+        entry = F.when(F.col("item").isNotNull(), F.struct("item", "count"))
+        return valid.join(final, "source", "left").groupBy("source").agg(
+            F.map_from_entries(F.collect_list(entry)).alias("counts")  # fewer than k entries
+        )
 
-# ---------------------------------------------------------------------------
-# Edits
-# ---------------------------------------------------------------------------
+    return _file_job("item_lines", "keyed_frequent_items", summaries)(spark, source_dir, work_dir, **files)
 
 
 def edit_feed_ingest(
@@ -323,103 +171,41 @@ def edit_feed_ingest(
     work_dir: str | None = None,
     glob: str | None = None,
     max_files: int | None = None,
+    topic: str | None = None,
+    bootstrap_servers: str | None = None,
+    options: dict[str, str] | None = None,
 ) -> DataFrame:
-    """Land every edit once into an append-only table. Repeated deliveries
-    are dropped against the ids seen in all earlier micro-batches (kept in
-    the state store, so late edits are never mistaken for repeats)."""
+    """Every edit once. With ``topic`` the edits are JSON messages of a queue
+    instead of files."""
     base = _dir(spark, work_dir, "edit_feed_ingest")
-    edits = _source(spark, source_dir, "edit_events", glob, max_files).dropDuplicates(["edit_id"])
-    return _to_parquet(spark, edits, base, "edits")
-
-
-def edit_volume_stream(
-    spark: SparkSession,
-    source_dir: str,
-    work_dir: str | None = None,
-    width: str = "5 seconds",
-    glob: str | None = None,
-    max_files: int | None = None,
-) -> DataFrame:
-    """Byte change per user and tumbling event-time window, counting every
-    edit however late it arrives: each micro-batch stores partial sums of
-    its new edits, and the result adds the partials. No window is ever
-    closed, so there is no window state to keep and no late edit to drop."""
-    base = _dir(spark, work_dir, "edit_volume")
-    edits = _source(spark, source_dir, "edit_events", glob, max_files).select("edit_id", "ts", "user", "byte_diff")
-    edits = edits.dropDuplicates(["edit_id"])
-    partials = BatchTable(f"{base}/partials")
-
-    def store(batch: DataFrame, batch_id: int) -> None:
-        sums = with_window(batch, "ts", width).groupBy("user", "window_start", "window_end").agg(
-            F.sum("byte_diff").cast("bigint").alias("bytes"), F.count(F.lit(1)).alias("edits")
-        )
-        partials.write(sums, batch_id)
-
-    _foreach_batch(edits, base, "partials", store)
-    parts = partials.read(spark, "user STRING, window_start TIMESTAMP, window_end TIMESTAMP, bytes BIGINT, edits BIGINT")
-    totals = parts.groupBy("user", "window_start", "window_end").agg(
-        F.coalesce(F.sum("bytes"), F.lit(0)).cast("bigint").alias("bytes")
-    )
-    return materialize(totals, f"{base}/windows")
-
-
-def keyed_pass_through(
-    spark: SparkSession,
-    source_dir: str,
-    work_dir: str | None = None,
-    glob: str | None = None,
-    max_files: int | None = None,
-) -> DataFrame:
-    """Route every edit by user, so equal users meet in one task, and pass
-    it through unchanged (repeats included)."""
-    base = _dir(spark, work_dir, "keyed_pass_through")
-    edits = _source(spark, source_dir, "edit_events", glob, max_files).repartition("user")
-    return _to_parquet(spark, edits, base)
-
+    if topic:
+        rows = parse_json_values(read_kafka(spark, topic, bootstrap_servers, options), SCHEMAS["edit_events"])
+        rows = rows.where(F.col("edit_id").isNotNull())
+    else:
+        rows = stream_table(spark, source_dir, "edit_events", SCHEMAS["edit_events"], max_files, glob)
+    landed = read_table(spark, _land(rows, base, "edit_events"), "edit_events")
+    return materialize(landed.distinct(), f"{base}/edits")
 
-def running_byte_total_stream(
-    spark: SparkSession,
-    source_dir: str,
-    work_dir: str | None = None,
-    glob: str | None = None,
-    max_files: int | None = None,
-) -> DataFrame:
-    """For every edit, its user's running byte total in ``edit_id`` order,
-    written to an exactly-once sink; rerun on the same ``work_dir`` after a
-    stop, it resumes with the totals intact."""
-    base = _dir(spark, work_dir, "running_byte_total")
-    edits = _source(spark, source_dir, "edit_events", glob, max_files).select("edit_id", "user", "byte_diff")
-    totals = running_aggregates(edits, ["user"], "edit_id", {"running_bytes": ("sum", F.col("byte_diff"))}, block_span=1)
-    totals = totals.withColumn("running_bytes", F.coalesce("running_bytes", F.lit(0)).cast("bigint"))
-    out = _to_parquet(spark, totals, base)
-    return out.select("edit_id", "user", "running_bytes")
 
+def keyed_pass_through(spark: SparkSession, source_dir: str, work_dir: str | None = None, **files) -> DataFrame:
+    """Route every edit to its user's task and pass it through unchanged."""
 
-# ---------------------------------------------------------------------------
-# Messages and text
-# ---------------------------------------------------------------------------
+    def routed(spark: SparkSession, tables_dir: str) -> DataFrame:
+        return read_table(spark, tables_dir, "edit_events").repartition("user")
 
-_RECORD_SCHEMA = "topic STRING, partition INT, offset BIGINT, ts TIMESTAMP, key BINARY, value BINARY"
+    return _file_job("edit_events", "keyed_pass_through", routed)(spark, source_dir, work_dir, **files)
 
 
-def _records(spark, source_dir, glob, max_files, topics, bootstrap_servers, consumer_options) -> DataFrame:
-    """Kafka-shaped records: a live subscription, or landed files."""
+def _message_job(spark, source_dir, work_dir, job, batch, glob, max_files, topics, bootstrap_servers, options) -> DataFrame:
+    base = _dir(spark, work_dir, job)
     if bootstrap_servers:
-        if not topics:
-            raise ValueError("a topic is required")
-        live = read_kafka(spark, topics, bootstrap_servers, consumer_options)
-        return live.select(*[c.split(" ")[0] for c in _RECORD_SCHEMA.split(", ")])
-    records = _source(spark, source_dir, "kafka_records", glob, max_files)
-    if topics:
-        records = records.where(F.col("topic").isin(*[t.strip() for t in topics.split(",")]))
-    return records
-
-
-def _fresh_records(records: DataFrame) -> DataFrame:
-    """Each record once: per topic partition, only offsets beyond the last
-    one processed pass, so the state is one number per partition."""
-    proc = processors.redelivery_filter(["topic", "partition"], "offset", _RECORD_SCHEMA)
-    return _stateful(records.select(*[c.split(" ")[0] for c in _RECORD_SCHEMA.split(", ")]), ["topic", "partition"], proc)
+        columns = [part.strip().split(" ")[0] for part in SCHEMAS["kafka_records"].split(",")]
+        records = read_kafka(spark, topics, bootstrap_servers, options).select(*columns)
+    else:
+        records = stream_table(spark, source_dir, "kafka_records", SCHEMAS["kafka_records"], max_files, glob)
+        if topics:
+            records = records.where(F.col("topic").isin(*topics.split(",")))
+    return materialize(batch(_land(records, base, "kafka_records")), f"{base}/result")
 
 
 def kafka_echo_stream(
@@ -428,72 +214,39 @@ def kafka_echo_stream(
     work_dir: str | None = None,
     topic: str = "clickstream",
     prefix: str = "hi: ",
-    tasks: int = 8,
     glob: str | None = None,
     max_files: int | None = None,
     bootstrap_servers: str | None = None,
     consumer_options: dict[str, str] | None = None,
 ) -> DataFrame:
-    """Consume one topic, prefix every message and write it out, spread
-    evenly over ``tasks`` tasks: ``partition, offset, message``. With
-    ``bootstrap_servers`` the topic is subscribed live (consumer options
-    passed through, offsets kept in the checkpoint); otherwise records landed
-    as files in ``source_dir`` are read, filtered to the topic at the scan."""
-    base = _dir(spark, work_dir, "kafka_echo")
-    records = _records(spark, source_dir, glob, max_files, topic, bootstrap_servers, consumer_options)
-    fresh = _fresh_records(records).where(F.col("value").isNotNull())
-    messages = decode_records(fresh).select(
-        "partition", "offset", F.concat(F.lit(prefix), F.col("value")).alias("message")
-    )
-    out = _to_parquet(spark, messages.repartition(tasks), base)
-    return out.select("partition", "offset", "message")
+    """Every message of one topic with a prefix, spread evenly over tasks:
+    ``partition, offset, message``. With ``bootstrap_servers`` the topic is
+    read live, else from landed files."""
 
+    def echo(tables_dir: str) -> DataFrame:
+        return messages.kafka_echo(spark, tables_dir, topic, prefix).hint("rebalance")
 
-def _word_count_partials(words: DataFrame, keys: list[str], base: str) -> BatchTable:
-    table = BatchTable(f"{base}/partials")
-
-    def store(batch: DataFrame, batch_id: int) -> None:
-        table.write(batch.groupBy(*keys).agg(F.count(F.lit(1)).alias("count")), batch_id)
-
-    _foreach_batch(words, base, "partials", store)
-    return table
+    return _message_job(
+        spark, source_dir, work_dir, "kafka_echo", echo, glob, max_files, topic, bootstrap_servers, consumer_options
+    )
 
 
 def kafka_word_count_stream(
     spark: SparkSession,
     source_dir: str,
     work_dir: str | None = None,
+    topics: str | None = None,
     glob: str | None = None,
     max_files: int | None = None,
-    topics: str | None = None,
     bootstrap_servers: str | None = None,
     consumer_options: dict[str, str] | None = None,
 ) -> DataFrame:
-    """Word counts per topic over decoded message values, kept current as
-    records arrive: every micro-batch stores its partial counts and the
-    result adds them up. ``topics`` (comma-separated) limits the topics; with
-    ``bootstrap_servers`` they are subscribed live."""
-    base = _dir(spark, work_dir, "kafka_word_count")
-    records = _fresh_records(_records(spark, source_dir, glob, max_files, topics, bootstrap_servers, consumer_options))
-    values = decode_records(records.where(F.col("value").isNotNull()))
-    words = values.select("topic", F.explode(tokens("value")).alias("word"))
-    table = _word_count_partials(words, ["topic", "word"], base)
-    parts = table.read(spark, "topic STRING, word STRING, count BIGINT")
-    return materialize(parts.groupBy("topic", "word").agg(F.sum("count").alias("count")), f"{base}/counts")
-
-
-def word_count_stream(
-    spark: SparkSession,
-    source_dir: str,
-    work_dir: str | None = None,
-    glob: str | None = None,
-    max_files: int | None = None,
-) -> DataFrame:
-    """Word counts over text lines arriving as a stream; a line delivered
-    again in a later micro-batch is recognised by its id and not recounted."""
-    base = _dir(spark, work_dir, "word_count")
-    lines = _source(spark, source_dir, "text_lines", glob, max_files).select("line_id", "line")
-    words = lines.dropDuplicates(["line_id"]).select(F.explode(tokens("line")).alias("word"))
-    table = _word_count_partials(words, ["word"], base)
-    parts = table.read(spark, "word STRING, count BIGINT")
-    return materialize(parts.groupBy("word").agg(F.sum("count").alias("count")), f"{base}/counts")
+    """Words of every decoded message, counted per topic; ``topics``
+    (comma-separated) limits the topics."""
+
+    def count(tables_dir: str) -> DataFrame:
+        return messages.kafka_word_count(spark, tables_dir)
+
+    return _message_job(
+        spark, source_dir, work_dir, "kafka_word_count", count, glob, max_files, topics, bootstrap_servers, consumer_options
+    )

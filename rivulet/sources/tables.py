@@ -51,9 +51,9 @@ def stream_table(
 ) -> DataFrame:
     """Read Parquet files landing in ``source_dir`` as a stream.
 
-    ``glob`` selects the files (by default ``<name>.parquet``, so one table
-    of a shared folder can be streamed; a file stream needs a folder, not a
-    file path). ``schema`` defaults to the table's fixed schema.
+    A table is the file ``<name>.parquet`` or a folder of that name; ``glob``
+    selects files of ``source_dir`` instead. It is an error if nothing is
+    there yet. ``schema`` defaults to the table's fixed schema.
     ``max_files_per_trigger`` bounds the size of each micro-batch.
     """
     if schema is None:
@@ -61,12 +61,16 @@ def stream_table(
             raise ValueError("a schema is required for streams of unknown tables")
         schema = SCHEMAS[name]
     reader = spark.readStream.schema(schema)
-    pattern = glob or (f"{name}.parquet" if name else None)
-    if pattern:
-        reader = reader.option("pathGlobFilter", pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(source_dir)
+    pattern = glob or (f"{name}.parquet" if name else "*")
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{source_dir.rstrip('/')}/{pattern}")
+    found = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
+    if not found:
+        raise FileNotFoundError(f"no file matches {path}")
+    if not glob and name and found[0].isDirectory():
+        return reader.parquet(table_path(source_dir, name))
+    return reader.option("pathGlobFilter", pattern).parquet(source_dir)
 
 
 def materialize(df: DataFrame, path: str, mode: str = "overwrite", partition_by: list[str] | None = None) -> DataFrame:

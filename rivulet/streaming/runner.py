@@ -1,8 +1,7 @@
-"""Running streams to completion and idempotent per-batch tables."""
+"""Running streams to completion."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 
@@ -18,29 +17,3 @@ def run_available(writer: DataStreamWriter, checkpoint: str, query_name: str | N
     error = query.exception()
     if error is not None:
         raise RuntimeError(f"stream failed: {error}")
-
-class BatchTable:
-    """A Parquet table written one micro-batch at a time.
-
-    Each batch goes to its own ``batch=<id>`` partition with overwrite, so a
-    batch replayed after a failure replaces its earlier output instead of
-    adding to it; readers see the union of committed batches.
-    """
-
-    def __init__(self, path: str):
-        self.path = path.rstrip("/")
-
-    def write(self, df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(f"{self.path}/batch={batch_id:012d}")
-
-    def read(self, spark: SparkSession, schema: str) -> DataFrame:
-        """All committed batches; an empty frame of ``schema`` before the
-        first batch. A ``batch`` column in ``schema`` keeps the batch id."""
-        keep = "batch" in [f.strip().split(" ")[0] for f in schema.split(",")]
-        try:
-            table = spark.read.parquet(self.path)
-            return table if keep else table.drop("batch")
-        except Exception as error:
-            if "PATH_NOT_FOUND" in str(error) or "UNABLE_TO_INFER_SCHEMA" in str(error):
-                return spark.createDataFrame([], schema)
-            raise
