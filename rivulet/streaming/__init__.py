@@ -3,11 +3,11 @@
 Per-key ordered state runs in ``applyInPandasWithState`` processors that
 keep each key's last order value, so a re-delivered row (or one older than
 the key's progress) is dropped and state stays bounded by the number of
-keys. Results go to exactly-once Parquet file sinks, or to tables written per
-micro-batch id from ``foreachBatch`` so a replayed batch overwrites itself.
+keys. They suit live sources that deliver each key in order; the jobs in
+``rivulet.plans.streams`` land rows first and also count late ones.
 """
 
-from rivulet.streaming.runner import BatchTable, run_available
+from rivulet.streaming.runner import run_available
 from rivulet.streaming import processors
 
-__all__ = ["BatchTable", "processors", "run_available"]
+__all__ = ["processors", "run_available"]
