@@ -5,8 +5,9 @@ down a random tree: at a node, a set follows the few of its signature's tokens
 whose keyed hash is small, so two sets that share a token follow it together.
 Buckets are split again until they are small enough to compare all their
 pairs by signature; runs repeat until pairs at the threshold are found with
-near certainty. A bucket that hardly shrinks when split holds texts that are
-all alike (a family of near copies) and is taken as a whole.
+near certainty. A bucket that hardly shrinks when split is full of near copies:
+all that are alike to one of them, its pivot, are linked to it, and only the
+others are split further.
 
 What the buckets bring together forms families, and within a family every
 pair is decided by its exact Jaccard similarity, in blocks of bounded size.
@@ -29,8 +30,10 @@ from rivulet.llm.storage import Workspace
 from rivulet.sources.tables import read_table
 
 SIGNATURE = 64
-SMALL = 32
+SMALL = 256
 TIGHT = 0.6
+MARGIN = 0.13
+DEEPER = 2.0  # how many tokens a set follows below the first level
 BLOCK_ROWS = 512
 BLOCK_SHINGLES = 2_000_000
 
@@ -112,14 +115,14 @@ def _name(hashes: np.ndarray) -> int:
 def _steps(frame: pd.DataFrame, paths: np.ndarray, reach: float) -> pd.DataFrame:
     """Where each row's set goes from the tree node named by its path; every
     token of a signature is followed with the chance ``reach / SIGNATURE``."""
-    tokens = _signatures(frame).astype(np.uint64) << np.uint64(8) | np.arange(SIGNATURE, dtype=np.uint64)
+    tokens = _signatures(frame["signature"]).astype(np.uint64) << np.uint64(8) | np.arange(SIGNATURE, dtype=np.uint64)
     keys = mix(tokens ^ mix(paths)[:, None])
     rows, columns = np.nonzero(keys < np.uint64(int(reach / SIGNATURE * 2**64)))
     return pd.DataFrame({"node": frame["node"].to_numpy()[rows], "path": mix(keys[rows, columns]).view(np.int64)})
 
 
-def _signatures(frame: pd.DataFrame) -> np.ndarray:
-    return np.frombuffer(b"".join(frame["signature"]), np.uint32).reshape(-1, SIGNATURE)
+def _signatures(column: pd.Series) -> np.ndarray:
+    return np.frombuffer(b"".join(column), np.uint32).reshape(-1, SIGNATURE)
 
 
 def _candidates(sets: DataFrame, space: Workspace, threshold: float, runs: int) -> DataFrame:
@@ -128,44 +131,54 @@ def _candidates(sets: DataFrame, space: Workspace, threshold: float, runs: int)
     def first(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             for run in range(runs):
-                yield _steps(frame, np.full(len(frame), run, np.uint64), 1 / threshold)
+                yield _steps(frame, np.full(len(frame), run, np.uint64), 1 / threshold).assign(above=1 << 62)
 
     def close(frame: pd.DataFrame) -> pd.DataFrame:
-        signatures, paths, nodes = _signatures(frame), frame["path"].to_numpy(), frame["node"].to_numpy()
+        signatures, paths, nodes = _signatures(frame["signature"]), frame["path"].to_numpy(), frame["node"].to_numpy()
         found = []
         for apart in range(1, min(SMALL, len(frame))):
             at = np.flatnonzero(paths[apart:] == paths[:-apart])
             if not len(at):
                 break
-            alike = (signatures[at] == signatures[at + apart]).mean(axis=1) >= threshold - 0.2
-            found.append(np.stack([nodes[at[alike]], nodes[at[alike] + apart]], axis=1))
-        pairs = np.concatenate([np.empty((0, 2), np.int64), *found])
-        return pd.DataFrame({"src": np.minimum(*pairs.T), "dst": np.maximum(*pairs.T)}).drop_duplicates()
+            alike = (signatures[at] == signatures[at + apart]).mean(axis=1) >= threshold - MARGIN
+            found.append(np.stack([at[alike], at[alike] + apart]))
+        roots = joined_rows(np.concatenate([np.empty((2, 0), np.int64), *found], axis=1), len(frame))
+        moved = roots != np.arange(len(frame))
+        return pd.DataFrame({"src": nodes[roots[moved]], "dst": nodes[moved]}).drop_duplicates()
 
     signatures = sets.select("node", "signature")
-    level = space.keep(signatures.mapInPandas(first, "node long, path long"))
-    parents = None
-    edges = []
+    level = space.keep(signatures.mapInPandas(first, "node long, path long, above long"))
+    edges = None
     while True:
-        sizes = level.groupBy("path").agg(F.count("*").alias("size"), F.min("node").alias("least"))
-        sizes = space.keep(sizes.where("size > 1"))
-        buckets = level.join(sizes, "path")
+        pivot = F.min(F.struct(F.xxhash64("path", "node").alias("rank"), F.col("node").alias("pivot")))["pivot"]
+        sizes = level.groupBy("path").agg(F.count("*").alias("size"), pivot.alias("pivot")).where("size > 1")
+        buckets = space.keep(level.join(sizes, "path"))
         small = buckets.where(f"size <= {SMALL}").select("path", "node").join(signatures, "node")
-        edges.append(space.keep(map_groups(small, "path", close, "src long, dst long")))
-        large = buckets.where(f"size > {SMALL}")
-        if parents is not None:
-            large = large.withColumn("tight", F.col("size") > TIGHT * F.col("above"))
-            edges.append(space.keep(large.where("tight").selectExpr("least as src", "node as dst").distinct()))
-            large = large.where("not tight")
-        large = space.keep(large.select("node", "path", "size"))
+        found = space.keep(map_groups(small, "path", close, "src long, dst long"))
+        edges = found if edges is None else edges.unionByName(found)
+        pivots = signatures.select(F.col("node").alias("pivot"), F.col("signature").alias("pivot_signature"))
+        large = buckets.where(f"size > {SMALL}").join(signatures, "node")
+        large = space.keep(_against_pivots(large, pivots, threshold - MARGIN))
+        edges = edges.unionByName(large.where("alike").selectExpr("pivot as src", "node as dst").distinct())
+        large = large.where("not alike")
         if large.isEmpty():
-            break
-        parents = large
+            return edges
         level = space.keep(_descend(large.join(signatures, "node")))
-    everything = edges[0]
-    for more in edges[1:]:
-        everything = everything.unionByName(more)
-    return everything
+
+
+def _against_pivots(large: DataFrame, pivots: DataFrame, least: float) -> DataFrame:
+    """Mark the rows of tight buckets that are alike to the bucket's pivot."""
+
+    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            same = _signatures(frame["signature"]) == _signatures(frame["pivot_signature"])
+            alike = frame["tight"].to_numpy() & (same.mean(axis=1) >= least)
+            yield frame[["node", "path", "size", "pivot"]].assign(alike=alike)
+
+    tight = F.col("size") > TIGHT * F.col("above")
+    return large.withColumn("tight", tight).join(pivots, "pivot").mapInPandas(
+        run, "node long, path long, size long, pivot long, alike boolean"
+    )
 
 
 def _descend(rows: DataFrame) -> DataFrame:
@@ -174,7 +187,7 @@ def _descend(rows: DataFrame) -> DataFrame:
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             numbered = frame.assign(node=np.arange(len(frame)))
-            steps = _steps(numbered, frame["path"].to_numpy().view(np.uint64), 2.5)
+            steps = _steps(numbered, frame["path"].to_numpy().view(np.uint64), DEEPER)
             at = steps["node"].to_numpy()
             yield pd.DataFrame(
                 {"node": frame["node"].to_numpy()[at], "path": steps["path"], "above": frame["size"].to_numpy()[at]}
@@ -233,6 +246,20 @@ def _linker(threshold: float):
     return run
 
 
+def joined_rows(pairs: np.ndarray, n: int) -> np.ndarray:
+    """The first of ``n`` rows that each row is joined to through ``pairs``."""
+    roots = np.arange(n)
+    while True:
+        lower = roots.copy()
+        least = roots[pairs].min(axis=0)
+        for side in pairs:
+            np.minimum.at(lower, side, least)
+        lower = lower[lower]
+        if (lower == roots).all():
+            return roots
+        roots = lower
+
+
 def spanning_roots(linked: np.ndarray, names: np.ndarray) -> np.ndarray:
     """The smallest name that each row reaches in a symmetric link matrix."""
     roots = names.copy()
