@@ -63,8 +63,8 @@ def suggest_block_span(df: DataFrame, order: str, rows_per_block: int | None = N
     else:
         rows = F.lit(rows_per_block)
     blocks = F.greatest(F.lit(1), F.floor(F.count(order) / rows))
-    spread = F.floor((F.max(order) / F.lit(2) - F.min(order) / F.lit(2)) / blocks * F.lit(2)) + F.lit(1)
-    width = F.least(spread, F.lit(1 << 62))  # divided first, so that no range of ids overflows
+    half = (F.max(order) / F.lit(2) - F.min(order) / F.lit(2)) / blocks  # no range of ids overflows
+    width = F.least(F.floor(half * F.lit(2)), F.lit(1 << 62)) + F.lit(1)
     return df.agg(F.coalesce(width, F.lit(1)).cast("bigint")).scalar()
 
 
