@@ -176,42 +176,42 @@ def near_vectors(
 def _links(sets: DataFrame, space: Workspace, threshold: float, overlap: int) -> DataFrame:
     """``node, root, links`` for each node and pair of shard parts it was
     searched in: the links met there first, and the least node they reach."""
-    sample = bounded_sample(sets, "node", 10_000).select(F.size("vector").alias("dims"), "vector").collect()
+    sets = sets.select("node", F.col("label").cast("string").alias("label"), F.size("vector").alias("dims"), "vector", "copies")
+    # A label gets centres by its number of vectors, so that shards are about half a part
+    many = F.ceil(F.log2(F.count("*") * overlap * 2 / PART))
+    sizes = space.keep(sets.groupBy("label", "dims").agg(F.greatest(F.lit(0), F.least(F.lit(11), many)).cast("int").alias("level")))
+    levels = sizes.agg(F.max("level")).first()[0] or 0
     by_size: dict[int, list] = {}
-    for dims, values in sample:
+    for dims, values in bounded_sample(sets, "node", 10_000).select("dims", "vector").collect():
         by_size.setdefault(dims, []).append(values)
-    wanted = min(2048, -(-sets.count() * overlap // PART))
-    centres = {d: cluster_centres(unit(np.array(v)), max(1, min(wanted, len(v)))) for d, v in by_size.items()}
-    shipped = space.spark.sparkContext.broadcast(centres)  # at most 2048 vectors
+    units = {dims: unit(np.array(values)) for dims, values in by_size.items()}
+    centres = {(d, level): cluster_centres(v, min(1 << level, len(v))) for d, v in units.items() for level in range(levels + 1)}
+    shipped = space.spark.sparkContext.broadcast(centres)  # at most 4095 vectors of each length
 
     def assign(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         centres = shipped.value
         for frame in frames:
-            shards = []
-            for values in frame["vector"]:
-                near = centres.get(len(values), np.zeros((1, len(values)))) @ values
-                best = np.argpartition(-near, min(overlap, len(near)) - 1)[:overlap]
-                shards.append(sorted(int(x) for x in best))
+            shards = np.empty(len(frame), object)
+            for (dims, level), rows in frame.groupby(["dims", "level"]).indices.items():
+                near = np.stack(frame["vector"].to_numpy()[rows]) @ centres.get((dims, level), np.zeros((1, dims))).T
+                best = np.argpartition(-near, min(overlap, near.shape[1]) - 1, axis=1)[:, :overlap]
+                for row, chosen in zip(rows, np.sort(best, axis=1), strict=True):
+                    shards[row] = chosen
             yield frame.assign(shards=shards)
 
-    schema = "node long, label string, vector array<double>, copies long, shards array<int>"
-    dealt = sets.select("node", F.col("label").cast("string").alias("label"), "vector", "copies").mapInPandas(assign, schema)
-    dealt = space.keep(dealt.withColumn("shard", F.explode("shards")))
-    keys = ["label", F.size("vector").alias("dims"), "shard"]
-    dealt = dealt.withColumn("dims", F.size("vector"))
-    sizes = dealt.groupBy(*keys[:1], "dims", "shard").agg(F.ceil(F.count("*") / PART).cast("int").alias("parts"))
-    dealt = dealt.join(sizes, ["label", "dims", "shard"]).withColumn("part", F.pmod(F.xxhash64("node", F.lit(1)), F.col("parts")))
-    dealt = space.keep(dealt.withColumn("place", F.xxhash64("label", "dims", "shard", "part")))
+    schema = "node long, label string, dims int, vector array<double>, copies long, level int, shards array<int>"
+    dealt = sets.join(sizes, ["label", "dims"]).select("node", "label", "dims", "vector", "copies", "level")
+    dealt = space.keep(dealt.mapInPandas(assign, schema).withColumn("shard", F.explode("shards")))
+    keys = ["label", "dims", "shard"]
+    parts = dealt.groupBy(keys).agg(F.ceil(F.count("*") / PART).cast("int").alias("parts"))
+    dealt = dealt.join(parts, keys).withColumn("part", F.pmod(F.xxhash64("node", F.lit(1)), F.col("parts")).cast("int"))
+    dealt = space.keep(dealt.withColumn("place", F.xxhash64(*keys, "part")))
 
     lists = map_groups(dealt.select("place", "node", "vector"), "place", _builder, "node long, near array<long>")
     graph = lists.groupBy("node").agg(F.array_distinct(F.flatten(F.collect_list("near"))).alias("near"))  # one list a shard
-    dealt = dealt.join(graph, "node")
-    held = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    tile = lambda graph_part, query_part: F.xxhash64("label", "dims", "shard", graph_part, query_part)
-    searched = held.withColumn("tile", tile(F.col("part").cast("int"), F.col("other"))).withColumn("asks", F.lit(False))
-    asking = held.withColumn("tile", tile(F.col("other"), F.col("part").cast("int"))).withColumn("asks", F.lit(True))
-    asking = asking.withColumn("near", F.lit(None).cast("array<bigint>"))
-    tiles = searched.unionByName(asking).select("tile", "asks", "node", "copies", "shard", "shards", "vector", "near")
+    tiles = dealt.join(graph, "node").withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    tiles = tiles.withColumn("tile", F.xxhash64(*keys, F.least("part", "other"), F.greatest("part", "other")))
+    tiles = tiles.select("tile", "part", "other", "node", "copies", "shard", "shards", "vector", "near")
     return map_groups(tiles, "tile", _searcher(threshold), "node long, root long, links long")
 
 
@@ -230,16 +230,15 @@ def _builder(frame: pd.DataFrame) -> pd.DataFrame:
 
 
 def _searcher(threshold: float):
+    """Looks up the vectors of two parts in each other's graph, or those of
+    one part in its own. A link counts if either end finds the other."""
+
     def run(frame: pd.DataFrame) -> pd.DataFrame:
         cuts = bounds(frame["tile"].to_numpy())
         return pd.concat([one(frame.iloc[a:b]) for a, b in zip(cuts[:-1], cuts[1:], strict=True)])
 
-    def one(tile: pd.DataFrame) -> pd.DataFrame:
-        asks = tile["asks"].to_numpy()
-        held, asking = tile[~asks], tile[asks]
-        if held.empty or asking.empty:
-            return pd.DataFrame({"node": [], "root": [], "links": []}).astype(np.int64)
-        nodes, names = held["node"].to_numpy(), asking["node"].to_numpy()
+    def lookup(asking: pd.DataFrame, held: pd.DataFrame) -> np.ndarray:
+        nodes = held["node"].to_numpy()
         place = {node: k for k, node in enumerate(nodes)}
         lists = [[place[x] for x in near if x in place] for near in held["near"]]
         graph = np.repeat(np.arange(len(nodes))[:, None], max(map(len, lists)) or 1, axis=1)
@@ -247,26 +246,37 @@ def _searcher(threshold: float):
             graph[row, : len(near)] = near
         vectors, queries = unit(np.stack(held["vector"])), unit(np.stack(asking["vector"]))
         start = medoid(vectors)
-        starts = np.array([[start, place.get(name, start)] for name in names])
-        linked = search(vectors, graph, queries, starts, threshold - 1e-9) >= threshold - 1e-15
+        starts = np.array([[start, place.get(name, start)] for name in asking["node"]])
+        return search(vectors, graph, queries, starts, threshold - 1e-9) >= threshold - 1e-15
+
+    def one(tile: pd.DataFrame) -> pd.DataFrame:
+        part, other = tile["part"].to_numpy(), tile["other"].to_numpy()
+        alone = part[0] == other[0]
+        left, right = (tile, tile) if alone else (tile[part < other], tile[part > other])
+        if left.empty or right.empty:
+            return pd.DataFrame({"node": [], "root": [], "links": []}).astype(np.int64)
+        linked = lookup(left, right)
+        linked |= linked.T if alone else lookup(right, left).T
+        names, nodes = left["node"].to_numpy(), right["node"].to_numpy()
         linked &= names[:, None] != nodes
         rows, columns = np.nonzero(linked)
-        shard, own, other = tile["shard"].iloc[0], asking["shards"].to_list(), held["shards"].to_list()
-        for row, column in zip(rows, columns, strict=True):  # a pair counts in the first shard it shares
-            if min(set(own[row]).intersection(other[column])) != shard:
-                linked[row, column] = False
-        links = linked @ held["copies"].to_numpy()
-        rows = np.flatnonzero(links)
-        columns = np.flatnonzero(linked.any(axis=0))
-        both = np.unique(np.concatenate([names[rows], nodes[columns]]))
+        own, others = np.stack(left["shards"]), np.stack(right["shards"])
+        for at in range(0, len(rows), 1 << 16):  # a pair counts in the first shard it shares
+            row, column = rows[at : at + (1 << 16)], columns[at : at + (1 << 16)]
+            shared = (own[row][:, :, None] == others[column][:, None, :]).any(axis=2)
+            first = own[row, shared.argmax(axis=1)]
+            linked[row, column] = first == tile["shard"].iloc[0]
+        links = pd.Series(linked @ right["copies"].to_numpy(), names)
+        if not alone:
+            links = pd.concat([links, pd.Series(left["copies"].to_numpy() @ linked, nodes)])
+        links = links[links > 0].sort_index()
+        both = links.index.to_numpy(np.int64)
         joined = np.zeros((len(both), len(both)), bool)
-        at, to = np.nonzero(linked[rows][:, columns])
-        at, to = np.searchsorted(both, names[rows][at]), np.searchsorted(both, nodes[columns][to])
+        at, to = np.nonzero(linked)
+        at, to = np.searchsorted(both, names[at]), np.searchsorted(both, nodes[to])
         joined[at, to] = joined[to, at] = True
         roots = spanning_roots(joined, both) if len(both) else both
-        counts = np.zeros(len(both), np.int64)
-        counts[np.searchsorted(both, names[rows])] = links[rows]
-        return pd.DataFrame({"node": both, "root": roots, "links": counts})
+        return pd.DataFrame({"node": both, "root": roots, "links": links.to_numpy(np.int64)})
 
     return run
 
@@ -277,17 +287,18 @@ def audited_recall(sets: DataFrame, counted: DataFrame, threshold: float, most:
     sample = bounded_sample(counted.where("links > 0"), "node", most // 2).select("node")
     sample = sample.unionByName(bounded_sample(sets, "node", most // 2).select("node")).distinct()
     asked = sets.join(sample, "node").select("node", F.col("label").cast("string").alias("label"), "vector").collect()
-    asked = [(row["node"], row["label"], np.array(row["vector"])) for row in asked]
+    by_kind: dict[tuple, list] = {}
+    for row in asked:
+        by_kind.setdefault((row["label"], len(row["vector"])), []).append((row["node"], row["vector"]))
 
     def compare(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            labels, nodes = frame["label"].to_numpy(), frame["node"].to_numpy()
-            sizes = frame["vector"].map(len).to_numpy()
-            for node, label, vector in asked:
-                rows = np.flatnonzero((labels == label) & (nodes != node) & (sizes == len(vector)))
-                if len(rows):
-                    near = unit(np.stack(frame["vector"].to_numpy()[rows])) @ unit(vector[None])[0] >= threshold
-                    yield pd.DataFrame({"node": [node], "true": [int(frame["copies"].to_numpy()[rows][near].sum())]})
+            for kind, rows in frame.groupby(["label", frame["vector"].map(len)]).indices.items():
+                if kind in by_kind:
+                    names, vectors = map(np.array, zip(*by_kind[kind], strict=True))
+                    near = unit(vectors) @ unit(np.stack(frame["vector"].to_numpy()[rows])).T >= threshold
+                    near &= names[:, None] != frame["node"].to_numpy()[rows]
+                    yield pd.DataFrame({"node": names, "true": near @ frame["copies"].to_numpy()[rows]})
 
     everything = sets.select("node", F.col("label").cast("string").alias("label"), "vector", "copies")
     true = everything.mapInPandas(compare, "node long, true long").groupBy("node").agg(F.sum("true").alias("true"))
