@@ -32,6 +32,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rivulet.operators.joins import join_group_facts
 from rivulet.operators.scan import ordered_scan
 
 
@@ -331,29 +332,46 @@ def merge_summaries(
     bound; it is associative enough to merge in a tree. ``mode="subtract_min"``
     cuts by the smallest total, a single-step merge that ignores ``k``: it can
     keep more than ``k - 1`` items and drops items that tie for the minimum.
-    ``k`` may be a column (name) when groups carry their own ``k``.
+    ``k`` may be one of ``keys`` when groups carry their own ``k``. No task
+    gathers a group's totals, however many summaries the group has.
     """
     keys = list(keys)
     totals = summaries.groupBy(*keys, item).agg(F.sum(count).alias(count))
     if not keys:
         return _merge_global(totals, k, item, count, mode)
-    group = Window.partitionBy(*keys)
     if mode == "subtract_min":
-        cut = F.min(count).over(group)
+        cuts = totals.groupBy(*keys).agg(F.min(count).alias("_cut"))
     elif mode == "bounded":
         if k is None:
             raise ValueError("bounded merge needs k")
-        k_col = F.lit(k) if isinstance(k, int) else (F.col(k) if isinstance(k, str) else k)
-        ranked = totals.withColumn("_rank", F.row_number().over(group.orderBy(F.desc(count), F.asc(item))))
-        cut = F.coalesce(F.max(F.when(F.col("_rank") == k_col, F.col(count))).over(group), F.lit(0))
-        return (
-            ranked.withColumn(count, F.col(count) - cut)
-            .where(F.col(count) > 0)
-            .drop("_rank")
-        )
+        k = F.lit(k) if isinstance(k, int) else F.col(k) if isinstance(k, str) else k
+        cuts = _kth_largest(totals, k, keys, item, count)
     else:
         raise ValueError(f"unknown merge mode {mode!r}")
-    return totals.withColumn(count, F.col(count) - cut).where(F.col(count) > 0)
+    left = F.col(count) - F.coalesce("_cut", F.lit(0))
+    return join_group_facts(totals, cuts, keys).withColumn(count, left).where(F.col(count) > 0).drop("_cut")
+
+
+def _kth_largest(totals: DataFrame, k: Column, keys: list[str], item: str, count: str) -> DataFrame:
+    """``(keys..., _cut)``: the ``k``-th largest total of each group that has
+    so many, found among the ``k`` largest of each of its hash buckets."""
+    buckets = int(totals.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    largest = lambda *group: F.row_number().over(Window.partitionBy(*group).orderBy(F.desc(count)))
+    dealt = totals.withColumn("_bucket", F.pmod(F.xxhash64(item), F.lit(buckets)))
+    few = dealt.withColumn("_rank", largest(*keys, "_bucket")).where(F.col("_rank") <= k)
+    return few.withColumn("_rank", largest(*keys)).where(F.col("_rank") == k).select(*keys, F.col(count).alias("_cut"))
+
+
+def _merge_level(summaries: DataFrame, k: int, keys: list[str], item: str) -> DataFrame:
+    """Bounded merge of a few summaries per group in one window, for the
+    levels of a merge tree, whose fan-in bounds each group."""
+    if not keys:
+        return merge_summaries(summaries, k, keys, item)
+    group = Window.partitionBy(*keys)
+    totals = summaries.groupBy(*keys, item).agg(F.sum("count").alias("count"))
+    ranked = totals.withColumn("_rank", F.row_number().over(group.orderBy(F.desc("count"), F.asc(item))))
+    cut = F.coalesce(F.max(F.when(F.col("_rank") == k, F.col("count"))).over(group), F.lit(0))
+    return ranked.withColumn("count", F.col("count") - cut).where(F.col("count") > 0).drop("_rank")
 
 
 def _merge_global(totals: DataFrame, k, item: str, count: str, mode: str) -> DataFrame:
@@ -396,9 +414,9 @@ def frequent_items(
     level, parts = partials, max(1, partitions)
     while parts > fanin:
         level = level.withColumn("part", F.floor(F.col("part") / fanin).cast("int"))
-        level = merge_summaries(level, k, [*keys, "part"], item, "count", "bounded")
+        level = _merge_level(level, k, [*keys, "part"], item)
         parts = math.ceil(parts / fanin)
-    return merge_summaries(level.drop("part"), k, keys, item, "count", "bounded")
+    return _merge_level(level.drop("part"), k, keys, item)
 
 
 def rank_summary(
@@ -411,10 +429,9 @@ def rank_summary(
 
 
 def summary_to_map(
-    summary: DataFrame, keys: Sequence[str], item: str = "item", count: str = "count", name: str = "counts"
+    summary: DataFrame, keys: Sequence[str], item: str = "item", count: str = "count", name: str = "counts", *also: Column
 ) -> DataFrame:
-    """One row per summary with its counters as an item-to-count map. Items
-    must be unique within a summary."""
-    return summary.groupBy(*keys).agg(
-        F.map_from_entries(F.collect_list(F.struct(F.col(item), F.col(count)))).alias(name)
-    )
+    """One row per summary with its counters as an item-to-count map, followed
+    by the aggregates ``also``. Items must be unique within a summary."""
+    counts = F.map_from_entries(F.collect_list(F.struct(F.col(item), F.col(count))))
+    return summary.groupBy(*keys).agg(counts.alias(name), *also)

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rivulet.operators.joins import join_group_facts
+
 
 def with_window(df: DataFrame, ts: str, width: str) -> DataFrame:
     """Add ``window_start`` and ``window_end`` of the tumbling window of
@@ -61,28 +63,11 @@ def counts_to_maps(
     survive the subtraction are gathered into a map; a group's long tail of
     items at the minimum never has to sit in one task's memory.
     """
-    groups = list(groups)
-    mins = latest.groupBy(*groups).agg(F.min(count).alias("_m"))
-    left, right = latest.alias("_l"), mins.alias("_r")
-    cond = None
-    for c in groups:
-        eq = F.col(f"_l.{c}").eqNullSafe(F.col(f"_r.{c}"))
-        cond = eq if cond is None else cond & eq
-    kept = left.join(right, cond).where(F.col(f"_l.{count}") > F.col("_r._m")).select(
-        *[F.col(f"_l.{c}") for c in groups],
-        F.struct(F.col(f"_l.{item}").alias("k"), (F.col(f"_l.{count}") - F.col("_r._m")).alias("v")).alias("_e"),
-    )
-    maps = kept.groupBy(*groups).agg(F.map_from_entries(F.collect_list("_e")).alias(name))
-    item_type = latest.schema[item].dataType.simpleString()
-    empty = F.create_map().cast(f"map<{item_type},bigint>")
-    m, g = mins.alias("_m"), maps.alias("_g")
-    cond = None
-    for c in groups:
-        eq = F.col(f"_m.{c}").eqNullSafe(F.col(f"_g.{c}"))
-        cond = eq if cond is None else cond & eq
-    return m.join(g, cond, "left").select(
-        *[F.col(f"_m.{c}") for c in groups], F.coalesce(F.col(f"_g.{name}"), empty).alias(name)
-    )
+    lowest = latest.groupBy(*groups).agg(F.min(count).alias("_lowest"))
+    left = F.col(count) - F.col("_lowest")
+    entry = F.when(left > 0, F.struct(F.col(item).alias("k"), left.alias("v")))  # NULLs are not gathered
+    counts = F.map_from_entries(F.collect_list(entry)).alias(name)
+    return join_group_facts(latest, lowest, groups).groupBy(*groups).agg(counts)
 
 
 def last_count_maps(

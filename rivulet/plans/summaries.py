@@ -28,9 +28,8 @@ def _counters(spark: SparkSession, tables_dir: str) -> DataFrame:
 def summary_to_map_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each stored summary as one item-to-counter map (counters of 0 kept)."""
     counters = _counters(spark, tables_dir)
-    maps = summary_to_map(counters, ["summary_id"], "item", "counter")
-    ks = counters.groupBy("summary_id").agg(F.max("k").alias("k"))
-    return maps.join(ks, "summary_id").select("summary_id", "k", "counts")
+    maps = summary_to_map(counters, ["summary_id"], "item", "counter", "counts", F.max("k").alias("k"))
+    return maps.select("summary_id", "k", "counts")
 
 
 def rank_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
