@@ -158,42 +158,35 @@ def _candidates(sets: DataFrame, space: Workspace, threshold: float, runs: int)
         edges = found if edges is None else edges.unionByName(found)
         pivots = signatures.select(F.col("node").alias("pivot"), F.col("signature").alias("pivot_signature"))
         large = buckets.where(f"size > {SMALL}").join(signatures, "node")
-        large = space.keep(_against_pivots(large, pivots, threshold - MARGIN))
-        edges = edges.unionByName(large.where("alike").selectExpr("pivot as src", "node as dst").distinct())
-        large = large.where("not alike")
-        if large.isEmpty():
+        split = space.keep(_split(large, pivots, threshold - MARGIN))
+        edges = edges.unionByName(split.where("pivot is not null").selectExpr("pivot as src", "node as dst").distinct())
+        level = split.where("pivot is null").select("node", "path", "above")
+        if level.isEmpty():
             return edges
-        level = space.keep(_descend(large.join(signatures, "node")))
 
 
-def _against_pivots(large: DataFrame, pivots: DataFrame, least: float) -> DataFrame:
-    """Mark the rows of tight buckets that are alike to the bucket's pivot."""
+def _split(large: DataFrame, pivots: DataFrame, least: float) -> DataFrame:
+    """Take the rows of large buckets further: those of tight buckets that are
+    alike to the bucket's pivot come out once with that pivot, all others with
+    each bucket of the next level they go to and the size of the one above."""
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             same = _signatures(frame["signature"]) == _signatures(frame["pivot_signature"])
             alike = frame["tight"].to_numpy() & (same.mean(axis=1) >= least)
-            yield frame[["node", "path", "size", "pivot"]].assign(alike=alike)
-
-    tight = F.col("size") > TIGHT * F.col("above")
-    return large.withColumn("tight", tight).join(pivots, "pivot").mapInPandas(
-        run, "node long, path long, size long, pivot long, alike boolean"
-    )
-
-
-def _descend(rows: DataFrame) -> DataFrame:
-    """The next level of buckets, each with the size of the one above it."""
-
-    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
+            yield frame.loc[alike, ["node", "pivot"]].assign(path=0, above=0)
             numbered = frame.assign(node=np.arange(len(frame)))
             steps = _steps(numbered, frame["path"].to_numpy().view(np.uint64), DEEPER)
+            steps = steps[~alike[steps["node"]]]
             at = steps["node"].to_numpy()
-            yield pd.DataFrame(
-                {"node": frame["node"].to_numpy()[at], "path": steps["path"], "above": frame["size"].to_numpy()[at]}
-            )
+            nodes, above = frame["node"].to_numpy()[at], frame["size"].to_numpy()[at]
+            none = pd.array([None] * len(at), "Int64")
+            yield pd.DataFrame({"node": nodes, "path": steps["path"].to_numpy(), "above": above, "pivot": none})
 
-    return rows.mapInPandas(run, "node long, path long, above long")
+    tight = F.col("size") > TIGHT * F.col("above")
+    return large.withColumn("tight", tight).join(pivots, "pivot").mapInPandas(
+        run, "node long, path long, above long, pivot long"
+    )
 
 
 def _blocks(own: DataFrame, sets: DataFrame, families: DataFrame, width: int, space: Workspace) -> DataFrame:
