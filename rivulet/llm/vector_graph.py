@@ -29,6 +29,7 @@ from rivulet.sources.tables import read_table
 PART = 512
 DEGREE = 16
 WIDTH = 32
+COARSE = 11  # 2048 centres; where a label needs more cells, each centre is split by offsets
 
 
 def search(
@@ -125,6 +126,37 @@ def cluster_centres(sample: np.ndarray, k: int, seed: int = 1) -> np.ndarray:
     return centres
 
 
+def cell_grid(sample: np.ndarray, level: int, seed: int = 1) -> tuple[np.ndarray, np.ndarray]:
+    """Centres and offsets that span about ``2 ** level`` cells together. The
+    offsets are what separates sampled vectors from their nearest centre."""
+    centres = cluster_centres(sample, min(1 << min(level, COARSE), len(sample)), seed)
+    if level <= COARSE:
+        return centres, np.zeros((1, sample.shape[1]))
+    apart = sample - centres[(sample @ centres.T).argmax(axis=1)]
+    return centres, apart[np.random.default_rng(seed).permutation(len(apart))[: 1 << (level - COARSE)]]
+
+
+def nearest_cells(vectors: np.ndarray, centres: np.ndarray, offsets: np.ndarray, most: int) -> np.ndarray:
+    """The ``most`` cells (all, if fewer) of smallest angle to each vector,
+    looked for around its ``most`` nearest centres."""
+    top = lambda scores, n: np.argpartition(-scores, min(n, scores.shape[1]) - 1, axis=1)[:, :n]
+    found = []
+    for at in range(0, len(vectors), 1024):
+        part = vectors[at : at + 1024]
+        near, moved = part @ centres.T, part @ offsets.T
+        cells, cosines = [], []
+        for column in top(near, most).T:
+            own = centres[column]
+            squares = (own**2).sum(axis=1)[:, None] + 2 * own @ offsets.T + (offsets**2).sum(axis=1)
+            scores = (near[np.arange(len(part)), column][:, None] + moved) / np.sqrt(np.maximum(squares, 1e-12))
+            best = top(scores, most)
+            cells.append(column[:, None] * len(offsets) + best)
+            cosines.append(np.take_along_axis(scores, best, axis=1))
+        cells, cosines = np.hstack(cells), np.hstack(cosines)
+        found.append(np.take_along_axis(cells, top(cosines, most), axis=1))
+    return np.concatenate(found)
+
+
 def near_vectors(
     vectors: DataFrame,
     threshold: float = 0.93,
@@ -177,24 +209,24 @@ def _links(sets: DataFrame, space: Workspace, threshold: float, overlap: int) ->
     """``node, root, links`` for each node and pair of shard parts it was
     searched in: the links met there first, and the least node they reach."""
     sets = sets.select("node", F.col("label").cast("string").alias("label"), F.size("vector").alias("dims"), "vector", "copies")
-    # A label gets centres by its number of vectors, so that shards are about half a part
+    # A label gets cells by its number of vectors, so that shards are about half a part
     many = F.ceil(F.log2(F.count("*") * overlap * 2 / PART))
-    sizes = space.keep(sets.groupBy("label", "dims").agg(F.greatest(F.lit(0), F.least(F.lit(11), many)).cast("int").alias("level")))
-    levels = sizes.agg(F.max("level")).first()[0] or 0
+    sizes = space.keep(sets.groupBy("label", "dims").agg(F.greatest(F.lit(0), many).cast("int").alias("level")))
     by_size: dict[int, list] = {}
     for dims, values in bounded_sample(sets, "node", 10_000).select("dims", "vector").collect():
         by_size.setdefault(dims, []).append(values)
     units = {dims: unit(np.array(values)) for dims, values in by_size.items()}
-    centres = {(d, level): cluster_centres(v, min(1 << level, len(v))) for d, v in units.items() for level in range(levels + 1)}
-    shipped = space.spark.sparkContext.broadcast(centres)  # at most 4095 vectors of each length
+    used = [row[0] for row in sizes.select("level").distinct().collect()]
+    grids = {(d, level): cell_grid(v, level) for d, v in units.items() for level in used}
+    shipped = space.spark.sparkContext.broadcast(grids)  # at most 12,048 vectors for each length and level
 
     def assign(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        centres = shipped.value
+        grids = shipped.value
         for frame in frames:
             shards = np.empty(len(frame), object)
             for (dims, level), rows in frame.groupby(["dims", "level"]).indices.items():
-                near = np.stack(frame["vector"].to_numpy()[rows]) @ centres.get((dims, level), np.zeros((1, dims))).T
-                best = np.argpartition(-near, min(overlap, near.shape[1]) - 1, axis=1)[:, :overlap]
+                grid = grids.get((dims, level), (np.zeros((1, dims)), np.zeros((1, dims))))
+                best = nearest_cells(np.stack(frame["vector"].to_numpy()[rows]), *grid, overlap)
                 for row, chosen in zip(rows, np.sort(best, axis=1), strict=True):
                     shards[row] = chosen
             yield frame.assign(shards=shards)

@@ -3,9 +3,10 @@
 import hashlib
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
-from rivulet.llm import main_text, url_filter, warc
+from rivulet.llm import main_text, url_filter, vector_graph, warc
 from rivulet.llm.storage import Workspace
 from rivulet.llm.vector_forest import nearest_vectors
 from rivulet.llm.vector_graph import near_vectors
@@ -87,7 +88,9 @@ def test_nearest_vectors_match_brute_force(spark):
     assert nearest_vectors(rows.where("false"), rows.where("false")).count() == 0
 
 
-def test_near_vectors_match_brute_force(spark):
+@pytest.mark.parametrize("coarse", [11, 1])
+def test_near_vectors_match_brute_force(spark, monkeypatch, coarse):
+    monkeypatch.setattr(vector_graph, "COARSE", coarse)  # with 1, two centres are split by offsets
     numbers = np.random.default_rng(2)
     data = numbers.normal(size=(900, 16))
     data[100:400] = data[100] + 0.08 * numbers.normal(size=(300, 16))  # many near copies
