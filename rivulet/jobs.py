@@ -21,6 +21,7 @@ JOBS: dict[str, Job] = {
     "frequent_items_by_source": items.frequent_items_by_source,
     "sharded_frequent_items": items.sharded_frequent_items,
     "frequent_items_trace": items.frequent_items_trace_by_source,
+    "frequent_items_trace_dominant_item": items.frequent_items_trace_dominant_item,
     "frequent_items_by_key": items.frequent_items_by_key,
     "windowed_frequent_items_by_source": items.windowed_frequent_items_by_source,
     "windowed_frequent_items": items.windowed_frequent_items,
@@ -34,6 +35,7 @@ JOBS: dict[str, Job] = {
     "rank_summary": summaries.rank_summary_job,
     "merge_summaries_subtract_min": summaries.merge_summaries_subtract_min,
     "merge_summaries_bounded": summaries.merge_summaries_bounded,
+    "merge_summaries_tree": summaries.merge_summaries_tree,
     # edits
     "edit_bytes_by_user": edits.edit_bytes_by_user,
     "edit_volume_windows": edits.edit_volume_windows,
@@ -41,6 +43,8 @@ JOBS: dict[str, Job] = {
     "running_byte_total": edits.running_byte_total,
     "frequent_editors": edits.frequent_editors,
     "frequent_pages_per_window": edits.frequent_pages_per_window,
+    "edit_sessions": edits.edit_sessions,
+    "trending_pages": edits.trending_pages,
     # sensors and value feeds
     "running_reading_count": sensors.running_reading_count,
     "running_max_reading": sensors.running_max_reading,
@@ -52,6 +56,7 @@ JOBS: dict[str, Job] = {
     "tokenize_lines": words.tokenize_lines,
     "word_count": words.word_count,
     "top_words": words.top_words,
+    "word_index": words.word_index,
     "word_frequent_items": words.word_frequent_items,
     "movie_csv_validation": movies.movie_csv_validation,
     "movie_genre_sets": movies.movie_genre_sets,

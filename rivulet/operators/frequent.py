@@ -362,7 +362,7 @@ def _kth_largest(totals: DataFrame, k: Column, keys: list[str], item: str, count
     return few.withColumn("_rank", largest(*keys)).where(F.col("_rank") == k).select(*keys, F.col(count).alias("_cut"))
 
 
-def _merge_level(summaries: DataFrame, k: int, keys: list[str], item: str) -> DataFrame:
+def _merge_level(summaries: DataFrame, k: int | Column, keys: list[str], item: str) -> DataFrame:
     """Bounded merge of a few summaries per group in one window, for the
     levels of a merge tree, whose fan-in bounds each group."""
     if not keys:
@@ -374,6 +374,25 @@ def _merge_level(summaries: DataFrame, k: int, keys: list[str], item: str) -> Da
     return ranked.withColumn("count", F.col("count") - cut).where(F.col("count") > 0).drop("_rank")
 
 
+def merge_in_stages(
+    summaries: DataFrame, k: int | str, keys: Sequence[str], summary: str, item: str = "item", fanin: int = 64
+) -> DataFrame:
+    """Merge the summaries named by ``summary`` into one per group of ``keys``,
+    about ``fanin`` at a time: ``(keys..., item, count)``.
+
+    Every stage keeps at most ``k - 1`` counters of what it merges and the
+    ``n/k`` error bound, whatever is merged with what. ``k`` may be a column
+    of ``keys``.
+    """
+    k = F.lit(k) if isinstance(k, int) else F.col(k)
+    parts = summaries.select(summary).distinct().count()
+    level = summaries.select(*keys, item, "count", F.xxhash64(summary).alias("part"))
+    while parts > 1:
+        parts = math.ceil(parts / fanin)
+        level = _merge_level(level.withColumn("part", F.pmod("part", F.lit(parts))), k, [*keys, "part"], item)
+    return _merge_level(level.drop("part"), k, list(keys), item)
+
+
 def _merge_global(totals: DataFrame, k, item: str, count: str, mode: str) -> DataFrame:
     """Merge without keys: the cut is a scalar subquery over the totals (a
     distributed top-``k`` for the bounded mode), so no single task has to

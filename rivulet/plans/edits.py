@@ -6,7 +6,7 @@ exactly as written, and a NULL user is a group of its own.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rivulet.operators.dedup import drop_redelivered
@@ -69,6 +69,52 @@ def frequent_pages_per_window(spark: SparkSession, tables_dir: str, k: int = 20,
     return out.select("window_start", "window_end", "title", "count")
 
 
+def edit_sessions(spark: SparkSession, tables_dir: str, pause_minutes: int = 30) -> DataFrame:
+    """Working sessions of each user, parted by breaks longer than the pause.
+
+    Edits are first totalled per stretch of the clock as long as the pause: no
+    break can lie within one, so only these totals are put in order and a
+    user with most of the edits costs no more than the stretches they span.
+    """
+    edits = distinct_edits(spark, tables_dir, ("ts", "user", "title", "byte_diff")).where(F.col("user").isNotNull())
+    micros = pause_minutes * 60_000_000
+    per_title = edits.groupBy("user", F.floor(F.unix_micros("ts") / micros).alias("stretch"), "title").agg(
+        F.min("ts").alias("first"), F.max("ts").alias("last"), F.count("*").alias("edits"), F.sum("byte_diff").alias("bytes")
+    )
+    stretches = per_title.groupBy("user", "stretch").agg(F.min("first").alias("first"), F.max("last").alias("last"))
+    by_time = Window.partitionBy("user").orderBy("stretch")
+    pause = F.unix_micros("first") - F.unix_micros(F.lag("last").over(by_time))
+    starts = stretches.withColumn("start", F.when(F.coalesce(pause > micros, F.lit(True)), F.col("first")))
+    starts = starts.select("user", "stretch", F.last("start", ignorenulls=True).over(by_time).alias("session_start"))
+    titles = per_title.join(starts, ["user", "stretch"]).groupBy("user", "session_start", "title").agg(
+        F.max("last").alias("last"), F.sum("edits").alias("edits"), F.sum("bytes").alias("bytes")
+    )
+    return titles.groupBy("user", "session_start").agg(
+        F.max("last").alias("session_end"),
+        F.sum("edits").alias("edits"),
+        F.count("title").alias("pages"),
+        F.coalesce(F.sum("bytes"), F.lit(0)).cast("bigint").alias("bytes"),
+    )
+
+
+def trending_pages(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
+    """For each day but the first, the ``n`` titles whose number of edits grew
+    most over the day before. Each day's count is also dealt to the next day,
+    so one grouping brings both together."""
+    edits = distinct_edits(spark, tables_dir, ("ts", "title")).withColumn("day", F.to_date("ts"))
+    daily = edits.groupBy("day", "title").agg(F.count("*").alias("edits"))
+    first_day = edits.agg(F.min("day")).scalar()
+    both = daily.select("day", "title", "edits", F.lit(0).cast("bigint").alias("previous_edits")).unionByName(
+        daily.select(F.date_add("day", 1).alias("day"), "title", F.lit(0).cast("bigint").alias("edits"), F.col("edits").alias("previous_edits"))
+    )
+    grown = both.groupBy("day", "title").agg(F.sum("edits").alias("edits"), F.sum("previous_edits").alias("previous_edits"))
+    grown = grown.withColumn("growth", F.col("edits") - F.col("previous_edits"))
+    grown = grown.where((F.col("growth") > 0) & (F.col("day") > first_day))
+    rank = F.row_number().over(Window.partitionBy("day").orderBy(F.desc("growth"), F.asc("title")))
+    ranked = grown.withColumn("rank", rank).where(F.col("rank") <= n)
+    return ranked.select("day", "rank", "title", "edits", "previous_edits", "growth")
+
+
 # Reference SQL (DuckDB dialect) for the exact jobs above.
 
 _EDITS_SQL = "SELECT DISTINCT * FROM edit_events"
@@ -97,6 +143,26 @@ SELECT edit_id, "user",
 FROM ({_EDITS_SQL})
 """
 
+USER_SESSIONS_SQL = f"""
+WITH e AS (SELECT *, ts - lag(ts) OVER (PARTITION BY "user" ORDER BY ts, edit_id) AS pause
+           FROM ({_EDITS_SQL}) WHERE "user" IS NOT NULL),
+     s AS (SELECT *, count(*) FILTER (pause IS NULL OR pause > INTERVAL 30 MINUTE)
+                     OVER (PARTITION BY "user" ORDER BY ts, edit_id ROWS UNBOUNDED PRECEDING) AS session FROM e)
+SELECT "user", min(ts) AS session_start, max(ts) AS session_end, count(*) AS edits, count(DISTINCT title) AS pages,
+       coalesce(sum(byte_diff), 0) AS bytes
+FROM s GROUP BY "user", session
+"""
+
+GROWING_PAGES_SQL = f"""
+WITH d AS (SELECT CAST(ts AS DATE) AS day, title, count(*) AS edits FROM ({_EDITS_SQL}) GROUP BY ALL),
+     g AS (SELECT a.day, a.title, a.edits, coalesce(b.edits, 0) AS previous_edits, a.edits - coalesce(b.edits, 0) AS growth
+           FROM d a LEFT JOIN d b ON a.title IS NOT DISTINCT FROM b.title AND b.day = a.day - 1
+           WHERE a.day > (SELECT min(day) FROM d))
+SELECT day, CAST(row_number() OVER (PARTITION BY day ORDER BY growth DESC, title NULLS FIRST) AS INTEGER) AS rank,
+       title, edits, previous_edits, growth
+FROM g WHERE growth > 0 QUALIFY rank <= 10
+"""
+
 DISTINCT_EDITS_SQL = _EDITS_SQL
 
 ALL_EDITS_SQL = "SELECT * FROM edit_events"

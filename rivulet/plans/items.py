@@ -153,6 +153,13 @@ def frequent_items_trace_by_source(
     return trace.select("source", "seq", "ts", "item", "count")
 
 
+def frequent_items_trace_dominant_item(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:
+    """The same trace over feeds in which one item can hold most rows."""
+    items = valid_items(read_table(spark, tables_dir, "hot_item_lines"))
+    trace = frequent_items_trace(items, "item", "seq", k, keys=["source"], carry=["ts"])
+    return trace.select("source", "seq", "ts", "item", "count")
+
+
 def frequent_items_by_key(
     spark: SparkSession, tables_dir: str, k: int = 3, replay_rows_per_block: int | None = None
 ) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rivulet.operators.frequent import merge_summaries, rank_summary, summary_to_map
+from rivulet.operators.frequent import merge_in_stages, merge_summaries, rank_summary, summary_to_map
 from rivulet.operators.windows import with_window
 from rivulet.sources.tables import read_table
 
@@ -53,6 +53,13 @@ def merge_summaries_hourly(spark: SparkSession, tables_dir: str, mode: str) -> D
     return merged.select("k", "hour_start", "item", "count")
 
 
+def merge_summaries_tree(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All stored summaries of the same ``k`` merged into one by stages."""
+    rows = read_table(spark, tables_dir, TABLE).distinct()
+    rows = rows.where((F.col("k") >= 2) & F.col("item").isNotNull() & (F.col("counter") > 0))
+    return merge_in_stages(rows.withColumnRenamed("counter", "count"), "k", ["k"], "summary_id").select("k", "item", "count")
+
+
 def merge_summaries_subtract_min(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hourly merge by subtracting each group's smallest total."""
     return merge_summaries_hourly(spark, tables_dir, "subtract_min")

@@ -64,6 +64,22 @@ def word_frequent_items(spark: SparkSession, tables_dir: str, k: int = 100) -> D
     return frequent_items(words_of(distinct_lines(spark, tables_dir)), "word", k).select("word", "count")
 
 
+def word_index(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
+    """Where each word occurs: per word and file its occurrences and lines.
+
+    The table is stored in ranges of words, so that a search for a word reads
+    only the files that can hold it.
+    """
+    lines = drop_redelivered(read_table(spark, tables_dir, TABLE).select("line_id", "doc", "line_no", "line"))
+    words = lines.select("doc", "line_no", F.explode(tokens("line")).alias("word"))
+    places = words.groupBy("word", "doc", "line_no").agg(F.count("*").alias("count"))
+    index = places.groupBy("word", "doc").agg(
+        F.sum("count").alias("count"), F.sort_array(F.collect_list("line_no")).alias("lines")
+    )
+    index = index.repartitionByRange("word", "doc").sortWithinPartitions("word", "doc")
+    return materialize(index, out_path or work_path(spark, "word_index"))
+
+
 # Reference SQL (DuckDB dialect) for the exact jobs above.
 
 _LINE_TOKENS_SQL = """
@@ -76,6 +92,13 @@ SELECT line_id, CAST(UNNEST(generate_series(0, len(toks) - 1)) AS INTEGER) AS po
 FROM ({_LINE_TOKENS_SQL})
 """
 
+WORD_PLACES_SQL = """
+SELECT word, doc, count(*) AS count, list_sort(list(DISTINCT line_no)) AS lines
+FROM (SELECT doc, line_no, UNNEST(regexp_split_to_array(lower(line), '[^A-Za-z0-9_]+')) AS word
+      FROM (SELECT DISTINCT line_id, doc, line_no, line FROM text_lines))
+WHERE word <> '' GROUP BY word, doc
+"""
+
 WORD_COUNTS_SQL = f"""
 SELECT word, count(*) AS count FROM (SELECT UNNEST(toks) AS word FROM ({_LINE_TOKENS_SQL})) GROUP BY word
 """

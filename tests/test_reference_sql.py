@@ -19,6 +19,9 @@ CASES = {
     "edit_bytes_by_user": (edits.edit_bytes_by_user, edits.BYTES_BY_USER_SQL),
     "edit_volume_windows": (edits.edit_volume_windows, edits.FIVE_SECOND_USER_VOLUME_SQL),
     "edit_volume_hourly_by_channel": (edits.edit_volume_hourly_by_channel, edits.HOURLY_CHANNEL_VOLUME_SQL),
+    "edit_sessions": (edits.edit_sessions, edits.USER_SESSIONS_SQL),
+    "trending_pages": (edits.trending_pages, edits.GROWING_PAGES_SQL),
+    "word_index": (words.word_index, words.WORD_PLACES_SQL),
     "running_byte_total": (edits.running_byte_total, edits.RUNNING_USER_BYTES_SQL),
     "running_reading_count": (sensors.running_reading_count, sensors.RUNNING_READING_COUNT_SQL),
     "running_max_reading": (sensors.running_max_reading, sensors.RUNNING_MAX_READING_SQL),

@@ -1,11 +1,13 @@
 """The day-by-day summary store: within the bound after all days, and a
 rerun of merged days leaves it unchanged."""
 
+import random
 import tempfile
 from collections import Counter
 
 import pytest
 
+from rivulet.operators.frequent import merge_in_stages
 from rivulet.plans import items
 from tests import brute
 from tests.helpers import tables_dir
@@ -72,3 +74,19 @@ def test_stream_can_fail_on_older_rows(spark, tmp_path):
         streams.frequent_items_trace_stream(spark, str(tmp_path), work, glob="*.parquet", on_late="fail")
     dropped = streams.frequent_items_trace_stream(spark, str(tmp_path), tempfile.mkdtemp(prefix="stream-work-"), glob="*.parquet")
     assert dropped.count() >= 2
+
+
+@pytest.mark.parametrize("fanin", [2, 64])
+def test_merging_in_stages_keeps_the_bound(spark, fanin):
+    numbers = random.Random(3)
+    rows = [(k, s, f"i{i}", numbers.randrange(1, 900 // (i + 1))) for k in (3, 5) for s in range(20) for i in range(k - 1 + s % 3)]
+    summaries = spark.createDataFrame(rows, "k int, summary long, item string, count long")
+    merged = merge_in_stages(summaries, "k", ["k"], "summary", fanin=fanin).collect()
+    for k in (3, 5):
+        totals = Counter()
+        for own, _, item, count in rows:
+            totals[item] += count * (own == k)
+        n = sum(totals.values())
+        kept = {r["item"]: r["count"] for r in merged if r["k"] == k}
+        assert len(kept) < k and all(totals[i] - n / k <= c <= totals[i] for i, c in kept.items())
+        assert all(i in kept for i, total in totals.items() if total > n / k)
