@@ -19,8 +19,8 @@ def parse(line):
     return v if -(2**63) <= v < 2**63 else None
 
 
-def valid_items(tables: str) -> pd.DataFrame:
-    df = pd.read_parquet(os.path.join(tables, "item_lines.parquet"))
+def valid_items(tables: str, name: str = "item_lines") -> pd.DataFrame:
+    df = pd.read_parquet(os.path.join(tables, f"{name}.parquet"))
     df = df.drop_duplicates("seq").copy()
     df["item"] = pd.array([parse(x) for x in df["line"]], dtype="Int64")
     df = df[df["item"].notna()].copy()

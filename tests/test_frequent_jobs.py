@@ -15,14 +15,18 @@ SCALES = ["sf0.01", "odd"]
 
 
 @pytest.mark.parametrize("scale", SCALES)
-def test_trace_by_source_replays_rule(spark, scale):
+@pytest.mark.parametrize(
+    ("job", "table"),
+    [(items.frequent_items_trace_by_source, "item_lines"), (items.frequent_items_trace_dominant_item, "hot_item_lines")],
+)
+def test_trace_by_source_replays_rule(spark, scale, job, table):
     d = tables_dir(scale)
-    v = brute.valid_items(d)
+    v = brute.valid_items(d, table)
     want = []
     for source, g in v.groupby("source"):
         for seq, ts, item, n in brute.trace(zip(g.seq, g.ts, g.item), 3):
             want.append((source, seq, ts.to_pydatetime(), item, n))
-    got = [tuple(r) for r in items.frequent_items_trace_by_source(spark, d).collect()]
+    got = [tuple(r) for r in job(spark, d).collect()]
     assert sorted(got) == sorted(want)
 
 
