@@ -1,19 +1,19 @@
 """Encoding texts into vocabulary pieces and back, with long texts in parallel.
 
-The encoding of a text is the sequence of pieces that spells it with the
-largest sum of scores. It is found by dynamic programming from left to right,
-which a long text allows in parallel: it is cut into chunks, and the only thing
-a chunk needs to know of the one before is how far the last piece there runs
-over the border. So every chunk yields a matrix of best scores from each entry
-to each exit state. Such matrices combine by maximum and sum in any grouping,
-which fixes the state at every border, and then each chunk is traced back on
-its own.
+The vocabulary is that of a byte-pair model, whose scores rank its merges: a
+text starts as single characters, and of all neighbours that form a piece the
+best-ranked pair is joined first, until no pair is left.
+Where no piece holds two characters side by side, no merge can
+cross between them, so a long text is cut at such places and its chunks are
+encoded on their own, with the ids of the whole text.
 """
 
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
+from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pandas as pd
@@ -24,12 +24,13 @@ from rivulet.sources.tables import read_table
 
 CHUNK = 1 << 16
 SPACE = "▁"
+WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 LITERAL = "\uffff"  # not a character; stands for a space mark that is in the text itself
 
 
 def read_vocabulary(path: str) -> dict:
     """Pieces with their ids and scores, and the ids of single bytes, from a
-    SentencePiece model."""
+    SentencePiece model of type BPE."""
     import sentencepiece
 
     model = sentencepiece.SentencePieceProcessor(model_file=path)
@@ -42,22 +43,20 @@ def read_vocabulary(path: str) -> dict:
 
 
 class PieceCoder:
-    """Best-scoring segmentation with a vocabulary from ``read_vocabulary``.
+    """Byte-pair segmentation with a vocabulary from ``read_vocabulary``.
 
     Spaces are written as a mark, and a text gets one in front. Characters
-    without a piece are spelled in UTF-8 bytes and score ten less than the
-    worst piece.
+    without a piece are spelled in UTF-8 bytes, and so is a space mark that is
+    in the text itself, so that it comes back.
     """
 
     def __init__(self, vocabulary: dict, most: int = 300_000) -> None:
         self.pieces, self.bytes = vocabulary["pieces"], vocabulary["bytes"]
-        self.prefixes = {piece[:n] for piece in self.pieces for n in range(1, len(piece) + 1)}
-        self.longest = max(map(len, self.pieces), default=1)
-        self.unknown = min((score for _, score in self.pieces.values()), default=0.0) - 10
         self.spelled = {i: piece for piece, (i, _) in self.pieces.items()}
         self.values = {i: byte for byte, i in self.bytes.items()}
+        self.joined = {piece[n : n + 2] for piece in self.pieces for n in range(len(piece) - 1)}
         # No piece joins a mark to what stands before it, so words are independent.
-        self.free = not any(a != SPACE and b == SPACE for piece in self.pieces for a, b in zip(piece, piece[1:]))
+        self.free = not any(pair[0] != SPACE and pair[1] == SPACE for pair in self.joined)
         self.known: dict[str, bytes] = {}
         self.most = most
 
@@ -65,60 +64,61 @@ class PieceCoder:
     def marked(text: str) -> str:
         return text.replace(SPACE, LITERAL).replace(" ", SPACE)
 
-    def forward(self, text: str, start: int, end: int) -> tuple[list[float], list[int]]:
-        """Best score of every position from ``start``, and where the piece
-        that ends there begins. Pieces begin before ``end`` and may run over."""
-        scores, back = [-np.inf] * (len(text) + 1), [-1] * (len(text) + 1)
-        scores[start] = 0.0
-        for at in range(start, end):
-            base = scores[at]
-            if base == -np.inf:
-                continue
-            if base + self.unknown > scores[at + 1] and text[at] not in self.pieces:
-                scores[at + 1], back[at + 1] = base + self.unknown, at
-            for to in range(at + 1, min(len(text), at + self.longest) + 1):
-                piece = text[at:to]
-                if piece not in self.prefixes:
-                    break
-                found = self.pieces.get(piece)
-                if found is not None and base + found[1] > scores[to]:
-                    scores[to], back[to] = base + found[1], at
-        return scores, back
-
-    def trace(self, text: str, start: int, end: int, stop: int) -> bytes:
-        """Ids from ``start`` to ``stop``; the last piece begins before ``end``."""
-        _, back = self.forward(text, start, end)
+    def merged(self, text: str) -> list[str]:
+        """The pieces of marked text: the best-scored pair of neighbours is
+        joined first, of equal ones the leftmost."""
+        parts, end = list(text), len(text)
+        after, before = list(range(1, end + 1)), list(range(-1, end - 1))
+        pairs = []
+        for at in range(end - 1):
+            found = self.pieces.get(text[at : at + 2])
+            if found is not None:
+                pairs.append((-found[1], at, text[at : at + 2]))
+        heapify(pairs)
+        while pairs:
+            _, at, piece = heappop(pairs)
+            right = after[at]
+            if not parts[at] or right == end or parts[at] + parts[right] != piece:
+                continue  # one of the two has been joined to another part
+            parts[at], parts[right] = piece, ""
+            after[at] = right = after[right]
+            if right < end:
+                before[right] = at
+            for left, right in ((before[at], at), (at, right)):
+                if left >= 0 and right < end:
+                    both = parts[left] + parts[right]
+                    found = self.pieces.get(both)
+                    if found is not None:
+                        heappush(pairs, (-found[1], left, both))
+        return [part for part in parts if part]
+
+    def ids(self, text: str) -> bytes:
         ids: list[int] = []
-        at = stop
-        while at > start:
-            piece = text[back[at] : at]
+        for piece in self.merged(text):
             found = self.pieces.get(piece)
             if found is None:
-                ids.extend(self.bytes[b] for b in reversed(piece.replace(LITERAL, SPACE).encode("utf-8")))
+                ids.extend(self.bytes[b] for b in piece.replace(LITERAL, SPACE).encode("utf-8"))
             else:
                 ids.append(found[0])
-            at = back[at]
-        return np.array(ids[::-1], "<u4").tobytes()
-
-    def words(self, text: str) -> list[str]:
-        """Cut marked text where no piece can cross."""
-        if not self.free:
-            return [text]
-        first, *rest = text.split(SPACE)
-        out, marks = [first] if first else [], ""
-        for word in rest:
-            marks += SPACE
-            if word:
-                out.append(marks + word)
-                marks = ""
-        return [*out, marks] if marks else out
+        return np.array(ids, "<u4").tobytes()
+
+    def chunks(self, text: str, size: int) -> Iterator[str]:
+        """Cut marked text after ``size`` characters or at the next place that
+        no piece can cross."""
+        start = 0
+        while start < len(text):
+            end = start + size
+            while end < len(text) and text[end - 1 : end + 1] in self.joined:
+                end += 1
+            yield text[start:end]
+            start = end
 
     def encode_marked(self, text: str) -> bytes:
         found = []
-        for word in self.words(text):
+        for word in WORD.findall(text) if self.free else [text]:
             ids = self.known.get(word)
             if ids is None:
-                ids = self.trace(word, 0, len(word), len(word))
+                ids = self.ids(word)
                 if len(word) < 40:
                     if len(self.known) >= self.most:
                         self.known.clear()
@@ -130,31 +130,6 @@ class PieceCoder:
         """Ids of a whole text as little-endian 32-bit numbers."""
         return self.encode_marked(SPACE + self.marked(text)) if text else b""
 
-    def transfer(self, text: str, length: int) -> np.ndarray:
-        """Best scores of a chunk, the first ``length`` characters of ``text``,
-        from each entry state to each exit state: how many characters of it,
-        and of what follows, a piece from before the border covers."""
-        states = self.longest
-        matrix = np.full((states, states), -np.inf)
-        cuts = np.cumsum([len(word) for word in self.words(text)])
-        cuts = cuts[(cuts >= states) & (cuts < length)]
-        if len(cuts):  # all ways meet at the first cut
-            onward = self._exits(text, int(cuts[0]), length)
-            for entry in range(states):
-                scores, _ = self.forward(text[: cuts[0]], entry, int(cuts[0]))
-                matrix[entry] = scores[cuts[0]] + onward
-        else:
-            for entry in range(min(states, length + 1)):
-                matrix[entry] = self._exits(text, entry, length)
-        return matrix
-
-    def _exits(self, text: str, start: int, length: int) -> np.ndarray:
-        scores, _ = self.forward(text, start, length)
-        exits = np.full(self.longest, -np.inf)
-        own = scores[length : length + self.longest]
-        exits[: len(own)] = own
-        return exits
-
     def decode(self, ids: bytes) -> str:
         """The marked text that ids spell."""
         out, run = [], bytearray()
@@ -173,32 +148,14 @@ class PieceCoder:
         return text.replace(SPACE, " ").replace(LITERAL, SPACE)
 
 
-def combine(first: np.ndarray, then: np.ndarray) -> np.ndarray:
-    """The transfer matrix of two neighbouring chunks: maximum for choice, sum
-    for sequence."""
-    return (first[:, :, None] + then[None]).max(axis=1)
-
-
-def border_states(matrices: list[np.ndarray]) -> list[int]:
-    """The state at each border of a text's chunks on the best way through,
-    from the scores up to each border and from there to the end."""
-    ahead = [np.where(np.arange(len(matrices[0])) == 0, 0.0, -np.inf)]
-    for matrix in matrices:
-        ahead.append((ahead[-1][:, None] + matrix).max(axis=0))
-    states, after = [0], np.where(np.arange(len(matrices[0])) == 0, 0.0, -np.inf)
-    for matrix, scores in zip(matrices[::-1], ahead[-2::-1], strict=True):
-        states.append(int(np.argmax(scores + matrix[:, states[-1]])))
-    return states[::-1]
-
-
 def encode_texts(docs: DataFrame, vocabulary: dict, id: str = "doc_id", text: str = "text", chunk: int = CHUNK) -> DataFrame:
     """``id, chunk, ids`` with the piece ids of each text, little-endian 32-bit
     numbers, and the marked ``text`` they spell.
 
-    A text of up to ``chunk`` characters gives one row. A longer one gives a
+    A text of less than ``chunk`` characters gives one row. A longer one gives a
     row per chunk, worked on by different tasks; their ids in order are those
-    of the whole text. Null and empty texts have no ids. Repeated ids are
-    allowed for short texts only. Other columns are ignored.
+    of the whole text. Null and empty texts have no ids. Other columns are
+    ignored.
     """
     space = Workspace(docs.sparkSession, "pieces")
     shipped = docs.sparkSession.sparkContext.broadcast(vocabulary)
@@ -216,44 +173,21 @@ def encode_texts(docs: DataFrame, vocabulary: dict, id: str = "doc_id", text: st
                 yield pd.DataFrame({"id": part["id"], "chunk": 0, "text": spelled, "ids": ids})
 
     def split(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        longest = max(map(len, shipped.value["pieces"]), default=1)
-        for frame in frames:
-            for name, text in zip(frame["id"], frame["text"], strict=True):
-                whole = SPACE + PieceCoder.marked(text)
-                starts = range(0, len(whole), chunk)
-                yield pd.DataFrame(
-                    {"id": name, "chunk": range(len(starts)), "length": [min(chunk, len(whole) - s) for s in starts],
-                     "text": [whole[s : s + chunk + longest - 1] for s in starts]}
-                )
-
-    def transfers(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         coder = PieceCoder(shipped.value)
         for frame in frames:
-            found = [coder.transfer(x, n).tobytes() for x, n in zip(frame["text"], frame["length"], strict=True)]
-            yield frame[["id", "chunk"]].assign(matrix=found)
-
-    def scan(frame: pd.DataFrame) -> pd.DataFrame:
-        frame = frame.sort_values("chunk")
-        matrices = [np.frombuffer(x) for x in frame["matrix"]]
-        size = int(len(matrices[0]) ** 0.5)
-        states = border_states([x.reshape(size, size) for x in matrices])
-        return frame[["id", "chunk"]].assign(entry=states[:-1], exit=states[1:])
+            for name, text in zip(frame["id"], frame["text"], strict=True):
+                parts = list(coder.chunks(SPACE + coder.marked(text), chunk))
+                yield pd.DataFrame({"id": name, "chunk": range(len(parts)), "text": parts})
 
-    def trace(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def encode(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         coder = PieceCoder(shipped.value)
         for frame in frames:
-            for row in frame.itertuples(index=False):
-                stop = row.length + row.exit
-                ids = coder.trace(row.text, row.entry, row.length, stop)
-                yield pd.DataFrame({"id": [row.id], "chunk": [row.chunk], "text": [row.text[row.entry : stop]], "ids": [ids]})
+            yield frame.assign(ids=[coder.encode_marked(x) for x in frame["text"]])
 
     is_long = F.length("text") >= chunk
-    long = own.where(is_long).mapInPandas(split, f"id {kind}, chunk int, length int, text string")
-    long = space.keep(long.repartition("id", "chunk"))
-    matrices = long.mapInPandas(transfers, f"id {kind}, chunk int, matrix binary")
-    states = matrices.groupBy("id").applyInPandas(scan, f"id {kind}, chunk int, entry int, exit int")
-    traced = long.join(states, ["id", "chunk"]).select("id", "chunk", "length", "text", "entry", "exit").mapInPandas(trace, out)
-    both = own.where(~is_long).mapInPandas(short, out).unionByName(traced)
+    long = own.where(is_long).mapInPandas(split, f"id {kind}, chunk int, text string")
+    long = space.keep(long.repartition("id", "chunk")).mapInPandas(encode, out)
+    both = own.where(~is_long).mapInPandas(short, out).unionByName(long)
     return both.withColumnRenamed("id", id)
 
 

@@ -168,14 +168,17 @@ def test_pieces_come_back_and_chunks_change_nothing(spark, vocabulary):
         for found in (first[i], second[i]):
             assert coder.unmarked(coder.decode(found))[1:] == (text or "")
         assert score(first[i]) == score(second[i])
+        assert first[i] == second[i]
     assert pieces.decode_texts(cut, vocabulary).where("decoded <> text").count() == 0
 
 
-def test_transfers_combine_in_any_grouping(vocabulary):
+def test_piece_ids_are_those_of_the_library(vocabulary):
+    import sentencepiece
+
+    model = sentencepiece.SentencePieceProcessor(model_file=os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     coder = pieces.PieceCoder(vocabulary)
-    text = "donaudampfschifffahrt" * 6
-    parts = [coder.transfer(text[s : s + 42 + coder.longest - 1], 42) for s in range(0, len(text), 42)]
-    left = pieces.combine(pieces.combine(parts[0], parts[1]), parts[2])
-    right = pieces.combine(parts[0], pieces.combine(parts[1], parts[2]))
-    assert np.array_equal(left, right)
-    assert left[0, 0] == coder.forward(text, 0, len(text))[0][-1]
+    texts = ["the international thing", "  two   spaces ", "日本語のテキスト 😀\n\tnaïve Übergröße", "donaudampfschifffahrt" * 6, "x" * 3001]
+    for text in [*texts, " " * 77, prose(2, 300), prose(3, 300).replace(" ", "")]:
+        assert np.frombuffer(coder.encode(text), "<u4").tolist() == model.encode(text)
+        parts = list(coder.chunks(coder.marked(" " + text), 50))
+        assert b"".join(map(coder.encode_marked, parts)) == coder.encode(text)
