@@ -124,8 +124,12 @@ def document_language(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def with_known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop the documents in no known language: those without letters, and
-    those that no language fits better than another."""
+    those that no language fits better than another. If only one language or
+    none is known, all texts with letters stay."""
     profiles = learned_profiles(spark, tables_dir)
+    if not profiles:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     found = identify_language(docs, profiles)
-    unknown = found.where(f"lang_pred = 'und' or score <= {1.02 / max(1, len(profiles))}").select("doc_id")
+    tie = 1.02 / len(profiles) if len(profiles) > 1 else 0
+    unknown = found.where(f"lang_pred = 'und' or score <= {tie}").select("doc_id")
     return docs.join(unknown, "doc_id", "left_anti").select(docs.columns)

@@ -6,6 +6,7 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from rivulet.llm import language, packing, pieces
 from rivulet.llm.components import connected_components
@@ -108,6 +109,15 @@ def test_language_by_profiles(spark):
     assert language.identify_language(docs, {}).where("lang_pred <> 'und'").count() == 0
 
 
+def test_corpora_in_one_or_no_known_language_stay(spark, tmp_path):
+    texts = [prose(i) for i in range(20)] + ["12 !?", None]
+    for name, lang in (("one", F.lit("en")), ("none", F.lit(None).cast("string"))):
+        docs = frame(spark, texts).withColumn("lang", lang)
+        docs.write.parquet(str(tmp_path / name / "documents.parquet"))
+        left = language.with_known_language(spark, docs, str(tmp_path / name))
+        assert sorted(r.doc_id for r in left.collect()) == list(range(20))
+
+
 def test_packing_keeps_every_token(spark):
     from tokenizers import Tokenizer
 
