@@ -2,10 +2,10 @@
 
 The vocabulary is that of a byte-pair model, whose scores rank its merges: a
 text starts as single characters, and of all neighbours that form a piece the
-best-ranked pair is joined first, until no pair is left.
-Where no piece holds two characters side by side, no merge can
-cross between them, so a long text is cut at such places and its chunks are
-encoded on their own, with the ids of the whole text.
+best-ranked pair is joined first, until no pair is left. Where no piece holds
+two characters side by side, no merge can cross between them, so a long text is
+cut at such places and its chunks are encoded on their own, with the ids of the
+whole text.
 """
 
 from __future__ import annotations
@@ -52,8 +52,12 @@ class PieceCoder:
 
     def __init__(self, vocabulary: dict, most: int = 300_000) -> None:
         self.pieces, self.bytes = vocabulary["pieces"], vocabulary["bytes"]
+        self.scores = {piece: score for piece, (_, score) in self.pieces.items()}
         self.spelled = {i: piece for piece, (i, _) in self.pieces.items()}
         self.values = {i: byte for byte, i in self.bytes.items()}
+        self.encoded = {i: piece.encode("utf-8") for i, piece in self.spelled.items()}
+        self.encoded |= {i: bytes([byte]) for i, byte in self.values.items()}
+        self.mark = self.bytes.get(SPACE.encode("utf-8")[0])
         self.joined = {piece[n : n + 2] for piece in self.pieces for n in range(len(piece) - 1)}
         # No piece joins a mark to what stands before it, so words are independent.
         self.free = not any(pair[0] != SPACE and pair[1] == SPACE for pair in self.joined)
@@ -67,6 +71,25 @@ class PieceCoder:
     def merged(self, text: str) -> list[str]:
         """The pieces of marked text: the best-scored pair of neighbours is
         joined first, of equal ones the leftmost."""
+        return self._merged_short(text) if len(text) < 100 else self._merged_long(text)
+
+    def _merged_short(self, text: str) -> list[str]:
+        """Looks through all pairs for each merge."""
+        parts, score = list(text), self.scores.get
+        scores = [score(a + b, -np.inf) for a, b in zip(text, text[1:])]
+        while scores and (best := max(scores)) > -np.inf:
+            at = scores.index(best)
+            parts[at] += parts.pop(at + 1)
+            del scores[at]
+            if at:
+                scores[at - 1] = score(parts[at - 1] + parts[at], -np.inf)
+            if at < len(scores):
+                scores[at] = score(parts[at] + parts[at + 1], -np.inf)
+        return parts
+
+    def _merged_long(self, text: str) -> list[str]:
+        """Keeps the pairs in a heap, so that time hardly grows faster than
+        the text."""
         parts, end = list(text), len(text)
         after, before = list(range(1, end + 1)), list(range(-1, end - 1))
         pairs = []
@@ -118,14 +141,24 @@ class PieceCoder:
         for word in WORD.findall(text) if self.free else [text]:
             ids = self.known.get(word)
             if ids is None:
-                ids = self.ids(word)
-                if len(word) < 40:
-                    if len(self.known) >= self.most:
-                        self.known.clear()
-                    self.known[word] = ids
+                ids = b"".join(map(self._remembered, self.chunks(word, 1)))
+                self._remember(word, ids)
             found.append(ids)
         return b"".join(found)
 
+    def _remembered(self, part: str) -> bytes:
+        ids = self.known.get(part)
+        if ids is None:
+            ids = self.ids(part)
+            self._remember(part, ids)
+        return ids
+
+    def _remember(self, part: str, ids: bytes) -> None:
+        if len(part) < 40:
+            if len(self.known) >= self.most:
+                self.known.clear()
+            self.known[part] = ids
+
     def encode(self, text: str) -> bytes:
         """Ids of a whole text as little-endian 32-bit numbers."""
         return self.encode_marked(SPACE + self.marked(text)) if text else b""
@@ -133,7 +166,10 @@ class PieceCoder:
     def decode(self, ids: bytes) -> str:
         """The marked text that ids spell."""
         out, run = [], bytearray()
-        for i in np.frombuffer(ids, "<u4").tolist():
+        numbers = np.frombuffer(ids, "<u4").tolist()
+        if self.mark not in numbers:  # no space mark is spelled in bytes
+            return b"".join(map(self.encoded.__getitem__, numbers)).decode("utf-8", "replace")
+        for i in numbers:
             if i in self.values:
                 run.append(self.values[i])
                 continue
@@ -149,19 +185,20 @@ class PieceCoder:
 
 
 def encode_texts(docs: DataFrame, vocabulary: dict, id: str = "doc_id", text: str = "text", chunk: int = CHUNK) -> DataFrame:
-    """``id, chunk, ids`` with the piece ids of each text, little-endian 32-bit
-    numbers, and the marked ``text`` they spell.
+    """``id, row, chunk, ids`` with the piece ids of each text, little-endian
+    32-bit numbers, and the marked ``text`` they spell.
 
     A text of less than ``chunk`` characters gives one row. A longer one gives a
     row per chunk, worked on by different tasks; their ids in order are those
-    of the whole text. Null and empty texts have no ids. Other columns are
-    ignored.
+    of the whole text. ``row`` is the same for all chunks of one text and null
+    for texts in one row, so texts whose id is null or repeated stay apart.
+    Null and empty texts have no ids. Other columns are ignored.
     """
     space = Workspace(docs.sparkSession, "pieces")
     shipped = docs.sparkSession.sparkContext.broadcast(vocabulary)
     own = docs.select(F.col(id).alias("id"), F.coalesce(text, F.lit("")).alias("text"))
     kind = own.schema["id"].dataType.simpleString()
-    out = f"id {kind}, chunk int, text string, ids binary"
+    out = f"id {kind}, row long, chunk int, text string, ids binary"
 
     def short(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         coder = PieceCoder(shipped.value)
@@ -170,14 +207,14 @@ def encode_texts(docs: DataFrame, vocabulary: dict, id: str = "doc_id", text: st
                 part = frame.iloc[at : at + 1000]
                 ids = [coder.encode(x) for x in part["text"]]
                 spelled = [SPACE + coder.marked(x) if x else "" for x in part["text"]]
-                yield pd.DataFrame({"id": part["id"], "chunk": 0, "text": spelled, "ids": ids})
+                yield pd.DataFrame({"id": part["id"], "row": None, "chunk": 0, "text": spelled, "ids": ids})
 
     def split(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         coder = PieceCoder(shipped.value)
         for frame in frames:
-            for name, text in zip(frame["id"], frame["text"], strict=True):
+            for name, row, text in zip(frame["id"], frame["row"], frame["text"], strict=True):
                 parts = list(coder.chunks(SPACE + coder.marked(text), chunk))
-                yield pd.DataFrame({"id": name, "chunk": range(len(parts)), "text": parts})
+                yield pd.DataFrame({"id": name, "row": row, "chunk": range(len(parts)), "text": parts})
 
     def encode(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         coder = PieceCoder(shipped.value)
@@ -185,8 +222,10 @@ def encode_texts(docs: DataFrame, vocabulary: dict, id: str = "doc_id", text: st
             yield frame.assign(ids=[coder.encode_marked(x) for x in frame["text"]])
 
     is_long = F.length("text") >= chunk
-    long = own.where(is_long).mapInPandas(split, f"id {kind}, chunk int, text string")
-    long = space.keep(long.repartition("id", "chunk")).mapInPandas(encode, out)
+    # Written first, as a task that runs again may number its rows differently
+    long = space.keep(own.where(is_long).select("id", F.monotonically_increasing_id().alias("row"), "text"))
+    long = long.mapInPandas(split, f"id {kind}, row long, chunk int, text string")
+    long = space.keep(long.repartition("row", "chunk")).mapInPandas(encode, out)
     both = own.where(~is_long).mapInPandas(short, out).unionByName(long)
     return both.withColumnRenamed("id", id)
 
@@ -212,6 +251,7 @@ def document_pieces(spark: SparkSession, tables_dir: str, tokenizer_dir: str | N
     encoded = encode_texts(read_table(spark, tables_dir, "documents"), vocabulary)
     return decode_texts(encoded, vocabulary).select(
         "doc_id",
+        "row",
         "chunk",
         (F.octet_length("ids") / 4).cast("long").alias("n_pieces"),
         F.crc32("ids").alias("ids_crc32"),

@@ -192,3 +192,13 @@ def test_piece_ids_are_those_of_the_library(vocabulary):
         assert np.frombuffer(coder.encode(text), "<u4").tolist() == model.encode(text)
         parts = list(coder.chunks(coder.marked(" " + text), 50))
         assert b"".join(map(coder.encode_marked, parts)) == coder.encode(text)
+
+
+def test_long_texts_with_null_or_repeated_ids_stay_apart(spark, vocabulary):
+    texts = [prose(seed, 300) for seed in range(4)]
+    rows = [(i, t, "en", None, 1) for i, t in zip([None, None, 7, 7], texts, strict=True)]
+    coder, found = pieces.PieceCoder(vocabulary), {}
+    for r in pieces.encode_texts(spark.createDataFrame(rows, DOCS), vocabulary, chunk=500).orderBy("chunk").collect():
+        found.setdefault((r.doc_id, r.row), []).append(r.ids)
+    expected = [(i, coder.encode(t)) for i, t, *_ in rows]
+    assert sorted(((i, b"".join(x)) for (i, _), x in found.items()), key=str) == sorted(expected, key=str)
