@@ -7,7 +7,8 @@ of all shards are united, and each vector is looked up in its shards: a greedy
 search starts at the medoid, and wherever it meets vectors within the wanted
 range it goes on to all of their neighbours. Links are exact cosines. An audit
 on sampled vectors measures the recall, and the search is repeated with more
-overlap if it is too low.
+overlap if it is too low. If no overlap is enough, all vectors of a label are
+compared with each other.
 """
 
 from __future__ import annotations
@@ -27,6 +28,7 @@ from rivulet.llm.vector_forest import usable
 from rivulet.sources.tables import read_table
 
 PART = 512
+BLOCK = 4096  # vectors of a block where all are compared
 DEGREE = 16
 WIDTH = 32
 COARSE = 11  # 2048 centres; where a label needs more cells, each centre is split by offsets
@@ -184,9 +186,9 @@ def near_vectors(
     )
     overlap = 2
     while True:
-        found = space.keep(_links(sets, space, threshold, overlap))
+        found = space.keep(_links(sets, space, threshold, overlap) if overlap <= 32 else _all_links(sets, threshold))
         counted = found.groupBy("node").agg(F.sum("links").alias("links"))
-        if overlap >= 32 or audited_recall(sets, counted, threshold) >= target_recall:
+        if overlap > 32 or audited_recall(sets, counted, threshold) >= target_recall:
             break
         overlap *= 2
     classes = connected_components(found.where("node <> root").selectExpr("node as src", "root as dst"), space)
@@ -313,29 +315,74 @@ def _searcher(threshold: float):
     return run
 
 
-def audited_recall(sets: DataFrame, counted: DataFrame, threshold: float, most: int = 200) -> float:
-    """The share of true links found, for about ``most`` vectors that have
-    some: they are compared with all others."""
-    sample = bounded_sample(counted.where("links > 0"), "node", most // 2).select("node")
-    sample = sample.unionByName(bounded_sample(sets, "node", most // 2).select("node")).distinct()
-    asked = sets.join(sample, "node").select("node", F.col("label").cast("string").alias("label"), "vector").collect()
+def _all_links(sets: DataFrame, threshold: float) -> DataFrame:
+    """``node, root, links`` as from ``_links``, with every vector compared with
+    all others of its label, a pair of blocks at a time."""
+    sets = sets.select("node", F.col("label").cast("string").alias("label"), F.size("vector").alias("dims"), "vector", "copies")
+    keys = ["label", "dims"]
+    sizes = sets.groupBy(keys).agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("parts"))
+    dealt = sets.join(sizes, keys).withColumn("part", F.pmod(F.xxhash64("node", F.lit(1)), F.col("parts")).cast("int"))
+    tiles = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    tiles = tiles.withColumn("tile", F.xxhash64(*keys, F.least("part", "other"), F.greatest("part", "other")))
+
+    def one(tile: pd.DataFrame) -> pd.DataFrame:
+        tile = tile.sort_values("node")
+        nodes, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
+        vectors, part = unit(np.stack(tile["vector"])), tile["part"].to_numpy()
+        left = np.flatnonzero(part <= tile["other"].to_numpy())
+        right = np.flatnonzero(part >= tile["other"].to_numpy())
+        links, group = np.zeros(len(nodes), np.int64), np.arange(len(nodes))
+        for at in range(0, len(left), PART):
+            rows = left[at : at + PART]
+            near = vectors[rows] @ vectors[right].T >= threshold - 1e-15
+            near &= rows[:, None] != right
+            links[rows] += near @ copies[right]
+            if len(left) + len(right) == len(nodes):  # two blocks, so the other end is not asked itself
+                links[right] += copies[rows] @ near
+            for row in np.flatnonzero(near.any(axis=1)):
+                joined = np.unique(np.append(group[right[near[row]]], group[rows[row]]))
+                if len(joined) > 1:
+                    group[np.isin(group, joined)] = joined[0]
+        some = links > 0
+        return pd.DataFrame({"node": nodes[some], "root": nodes[group[some]], "links": links[some]})
+
+    def run(frame: pd.DataFrame) -> pd.DataFrame:
+        cuts = bounds(frame["tile"].to_numpy())
+        return pd.concat([one(frame.iloc[a:b]) for a, b in zip(cuts[:-1], cuts[1:], strict=True)])
+
+    return map_groups(tiles.select("tile", "part", "other", "node", "copies", "vector"), "tile", run, "node long, root long, links long")
+
+
+def audited_recall(sets: DataFrame, counted: DataFrame, threshold: float, most: int = 2000) -> float:
+    """The mean share of its true links that a vector with links has in
+    ``counted``, over about ``most`` vectors drawn from all: they are compared
+    with all others. Every vector weighs the same, however large its group."""
+    asked = bounded_sample(sets, "node", most).select("node", F.col("label").cast("string").alias("label"), "vector").collect()
     by_kind: dict[tuple, list] = {}
     for row in asked:
         by_kind.setdefault((row["label"], len(row["vector"])), []).append((row["node"], row["vector"]))
+    sampled = {kind: (np.array([n for n, _ in rows]), unit(np.array([v for _, v in rows]))) for kind, rows in by_kind.items()}
+    shipped = sets.sparkSession.sparkContext.broadcast(sampled)
 
     def compare(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             for kind, rows in frame.groupby(["label", frame["vector"].map(len)]).indices.items():
-                if kind in by_kind:
-                    names, vectors = map(np.array, zip(*by_kind[kind], strict=True))
-                    near = unit(vectors) @ unit(np.stack(frame["vector"].to_numpy()[rows])).T >= threshold
-                    near &= names[:, None] != frame["node"].to_numpy()[rows]
-                    yield pd.DataFrame({"node": names, "true": near @ frame["copies"].to_numpy()[rows]})
+                if kind not in shipped.value:
+                    continue
+                names, vectors = shipped.value[kind]
+                true = np.zeros(len(names), np.int64)
+                for at in range(0, len(rows), 1024):
+                    part = rows[at : at + 1024]
+                    near = vectors @ unit(np.stack(frame["vector"].to_numpy()[part])).T >= threshold
+                    near &= names[:, None] != frame["node"].to_numpy()[part]
+                    true += near @ frame["copies"].to_numpy()[part]
+                yield pd.DataFrame({"node": names[true > 0], "true": true[true > 0]})
 
     everything = sets.select("node", F.col("label").cast("string").alias("label"), "vector", "copies")
     true = everything.mapInPandas(compare, "node long, true long").groupBy("node").agg(F.sum("true").alias("true"))
-    sums = true.join(counted, "node", "left").agg(F.sum("true"), F.sum("links")).first()
-    return 1.0 if not sums[0] else (sums[1] or 0) / sums[0]
+    share = F.least(F.lit(1.0), F.coalesce("links", F.lit(0)) / F.col("true"))
+    recall = true.join(counted, "node", "left").agg(F.avg(share)).first()[0]
+    return 1.0 if recall is None else recall
 
 
 def embedding_copies(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -110,3 +110,21 @@ def test_near_vectors_match_brute_force(spark, monkeypatch, coarse):
     assert out[505].n_links == 0 and out[509].component_id == 500
     assert sum(r.kept for r in out.values()) == len({r.component_id for r in out.values()})
     assert near_vectors(rows.where(F.lit(False))).count() == 0
+
+
+def test_lost_pairs_show_beside_a_large_group_and_are_found(spark, monkeypatch):
+    numbers = np.random.default_rng(3)
+    data = numbers.normal(size=(500, 32))
+    data[:300] = data[0] + 0.01 * numbers.normal(size=(300, 32))
+    data[400:] = data[300:400] + 0.01 * numbers.normal(size=(100, 32))
+    rows = spark.createDataFrame([(i, v.tolist(), 1, "") for i, v in enumerate(data)], VECTORS)
+    sets = rows.selectExpr("vec_id as node", "label", "cast(embedding as array<double>) as vector", "1L as copies")
+    counted = spark.range(300).selectExpr("id as node", "299L as links")
+    assert vector_graph.audited_recall(sets, counted, 0.93) == pytest.approx(0.6)
+
+    nothing = spark.createDataFrame([], "node long, root long, links long")
+    monkeypatch.setattr(vector_graph, "_links", lambda *_: nothing)
+    monkeypatch.setattr(vector_graph, "BLOCK", 120)
+    out = {r.vec_id: r for r in near_vectors(rows).collect()}
+    assert [out[i].n_links for i in range(500)] == [299] * 300 + [1] * 200
+    assert [out[i].component_id for i in range(500)] == [0] * 300 + [*range(300, 400)] * 2
