@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, functions as F
 
 
-def is_held_out(id: str) -> Column:
-    """True for the fifth of all ids that no model learns from."""
-    return F.coalesce(F.crc32(F.col(id).cast("string")) % 5 == 0, F.lit(False))
+def is_held_out(id: str, parts: int = 5, part: int = 0) -> Column:
+    """True for the ids that no model learns from: one of ``parts`` equal shares
+    by a checksum. Null ids are not held out."""
+    return F.coalesce(F.crc32(F.col(id).cast("string")) % parts == part, F.lit(False))
 
 
 def bounded_sample(frame: DataFrame, id: str, most: int) -> DataFrame:
