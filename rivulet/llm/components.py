@@ -1,11 +1,11 @@
 """Connected components of a graph held as an edge table.
 
-Randomised contraction: in each round every node joins the neighbour (or
-itself) with the smallest keyed hash, and the edges between the joined nodes
-form the next, smaller graph. Half of the nodes or more are expected to go in
-each round whatever the shape of the graph, so a chain of a million links
-takes some thirty rounds and a star of any size takes one. All work is
-grouping and joining of edges; no task holds a component.
+Randomised contraction: in each round every node joins the node with the
+smallest keyed hash among itself, its neighbours and their neighbours, and the
+edges between the joined nodes form the next, smaller graph. A star of any size
+takes one round. Of a chain a fifth of the nodes is left after each, so a
+million links take some nine. All work is grouping and joining of edges; no
+task holds a component.
 """
 
 from __future__ import annotations
@@ -29,11 +29,10 @@ def connected_components(edges: DataFrame, space: Workspace) -> DataFrame:
     level = 0
     while True:
         both = graph.unionByName(graph.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).where("src <> dst")
-        rank = lambda name: F.struct(F.xxhash64(F.lit(level), F.col(name)).alias("rank"), F.col(name).alias("node"))
+        rank = lambda name: F.struct(F.xxhash64(F.lit(level), name).alias("rank"), F.col(name).alias("node"))
+        near = both.groupBy("dst").agg(F.min(rank("src")).alias("near")).withColumn("near", F.least("near", rank("dst")))
         step = space.keep(
-            both.groupBy(F.col("src").alias("node"))
-            .agg(F.min(rank("dst")).alias("best"))
-            .select("node", F.least(F.col("best"), rank("node"))["node"].alias("joins"))
+            both.join(near, "dst").groupBy(F.col("src").alias("node")).agg(F.min("near")["node"].alias("joins"))
         )
         if step.isEmpty():
             break

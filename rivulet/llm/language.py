@@ -14,6 +14,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
+from rivulet.llm.annotate import annotated
 from rivulet.llm.samples import bounded_sample, is_held_out
 from rivulet.sources.tables import read_table
 
@@ -71,14 +72,15 @@ def language_profiles(examples: DataFrame) -> dict[str, list[int]]:
     return profiles
 
 
-def identify_language(docs: DataFrame, profiles: dict[str, list[int]], id: str = "doc_id", text: str = "text") -> DataFrame:
-    """One row per row of ``docs``: id, ``lang_pred`` and ``score``.
+def with_language(docs: DataFrame, profiles: dict[str, list[int]], text: str = "text") -> DataFrame:
+    """``docs`` with ``lang_pred`` and ``score``.
 
     The whole text is profiled. ``score`` is the share of the best language
     when all languages weigh in by the inverse eighth power of their distance.
     Ties go to the language first in the alphabet. Null texts and texts
     without letters are ``und`` with score 0, as is everything if there are no
-    profiles. Other columns are ignored.
+    profiles. Each row is judged by its text alone, so ids may be null or
+    repeated.
     """
     langs = sorted(profiles)
     grams = np.unique(np.concatenate([np.empty(0, np.int64), *(np.array(profiles[x], np.int64) for x in langs)]))
@@ -86,7 +88,7 @@ def identify_language(docs: DataFrame, profiles: dict[str, list[int]], id: str =
     for column, lang in enumerate(langs):
         places[np.searchsorted(grams, profiles[lang]), column] = np.arange(len(profiles[lang]))
 
-    def judge(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def prepare():
         letters = letter_table()
 
         def best(text: str | None) -> tuple[str, float]:
@@ -100,13 +102,9 @@ def identify_language(docs: DataFrame, profiles: dict[str, list[int]], id: str =
             first = int(np.argmin(off))
             return langs[first], float(1 / ((off[first] / off) ** 8).sum())
 
-        for frame in frames:
-            found = [best(x) for x in frame["text"]]
-            yield pd.DataFrame({id: frame[id], "lang_pred": [x for x, _ in found], "score": [x for _, x in found]})
+        return lambda texts: list(zip(*map(best, texts), strict=True))
 
-    own = docs.select(F.col(id), F.col(text).alias("text"))
-    kind = own.schema[id].dataType.simpleString()
-    return own.mapInPandas(judge, f"`{id}` {kind}, lang_pred string, score double")
+    return annotated(docs, text, prepare, "lang_pred string, score double")
 
 
 def learned_profiles(spark: SparkSession, tables_dir: str, max_examples: int = 20_000) -> dict[str, list[int]]:
@@ -118,7 +116,8 @@ def learned_profiles(spark: SparkSession, tables_dir: str, max_examples: int = 2
 
 def document_language(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The language of every document."""
-    found = identify_language(read_table(spark, tables_dir, "documents"), learned_profiles(spark, tables_dir))
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    found = with_language(docs, learned_profiles(spark, tables_dir))
     return found.select("doc_id", is_held_out("doc_id").alias("held_out"), "lang_pred", "score")
 
 
@@ -129,7 +128,5 @@ def with_known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -
     profiles = learned_profiles(spark, tables_dir)
     if not profiles:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    found = identify_language(docs, profiles)
     tie = 1.02 / len(profiles) if len(profiles) > 1 else 0
-    unknown = found.where(f"lang_pred = 'und' or score <= {tie}").select("doc_id")
-    return docs.join(unknown, "doc_id", "left_anti").select(docs.columns)
+    return with_language(docs, profiles).where(f"lang_pred <> 'und' and score > {tie}").select(docs.columns)

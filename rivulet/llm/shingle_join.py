@@ -4,10 +4,11 @@ Every different shingle set gets a MinHash signature. A run sends each set
 down a random tree: at a node, a set follows the few of its signature's tokens
 whose keyed hash is small, so two sets that share a token follow it together.
 Buckets are split again until they are small enough to compare all their
-pairs by signature; runs repeat until pairs at the threshold are found with
-near certainty. A bucket that hardly shrinks when split is full of near copies:
-all that are alike to one of them, its pivot, are linked to it, and only the
-others are split further.
+pairs by signature in one task. Every split loses some pairs, so runs repeat
+until pairs at the threshold reach the target recall at the depth that was
+needed, for the sets that went that deep. A bucket that hardly shrinks when
+split is full of near copies: all that are alike to one of them, its pivot, are
+linked to it, and only the others are split further.
 
 What the buckets bring together forms families, and within a family every
 pair is decided by its exact Jaccard similarity, in blocks of bounded size.
@@ -17,6 +18,7 @@ near copies cost no more rows than their number times their blocks.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -30,10 +32,9 @@ from rivulet.llm.storage import Workspace
 from rivulet.sources.tables import read_table
 
 SIGNATURE = 64
-SMALL = 256
+SMALL = 2048  # half a megabyte of signatures
 TIGHT = 0.6
 MARGIN = 0.13
-DEEPER = 2.0  # how many tokens a set follows below the first level
 BLOCK_ROWS = 512
 BLOCK_SHINGLES = 2_000_000
 
@@ -44,7 +45,7 @@ def similar_texts(
     text: str = "text",
     width: int = 5,
     threshold: float = 0.8,
-    runs: int = 8,
+    recall: float = 0.99,
 ) -> DataFrame:
     """One row per row of ``docs``: its id, ``class_id`` and ``n_links``.
 
@@ -52,8 +53,9 @@ def similar_texts(
     consecutive words reaches ``threshold``; words are what white space
     separates, in lower case. ``n_links`` counts the other rows linked
     directly, exact copies included, and ``class_id`` is the smallest id
-    reachable by links, a row's own id included. With eight runs, a pair right
-    at the threshold is met with a probability above 0.99.
+    reachable by links, a row's own id included. A pair right at the threshold
+    is met with a probability of at least ``recall``, more similar ones are met
+    more surely, and every pair met is decided exactly.
 
     Null texts and texts without words link with nothing and keep their own
     id as class. Texts shorter than ``width`` words link with texts of the
@@ -68,7 +70,7 @@ def similar_texts(
         .groupBy("node")
         .agg(F.min("id").alias("first"), F.count("*").alias("copies"), F.first("signature").alias("signature"))
     )
-    families = connected_components(_candidates(sets, space, threshold, runs), space)
+    families = connected_components(_candidates(sets, space, threshold, recall), space)
     families = space.keep(families.withColumnRenamed("component", "family"))
     blocks = _blocks(own, sets, families, width, space)
     found = space.keep(map_groups(blocks, "block", _linker(threshold), "node long, root long, links long"))
@@ -125,14 +127,68 @@ def _signatures(column: pd.Series) -> np.ndarray:
     return np.frombuffer(b"".join(column), np.uint32).reshape(-1, SIGNATURE)
 
 
-def _candidates(sets: DataFrame, space: Workspace, threshold: float, runs: int) -> DataFrame:
+def runs_needed(depth: int, recall: float) -> int:
+    """How many runs find a pair at the threshold with probability ``recall`` if
+    its buckets lie ``depth`` levels deep.
+
+    A set follows the inverse of the threshold in tokens at each level, so such a
+    pair shares one token a level on average: with chance ``met`` it still shares
+    a path after some levels, and ``1 - exp(-met)`` after one more.
+    """
+    met = 1.0
+    for _ in range(depth):
+        met = 1 - math.exp(-met)
+    return math.ceil(math.log(1 - recall) / math.log(1 - met))
+
+
+def _candidates(sets: DataFrame, space: Workspace, threshold: float, recall: float) -> DataFrame:
     """Edges ``src, dst`` that hold together whatever may be similar."""
+    signatures = sets.select("node", "signature")
+    edges, chosen, done, depth = None, signatures, 0, 2
+    while (runs := runs_needed(depth, recall)) > done:
+        found, depth, deep = _runs(chosen, signatures, range(done, runs), space, threshold)
+        edges = found if edges is None else edges.unionByName(found)
+        done = runs
+        if deep is None:
+            break
+        chosen = signatures.join(deep, "node", "left_semi")
+    return edges
+
+
+def _runs(
+    chosen: DataFrame, signatures: DataFrame, runs: range, space: Workspace, threshold: float
+) -> tuple[DataFrame, int, DataFrame | None]:
+    """The edges that some runs find among ``chosen``, the deepest level they
+    needed, and the sets below the second level, if there are any."""
+    least = threshold - MARGIN
 
     def first(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            for run in range(runs):
+            for run in runs:
                 yield _steps(frame, np.full(len(frame), run, np.uint64), 1 / threshold).assign(above=1 << 62)
 
+    level = space.keep(chosen.mapInPandas(first, "node long, path long, above long"))
+    edges, deep, depth = None, None, 1
+    while True:
+        pivot = F.min(F.struct(F.xxhash64("path", "node").alias("rank"), F.col("node").alias("pivot")))["pivot"]
+        sizes = level.groupBy("path").agg(F.count("*").alias("size"), pivot.alias("pivot")).where("size > 1")
+        buckets = space.keep(level.join(sizes, "path"))
+        small = buckets.where(f"size <= {SMALL}").select("path", "node").join(signatures, "node")
+        found = space.keep(map_groups(small, "path", _closer(least), "src long, dst long"))
+        edges = found if edges is None else edges.unionByName(found)
+        large = buckets.where(f"size > {SMALL}")
+        if large.isEmpty():
+            return edges, depth, deep
+        pivots = signatures.select(F.col("node").alias("pivot"), F.col("signature").alias("pivot_signature"))
+        split = space.keep(_split(large.join(signatures, "node"), pivots, least, 1 / threshold))
+        edges = edges.unionByName(split.where("pivot is not null").selectExpr("pivot as src", "node as dst").distinct())
+        level = split.where("pivot is null").select("node", "path", "above")
+        depth += 1
+        if depth > 2:
+            deep = level.select("node") if deep is None else deep.unionByName(level.select("node"))
+
+
+def _closer(least: float):
     def close(frame: pd.DataFrame) -> pd.DataFrame:
         signatures, paths, nodes = _signatures(frame["signature"]), frame["path"].to_numpy(), frame["node"].to_numpy()
         found = []
@@ -140,32 +196,16 @@ def _candidates(sets: DataFrame, space: Workspace, threshold: float, runs: int)
             at = np.flatnonzero(paths[apart:] == paths[:-apart])
             if not len(at):
                 break
-            alike = (signatures[at] == signatures[at + apart]).mean(axis=1) >= threshold - MARGIN
+            alike = (signatures[at] == signatures[at + apart]).mean(axis=1) >= least
             found.append(np.stack([at[alike], at[alike] + apart]))
         roots = joined_rows(np.concatenate([np.empty((2, 0), np.int64), *found], axis=1), len(frame))
         moved = roots != np.arange(len(frame))
         return pd.DataFrame({"src": nodes[roots[moved]], "dst": nodes[moved]}).drop_duplicates()
 
-    signatures = sets.select("node", "signature")
-    level = space.keep(signatures.mapInPandas(first, "node long, path long, above long"))
-    edges = None
-    while True:
-        pivot = F.min(F.struct(F.xxhash64("path", "node").alias("rank"), F.col("node").alias("pivot")))["pivot"]
-        sizes = level.groupBy("path").agg(F.count("*").alias("size"), pivot.alias("pivot")).where("size > 1")
-        buckets = space.keep(level.join(sizes, "path"))
-        small = buckets.where(f"size <= {SMALL}").select("path", "node").join(signatures, "node")
-        found = space.keep(map_groups(small, "path", close, "src long, dst long"))
-        edges = found if edges is None else edges.unionByName(found)
-        pivots = signatures.select(F.col("node").alias("pivot"), F.col("signature").alias("pivot_signature"))
-        large = buckets.where(f"size > {SMALL}").join(signatures, "node")
-        split = space.keep(_split(large, pivots, threshold - MARGIN))
-        edges = edges.unionByName(split.where("pivot is not null").selectExpr("pivot as src", "node as dst").distinct())
-        level = split.where("pivot is null").select("node", "path", "above")
-        if level.isEmpty():
-            return edges
+    return close
 
 
-def _split(large: DataFrame, pivots: DataFrame, least: float) -> DataFrame:
+def _split(large: DataFrame, pivots: DataFrame, least: float, reach: float) -> DataFrame:
     """Take the rows of large buckets further: those of tight buckets that are
     alike to the bucket's pivot come out once with that pivot, all others with
     each bucket of the next level they go to and the size of the one above."""
@@ -176,7 +216,7 @@ def _split(large: DataFrame, pivots: DataFrame, least: float) -> DataFrame:
             alike = frame["tight"].to_numpy() & (same.mean(axis=1) >= least)
             yield frame.loc[alike, ["node", "pivot"]].assign(path=0, above=0)
             numbered = frame.assign(node=np.arange(len(frame)))
-            steps = _steps(numbered, frame["path"].to_numpy().view(np.uint64), DEEPER)
+            steps = _steps(numbered, frame["path"].to_numpy().view(np.uint64), reach)
             steps = steps[~alike[steps["node"]]]
             at = steps["node"].to_numpy()
             nodes, above = frame["node"].to_numpy()[at], frame["size"].to_numpy()[at]
@@ -293,8 +333,9 @@ def document_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep one document of each group of near copies: the one with the
-    smallest id. Rows that share an id stay or go together."""
-    found = similar_texts(docs)
-    copies = found.where("class_id <> doc_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """Keep one document of each group of near copies, the one that comes
+    first. Every row counts as a document, so ids may be null or repeated."""
+    space = Workspace(spark, "without-copies")
+    rows = space.keep(docs.withColumn("place in docs", F.monotonically_increasing_id()))  # written, so places stay
+    copies = similar_texts(rows, "place in docs").where("class_id <> `place in docs`")
+    return rows.join(copies, "place in docs", "left_anti").select(docs.columns)

@@ -24,6 +24,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from rivulet.llm.annotate import annotated
 from rivulet.llm.samples import bounded_sample, is_held_out
 from rivulet.sources.tables import read_table
 
@@ -141,16 +142,16 @@ def toxicity(
     max_examples: int = 20_000,
     neighbours: int = 15,
 ) -> DataFrame:
-    """Score every whole text: id, ``score`` from 0 to 1, and ``evidence``, the
-    three nearest examples with their similarity and label.
+    """``docs`` with ``score``, from 0 to 1 for every whole text, and
+    ``evidence``, the three nearest examples with their similarity and label.
 
     ``labels(id, label)`` marks the examples among ``docs``; rows with a null
     label are skipped, and of an id labelled twice the larger label counts.
     About ``max_examples`` of them are learned from if there are more. A text
     without any distinctive word, empty and null ones included, gets the share
     of toxic examples among the examples without such words. Without examples
-    every score is 0.5. Other columns are ignored, and each row of ``docs``
-    gives one row.
+    every score is 0.5. Each row is scored by its text alone, so ids may be
+    null or repeated.
     """
     marked = labels.where(F.col(label).isNotNull() & F.col(id).isNotNull())
     marked = bounded_sample(marked.groupBy(id).agg(F.max(label).alias("label")), id, max_examples)
@@ -180,7 +181,7 @@ def toxicity(
     )
     shipped = docs.sparkSession.sparkContext.broadcast(vars(index))
 
-    def score(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def prepare():
         index = ExampleIndex.restored(shipped.value)
 
         @lru_cache(maxsize=50_000)
@@ -193,18 +194,14 @@ def toxicity(
             ]
             return float((votes @ toxic + 0.5 * prior) / (votes.sum() + 0.5)), evidence
 
-        for frame in frames:
-            judged = []
-            for text in frame["text"]:
-                held = Counter(w for w in words(text) if w in index.terms)
-                judged.append(judge(tuple(sorted(held.items()))))
-            yield pd.DataFrame(
-                {id: frame[id], "score": [x for x, _ in judged], "evidence": [x for _, x in judged]}
-            )
+        def score(texts: list) -> list:
+            held = (Counter(w for w in words(text) if w in index.terms) for text in texts)
+            return list(zip(*(judge(tuple(sorted(x.items()))) for x in held), strict=True))
+
+        return score
 
-    kind = own.schema[id].dataType.simpleString()
-    return own.mapInPandas(
-        score, f"`{id}` {kind}, score double, evidence array<struct<example: bigint, similarity: double, label: int>>"
+    return annotated(
+        docs, text, prepare, "score double, evidence array<struct<example: bigint, similarity: double, label: int>>"
     )
 
 
@@ -212,7 +209,7 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Toxicity of every document, learned from the labelled documents that
     are not held out."""
     labels = read_table(spark, tables_dir, "labels").where(~is_held_out("doc_id"))
-    scored = toxicity(read_table(spark, tables_dir, "documents"), labels)
+    scored = toxicity(read_table(spark, tables_dir, "documents").select("doc_id", "text"), labels)
     return scored.select(
         "doc_id",
         is_held_out("doc_id").alias("held_out"),
@@ -225,5 +222,4 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
 def without_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop the documents whose toxicity score is 0.5 or more."""
     labels = read_table(spark, tables_dir, "labels").where(~is_held_out("doc_id"))
-    toxic = toxicity(docs, labels).where("score >= 0.5").select("doc_id")
-    return docs.join(toxic, "doc_id", "left_anti").select(docs.columns)
+    return toxicity(docs, labels).where("score < 0.5").select(docs.columns)

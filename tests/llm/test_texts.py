@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from rivulet.llm import language, packing, pieces
 from rivulet.llm.components import connected_components
-from rivulet.llm.shingle_join import similar_texts, without_copies
+from rivulet.llm.shingle_join import runs_needed, similar_texts, without_copies
 from rivulet.llm.storage import Workspace
 from rivulet.llm.toxicity import ExampleIndex, toxicity
 
@@ -68,6 +68,21 @@ def test_similar_texts_match_brute_force(spark):
     assert similar_texts(frame(spark, [])).count() == 0
 
 
+def test_large_groups_that_share_half_of_their_words(spark):
+    numbers = random.Random(4)
+    common, texts = [f"c{i}" for i in range(60)], []
+    for i in range(5000):
+        texts.append(" ".join(common + ["".join(numbers.choices("abcdefgh", k=6)) for _ in range(56)]))
+        if i % 50 == 0:  # the same with another last word
+            texts.append(texts[-1] + "x")
+    out = similar_texts(frame(spark, texts)).groupBy("n_links").count().collect()
+    assert {r.n_links: r["count"] for r in out} == {0: 4900, 1: 200}
+
+
+def test_runs_reach_the_recall_at_any_depth():
+    assert [runs_needed(depth, 0.99) for depth in (1, 2, 3)] == [5, 8, 10]
+
+
 def test_index_finds_the_exact_nearest_examples():
     numbers = random.Random(3)
     terms = [f"t{i}" for i in range(30)]
@@ -104,9 +119,9 @@ def test_language_by_profiles(spark):
     examples = spark.createDataFrame([(english, "en"), (german, "de"), (None, "de")], "text string, lang string")
     profiles = language.language_profiles(examples)
     docs = frame(spark, ["that other cat", "die andere und der", "", None, "12 !?", "the " * 50_000])
-    found = [r.lang_pred for r in language.identify_language(docs, profiles).orderBy("doc_id").collect()]
+    found = [r.lang_pred for r in language.with_language(docs, profiles).orderBy("doc_id").collect()]
     assert found == ["en", "de", "und", "und", "und", "en"]
-    assert language.identify_language(docs, {}).where("lang_pred <> 'und'").count() == 0
+    assert language.with_language(docs, {}).where("lang_pred <> 'und'").count() == 0
 
 
 def test_corpora_in_one_or_no_known_language_stay(spark, tmp_path):
@@ -190,8 +205,17 @@ def test_piece_ids_are_those_of_the_library(vocabulary):
     texts = ["the international thing", "  two   spaces ", "日本語のテキスト 😀\n\tnaïve Übergröße", "donaudampfschifffahrt" * 6, "x" * 3001]
     for text in [*texts, " " * 77, prose(2, 300), prose(3, 300).replace(" ", "")]:
         assert np.frombuffer(coder.encode(text), "<u4").tolist() == model.encode(text)
-        parts = list(coder.chunks(coder.marked(" " + text), 50))
-        assert b"".join(map(coder.encode_marked, parts)) == coder.encode(text)
+
+
+def test_chunks_of_long_texts_have_the_ids_of_the_library(spark, vocabulary):
+    import sentencepiece
+
+    model = sentencepiece.SentencePieceProcessor(model_file=os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    texts = ["x" * 3001, " " * 200, "donaudampfschifffahrt" * 20, "日本語のテキスト 😀\n\tnaïve " * 20, prose(3, 300).replace(" ", "")]
+    out = pieces.encode_texts(frame(spark, texts), vocabulary, chunk=50).orderBy("doc_id", "chunk").collect()
+    assert all(r.restored for r in out) and max(r.chunk for r in out) == 60
+    for i, text in enumerate(texts):
+        assert np.frombuffer(b"".join(r.ids for r in out if r.doc_id == i), "<u4").tolist() == model.encode(text)
 
 
 def test_long_texts_with_null_or_repeated_ids_stay_apart(spark, vocabulary):
