@@ -43,6 +43,7 @@ JOBS: dict[str, Job] = {
     "running_byte_total": edits.running_byte_total,
     "frequent_editors": edits.frequent_editors,
     "frequent_pages_per_window": edits.frequent_pages_per_window,
+    "edit_lateness_by_channel": edits.edit_lateness_by_channel,
     "edit_sessions": edits.edit_sessions,
     "trending_pages": edits.trending_pages,
     # sensors and value feeds
@@ -84,6 +85,8 @@ JOBS: dict[str, Job] = {
     "keyed_pass_through": streams.keyed_pass_through,
     "running_byte_total_stream": streams.running_byte_total_stream,
     "kafka_echo_stream": streams.kafka_echo_stream,
+    "topic_replay_stream": streams.topic_replay_stream,
+    "topic_latest_by_key": streams.topic_latest_by_key,
     "kafka_word_count_stream": streams.kafka_word_count_stream,
     "word_count_stream": streams.word_count_stream,
 }

@@ -11,9 +11,12 @@ from pyspark.sql import functions as F
 
 from rivulet.operators.dedup import drop_redelivered
 from rivulet.operators.frequent import frequent_items
+from rivulet.operators.joins import join_group_facts
+from rivulet.operators.percentiles import exact_percentile
 from rivulet.operators.running import running_aggregates, suggest_block_span
 from rivulet.operators.windows import tumbling_sum, with_window
-from rivulet.sources.tables import read_table
+from rivulet.session import work_path
+from rivulet.sources.tables import materialize, read_table
 
 TABLE = "edit_events"
 
@@ -31,6 +34,26 @@ def edit_bytes_by_user(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def edit_lateness_by_channel(spark: SparkSession, tables_dir: str, percent: int = 99) -> DataFrame:
+    """How late edits arrive per channel, to choose how long windows must wait.
+
+    Edits arrive in the order of ``edit_id``. An edit's delay is how far its
+    time lies behind the newest time seen in any channel: ``edits``,
+    ``late_edits``, the delay that ``percent`` of the edits keep within
+    (``p99_delay``) and ``max_delay``, in seconds."""
+    edits = distinct_edits(spark, tables_dir, ("ts", "channel"))
+    span = suggest_block_span(read_table(spark, tables_dir, TABLE).select("edit_id"), "edit_id")
+    newest = running_aggregates(edits, [], "edit_id", {"newest": ("max", F.col("ts"))}, span)
+    delay = F.unix_micros("newest") - F.unix_micros("ts")
+    delays = materialize(newest.select("channel", delay.alias("delay")), work_path(spark, "edit_lateness"))
+    totals = delays.groupBy("channel").agg(
+        F.count(F.lit(1)).alias("edits"), F.count_if(F.col("delay") > 0).alias("late_edits"), F.max("delay").alias("longest")
+    )
+    return join_group_facts(totals, exact_percentile(delays, ["channel"], "delay", percent), ["channel"]).select(
+        "channel", "edits", "late_edits", (F.col("delay") / 1e6).alias("p99_delay"), (F.col("longest") / 1e6).alias("max_delay")
+    )
+
+
 def edit_volume_windows(spark: SparkSession, tables_dir: str, width: str = "5 seconds") -> DataFrame:
     """Byte change per user in tumbling windows of event time."""
     edits = distinct_edits(spark, tables_dir, ("ts", "user", "byte_diff"))
@@ -166,3 +189,17 @@ FROM g WHERE growth > 0 QUALIFY rank <= 10
 DISTINCT_EDITS_SQL = _EDITS_SQL
 
 ALL_EDITS_SQL = "SELECT * FROM edit_events"
+
+CHANNEL_LATENESS_SQL = """
+WITH edits AS (SELECT DISTINCT edit_id, ts, channel FROM edit_events),
+delays AS (
+    SELECT channel, epoch_us(max(ts) OVER (ORDER BY edit_id)) - epoch_us(ts) AS delay FROM edits
+),
+ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY channel ORDER BY delay) AS place, count(*) OVER (PARTITION BY channel) AS n
+    FROM delays
+)
+SELECT channel, count(*) AS edits, count(*) FILTER (delay > 0) AS late_edits,
+    min(delay) FILTER (100 * place >= 99 * n) / 1e6 AS p99_delay, max(delay) / 1e6 AS max_delay
+FROM ranked GROUP BY channel
+"""

@@ -3,6 +3,9 @@ Records sharing topic, partition and offset are one record."""
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,3 +38,22 @@ def kafka_echo(spark: SparkSession, tables_dir: str, topic: str = "clickstream",
     records = drop_redelivered(records.select("topic", "partition", "offset", "value")).where(F.col("value").isNotNull())
     message = F.concat(F.lit(prefix), decode_utf8("value"))
     return records.select("partition", "offset", message.alias("message"))
+
+
+def records_from(records: DataFrame, start: str | dict[int, int] | None) -> DataFrame:
+    """The records of one topic from a starting point on, once each, as
+    ``partition, offset, ts, value``.
+
+    ``start`` is a moment, the first offset for each partition, or None for all
+    records. A moment means each partition's first record from then on: later
+    records count even if their own time is earlier, and a partition without
+    such a record gives none, as does one that the offsets don't name."""
+    records = drop_redelivered(records.select("partition", "offset", "ts", "value"))
+    if isinstance(start, dict):
+        firsts = [(F.col("partition") == partition) & (F.col("offset") >= first) for partition, first in start.items()]
+        records = records.where(reduce(or_, firsts, F.lit(False)))
+    elif start is not None:
+        later = records.where(F.col("ts") >= F.lit(start).cast("timestamp"))
+        firsts = later.groupBy(F.col("partition").alias("of")).agg(F.min("offset").alias("first"))
+        records = records.join(firsts, (F.col("partition") == F.col("of")) & (F.col("offset") >= F.col("first")))
+    return records.select("partition", "offset", "ts", decode_utf8("value").alias("value"))

@@ -15,6 +15,7 @@ batch jobs on the folder it fills whenever results are wanted.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,10 +23,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from rivulet.functions import parse_long
+from rivulet.functions import decode_utf8, parse_long
 from rivulet.plans import edits, feeds, items, messages, people, sensors, words
 from rivulet.session import work_path
-from rivulet.sources.kafka import parse_json_values, read_kafka
+from rivulet.sources.batches import BatchTable, LatestTable
+from rivulet.sources.kafka import decode_records, parse_json_values, read_kafka
 from rivulet.sources.tables import SCHEMAS, materialize, read_table, stream_table, table_path
 from rivulet.streaming import processors
 from rivulet.streaming.runner import run_available
@@ -196,15 +198,18 @@ def keyed_pass_through(spark: SparkSession, source_dir: str, work_dir: str | Non
     return _file_job("edit_events", "keyed_pass_through", routed)(spark, source_dir, work_dir, **files)
 
 
-def _message_job(spark, source_dir, work_dir, job, batch, glob, max_files, topics, bootstrap_servers, options) -> DataFrame:
-    base = _dir(spark, work_dir, job)
+def _records(spark, source_dir, glob, max_files, topics, bootstrap_servers, options) -> DataFrame:
+    """Message-queue records as a stream, live or from landing files."""
     if bootstrap_servers:
         columns = [part.strip().split(" ")[0] for part in SCHEMAS["kafka_records"].split(",")]
-        records = read_kafka(spark, topics, bootstrap_servers, options).select(*columns)
-    else:
-        records = stream_table(spark, source_dir, "kafka_records", SCHEMAS["kafka_records"], max_files, glob)
-        if topics:
-            records = records.where(F.col("topic").isin(*topics.split(",")))
+        return read_kafka(spark, topics, bootstrap_servers, options).select(*columns)
+    records = stream_table(spark, source_dir, "kafka_records", SCHEMAS["kafka_records"], max_files, glob)
+    return records.where(F.col("topic").isin(*topics.split(","))) if topics else records
+
+
+def _message_job(spark, source_dir, work_dir, job, batch, glob, max_files, topics, bootstrap_servers, options) -> DataFrame:
+    base = _dir(spark, work_dir, job)
+    records = _records(spark, source_dir, glob, max_files, topics, bootstrap_servers, options)
     return materialize(batch(_land(records, base, "kafka_records")), f"{base}/result")
 
 
@@ -250,3 +255,108 @@ def kafka_word_count_stream(
     return _message_job(
         spark, source_dir, work_dir, "kafka_word_count", count, glob, max_files, topics, bootstrap_servers, consumer_options
     )
+
+
+def topic_replay_stream(
+    spark: SparkSession,
+    source_dir: str,
+    work_dir: str | None = None,
+    topic: str = "clickstream",
+    start: str | dict[int, int] | None = "2026-03-05T00:00:00Z",
+    glob: str | None = None,
+    max_files: int | None = None,
+    bootstrap_servers: str | None = None,
+    consumer_options: dict[str, str] | None = None,
+) -> DataFrame:
+    """The records of one topic from ``start`` on: a moment, the first offset
+    for each partition, or None for the earliest record. See
+    :func:`rivulet.plans.messages.records_from`.
+
+    ``start`` counts on the first run only and is kept in ``work_dir``; later
+    runs go on after the last record they read, whatever is passed then."""
+    base = _dir(spark, work_dir, "topic_replay")
+    kept = BatchTable(spark, f"{base}/start", "start STRING")
+    kept.add(spark.createDataFrame([(json.dumps(start),)], "start STRING"), 0)
+    start = json.loads(kept.read().first()["start"])
+    if isinstance(start, dict):
+        start = {int(partition): first for partition, first in start.items()}
+    options = dict(consumer_options or {})
+    if isinstance(start, str):  # the queue skips what lies before the moment
+        moment = spark.range(1).select(F.unix_millis(F.lit(start).cast("timestamp"))).first()[0]
+        options |= {"startingTimestamp": str(moment), "startingOffsetsByTimestampStrategy": "latest"}
+    records = _records(spark, source_dir, glob, max_files, topic, bootstrap_servers, options)
+    landed = read_table(spark, _land(records, base, "kafka_records"), "kafka_records")
+    return materialize(messages.records_from(landed, start), f"{base}/result")
+
+
+def topic_latest_by_key(
+    spark: SparkSession,
+    source_dir: str,
+    work_dir: str | None = None,
+    glob: str | None = None,
+    max_files: int | None = None,
+    topics: str | None = None,
+    bootstrap_servers: str | None = None,
+    consumer_options: dict[str, str] | None = None,
+    merge_every: int = 50,
+) -> DataFrame:
+    """The current value of every key, from change records: ``topic, key,
+    value, ts, partition, offset``.
+
+    The latest record of a key counts, by time, partition and offset, and a null
+    value deletes the key. Each micro-batch is added to a stored table
+    (:class:`rivulet.sources.batches.LatestTable`), so a run costs what is new,
+    and records may arrive in any order. Records without a key are skipped."""
+    base = _dir(spark, work_dir, "topic_latest_by_key")
+    schema = "topic STRING, key STRING, value STRING, ts TIMESTAMP, partition INT, offset BIGINT"
+    columns = [part.strip().split(" ")[0] for part in schema.split(",")]
+
+    def table(spark: SparkSession) -> LatestTable:
+        return LatestTable(spark, f"{base}/table", schema, ["topic", "key"], ["ts", "partition", "offset"], merge_every)
+
+    def add(records: DataFrame, number: int) -> None:
+        table(records.sparkSession).add(decode_records(records).where(F.col("key").isNotNull()).select(*columns), number)
+
+    records = _records(spark, source_dir, glob, max_files, topics, bootstrap_servers, consumer_options)
+    run_available(records.writeStream.foreachBatch(add), f"{base}/checkpoint")
+    return table(spark).read().where(F.col("value").isNotNull())
+
+
+def land_edit_messages(records: DataFrame, work_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Land the edits of a stream of message-queue records whose ``value`` is
+    JSON; return all edits landed so far and the values that hold none.
+
+    A value holds an edit if it is a JSON object with a readable ``edit_id`` and
+    ``ts``. Each edit is landed once, as a typed row, however often and in
+    however many micro-batches it is sent. Every other value goes unchanged to
+    the quarantine, and null values are skipped. Both tables are written from the
+    same micro-batch under its number, so one that is repeated after a stop adds
+    nothing. :func:`start_edit_landing` does the same without an end."""
+    run_available(records.writeStream.foreachBatch(_edit_lander(work_dir)), f"{work_dir}/checkpoint")
+    edits, quarantine = _edit_tables(records.sparkSession, work_dir)
+    return edits.read(), quarantine.read()
+
+
+def start_edit_landing(records: DataFrame, work_dir: str, every: str = "1 minute") -> StreamingQuery:
+    """Land edits as :func:`land_edit_messages` does until the returned query is
+    stopped; either may go on where the other ended."""
+    writer = records.writeStream.foreachBatch(_edit_lander(work_dir)).option("checkpointLocation", f"{work_dir}/checkpoint")
+    return writer.trigger(processingTime=every).start()
+
+
+def _edit_tables(spark: SparkSession, work_dir: str) -> tuple[BatchTable, BatchTable]:
+    edits = BatchTable(spark, f"{work_dir}/edits", SCHEMAS["edit_events"])
+    return edits, BatchTable(spark, f"{work_dir}/quarantine", "value BINARY")
+
+
+def _edit_lander(work_dir: str) -> Callable[[DataFrame, int], None]:
+    def land(records: DataFrame, number: int) -> None:
+        edits, quarantine = _edit_tables(records.sparkSession, work_dir)
+        values = records.where(F.col("value").isNotNull()).select("value")
+        parsed = values.select("value", F.from_json(decode_utf8("value"), SCHEMAS["edit_events"]).alias("edit"))
+        holds = F.coalesce(F.col("edit.edit_id").isNotNull() & F.col("edit.ts").isNotNull(), F.lit(False))
+        new = parsed.where(holds).select("edit.*").dropDuplicates(["edit_id"])
+        edits.add(new.join(edits.read(before=number).select("edit_id"), "edit_id", "left_anti"), number)
+        quarantine.add(parsed.where(~holds).select("value"), number)
+
+    return land

@@ -19,6 +19,7 @@ CASES = {
     "edit_bytes_by_user": (edits.edit_bytes_by_user, edits.BYTES_BY_USER_SQL),
     "edit_volume_windows": (edits.edit_volume_windows, edits.FIVE_SECOND_USER_VOLUME_SQL),
     "edit_volume_hourly_by_channel": (edits.edit_volume_hourly_by_channel, edits.HOURLY_CHANNEL_VOLUME_SQL),
+    "edit_lateness_by_channel": (edits.edit_lateness_by_channel, edits.CHANNEL_LATENESS_SQL),
     "edit_sessions": (edits.edit_sessions, edits.USER_SESSIONS_SQL),
     "trending_pages": (edits.trending_pages, edits.GROWING_PAGES_SQL),
     "word_index": (words.word_index, words.WORD_PLACES_SQL),
