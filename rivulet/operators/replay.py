@@ -2,38 +2,47 @@
 
 An ordered summary is a deterministic state machine over each key's rows,
 so a key holding a large share of the stream would otherwise run on one
-task. The replay splits every key's rows into blocks of the order column
-and runs in three passes:
+task. The replay splits every key's rows into blocks of equal row counts and
+runs in three passes:
 
-1. **Speculate** (parallel over key and block): run each block from an
-   empty summary; keep its end state, its length and the items of its first
-   ``prefix`` rows.
+1. **Speculate** (parallel over key and block): run each block from guessed
+   starts; keep the end state of each guess and the block's first ``prefix``
+   items.
 2. **Chain** (an ordered scan over the block summaries, one key at a time,
    state carried across Arrow batches): the true start of a key's first
    block is empty; for each next block, run its prefix from both the true
-   start and from empty. Once the two summaries coincide they stay equal, so
-   the block's true end is its speculative end. Frequent evictions make the
-   two meet within a few rows on skewed streams. A block whose two runs do
-   not meet within the prefix starts a *tail*: it and all later blocks of the
-   key are replayed as one sequential segment, so the result stays exact.
+   start and a guess. Once the two summaries coincide they stay equal, so
+   the block's true end is that of the guess. A block that no guess fits
+   within the prefix starts a *tail*: it and all later blocks of the key are
+   replayed as one sequential segment, so the result stays exact.
 3. **Replay** (parallel over key and segment): run every block (or tail)
    from its true start, emitting the trace or the final summary.
 
+Two things make guesses fit. Over many different items a summary of ``k - 1``
+counters fills up and empties again every ``k`` rows, so blocks start at
+multiples of ``k`` of a key's rows and an empty start is in phase. An item
+that makes up more than a ``k``-th of a block never loses its counter there,
+so a guess holds it at a count of which only the changes matter; the other
+counters start empty, or taken by an item that does not occur. The true count
+is added afterwards, if its lowest point in the block stays above zero.
+
 Passes 1 and 3 read the data in parallel; pass 2 touches ``prefix`` items
 per block, a small fraction of the rows.
 """
 
 from __future__ import annotations
 
+import pickle
+from collections import Counter
 from collections.abc import Sequence
+from itertools import combinations
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rivulet.operators.frequent import _summary_scan, _type_of, misra_gries_update, summary_advance
-from rivulet.operators.running import BLOCK, block_of
+from rivulet.operators.running import BLOCK, running_aggregates, suggest_block_span
 from rivulet.operators.scan import ordered_scan
 
 SEGMENT = "_seg"
@@ -43,33 +52,86 @@ _SEED = "_seed"
 _ONE = "_one"
 
 
-def _speculate(keys: list[str], item: str, capacity: int, prefix: int):
+HELD = 1 << 40  # more than any block has rows
+
+
+NOTHING = ("no item",)  # items are single values, so none equals this
+
+
+def _guesses(items: list, k: int) -> list[tuple[dict, dict, dict]]:
+    """What a block does from each guessed start: the start, the end and the
+    lowest count of every held item on the way."""
+    often = [x for x, n in Counter(items).most_common(k - 1) if n * k > len(items)]
+    starts = [{}]
+    for size in range(1, len(often) + 1):
+        for held in combinations(often, size):
+            starts.append({x: HELD for x in held})
+            if size < k - 1:
+                starts.append({**starts[-1], NOTHING: 1})
+    found = []
+    found.append(({}, summary_advance(items, {}, k - 1, False)[0], {}))
+    for start in starts[1:]:
+        counters, lowest = dict(start), {x: n for x, n in start.items() if n == HELD}
+        for x in items:
+            misra_gries_update(counters, x, k - 1)
+            if x not in lowest:
+                for held in lowest:
+                    if counters[held] < lowest[held]:
+                        lowest[held] = counters[held]
+        if NOTHING not in counters:
+            found.append((start, counters, lowest))
+    return found
+
+
+def _speculate(keys: list[str], item: str, k: int, prefix: int):
     sentinel = object()
 
     def process(runs):
-        current, counters, head, n = sentinel, {}, [], 0
+        current, rows = sentinel, []
         out = []
-        batch, items = None, None
+
+        def done():
+            # A key's first block starts empty
+            guesses = _guesses(rows, k) if current[-1] else [({}, summary_advance(rows, {}, k - 1, False)[0], {})]
+            out.append((*current, pickle.dumps((rows[:prefix], len(rows), guesses))))
+
         for key, pdf, start, end in runs:
-            if pdf is not batch:
-                batch, items = pdf, pdf[item].tolist()
             if key != current:
                 if current is not sentinel:
-                    out.append((*current, list(counters), list(counters.values()), head, n))
-                current, counters, head, n = key, {}, [], 0
-            run = items[start:end]
-            if len(head) < prefix:
-                head.extend(run[: prefix - len(head)])
-            n += len(run)
-            counters = summary_advance(run, counters, capacity, False)[0]
+                    done()
+                current, rows = key, []
+            rows.extend(pdf[item].iloc[start:end].tolist())
         if current is not sentinel:
-            out.append((*current, list(counters), list(counters.values()), head, n))
+            done()
         if out:
-            yield pd.DataFrame(out, columns=[*keys, BLOCK, "_end_items", "_end_counts", "_prefix", "_n"])
+            yield pd.DataFrame(out, columns=[*keys, BLOCK, "_spec"])
 
     return process
 
 
+def block_end(state: dict, head: list, rows: int, guesses: list[tuple[dict, dict, dict]], capacity: int) -> dict | None:
+    """The summary after a block that starts with ``state``, from the first
+    guess that meets the true run within ``head``; None if none does."""
+    for start, end, lowest in guesses:
+        if not lowest.keys() <= state.keys():
+            continue
+        true, guess = dict(state), dict(start)
+        for x in [*head, None]:
+            same = true.keys() == guess.keys() and all(true[y] == n for y, n in guess.items() if y not in lowest)
+            if same:
+                apart = {y: true[y] - guess[y] for y in lowest}
+                if all(lowest[y] + apart[y] > 0 for y in lowest):
+                    return {y: n + apart.get(y, 0) for y, n in end.items()}
+                break
+            if x is None:
+                break
+            misra_gries_update(true, x, capacity)
+            misra_gries_update(guess, x, capacity)
+    if len(head) >= rows:
+        return summary_advance(head, dict(state), capacity, False)[0]
+    return None
+
+
 def _chain(keys: list[str], capacity: int):
     """Scan process over block summaries sorted by key and block: carries the
     key's true state from block to block, so no key's blocks are ever held
@@ -83,47 +145,58 @@ def _chain(keys: list[str], capacity: int):
             if key != current:
                 current, state, tail = key, {}, None
             part = pdf.iloc[start:end]
-            for blk, end_items, end_counts, head, n in zip(
-                part[BLOCK].tolist(), part["_end_items"], part["_end_counts"], part["_prefix"], part["_n"].tolist()
-            ):
+            for blk, spec in zip(part[BLOCK].tolist(), part["_spec"], strict=True):
                 if tail is not None:
                     out.append((*key, blk, tail, [], []))
                     continue
                 out.append((*key, blk, blk, list(state), [int(c) for c in state.values()]))
-                true, spec = dict(state), {}
-                met = true == spec
-                for x in head:
-                    if met:
-                        break
-                    misra_gries_update(true, x, capacity)
-                    misra_gries_update(spec, x, capacity)
-                    met = true == spec
-                if met:
-                    state = dict(zip(list(end_items), [int(c) for c in end_counts]))
-                elif len(head) >= n:
-                    state = true
-                else:
+                after = block_end(state, *pickle.loads(spec), capacity)
+                if after is None:
                     tail = blk
+                else:
+                    state = after
         if out:
             yield pd.DataFrame(out, columns=[*keys, BLOCK, SEGMENT, _START_ITEMS, _START_COUNTS])
 
     return process
 
 
+def block_starts(src: DataFrame, item: str, order: str, k: int, keys: list[str], prefix: int) -> DataFrame:
+    """For each block of ``src``, the segment it belongs to and the true
+    summary at its start."""
+    item_type = _type_of(src, item)
+    key_fields = [f"`{c}` {_type_of(src, c)}" for c in keys]
+    specs = ordered_scan(
+        src, [*keys, BLOCK], order, _speculate(keys, item, k, prefix), ", ".join([*key_fields, f"`{BLOCK}` BIGINT", "_spec BINARY"])
+    )
+    schema = [*key_fields, f"`{BLOCK}` BIGINT", f"`{SEGMENT}` BIGINT", f"{_START_ITEMS} ARRAY<{item_type}>"]
+    return ordered_scan(specs, keys, BLOCK, _chain(keys, k - 1), ", ".join([*schema, f"{_START_COUNTS} ARRAY<BIGINT>"]))
+
+
+def numbered_blocks(src: DataFrame, keys: list[str], order: str, k: int, block_rows: int) -> DataFrame:
+    """Add the block of each row: ``block_rows`` rows of a key, rounded up to
+    a multiple of ``k``, in the order of ``order``."""
+    size = -(-block_rows // k) * k
+    rows = running_aggregates(
+        src, keys, order, {"_row": ("sum", F.lit(1).cast("bigint"))}, suggest_block_span(src.select(order), order)
+    )
+    return rows.withColumn(BLOCK, F.floor((F.col("_row") - 1) / size)).drop("_row")
+
+
 def replay_summaries(
     df: DataFrame,
     item: str,
     order: str,
     k: int,
     keys: Sequence[str],
-    block_span: int,
+    block_rows: int,
     carry: Sequence[str] = (),
     final_only: bool = False,
     prefix: int = 512,
 ) -> DataFrame:
     """The ordered Misra-Gries trace (or final summary) per key, computed in
-    parallel over blocks of ``block_span`` order units; identical to one
-    sequential pass per key."""
+    parallel over blocks of ``block_rows`` rows; identical to one sequential
+    pass per key."""
     keys, carry = list(keys), list(carry)
     capacity = k - 1
     src = df.where(F.col(item).isNotNull()).select(*keys, order, *carry, item)
@@ -132,21 +205,11 @@ def replay_summaries(
         group_keys = [_ONE]
     else:
         group_keys = keys
-    src = src.withColumn(BLOCK, block_of(order, block_span))
+    src = numbered_blocks(src, group_keys, order, k, block_rows)
     item_type = _type_of(src, item)
     key_fields = [f"`{c}` {_type_of(src, c)}" for c in group_keys]
 
-    spec_schema = ", ".join(
-        [*key_fields, f"`{BLOCK}` BIGINT", f"_end_items ARRAY<{item_type}>", "_end_counts ARRAY<BIGINT>",
-         f"_prefix ARRAY<{item_type}>", "_n BIGINT"]
-    )
-    specs = ordered_scan(src, [*group_keys, BLOCK], order, _speculate(group_keys, item, capacity, prefix), spec_schema)
-
-    chain_schema = ", ".join(
-        [*key_fields, f"`{BLOCK}` BIGINT", f"`{SEGMENT}` BIGINT", f"{_START_ITEMS} ARRAY<{item_type}>",
-         f"{_START_COUNTS} ARRAY<BIGINT>"]
-    )
-    starts = ordered_scan(specs, group_keys, BLOCK, _chain(group_keys, capacity), chain_schema)
+    starts = block_starts(src, item, order, k, group_keys, prefix)
 
     # Each block learns its segment, and whether that is its key's last one,
     # from one small row per block; the join spreads a hot key over its

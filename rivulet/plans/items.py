@@ -20,13 +20,14 @@ from rivulet.operators.frequent import (
     merge_summaries,
     rank_summary,
 )
-from rivulet.operators.running import block_plan, running_aggregates, suggest_block_span
+from rivulet.operators.running import running_aggregates, suggest_block_span
 from rivulet.operators.windows import last_count_maps, with_window
 from rivulet.session import work_path
 from rivulet.sources.summary_store import SummaryStore
 from rivulet.sources.tables import materialize, read_table
 
 TABLE = "item_lines"
+REPLAY_ROWS = 300_000
 
 
 def item_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -43,21 +44,12 @@ def seq_block_span(spark: SparkSession, tables_dir: str, rows_per_block: int | N
     return suggest_block_span(item_lines(spark, tables_dir).select("seq"), "seq", rows_per_block)
 
 
-def replay_span(spark: SparkSession, tables_dir: str, rows_per_block: int | None) -> int | None:
-    """Block width for replaying ordered summaries in parallel
-    (:mod:`rivulet.operators.replay`), or None for one ordered pass per key.
-
-    The replay pays off only when a block started from an empty summary
-    meets the true run within its prefix. With few counters over a
-    long-tailed item stream the two runs tend to stay out of phase, and the
-    replay falls back to one ordered pass after two extra ones, so it is
-    opt-in: pass ``rows_per_block`` for streams where summaries converge
-    (for example when one item dominates).
-    """
-    if not rows_per_block:
-        return None
-    span, blocks = block_plan(item_lines(spark, tables_dir).select("seq"), "seq", rows_per_block)
-    return span if blocks > 1 else None
+def replay_rows(spark: SparkSession, tables_dir: str, table: str = TABLE, rows_per_block: int | None = None) -> int | None:
+    """Block size for replaying ordered summaries in parallel
+    (:mod:`rivulet.operators.replay`), so that no feed has to be one task; None
+    if the table has no more rows than a block, by the counts in its files."""
+    rows_per_block = rows_per_block or REPLAY_ROWS
+    return rows_per_block if read_table(spark, tables_dir, table).count() > rows_per_block else None
 
 
 def parse_item_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -148,15 +140,18 @@ def frequent_items_trace_by_source(
 ) -> DataFrame:
     """Per feed, in ``seq`` order, every live counter after each update."""
     items = valid_items(item_lines(spark, tables_dir))
-    span = replay_span(spark, tables_dir, replay_rows_per_block)
-    trace = frequent_items_trace(items, "item", "seq", k, keys=["source"], carry=["ts"], block_span=span)
+    rows = replay_rows(spark, tables_dir, TABLE, replay_rows_per_block)
+    trace = frequent_items_trace(items, "item", "seq", k, keys=["source"], carry=["ts"], block_rows=rows)
     return trace.select("source", "seq", "ts", "item", "count")
 
 
-def frequent_items_trace_dominant_item(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:
+def frequent_items_trace_dominant_item(
+    spark: SparkSession, tables_dir: str, k: int = 3, replay_rows_per_block: int | None = None
+) -> DataFrame:
     """The same trace over feeds in which one item can hold most rows."""
     items = valid_items(read_table(spark, tables_dir, "hot_item_lines"))
-    trace = frequent_items_trace(items, "item", "seq", k, keys=["source"], carry=["ts"])
+    rows = replay_rows(spark, tables_dir, "hot_item_lines", replay_rows_per_block)
+    trace = frequent_items_trace(items, "item", "seq", k, keys=["source"], carry=["ts"], block_rows=rows)
     return trace.select("source", "seq", "ts", "item", "count")
 
 
@@ -165,8 +160,8 @@ def frequent_items_by_key(
 ) -> DataFrame:
     """Each feed's summary after its whole ordered history."""
     items = valid_items(item_lines(spark, tables_dir), ("seq", "source"))
-    span = replay_span(spark, tables_dir, replay_rows_per_block)
-    final = frequent_items_final(items, "item", "seq", k, keys=["source"], block_span=span)
+    rows = replay_rows(spark, tables_dir, TABLE, replay_rows_per_block)
+    final = frequent_items_final(items, "item", "seq", k, keys=["source"], block_rows=rows)
     return final.select("source", "item", "count")
 
 
@@ -187,8 +182,8 @@ def frequent_items_per_window(
     """An independent summary for every window, built from empty in ``seq``
     order."""
     items = with_window(valid_items(item_lines(spark, tables_dir), ("seq", "ts")), "ts", width)
-    span = replay_span(spark, tables_dir, replay_rows_per_block)
-    final = frequent_items_final(items, "item", "seq", k, keys=["window_start", "window_end"], block_span=span)
+    rows = replay_rows(spark, tables_dir, TABLE, replay_rows_per_block)
+    final = frequent_items_final(items, "item", "seq", k, keys=["window_start", "window_end"], block_rows=rows)
     return final.select("window_start", "window_end", "item", "count")
 
 
@@ -209,8 +204,8 @@ def two_feed_summaries(
 ) -> DataFrame:
     """The ordered summary of each of two feeds, ranked by count."""
     items = valid_items(item_lines(spark, tables_dir), ("seq", "source")).where(F.col("source").isin(*feeds))
-    span = replay_span(spark, tables_dir, replay_rows_per_block)
-    return rank_summary(frequent_items_final(items, "item", "seq", k, keys=["source"], block_span=span), ["source"])
+    rows = replay_rows(spark, tables_dir, TABLE, replay_rows_per_block)
+    return rank_summary(frequent_items_final(items, "item", "seq", k, keys=["source"], block_rows=rows), ["source"])
 
 
 def two_source_summary_merge(
@@ -229,11 +224,10 @@ def windowed_frequent_items(
     """Batch form of the windowed frequent-items stream: one never-reset
     summary over the whole stream in ``seq`` order, traced per row; per
     window each item's last count minus the window minimum, as one map.
-    A single summary is inherently one ordered pass; the keyed forms scale
-    out."""
+    Long streams are replayed in parallel blocks."""
     items = valid_items(item_lines(spark, tables_dir), ("seq", "ts"))
-    span = replay_span(spark, tables_dir, replay_rows_per_block)
-    trace = frequent_items_trace(items, "item", "seq", k, carry=["ts"], block_span=span)
+    rows = replay_rows(spark, tables_dir, TABLE, replay_rows_per_block)
+    trace = frequent_items_trace(items, "item", "seq", k, carry=["ts"], block_rows=rows)
     return last_count_maps(trace, "ts", width, "seq").select("window_start", "window_end", "counts")
 
 

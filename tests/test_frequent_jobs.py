@@ -9,7 +9,7 @@ import pytest
 
 from rivulet.plans import edits, items, words
 from tests import brute
-from tests.helpers import tables_dir
+from tests.helpers import spark_rows, tables_dir
 
 SCALES = ["sf0.01", "odd"]
 
@@ -184,7 +184,7 @@ def test_word_frequent_items_bound(spark, scale):
     _check_bound(got, exact, 100)
 
 
-@pytest.mark.parametrize("span", [7_000, 60_000])
+@pytest.mark.parametrize("span", [200, 3_000])
 def test_parallel_replay_equals_sequential_rule(spark, span):
     """Blocks replayed in parallel give the row-by-row result, per feed and
     for the whole stream, as traces and as final summaries."""
@@ -196,18 +196,38 @@ def test_parallel_replay_equals_sequential_rule(spark, span):
     want_trace = []
     for source, g in v.groupby("source"):
         want_trace += [(source, seq, item, n) for seq, _, item, n in brute.trace(zip(g.seq, g.ts, g.item), 3)]
-    got = frequent_items_trace(df, "item", "seq", 3, keys=["source"], block_span=span)
+    got = frequent_items_trace(df, "item", "seq", 3, keys=["source"], block_rows=span)
     assert sorted((r.source, r.seq, r.item, r["count"]) for r in got.collect()) == sorted(want_trace)
 
     want_global = brute.final(v.item, 3)
-    got_global = frequent_items_final(df, "item", "seq", 3, block_span=span).collect()
+    got_global = frequent_items_final(df, "item", "seq", 3, block_rows=span).collect()
     assert {r.item: r["count"] for r in got_global} == want_global
 
-    global_trace = frequent_items_trace(df, "item", "seq", 3, block_span=span).collect()
+    global_trace = frequent_items_trace(df, "item", "seq", 3, block_rows=span).collect()
     want = [(seq, item, n) for seq, _, item, n in brute.trace(zip(v.seq, v.ts, v.item), 3)]
     assert sorted((r.seq, r.item, r["count"]) for r in global_trace) == sorted(want)
 
 
+@pytest.mark.parametrize("table,least", [("item_lines", 1.0), ("hot_item_lines", 0.6)])
+def test_blocks_find_the_true_summary(spark, table, least):
+    """Nearly all blocks know the summary at their end from a guess, so that
+    feeds spread over tasks; true starts are those of an ordered pass."""
+    from rivulet.operators import replay
+
+    rows = items.valid_items(items.read_table(spark, tables_dir("sf0.1"), table), ("seq", "source"))
+    blocks = replay.numbered_blocks(rows, ["source"], "seq", 3, 9_000)
+    starts = replay.block_starts(blocks, "item", "seq", 3, ["source"], 512).toPandas()
+    assert starts.groupby("source").size().max() >= 3
+    assert (starts[replay.SEGMENT] == starts[replay.BLOCK]).mean() >= least
+
+
+@pytest.mark.parametrize("rows", [500, 2000])
+def test_dominant_items_replay_in_blocks(spark, rows):
+    d = tables_dir("sf0.01")
+    whole = items.frequent_items_trace_dominant_item(spark, d)
+    assert spark_rows(items.frequent_items_trace_dominant_item(spark, d, replay_rows_per_block=rows)) == spark_rows(whole)
+
+
 def test_jobs_replay_in_blocks_on_request(spark):
     d = tables_dir("sf0.01")
     plain = sorted(tuple(r) for r in items.frequent_items_by_key(spark, d).collect())
