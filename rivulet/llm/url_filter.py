@@ -9,8 +9,11 @@ allows one of them.
 
 from __future__ import annotations
 
+from html import unescape
 from typing import NamedTuple
+from urllib.parse import urljoin
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from rivulet.llm.components import connected_components
@@ -69,9 +72,22 @@ def page_links(pages: DataFrame, url: str = "url", html: str = "html") -> DataFr
     canonical = F.regexp_extract(html, r"""(?is)<link\b(?=[^>]*\brel\s*=\s*["']?canonical\b)[^>]*\bhref\s*=\s*["']?([^"'\s>]+)""", 1)
     refresh = F.regexp_extract(html, r"""(?is)<meta\b(?=[^>]*\bhttp-equiv\s*=\s*["']?refresh\b)[^>]*\burl\s*=\s*["']?([^"'\s>]+)""", 1)
     links = pages.select(F.col(url).alias("url"), F.explode(F.array(canonical, refresh)).alias("target"))
-    site = F.regexp_extract("url", r"^([^/?#]*://[^/?#]*)", 1)
-    target = F.when(F.col("target").startswith("/"), F.concat(site, "target")).otherwise(F.col("target"))
-    return links.where("target <> '' and url is not null").withColumn("target", target)
+    return links.where("target <> '' and url is not null").withColumn(
+        "target", F.pandas_udf(_resolved, "string")("url", "target")
+    )
+
+
+def _resolved(base: pd.Series, target: pd.Series) -> pd.Series:
+    """Addresses as written in pages, in full: character references decoded,
+    relative ones resolved against the page's own URL."""
+
+    def resolve(page: str, address: str) -> str:
+        try:
+            return urljoin(page, unescape(address))
+        except ValueError:  # not an address, for example an open bracket in the host
+            return unescape(address)
+
+    return pd.Series([resolve(*pair) for pair in zip(base, target, strict=True)], dtype=object)
 
 
 def judge_urls(pages: DataFrame, links: DataFrame, rules: list[Rule], id: str = "page_id", url: str = "url") -> DataFrame:

@@ -39,7 +39,7 @@ def capture_key(url: str | None) -> str:
     return ",".join(reversed(host.lower().split("."))) + ")" + (path or "/")
 
 
-def record(page: int, url: str | None, payload: bytes, length: int, digest: str, original: int | None, date: str) -> bytes:
+def record(page: str | None, url: str | None, payload: bytes, length: int, digest: str, original: str | None, date: str) -> bytes:
     """One WARC record. A revisit (``original`` is not null) has the HTTP
     header of the full payload but no payload."""
     block = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {length}\r\n\r\n".encode()
@@ -81,13 +81,14 @@ def write_archives(pages: DataFrame, folder: str, date: str, id: str = "page_id"
     ``LEAST_SHARED`` bytes the row with the largest id is stored and the others
     revisit it; smaller ones are always stored. A task that is run again writes
     another file, and only files named in the result count. Rows that repeat an
-    id and its payload are stored alike. Other columns are ignored.
+    id and its payload are stored alike, one id with several payloads keeps them
+    all, and rows without an id are always stored. Other columns are ignored.
     """
     own = pages.select(F.col(id).cast("long").alias("page"), F.col(url).alias("url"), F.encode(F.coalesce(html, F.lit("")), "UTF-8").alias("payload"))
     named = own.select("page", F.sha1("payload").alias("digest"), F.octet_length("payload").alias("bytes"))
     shared = named.where(f"bytes >= {LEAST_SHARED}").groupBy("digest").agg(F.max("page").alias("original"), F.count("*").alias("n"))
     revisits = (
-        named.join(shared.where("n > 1").drop("n"), "digest").where("page <> original").select("page", "original", F.lit(True).alias("again")).distinct()
+        named.join(shared.where("n > 1").drop("n"), "digest").where("page <> original").select("page", "digest", "original").distinct()
     )
 
     def write(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -98,8 +99,7 @@ def write_archives(pages: DataFrame, folder: str, date: str, id: str = "page_id"
         for frame in frames:
             places = []
             for row in frame.itertuples(index=False):
-                original = None if pd.isna(row.original) else int(row.original)
-                data = record(row.page, row.url, row.payload or b"", row.bytes, row.digest, original, date)
+                data = record(row.page, row.url, row.payload or b"", row.bytes, row.digest, row.original, date)
                 member = gzip.compress(data, 6, mtime=0)
                 out = out or store.open_output_stream(f"{root}/{name}", compression=None)
                 out.write(member)
@@ -109,11 +109,13 @@ def write_archives(pages: DataFrame, folder: str, date: str, id: str = "page_id"
         if out is not None:
             out.close()
 
-    whole = own.join(revisits, "page", "left").select(
-        "page", "url", F.sha1("payload").alias("digest"), F.octet_length("payload").alias("bytes"), "original",
+    # Ids go to Python as text, which a null among them does not change
+    whole = own.withColumn("digest", F.sha1("payload")).join(revisits, ["page", "digest"], "left").select(
+        F.col("page").cast("string"), "url", "digest", F.octet_length("payload").alias("bytes"), F.col("original").cast("string"),
         F.when(F.col("original").isNull(), F.col("payload")).alias("payload"),
     )
-    return whole.mapInPandas(write, "key string, page long, file string, offset long, length long")
+    places = whole.mapInPandas(write, "key string, page string, file string, offset long, length long")
+    return places.withColumn("page", F.col("page").cast("long"))
 
 
 def build_index(places: DataFrame) -> DataFrame:
@@ -131,7 +133,8 @@ def build_index(places: DataFrame) -> DataFrame:
                 data = zlib.compress(lines.encode("utf-8", "surrogatepass"))
                 yield pd.DataFrame({"first": keys.iloc[:1].to_list(), "last": keys.iloc[1:].to_list(), "lines": len(part), "block": [data]})
 
-    return places.repartitionByRange("key", "page").sortWithinPartitions("key", "page").mapInPandas(
+    ordered = places.repartitionByRange("key", "page").sortWithinPartitions("key", "page")
+    return ordered.withColumn("page", F.coalesce(F.col("page").cast("string"), F.lit(""))).mapInPandas(
         blocks, "first string, last string, lines int, block binary"
     )
 
@@ -149,7 +152,7 @@ def find_captures(index: DataFrame, url: str) -> list[tuple[int, str, int, int]]
         at = bisect_left(lines, key, key=lambda line: line[0])
         while at < len(lines) and lines[at][0] == key:
             _, page, file, offset, length = lines[at]
-            found.append((int(page), file, int(offset), int(length)))
+            found.append((int(page) if page else None, file, int(offset), int(length)))
             at += 1
     return found
 

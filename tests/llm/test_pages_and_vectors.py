@@ -34,6 +34,14 @@ def test_rules_reach_aliases(spark):
     assert next(r for r in out if r.page_id == 9).host == ""
 
 
+def test_addresses_in_pages_are_resolved(spark):
+    written = {"/b?x=1&amp;y=2": "http://a.org/b?x=1&y=2", "//c.org/d": "http://c.org/d", "e": "http://a.org/dir/e",
+               "../f": "http://a.org/f", "http://[": "http://[", "HTTP://g.org/": "http://g.org/"}
+    pages = [(i, "http://a.org/dir/page", f'<LINK rel=canonical href="{x}">', "") for i, x in enumerate(written)]
+    out = url_filter.page_links(spark.createDataFrame(pages, PAGES)).collect()
+    assert sorted(r.target.replace("HTTP:", "http:") for r in out) == sorted(written.values())
+
+
 def test_main_text_leaves_out_what_surrounds_it(spark):
     text = "A long sentence of the article that goes on for a while, with a reason. "
     page = f"""<html><head><title>T</title><script>if (a<b) "</p>"</script></head><body><header><p>Site</p></header>
@@ -69,6 +77,19 @@ def test_archives_give_back_every_page(spark):
     assert warc.find_captures(index, "http://nowhere.org/") == []
 
 
+def test_archives_keep_rows_with_null_or_repeated_ids(spark):
+    large, other = "é" * 700, "e" * 1400
+    rows = [(1, "u", large, ""), (2, "u", large, ""), (1, "u", other, ""), (None, "v", large, ""), (None, "w", "small", ""), (2, "u", large, "")]
+    space = Workspace(spark, "test")
+    places = space.keep(warc.write_archives(spark.createDataFrame(rows, PAGES).coalesce(1), f"{space.path}/warc", "2026-01-01T00:00:00Z"))
+    index = space.keep(warc.build_index(places))
+    out = warc.read_captures(index, f"{space.path}/warc").collect()
+    found = sorted((r.page_id or 0, r.payload_bytes, r.record_type, r.refers_to, (r.payload or b"").decode()) for r in out)
+    stored = [(0, 5, "response", None, "small"), (0, 1400, "response", None, large), (1, 1400, "response", None, other)]
+    assert sorted(found, key=str) == sorted([*stored, (1, 1400, "revisit", 2, ""), *[(2, 1400, "response", None, large)] * 2], key=str)
+    assert sorted(x[0] or 0 for x in warc.find_captures(index, "u")) == [1, 1, 2, 2]
+
+
 VECTORS = "vec_id long, embedding array<float>, label int, id string"
 ODD = [(9001, None, 1, ""), (9002, [0.0] * 16, 1, ""), (9003, [float("nan")] * 16, 1, ""), (9004, [None] * 16, 1, ""), (9005, [1.0, 2.0], 1, "")]
 
