@@ -138,6 +138,10 @@ def windowed_frequent_items_stream(
     if clock:
         lines = lines.withColumn("ts", F.current_timestamp())
     landed = _land(lines, base, "item_lines")
+    if clock:  # a line that is delivered again counts when it first arrived
+        first = read_table(spark, landed, "item_lines").groupBy("seq", "source", "line").agg(F.min("ts").alias("ts"))
+        landed = f"{base}/first"
+        materialize(first, table_path(landed, "item_lines"))
     items.item_parse_rejects(spark, landed, f"{base}/quarantine")
     return materialize(items.windowed_frequent_items(spark, landed, k, width), f"{base}/result")
 

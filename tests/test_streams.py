@@ -105,6 +105,18 @@ def test_keyed_summary_stream_equals_final_summaries(spark):
     assert {s: m for s, m in got_maps.items() if m} == want
 
 
+def test_lines_delivered_again_keep_their_first_arrival(spark, tmp_path):
+    lines = pd.DataFrame({"seq": range(6), "ts": pd.Timestamp("2026-03-02"), "source": "a", "line": "7"})
+    (tmp_path / "in").mkdir()
+    for name in ("first", "again"):
+        lines.to_parquet(tmp_path / "in" / f"{name}.parquet", coerce_timestamps="us")
+        out = streams.arrival_time_windows(spark, str(tmp_path / "in"), str(tmp_path / "work"), width="1 day", glob="*.parquet")
+        arrived = spark.read.parquet(str(tmp_path / "work" / "first" / "item_lines.parquet"))
+        if name == "first":
+            before = spark_rows(arrived)
+    assert len(before) == 6 and spark_rows(arrived) == before and out.count() == 1
+
+
 def test_edit_ingest_lands_each_edit_once(spark):
     got = run_in_two_halves(spark, streams.edit_feed_ingest, "edit_events", "sf0.01")
     src = pd.read_parquet(os.path.join(tables_dir("sf0.01"), "edit_events.parquet"))
