@@ -16,8 +16,6 @@ from rivulet.operators.dedup import drop_redelivered
 from rivulet.operators.replay import replay_summaries
 from rivulet.operators.probes import answer_probes, running_reading_stats
 from rivulet.operators.running import (
-    block_plan,
-    block_of,
     distinct_values,
     running_aggregates,
     running_value_counts,
@@ -37,7 +35,6 @@ from rivulet.operators.windows import (
 
 __all__ = [
     "answer_probes",
-    "block_of",
     "counts_to_maps",
     "distinct_values",
     "drop_redelivered",
@@ -59,7 +56,6 @@ __all__ = [
     "split_on_delimiter",
     "suggest_block_span",
     "summary_advance",
-    "block_plan",
     "summary_to_map",
     "tumbling_concat",
     "tumbling_sum",

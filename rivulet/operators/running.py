@@ -16,56 +16,67 @@ as it has blocks.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import LongType, MapType, StructField, StructType
 
 BLOCK = "_blk"
 _IS_DATA = "_is_data"
+_BORDERS = "_borders"
+QUANTILES = 1000
+MOST_BORDERS = (1 << 16) - 1
 
 
-def block_of(order: str | Column, span: int | Column) -> Column:
-    """Block number of an integer order value: ``floor(order / span)``."""
-    o = F.col(order) if isinstance(order, str) else order
-    w = F.lit(span) if isinstance(span, int) else span
-    return ((o - F.pmod(o, w)) / w).cast("bigint")
+def with_block(df: DataFrame, order: str, span: int | Column) -> DataFrame:
+    """Add the block number of an integer order column: ``floor(order / span)``
+    for a fixed width, else how many of the sorted borders in ``span`` lie at or
+    below it, by binary search."""
+    o = F.col(order)
+    if isinstance(span, int):
+        return df.withColumn(BLOCK, ((o - F.pmod(o, F.lit(span))) / F.lit(span)).cast("bigint"))
+    df = df.withColumns({_BORDERS: span, BLOCK: F.lit(0)})
+    for bit in reversed(range(MOST_BORDERS.bit_length())):  # one projection for each step keeps the search in generated code
+        reached = F.get(_BORDERS, F.col(BLOCK) + F.lit((1 << bit) - 1)) <= o
+        df = df.withColumn(BLOCK, F.col(BLOCK) + F.when(reached, F.lit(1 << bit)).otherwise(F.lit(0)))
+    return df.withColumn(BLOCK, F.col(BLOCK).cast("bigint")).drop(_BORDERS)
 
 
-def block_plan(df: DataFrame, order: str, rows_per_block: int | None = None) -> tuple[int, int]:
-    """``(span, blocks)``: a block width in order units and the number of
-    blocks it gives, from the order column's range and row count (one small
-    aggregate job).
+def suggest_block_span(df: DataFrame, order: str, rows_per_block: int | None = None) -> Column:
+    """Sorted block borders for :func:`running_aggregates` between which about
+    equally many rows of ``df`` lie, however unevenly the order column is
+    spread. They are a scalar subquery, evaluated once inside the query that
+    uses it, so jobs stay lazy until an action.
 
     Without ``rows_per_block`` blocks hold about a quarter of the rows per
     core, kept between 16 thousand and 1 million rows: small inputs still
-    spread over every core, and large ones get tasks of a million rows.
+    spread over every core, and large ones get tasks of a million rows. The
+    borders are approximate quantiles; where more blocks than ``QUANTILES`` are
+    due, each stretch between two quantiles is cut into equal widths.
     """
-    row = df.agg(F.min(order).alias("lo"), F.max(order).alias("hi"), F.count(order).alias("n")).first()
-    if row is None or not row["n"]:
-        return 1, 0
-    lo, hi, n = int(row["lo"]), int(row["hi"]), int(row["n"])
-    if rows_per_block is None:
-        cores = max(1, df.sparkSession.sparkContext.defaultParallelism)
-        rows_per_block = min(1 << 20, max(1 << 14, n // (4 * cores)))
-    span = max(1, (hi - lo + 1) * rows_per_block // n)
-    return span, (hi // span) - (lo // span) + 1
-
-
-def suggest_block_span(df: DataFrame, order: str, rows_per_block: int | None = None) -> Column:
-    """A block width in order units for :func:`running_aggregates`, as a
-    scalar subquery over ``df``'s order column: it is evaluated once inside
-    the query that uses it, so jobs stay lazy until an action. The width
-    follows :func:`block_plan`'s default sizing."""
     if rows_per_block is None:
         cores = max(1, df.sparkSession.sparkContext.defaultParallelism)
         rows = F.least(F.lit(1 << 20), F.greatest(F.lit(1 << 14), F.count(order) / F.lit(4 * cores)))
     else:
         rows = F.lit(rows_per_block)
-    blocks = F.greatest(F.lit(1), F.floor(F.count(order) / rows))
-    half = (F.max(order) / F.lit(2) - F.min(order) / F.lit(2)) / blocks  # no range of ids overflows
-    width = F.least(F.floor(half * F.lit(2)), F.lit(1 << 62)) + F.lit(1)
-    return df.agg(F.coalesce(width, F.lit(1)).cast("bigint")).scalar()
+    blocks = F.least(F.lit(MOST_BORDERS), F.greatest(F.lit(1), F.ceil(F.count(order) / rows))).cast("int")
+    marks = F.percentile_approx(order, [i / QUANTILES for i in range(QUANTILES + 1)], 20 * QUANTILES)
+    stats = df.agg(marks.cast("array<bigint>").alias("marks"), blocks.alias("blocks"))
+    every = F.greatest(F.lit(1), F.floor(F.lit(QUANTILES) / F.col("blocks"))).cast("int")
+    parts = F.greatest(F.lit(1), F.floor(F.col("blocks") / F.lit(QUANTILES))).cast("int")
+
+    def part(end: Column) -> Column:
+        return F.call_function("div", end, parts)
+
+    def cut(number: Column) -> Column:  # weighted means of both ends, which can't overflow
+        low, high = F.get("marks", number), F.get("marks", F.least(number + every, F.lit(QUANTILES)))
+        return F.transform(F.sequence(F.lit(0), parts - 1), lambda i: part(low) * (parts - i) + part(high) * i)
+
+    borders = F.flatten(F.transform(F.sequence(F.lit(0), F.lit(QUANTILES - 1), every), cut))
+    return stats.select(F.coalesce(F.array_sort(F.array_distinct(borders)), F.array().cast("array<bigint>"))).scalar()
 
 
 _AGGS = {"sum": F.sum, "max": F.max, "min": F.min}
@@ -98,7 +109,7 @@ def running_aggregates(
         return running_stream(df, keys, order, aggs)
     vcols = {name: f"_v_{name}" for name in aggs}
     data = df.withColumns({vcols[n]: expr for n, (_, expr) in aggs.items()})
-    data = data.withColumns({BLOCK: block_of(order, block_span), _IS_DATA: F.lit(1)})
+    data = with_block(data, order, block_span).withColumn(_IS_DATA, F.lit(1))
 
     totals = data.groupBy(*keys, BLOCK).agg(
         *[_AGGS[kind](vcols[n]).alias(vcols[n]) for n, (kind, _) in aggs.items()]
@@ -130,16 +141,20 @@ def running_value_counts(
     keys: Sequence[str],
     order: str,
     value: str,
-    values: Sequence,
+    values: Sequence | None,
     block_span: int | Column,
     name: str = "counts",
 ) -> DataFrame:
     """For every row, a map from each value of ``value`` seen so far in the
     key (this row included) to its number of rows. ``values`` lists the
-    distinct values that can occur; each becomes one running count inside
-    the same window, and entries still at zero are left out of the map.
+    distinct values that can occur, if they are few; each becomes one running
+    count inside the same window, and entries still at zero are left out of the
+    map. With None there may be any number of values: each block is scanned in
+    order from the sum of all blocks before it.
     A streaming input keeps each key's map in state instead, and fails once
     a map holds more entries than ``values`` lists."""
+    if values is None and not df.isStreaming:
+        return _scanned_value_counts(df, list(keys), order, value, block_span, name)
     values = list(values)
     if df.isStreaming:
         from rivulet.streaming.dual import histogram_stream
@@ -161,6 +176,68 @@ def running_value_counts(
     return out.withColumn(name, F.map_filter(counts, lambda _, c: c > 0)).drop(*aggs)
 
 
+def _scanned_value_counts(df: DataFrame, keys: list[str], order: str, value: str, block_span: int | Column, name: str) -> DataFrame:
+    """The counts of :func:`running_value_counts` for any number of values. A
+    leading row brings each block its starting map, so no row is joined and a
+    task holds one map."""
+    kind = MapType(df.schema[value].dataType, LongType(), False)
+    data = with_block(df, order, block_span)
+    group = F.struct(F.lit(0), *keys).alias("_key")  # never null, so null keys meet in joins
+    totals = data.groupBy(*keys, BLOCK, value).agg(F.count("*").alias("_n")).select(group, *keys, BLOCK, value, "_n")
+    blocks = totals.select("_key", *keys, BLOCK).distinct()
+    seen = totals.where(F.col(value).isNotNull())
+    grid = blocks.join(seen.select("_key", value).distinct(), "_key", "left")
+    grid = grid.join(seen.select("_key", BLOCK, value, "_n"), ["_key", BLOCK, value], "left")
+    earlier = Window.partitionBy("_key", value).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
+    entry = F.when(F.col("_before") > 0, F.struct(value, "_before"))
+    starts = (
+        grid.withColumn("_before", F.sum("_n").over(earlier))
+        .groupBy(*keys, BLOCK)
+        .agg(F.map_from_entries(F.collect_list(entry)).alias("_start"))
+    )
+    rows = data.unionByName(starts, allowMissingColumns=True).withColumn("_at", F.col("_start").isNull())
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    rows = rows.repartition(parts, *keys, BLOCK).sortWithinPartitions(*keys, BLOCK, "_at", order)
+    kept, arrow_kind = df.columns, to_arrow_type(kind)
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts: dict = {}
+        for batch in batches:
+            taken, ends, found, numbers = [], [0], [], []
+
+            def result() -> pa.RecordBatch:
+                maps = pa.MapArray.from_arrays(
+                    pa.array(ends, pa.int32()), pa.array(found, arrow_kind.key_type), pa.array(numbers, pa.int64())
+                )
+                part = batch.select(kept).take(pa.array(taken, pa.int64()))
+                return pa.RecordBatch.from_arrays([*part.columns, maps], [*kept, name])
+
+            for at, (start, code) in enumerate(zip(batch.column("_start"), batch.column(value).to_pylist(), strict=True)):
+                if start.is_valid:
+                    counts = dict(start.as_py())
+                    continue
+                if code is not None:
+                    counts[code] = counts.get(code, 0) + 1
+                taken.append(at)
+                found.extend(counts)
+                numbers.extend(counts.values())
+                ends.append(len(found))
+                if len(found) > 1_000_000:  # large maps leave in small batches
+                    yield result()
+                    taken, ends, found, numbers = [], [0], [], []
+            if taken:
+                yield result()
+
+    return rows.mapInArrow(scan, StructType([*df.schema.fields, StructField(name, kind)]))
+
+
+def few_distinct_values(df: DataFrame, column: str, most: int = 64) -> list | None:
+    """The distinct non-NULL values of a column, sorted, or None if there are
+    more than ``most``."""
+    rows = df.where(F.col(column).isNotNull()).select(column).distinct().limit(most + 1).collect()
+    return sorted(r[0] for r in rows) if len(rows) <= most else None
+
+
 def distinct_values(df: DataFrame, column: str, limit: int | None = None) -> list:
     """The distinct non-NULL values of a low-cardinality column, sorted.
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rivulet.operators.dedup import drop_redelivered
 from rivulet.operators.probes import answer_probes, running_reading_stats
-from rivulet.operators.running import distinct_values, running_value_counts, suggest_block_span
+from rivulet.operators.running import distinct_values, few_distinct_values, running_value_counts, suggest_block_span
 from rivulet.sources.tables import read_table
 
 TABLE = "sensor_log"
@@ -45,10 +45,11 @@ def running_histogram(spark: SparkSession, tables_dir: str, max_kinds: int | Non
     """For every row with a kind, its sensor's exact kind-to-count map so far.
 
     With ``max_kinds``, more distinct codes than that are an error rather than
-    an ever-growing map per row.
+    an ever-growing map per row; without it there may be any number.
     """
     rows = distinct_rows(spark, tables_dir).where(F.col("kind").isNotNull())
-    kinds = distinct_values(read_table(spark, tables_dir, TABLE), "kind", max_kinds)
+    table = read_table(spark, tables_dir, TABLE)
+    kinds = distinct_values(table, "kind", max_kinds) if max_kinds else few_distinct_values(table, "kind")
     out = running_value_counts(rows, ["sensor_id"], "seq", "kind", kinds, _span(spark, tables_dir))
     return out.select("seq", "sensor_id", "counts")
 
