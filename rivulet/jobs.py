@@ -16,6 +16,7 @@ JOBS: dict[str, Job] = {
     "item_parse_rejects": items.item_parse_rejects,
     "exact_item_counts": items.exact_item_counts,
     "exact_heavy_items": items.exact_heavy_items,
+    "feed_quality_report": items.feed_quality_report,
     "frequent_items": items.frequent_items_all,
     "frequent_items_error": items.frequent_items_error,
     "frequent_items_by_source": items.frequent_items_by_source,
@@ -45,12 +46,15 @@ JOBS: dict[str, Job] = {
     "frequent_pages_per_window": edits.frequent_pages_per_window,
     "edit_lateness_by_channel": edits.edit_lateness_by_channel,
     "edit_sessions": edits.edit_sessions,
+    "edit_wars": edits.edit_wars,
+    "unique_editors": edits.unique_editors,
     "trending_pages": edits.trending_pages,
     # sensors and value feeds
     "running_reading_count": sensors.running_reading_count,
     "running_max_reading": sensors.running_max_reading,
     "sensor_probe_answers": sensors.sensor_probe_answers,
     "running_histogram": sensors.running_histogram,
+    "sensor_alarms": sensors.sensor_alarms,
     "delimited_segments": feeds.delimited_segments,
     "segment_window_concat": feeds.segment_window_concat,
     # text, catalogue, people, messages
@@ -82,6 +86,8 @@ JOBS: dict[str, Job] = {
     "delimited_segments_stream": streams.delimited_segments_stream,
     "edit_feed_ingest": streams.edit_feed_ingest,
     "edit_volume_stream": streams.edit_volume_stream,
+    "edit_volume_final_windows": streams.edit_volume_final_windows,
+    "sensor_alarm_stream": streams.sensor_alarm_stream,
     "keyed_pass_through": streams.keyed_pass_through,
     "running_byte_total_stream": streams.running_byte_total_stream,
     "kafka_echo_stream": streams.kafka_echo_stream,

@@ -19,7 +19,7 @@ from __future__ import annotations
 from collections.abc import Iterator, Mapping, Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import LongType, MapType, StructField, StructType
@@ -28,20 +28,22 @@ BLOCK = "_blk"
 _IS_DATA = "_is_data"
 _BORDERS = "_borders"
 QUANTILES = 1000
-MOST_BORDERS = (1 << 16) - 1
+BORDER_DIGITS = 5
 
 
 def with_block(df: DataFrame, order: str, span: int | Column) -> DataFrame:
     """Add the block number of an integer order column: ``floor(order / span)``
     for a fixed width, else how many of the sorted borders in ``span`` lie at or
-    below it, by binary search."""
+    below it, by its octal digits."""
     o = F.col(order)
     if isinstance(span, int):
         return df.withColumn(BLOCK, ((o - F.pmod(o, F.lit(span))) / F.lit(span)).cast("bigint"))
     df = df.withColumns({_BORDERS: span, BLOCK: F.lit(0)})
-    for bit in reversed(range(MOST_BORDERS.bit_length())):  # one projection for each step keeps the search in generated code
-        reached = F.get(_BORDERS, F.col(BLOCK) + F.lit((1 << bit) - 1)) <= o
-        df = df.withColumn(BLOCK, F.col(BLOCK) + F.when(reached, F.lit(1 << bit)).otherwise(F.lit(0)))
+    for digit in reversed(range(BORDER_DIGITS)):  # one projection for each octal digit keeps the search in generated code
+        digits = F
+        for step in (value * 8**digit for value in range(7, 0, -1)):
+            digits = digits.when(F.get(_BORDERS, F.col(BLOCK) + F.lit(step - 1)) <= o, F.lit(step))
+        df = df.withColumn(BLOCK, F.col(BLOCK) + digits.otherwise(F.lit(0)))
     return df.withColumn(BLOCK, F.col(BLOCK).cast("bigint")).drop(_BORDERS)
 
 
@@ -62,8 +64,9 @@ def suggest_block_span(df: DataFrame, order: str, rows_per_block: int | None = N
         rows = F.least(F.lit(1 << 20), F.greatest(F.lit(1 << 14), F.count(order) / F.lit(4 * cores)))
     else:
         rows = F.lit(rows_per_block)
-    blocks = F.least(F.lit(MOST_BORDERS), F.greatest(F.lit(1), F.ceil(F.count(order) / rows))).cast("int")
-    marks = F.percentile_approx(order, [i / QUANTILES for i in range(QUANTILES + 1)], 20 * QUANTILES)
+    blocks = F.least(F.lit(8**BORDER_DIGITS - 1), F.greatest(F.lit(1), F.ceil(F.count(order) / rows))).cast("int")
+    shares = ", ".join(f"{i / QUANTILES}D" for i in range(QUANTILES + 1))
+    marks = F.expr(f"percentile_approx(`{order}`, array({shares}), {20 * QUANTILES})")
     stats = df.agg(marks.cast("array<bigint>").alias("marks"), blocks.alias("blocks"))
     every = F.greatest(F.lit(1), F.floor(F.lit(QUANTILES) / F.col("blocks"))).cast("int")
     parts = F.greatest(F.lit(1), F.floor(F.col("blocks") / F.lit(QUANTILES))).cast("int")
@@ -88,6 +91,7 @@ def running_aggregates(
     order: str,
     aggs: Mapping[str, tuple[str, Column]],
     block_span: int | Column,
+    ties: Sequence[str] = (),
 ) -> DataFrame:
     """Add one running column per entry of ``aggs``.
 
@@ -95,7 +99,7 @@ def running_aggregates(
     ``"sum"``, ``"max"`` or ``"min"``; a count is the sum of an indicator.
     The value at a row covers the key's rows with order up to and including
     it; NULL values are ignored (a running sum over only NULLs is NULL).
-    NULL keys form their own group. A streaming input keeps the running
+    NULL keys form their own group; ``ties`` orders rows of equal ``order``. A streaming input keeps the running
     values per key in state (integer values only); ``block_span`` is then
     unused.
     """
@@ -129,13 +133,30 @@ def running_aggregates(
     merged = data.unionByName(offsets, allowMissingColumns=True)
     upto = (
         Window.partitionBy(*keys, BLOCK)
-        .orderBy(_IS_DATA, order)
+        .orderBy(_IS_DATA, order, *ties)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     out = merged.withColumns({n: _AGGS[kind](vcols[n]).over(upto) for n, (kind, _) in aggs.items()})
     return out.where(F.col(_IS_DATA) == 1).drop(BLOCK, _IS_DATA, *vcols.values())
 
 
+def with_rows_before(df: DataFrame, keys: Sequence[str], place: str, before: int, rows_per_block: int = 1 << 17) -> tuple[DataFrame, WindowSpec, Column]:
+    """Blocks in which every row has the ``before`` rows of its key ahead of it.
+
+    ``place`` numbers each key's rows from 1. Returns the rows, in which the last
+    ``before`` of each block also lead the next one, a window over each block in
+    order, and a condition that holds for one copy of each row: apply it after
+    using the window. A hot key spreads over as many tasks as it has blocks."""
+    if before > rows_per_block:
+        raise ValueError("a block must hold as many rows as are looked back on")
+    at = F.col(place) - 1
+    own = F.floor(at / rows_per_block)
+    leads = at % rows_per_block >= rows_per_block - before
+    blocks = F.when(leads, F.array(own, own + 1)).otherwise(F.array(own))
+    window = Window.partitionBy(*keys, BLOCK).orderBy(place)
+    return df.withColumn(BLOCK, F.explode(blocks)), window, F.col(BLOCK) == own
+
+
 def running_value_counts(
     df: DataFrame,
     keys: Sequence[str],

@@ -13,7 +13,7 @@ from rivulet.operators.dedup import drop_redelivered
 from rivulet.operators.frequent import frequent_items
 from rivulet.operators.joins import join_group_facts
 from rivulet.operators.percentiles import exact_percentile
-from rivulet.operators.running import running_aggregates, suggest_block_span
+from rivulet.operators.running import running_aggregates, suggest_block_span, with_rows_before
 from rivulet.operators.windows import tumbling_sum, with_window
 from rivulet.session import work_path
 from rivulet.sources.tables import materialize, read_table
@@ -138,10 +138,118 @@ def trending_pages(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFra
     return ranked.select("day", "rank", "title", "edits", "previous_edits", "growth")
 
 
+def edit_wars(spark: SparkSession, tables_dir: str, least_turns: int = 4) -> DataFrame:
+    """Stretches of a page's history in which two users keep taking turns.
+
+    Neighbouring edits by one user are one turn; a war is a longest run of
+    ``least_turns`` or more turns by two users. Every step works on blocks of a
+    page's history, so a page with most of the edits spreads over many tasks."""
+    edits = distinct_edits(spark, tables_dir, ("ts", "title", "user")).where(F.col("user").isNotNull())
+    edits = edits.withColumn("micros", F.unix_micros("ts"))
+    times = read_table(spark, tables_dir, TABLE).select(F.unix_micros("ts").alias("micros"))
+    one, page, rows = F.lit(1).cast("bigint"), ["title"], 1 << 17
+    placed = running_aggregates(edits, page, "micros", {"place": ("sum", one)}, suggest_block_span(times, "micros"), ["edit_id"])
+
+    near, window, own = with_rows_before(placed, page, "place", 1)
+    starts = F.coalesce(F.col("user") != F.lag("user").over(window), F.lit(True))
+    starting = near.withColumn("starts", starts.cast("bigint")).where(own).drop("_blk")
+    numbered = running_aggregates(starting, page, "place", {"turn": ("sum", F.col("starts"))}, rows)
+    turns = numbered.groupBy("title", "turn").agg(
+        F.min(F.struct("place", "edit_id", "ts", "user")).alias("first"),
+        F.max("ts").alias("end"),
+        F.count("*").alias("edits"),
+    )
+
+    near, window, own = with_rows_before(turns, page, "turn", 2)
+    follows = F.coalesce(F.col("first.user") == F.lag("first.user", 2).over(window), F.lit(False))
+    previous = F.lag(F.struct("first", "edits")).over(window)
+    linked = near.withColumns({"follows": follows, "previous": previous}).where(own).drop("_blk")
+    breaks = F.when(F.col("follows"), 0).otherwise(1).cast("bigint")
+    runs = running_aggregates(linked, page, "turn", {"run": ("sum", breaks)}, rows)
+    # A run's turns that follow their last but one are led by two that don't: its first row and the turn before that.
+    wars = runs.groupBy("title", "run").agg(
+        F.min(F.struct("turn", "first", "previous")).alias("lead"),
+        F.max("end").alias("war_end"),
+        (F.count("*") + 1).alias("turns"),
+        F.sum("edits").alias("edits"),
+    )
+    return wars.where((F.col("turns") >= least_turns) & F.col("lead.previous").isNotNull()).select(
+        F.col("lead.previous.first.edit_id").alias("first_edit_id"),
+        "title",
+        F.col("lead.previous.first.user").alias("first_user"),
+        F.col("lead.first.user").alias("second_user"),
+        F.col("lead.previous.first.ts").alias("war_start"),
+        "war_end",
+        "turns",
+        (F.col("edits") + F.col("lead.previous.edits")).alias("edits"),
+    )
+
+
+def editor_sketches(spark: SparkSession, tables_dir: str, path: str) -> DataFrame:
+    """Store one sketch of the different editors per channel and hour."""
+    edits = read_table(spark, tables_dir, TABLE).where(F.col("user").isNotNull())
+    hour = F.timestamp_micros(F.unix_micros("ts") - F.pmod(F.unix_micros("ts"), F.lit(3_600_000_000)))
+    return materialize(edits.groupBy("channel", hour.alias("hour")).agg(F.hll_sketch_agg("user", 14).alias("editors")), path)
+
+
+def unique_editors(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """Different editors per hour, day and week, by channel and, with a null
+    channel, overall.
+
+    Hourly sketches are stored at ``path`` and longer periods merged from them
+    alone. The standard error is 0.8 %, and small numbers are exact."""
+    hours = editor_sketches(spark, tables_dir, path or work_path(spark, "editor_sketches"))
+    micros, day = F.unix_micros("hour"), 86_400_000_000
+    monday = 4 * day  # the first one after the epoch
+    starts = {
+        "hour": micros,
+        "day": micros - F.pmod(micros, F.lit(day)),
+        "week": micros - F.pmod(micros - monday, F.lit(7 * day)),
+    }
+    periods = F.explode(
+        F.array(*[F.struct(F.lit(n).alias("period"), F.timestamp_micros(start).alias("period_start")) for n, start in starts.items()])
+    )
+    rows = hours.select("channel", "editors", periods.alias("p")).select("channel", "editors", "p.*")
+    both = rows.withColumn("channel", F.explode(F.array("channel", F.lit(None).cast("string"))))
+    merged = both.groupBy("channel", "period", "period_start").agg(F.hll_union_agg("editors").alias("editors"))
+    return merged.withColumn("editors", F.hll_sketch_estimate("editors"))
+
+
 # Reference SQL (DuckDB dialect) for the exact jobs above.
 
 _EDITS_SQL = "SELECT DISTINCT * FROM edit_events"
 
+FINAL_USER_VOLUME_SQL = f"""
+WITH e AS (SELECT *, make_timestamp(epoch_us(ts) // 5000000 * 5000000) AS window_start, max(ts) OVER (ORDER BY edit_id) AS newest
+           FROM ({_EDITS_SQL}))
+SELECT "user", window_start, window_start + INTERVAL 5 SECOND AS window_end, coalesce(sum(byte_diff), 0) AS bytes
+FROM e WHERE newest < window_start + INTERVAL 605 SECOND
+GROUP BY "user", window_start HAVING window_start + INTERVAL 605 SECOND <= (SELECT max(ts) FROM edit_events)
+"""
+
+EDIT_WARS_SQL = f"""
+WITH e AS (SELECT *, coalesce("user" <> lag("user") OVER p, true) AS starts
+           FROM ({_EDITS_SQL}) WHERE "user" IS NOT NULL WINDOW p AS (PARTITION BY title ORDER BY ts, edit_id)),
+     n AS (SELECT *, count(*) FILTER (starts) OVER (PARTITION BY title ORDER BY ts, edit_id ROWS UNBOUNDED PRECEDING) AS turn FROM e),
+     t AS (SELECT title, turn, any_value("user") AS u, arg_min(edit_id, (ts, edit_id)) AS first_id, min(ts) AS a, max(ts) AS b,
+                  count(*) AS edits FROM n GROUP BY title, turn),
+     f AS (SELECT *, coalesce(u = lag(u, 2) OVER (PARTITION BY title ORDER BY turn), false) AS follows FROM t),
+     r AS (SELECT *, turn - count(*) FILTER (follows) OVER (PARTITION BY title ORDER BY turn ROWS UNBOUNDED PRECEDING) AS run FROM f),
+     w AS (SELECT title, min(turn) - 2 AS first_turn, max(turn) AS last_turn FROM r WHERE follows GROUP BY title, run
+           HAVING count(*) >= 2)
+SELECT arg_min(first_id, turn) AS first_edit_id, w.title, arg_min(u, turn) AS first_user,
+       min(u) FILTER (turn = first_turn + 1) AS second_user, min(a) AS war_start, max(b) AS war_end, count(*) AS turns,
+       sum(edits) AS edits
+FROM w JOIN t ON t.title = w.title AND turn BETWEEN first_turn AND last_turn GROUP BY w.title, first_turn
+"""
+
+EXACT_UNIQUE_EDITORS_SQL = """
+WITH p AS (SELECT channel, "user", unnest(['hour', 'day', 'week']) AS period, ts FROM edit_events WHERE "user" IS NOT NULL),
+     s AS (SELECT *, CAST(date_trunc(period, ts) AS TIMESTAMP) AS period_start FROM p)
+SELECT channel, period, period_start, count(DISTINCT "user") AS editors
+FROM s GROUP BY GROUPING SETS ((channel, period, period_start), (period, period_start))
+"""
+
 BYTES_BY_USER_SQL = f"""
 SELECT "user", count(*) AS edits, coalesce(sum(byte_diff), 0) AS bytes FROM ({_EDITS_SQL}) GROUP BY "user"
 """

@@ -8,7 +8,7 @@ the raw text and invalid lines never cross it.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rivulet.functions import is_plain_integer, parse_long
@@ -52,6 +52,45 @@ def replay_rows(spark: SparkSession, tables_dir: str, table: str = TABLE, rows_p
     return rows_per_block if read_table(spark, tables_dir, table).count() > rows_per_block else None
 
 
+def feed_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each feed did on each day, to catch failing ones: lines, repeated
+    deliveries, lines that hold no item, lines older than one before them, and
+    the longest silence in seconds. Days without a line are listed too.
+
+    Silences are found within minutes first, then between the minutes of a day,
+    so a feed with most of the lines is never one task."""
+    day, minute = 86_400_000_000, 60_000_000
+    lines = item_lines(spark, tables_dir).groupBy("source", "seq", "ts", "line").agg(F.count("*").alias("n"))
+    newest = {"newest": ("max", F.col("ts"))}
+    lines = running_aggregates(lines, ["source"], "seq", newest, seq_block_span(spark, tables_dir))
+    lines = lines.withColumn("at", F.unix_micros("ts")).withColumn("day", F.floor(F.col("at") / day))
+    counts = lines.groupBy("source", "day").agg(
+        F.count("*").alias("lines"),
+        (F.sum("n") - F.count("*")).alias("repeats"),
+        F.count_if(parse_long("line").isNull()).alias("invalid"),
+        F.count_if(F.col("ts") < F.col("newest")).alias("late"),
+    )
+
+    within = Window.partitionBy("source", "day", "minute").orderBy("at")
+    times = lines.select("source", "day", "at", F.floor(F.col("at") / minute).alias("minute"))
+    minutes = times.withColumn("gap", F.col("at") - F.lag("at").over(within)).groupBy("source", "day", "minute")
+    minutes = minutes.agg(F.min("at").alias("first"), F.max("at").alias("last"), F.max("gap").alias("gap"))
+    ended = F.lag("last").over(Window.partitionBy("source", "day").orderBy("minute"))
+    gap = F.greatest("gap", F.col("first") - F.coalesce(ended, F.col("day") * day))
+    silences = minutes.withColumn("gap", gap).groupBy("source", "day")
+    silences = silences.agg(F.greatest(F.max("gap"), (F.col("day") + 1) * day - F.max("last")).alias("silence"))
+
+    found = counts.join(silences, ["source", "day"])
+    days = found.agg(F.sequence(F.min("day"), F.max("day")).alias("days"))
+    every = found.select("source").distinct().withColumn("days", days.scalar())
+    every = every.select("source", F.explode("days").alias("day"))
+    numbers = [F.coalesce(name, F.lit(0)).alias(name) for name in ("lines", "repeats", "invalid", "late")]
+    silence = (F.coalesce("silence", F.lit(day)) / 1e6).alias("longest_silence")
+    return every.join(found, ["source", "day"], "left").select(
+        "source", F.date_from_unix_date(F.col("day").cast("int")).alias("day"), *numbers, silence
+    )
+
+
 def parse_item_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every distinct delivery with its item parsed leniently (NULL when the
     line is not a plain 64-bit integer)."""
@@ -261,6 +300,22 @@ def upsert_source_summaries(
 # Reference SQL (DuckDB dialect, tables registered as views under their
 # names) stating what the exact jobs above return.
 
+FEED_QUALITY_SQL = """
+WITH l AS (SELECT seq, source, ts, line, count(*) AS n FROM item_lines GROUP BY ALL),
+     j AS (SELECT *, CAST(ts AS DATE) AS day, ts < max(ts) OVER (PARTITION BY source ORDER BY seq) AS is_late,
+                  NOT coalesce(regexp_full_match(line, '[+-]?[0-9]+') AND TRY_CAST(line AS BIGINT) IS NOT NULL, false) AS bad FROM l),
+     c AS (SELECT source, day, count(*) AS lines, sum(n) - count(*) AS repeats, count(*) FILTER (bad) AS invalid,
+                  count(*) FILTER (is_late) AS late FROM j GROUP BY ALL),
+     g AS (SELECT source, CAST(day AS DATE) AS day FROM (SELECT DISTINCT source FROM l),
+                  (SELECT unnest(generate_series(min(day), max(day), INTERVAL 1 DAY)) AS day FROM j)),
+     t AS (SELECT source, day, epoch_us(ts) AS micros FROM j UNION ALL SELECT source, day, epoch_us(CAST(day AS TIMESTAMP)) FROM g
+           UNION ALL SELECT source, day, epoch_us(CAST(day AS TIMESTAMP)) + 86400000000 FROM g),
+     s AS (SELECT source, day, micros - lag(micros) OVER (PARTITION BY source, day ORDER BY micros) AS silence FROM t)
+SELECT g.source, g.day, coalesce(lines, 0) AS lines, coalesce(repeats, 0) AS repeats, coalesce(invalid, 0) AS invalid,
+       coalesce(late, 0) AS late, longest / 1e6 AS longest_silence
+FROM g LEFT JOIN c USING (source, day) JOIN (SELECT source, day, max(silence) AS longest FROM s GROUP BY ALL) USING (source, day)
+"""
+
 VALID_ITEMS_SQL = """
 SELECT DISTINCT seq, ts, source, TRY_CAST(line AS BIGINT) AS item
 FROM item_lines

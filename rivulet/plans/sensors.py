@@ -9,7 +9,14 @@ from pyspark.sql import functions as F
 
 from rivulet.operators.dedup import drop_redelivered
 from rivulet.operators.probes import answer_probes, running_reading_stats
-from rivulet.operators.running import distinct_values, few_distinct_values, running_value_counts, suggest_block_span
+from rivulet.operators.running import (
+    distinct_values,
+    few_distinct_values,
+    running_aggregates,
+    running_value_counts,
+    suggest_block_span,
+    with_rows_before,
+)
 from rivulet.sources.tables import read_table
 
 TABLE = "sensor_log"
@@ -54,8 +61,49 @@ def running_histogram(spark: SparkSession, tables_dir: str, max_kinds: int | Non
     return out.select("seq", "sensor_id", "counts")
 
 
+def sensor_alarms(spark: SparkSession, tables_dir: str, before: int = 100, limit: float = 6.0) -> DataFrame:
+    """Readings far outside what their sensor sent just before.
+
+    ``centre`` is the median of the sensor's ``before`` previous readings and
+    ``spread`` the median of their distances from it. A reading more than
+    ``limit`` spreads off the centre raises an alarm; the first ``before``
+    readings of a sensor raise none."""
+    rows = drop_redelivered(read_table(spark, tables_dir, TABLE).select("seq", "sensor_id", "ts", "kind", "reading"))
+    readings = rows.where((F.col("kind") == 0) & F.col("reading").isNotNull()).drop("kind")
+    one = {"place": ("sum", F.lit(1).cast("bigint"))}
+    placed = running_aggregates(readings, ["sensor_id"], "seq", one, _span(spark, tables_dir))
+    near, window, own = with_rows_before(placed, ["sensor_id"], "place", before)
+
+    # Lambdas and the explode name each value once, so that no optimiser rule computes it again and again.
+    def median(values: Column) -> Column:
+        low, high = F.lit((before - 1) // 2), F.lit(before // 2)
+        return F.get(F.transform(F.array(F.array_sort(values)), lambda v: (F.get(v, low) + F.get(v, high)) / 2), F.lit(0))
+
+    def facts(centre: Column) -> Column:
+        return F.struct(centre.alias("centre"), median(F.transform("recent", lambda x: F.abs(x - centre))).alias("spread"))
+
+    recent = F.collect_list(F.col("reading").cast("double")).over(window.rowsBetween(-before, -1))
+    judged = near.withColumn("recent", recent).where(own & (F.size("recent") == before))
+    alarms = F.filter(
+        F.transform(F.array(median(F.col("recent"))), facts),
+        lambda m: F.abs(F.col("reading") - m["centre"]) > limit * m["spread"],
+    )
+    return judged.select("seq", "sensor_id", "ts", "reading", F.explode(alarms).alias("alarm")).select(
+        "seq", "sensor_id", "ts", "reading", "alarm.centre", "alarm.spread"
+    )
+
+
 # Reference SQL (DuckDB dialect) for the jobs above.
 
+SENSOR_ALARMS_SQL = """
+WITH r AS (SELECT DISTINCT seq, sensor_id, ts, reading FROM sensor_log WHERE kind = 0 AND reading IS NOT NULL),
+     b AS (SELECT *, list(reading) OVER (PARTITION BY sensor_id ORDER BY seq ROWS BETWEEN 100 PRECEDING AND 1 PRECEDING) AS recent
+           FROM r),
+     c AS (SELECT *, list_aggregate(recent, 'median') AS centre FROM b WHERE len(recent) = 100),
+     s AS (SELECT *, list_aggregate(list_transform(recent, lambda x: abs(x - centre)), 'median') AS spread FROM c)
+SELECT seq, sensor_id, ts, reading, centre, spread FROM s WHERE abs(reading - centre) > 6 * spread
+"""
+
 _READING_STATE_SQL = """
 SELECT seq, sensor_id, kind,
        sum(CASE WHEN kind = 0 AND reading IS NOT NULL THEN 1 ELSE 0 END)

@@ -30,6 +30,7 @@ from rivulet.sources.batches import BatchTable, LatestTable
 from rivulet.sources.kafka import decode_records, parse_json_values, read_kafka
 from rivulet.sources.tables import SCHEMAS, materialize, read_table, stream_table, table_path
 from rivulet.streaming import processors
+from rivulet.streaming.final_windows import FinalWindows
 from rivulet.streaming.runner import run_available
 
 
@@ -82,6 +83,7 @@ sensor_probe_stream = _file_job("sensor_log", "sensor_probes", sensors.sensor_pr
 delimited_segments_stream = _file_job("value_feed", "delimited_segments", feeds.segment_window_concat)
 edit_volume_stream = _file_job("edit_events", "edit_volume", edits.edit_volume_windows)
 running_byte_total_stream = _file_job("edit_events", "running_byte_total", edits.running_byte_total)
+sensor_alarm_stream = _file_job("sensor_log", "sensor_alarms", sensors.sensor_alarms)
 word_count_stream = _file_job("text_lines", "word_count", words.word_count)
 
 
@@ -193,6 +195,40 @@ def edit_feed_ingest(
     return materialize(landed.distinct(), f"{base}/edits")
 
 
+def edit_volume_final_windows(
+    spark: SparkSession,
+    source_dir: str,
+    work_dir: str | None = None,
+    width: str = "5 seconds",
+    wait: int = 600,
+    glob: str | None = None,
+    max_files: int | None = None,
+    every: str | None = None,
+) -> DataFrame:
+    """Byte change per user in windows that are final: ``user, window_start,
+    window_end, bytes``.
+
+    Edits arrive in the order of ``edit_id``. A window closes once an edit from
+    ``wait`` seconds after its end arrives; its rows are then appended, and edits
+    that come later go to ``<work_dir>/late``. With ``every``, such as ``"1
+    minute"``, the stream runs on in the background until it is stopped, and the
+    returned table holds the windows closed so far."""
+    base = _dir(spark, work_dir, "edit_volume_final")
+
+    def windows(spark: SparkSession) -> FinalWindows:
+        return FinalWindows(spark, base, SCHEMAS["edit_events"], "edit_id", "ts", "byte_diff", ["user"], width, wait)
+
+    def add(edits: DataFrame, number: int) -> None:
+        windows(edits.sparkSession).add(edits, number)
+
+    writer = stream_table(spark, source_dir, "edit_events", None, max_files, glob).writeStream.foreachBatch(add)
+    if every:
+        writer.option("checkpointLocation", f"{base}/checkpoint").trigger(processingTime=every).start()
+    else:
+        run_available(writer, f"{base}/checkpoint")
+    return windows(spark).closed.read().withColumnRenamed("total", "bytes")
+
+
 def keyed_pass_through(spark: SparkSession, source_dir: str, work_dir: str | None = None, **files) -> DataFrame:
     """Route every edit to its user's task and pass it through unchanged."""
 

@@ -9,6 +9,7 @@ from tests.helpers import duck, normalise, spark_rows, tables_dir
 CASES = {
     "parse_item_lines": (items.parse_item_lines, items.PARSED_ITEM_LINES_SQL),
     "item_parse_rejects": (items.item_parse_rejects, items.REJECTED_ITEM_LINES_SQL),
+    "feed_quality_report": (items.feed_quality_report, items.FEED_QUALITY_SQL),
     "exact_item_counts": (items.exact_item_counts, items.EXACT_ITEM_COUNTS_SQL),
     "exact_heavy_items": (items.exact_heavy_items, items.HEAVY_ITEMS_SQL),
     "running_item_count": (items.running_item_count, items.RUNNING_ITEM_COUNT_SQL),
@@ -21,6 +22,8 @@ CASES = {
     "edit_volume_hourly_by_channel": (edits.edit_volume_hourly_by_channel, edits.HOURLY_CHANNEL_VOLUME_SQL),
     "edit_lateness_by_channel": (edits.edit_lateness_by_channel, edits.CHANNEL_LATENESS_SQL),
     "edit_sessions": (edits.edit_sessions, edits.USER_SESSIONS_SQL),
+    "edit_wars": (edits.edit_wars, edits.EDIT_WARS_SQL),
+    "sensor_alarms": (sensors.sensor_alarms, sensors.SENSOR_ALARMS_SQL),
     "trending_pages": (edits.trending_pages, edits.GROWING_PAGES_SQL),
     "word_index": (words.word_index, words.WORD_PLACES_SQL),
     "running_byte_total": (edits.running_byte_total, edits.RUNNING_USER_BYTES_SQL),

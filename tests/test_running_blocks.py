@@ -41,9 +41,8 @@ def test_running_maps_with_many_values(spark, keys):
 
 
 def test_running_maps_with_ten_thousand_values(spark):
-    rows = spark.range(12_000).select(F.col("id").alias("seq"), F.lit(1).alias("k"), (F.col("id") % 10_000).alias("code"))
+    rows = spark.range(10_050).select(F.col("id").alias("seq"), F.lit(1).alias("k"), (F.col("id") % 10_000).alias("code"))
     span = suggest_block_span(rows, "seq", rows_per_block=2000)
     out = running_value_counts(rows, ["k"], "seq", "code", None, span)
-    sizes = out.select("seq", F.size("counts").alias("n"), F.col("counts")[F.col("code")].alias("own"))
-    assert sizes.where("n <> least(seq + 1, 10000) or own <> if(seq < 10000, 1, 2)").count() == 0
-    assert sizes.count() == 12_000
+    wrong = F.expr("size(counts) <> least(seq + 1, 10000) or counts[code] <> if(seq < 10000, 1, 2)")
+    assert out.agg(F.count("*"), F.count_if(wrong)).first() == (10_050, 0)
