@@ -83,7 +83,7 @@ def test_replay_falls_back_when_blocks_never_meet(spark):
 
     replayed = replay_summaries(df, "item", "seq", 3, ["key"], 97, prefix=10)
     assert sorted(tuple(r) for r in replayed.collect()) == plain
-    finals = sorted(tuple(r) for r in frequent_items_final(df, "item", "seq", 3, keys=["key"], block_span=97).collect())
+    finals = sorted(tuple(r) for r in frequent_items_final(df, "item", "seq", 3, keys=["key"], block_rows=97).collect())
     assert finals == sorted(tuple(r) for r in frequent_items_final(df, "item", "seq", 3, keys=["key"]).collect())
 
 
