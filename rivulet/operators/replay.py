Shuffle rows once for replayed summaries, not four times

Symptom: frequent_items_per_window shuffled 159 MB and read back 272 MB for 0.03 GB of input, and the other ordered summaries did alike.
Evidence: After dropping repeats, all rows were shuffled to number them, again to guess block ends, again to join block facts and again to replay; windows shorter than a block took every step though nothing was cut.
Fix: Rows are counted in pieces of the order, only keys longer than a block are cut, and rows are dealt once by key and block. Guessing and replay read that one exchange; block facts are broadcast, and their number is bounded for any table size.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 932 -> 502 s, shuffle 1.57 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.32 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 2599 -> 2109 s, shuffle 7.52 -> 4.70 GB, spill 0.00 -> 0.00 GB, read 1.50 -> 1.91 GB, longest task 17 -> 18 s, peak JVM execution memory of a task 671 -> 503 MB; with hot keys, at 1 GB of input CPU 810 -> 609 s, shuffle 1.54 -> 0.76 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.32 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -2,8 +2,8 @@
 
 An ordered summary is a deterministic state machine over each key's rows,
 so a key holding a large share of the stream would otherwise run on one
-task. The replay splits every key's rows into blocks of equal row counts and
-runs in three passes:
+task. The replay cuts the rows of such keys into blocks of similar row counts,
+deals all rows once by key and block, and runs in three passes:
 
 1. **Speculate** (parallel over key and block): run each block from guessed
    starts; keep the end state of each guess and the block's first ``prefix``
@@ -19,15 +19,18 @@ runs in three passes:
    from its true start, emitting the trace or the final summary.
 
 Two things make guesses fit. Over many different items a summary of ``k - 1``
-counters fills up and empties again every ``k`` rows, so blocks start at
-multiples of ``k`` of a key's rows and an empty start is in phase. An item
-that makes up more than a ``k``-th of a block never loses its counter there,
-so a guess holds it at a count of which only the changes matter; the other
-counters start empty, or taken by an item that does not occur. The true count
-is added afterwards, if its lowest point in the block stays above zero.
-
-Passes 1 and 3 read the data in parallel; pass 2 touches ``prefix`` items
-per block, a small fraction of the rows.
+counters fills up and empties again every ``k`` rows, so guesses start at the
+block's first row that has a multiple of ``k`` of its key's rows before it, and
+an empty start is in phase. An item that makes up more than a ``k``-th of a
+block never loses its counter there, so a guess holds it at a count of which
+only the changes matter; the other counters start empty, or taken by an item
+that does not occur. The true count is added afterwards, if its lowest point in
+the block stays above zero.
+
+Passes 1 and 3 read the same dealt rows, and only tails are shuffled again.
+Pass 1 skips keys that are a single block. Pass 2 touches ``prefix`` items per
+block, a small fraction of the rows. What is known of each block is broadcast,
+so callers choose ``block_rows`` such that the number of blocks stays bounded.
 """
 
 from __future__ import annotations
@@ -42,10 +45,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rivulet.operators.frequent import _summary_scan, _type_of, misra_gries_update, summary_advance
-from rivulet.operators.running import BLOCK, running_aggregates, suggest_block_span
-from rivulet.operators.scan import ordered_scan
+from rivulet.operators.joins import join_group_facts
+from rivulet.operators.running import BLOCK, running_aggregates, suggest_block_span, with_block
+from rivulet.operators.scan import deal_by_key, ordered_scan
 
 SEGMENT = "_seg"
+PIECES_PER_TASK = 1 << 10
+_IN_TAIL = "_in_tail"
+_FIRST = "_first"
 _START_ITEMS = "_start_items"
 _START_COUNTS = "_start_counts"
 _SEED = "_seed"
@@ -83,28 +90,30 @@ def _guesses(items: list, k: int) -> list[tuple[dict, dict, dict]]:
     return found
 
 
-def _speculate(keys: list[str], item: str, k: int, prefix: int):
+def _speculate(keys: list[str], item: str, order: str, k: int, prefix: int):
     sentinel = object()
 
     def process(runs):
-        current, rows = sentinel, []
+        current, first, rows = sentinel, None, []
         out = []
 
         def done():
+            lead = -current[-1] % k  # rows up to the next multiple of k
+            led = rows[lead:]
             # A key's first block starts empty
-            guesses = _guesses(rows, k) if current[-1] else [({}, summary_advance(rows, {}, k - 1, False)[0], {})]
-            out.append((*current, pickle.dumps((rows[:prefix], len(rows), guesses))))
+            guesses = _guesses(led, k) if current[-1] else [({}, summary_advance(led, {}, k - 1, False)[0], {})]
+            out.append((*current, first, pickle.dumps((rows[:lead], led[:prefix], len(led), guesses))))
 
         for key, pdf, start, end in runs:
             if key != current:
                 if current is not sentinel:
                     done()
-                current, rows = key, []
+                current, first, rows = key, pdf[order].iloc[start], []
             rows.extend(pdf[item].iloc[start:end].tolist())
         if current is not sentinel:
             done()
         if out:
-            yield pd.DataFrame(out, columns=[*keys, BLOCK, "_spec"])
+            yield pd.DataFrame(out, columns=[*keys, BLOCK, _FIRST, "_spec"])
 
     return process
 
@@ -145,42 +154,73 @@ def _chain(keys: list[str], capacity: int):
             if key != current:
                 current, state, tail = key, {}, None
             part = pdf.iloc[start:end]
-            for blk, spec in zip(part[BLOCK].tolist(), part["_spec"], strict=True):
+            for blk, first, spec in zip(part[BLOCK].tolist(), part[_FIRST].tolist(), part["_spec"], strict=True):
                 if tail is not None:
-                    out.append((*key, blk, tail, [], []))
+                    out.append((*key, blk, tail, True, first, [], []))
                     continue
-                out.append((*key, blk, blk, list(state), [int(c) for c in state.values()]))
-                after = block_end(state, *pickle.loads(spec), capacity)
+                lead, *led = pickle.loads(spec)
+                after = block_end(summary_advance(lead, dict(state), capacity, False)[0], *led, capacity)
+                out.append((*key, blk, blk, after is None, first, list(state), [int(c) for c in state.values()]))
                 if after is None:
                     tail = blk
                 else:
                     state = after
         if out:
-            yield pd.DataFrame(out, columns=[*keys, BLOCK, SEGMENT, _START_ITEMS, _START_COUNTS])
+            yield pd.DataFrame(out, columns=[*keys, BLOCK, SEGMENT, _IN_TAIL, _FIRST, _START_ITEMS, _START_COUNTS])
 
     return process
 
 
-def block_starts(src: DataFrame, item: str, order: str, k: int, keys: list[str], prefix: int) -> DataFrame:
-    """For each block of ``src``, the segment it belongs to and the true
-    summary at its start."""
-    item_type = _type_of(src, item)
+def block_starts(
+    src: DataFrame, item: str, order: str, k: int, keys: list[str], prefix: int, borders: DataFrame | None = None
+) -> DataFrame:
+    """For each block of ``src``, the segment it belongs to, its first place in
+    the order and the true summary at its start. Given the ``borders`` of
+    :func:`block_borders`, keys that are a single block are left out."""
+    item_type, order_type = _type_of(src, item), _type_of(src, order)
     key_fields = [f"`{c}` {_type_of(src, c)}" for c in keys]
-    specs = ordered_scan(
-        src, [*keys, BLOCK], order, _speculate(keys, item, k, prefix), ", ".join([*key_fields, f"`{BLOCK}` BIGINT", "_spec BINARY"])
-    )
-    schema = [*key_fields, f"`{BLOCK}` BIGINT", f"`{SEGMENT}` BIGINT", f"{_START_ITEMS} ARRAY<{item_type}>"]
-    return ordered_scan(specs, keys, BLOCK, _chain(keys, k - 1), ", ".join([*schema, f"{_START_COUNTS} ARRAY<BIGINT>"]))
-
-
-def numbered_blocks(src: DataFrame, keys: list[str], order: str, k: int, block_rows: int) -> DataFrame:
-    """Add the block of each row: ``block_rows`` rows of a key, rounded up to
-    a multiple of ``k``, in the order of ``order``."""
-    size = -(-block_rows // k) * k
-    rows = running_aggregates(
-        src, keys, order, {"_row": ("sum", F.lit(1).cast("bigint"))}, suggest_block_span(src.select(order), order)
-    )
-    return rows.withColumn(BLOCK, F.floor((F.col("_row") - 1) / size)).drop("_row")
+    rows = deal_by_key(src, [*keys, BLOCK])
+    if borders is not None:
+        # By the size, which needs the same columns as other uses of the borders
+        rows = join_group_facts(rows, F.broadcast(borders), keys).where(F.size("_at") > 0).drop("_at", "_before")
+    schema = [*key_fields, f"`{BLOCK}` BIGINT", f"{_FIRST} {order_type}", "_spec BINARY"]
+    specs = ordered_scan(rows, [*keys, BLOCK], order, _speculate(keys, item, order, k, prefix), ", ".join(schema), dealt=True)
+    schema = [*key_fields, f"`{BLOCK}` BIGINT", f"`{SEGMENT}` BIGINT", f"{_IN_TAIL} BOOLEAN", f"{_FIRST} {order_type}"]
+    schema += [f"{_START_ITEMS} ARRAY<{item_type}>", f"{_START_COUNTS} ARRAY<BIGINT>"]
+    return ordered_scan(specs, keys, BLOCK, _chain(keys, k - 1), ", ".join(schema))
+
+
+def block_borders(src: DataFrame, keys: list[str], order: str, k: int, block_rows: int) -> DataFrame:
+    """Where to cut the keys that have more rows than a block: for each, the
+    places in ``order`` at which its blocks start, and how many of its rows
+    come before each. The first block, before all of them, is not listed.
+
+    Rows are counted in pieces of the order, and blocks are whole pieces."""
+    piece_rows = max(k, block_rows // 4)
+    span = suggest_block_span(src.select(order), order, piece_rows)
+    pieces = with_block(src.select(*keys, order), order, span).groupBy(*keys, F.col(BLOCK).alias("_piece"))
+    pieces = pieces.agg(F.count("*").alias("_rows"), F.min(order).alias("_first"))
+    # The greatest start so far is the piece's own. Taken as a running maximum,
+    # it is needed wherever the counts are, so all uses share one shuffle.
+    upto = {"_upto": ("sum", F.col("_rows")), "_at": ("max", F.col("_first"))}
+    pieces = running_aggregates(pieces, keys, "_piece", upto, PIECES_PER_TASK)
+    before = F.col("_upto") - F.col("_rows")
+    blocks = pieces.groupBy(*keys, F.floor(before / max(k, block_rows - piece_rows)).alias(BLOCK))
+    starts = blocks.agg(F.min(F.struct("_at", before.alias("_before"))).alias("_start")).where(F.col(BLOCK) > 0)
+    starts = starts.groupBy(*keys).agg(F.array_sort(F.collect_list("_start")).alias("_starts"))
+    return starts.select(*keys, "_starts._at", "_starts._before")
+
+
+def numbered_blocks(
+    src: DataFrame, keys: list[str], order: str, k: int, block_rows: int, borders: DataFrame | None = None
+) -> DataFrame:
+    """Add the block of each row, named by how many of its key's rows come
+    before the block. ``borders`` are those of :func:`block_borders`."""
+    if borders is None:
+        borders = block_borders(src, keys, order, k, block_rows)
+    rows = with_block(join_group_facts(src, F.broadcast(borders), keys), order, F.col("_at"))
+    before = F.coalesce(F.get("_before", (F.col(BLOCK) - 1).cast("int")), F.lit(0).cast("bigint"))
+    return rows.withColumn(BLOCK, before).drop("_at", "_before")
 
 
 def replay_summaries(
@@ -195,71 +235,37 @@ def replay_summaries(
     prefix: int = 512,
 ) -> DataFrame:
     """The ordered Misra-Gries trace (or final summary) per key, computed in
-    parallel over blocks of ``block_rows`` rows; identical to one sequential
-    pass per key."""
+    parallel over blocks of about ``block_rows`` rows; identical to one
+    sequential pass per key."""
     keys, carry = list(keys), list(carry)
-    capacity = k - 1
     src = df.where(F.col(item).isNotNull()).select(*keys, order, *carry, item)
     if not keys:
         src = src.withColumn(_ONE, F.lit(0))
-        group_keys = [_ONE]
-    else:
-        group_keys = keys
-    src = numbered_blocks(src, group_keys, order, k, block_rows)
-    item_type = _type_of(src, item)
-    key_fields = [f"`{c}` {_type_of(src, c)}" for c in group_keys]
-
-    starts = block_starts(src, item, order, k, group_keys, prefix)
-
-    # Each block learns its segment, and whether that is its key's last one,
-    # from one small row per block; the join spreads a hot key over its
-    # blocks, and no start state travels with the data rows.
-    starts = starts.withColumn("_last_seg", F.max(SEGMENT).over(Window.partitionBy(*group_keys)))
-    block_info = starts.select(*group_keys, BLOCK, SEGMENT, "_last_seg")
-    cond = None
-    rows, info = src.alias("_rows"), block_info.alias("_blocks")
-    for c in [*group_keys, BLOCK]:
-        eq = F.col(f"_rows.{c}").eqNullSafe(F.col(f"_blocks.{c}"))
-        cond = eq if cond is None else cond & eq
-    data = rows.join(info, cond, "inner").select(
-        *[F.col(f"_rows.{c}") for c in [*group_keys, order, *carry, item]],
-        F.col(f"_blocks.{SEGMENT}"),
-        F.col("_blocks._last_seg"),
-    )
-    if final_only:
-        data = data.where(F.col(SEGMENT) == F.col("_last_seg"))
-        starts = starts.where(F.col(SEGMENT) == F.col("_last_seg"))
-    data = data.drop("_last_seg").withColumn("_is_data", F.lit(1))
-    # Each segment's start state enters as leading rows, one per counter
-    # (item, count), sorted before the segment's data. Order and carried
-    # columns hold typed placeholders, never read: a NULL would turn an
-    # integer column into floats on the way to pandas.
-    placeholders = [F.lit(0).cast(_type_of(src, c)).alias(c) for c in [order, *carry]]
-    counters = F.explode(F.arrays_zip(F.col(_START_ITEMS).alias("i"), F.col(_START_COUNTS).alias("c")))
-    heads = (
-        starts.where(F.col(SEGMENT) == F.col(BLOCK))
-        .select(*group_keys, SEGMENT, counters.alias("_h"))
-        .select(
-            *group_keys,
-            SEGMENT,
-            F.col("_h.i").alias(item),
-            F.col("_h.c").alias(_SEED),
-            F.lit(0).alias("_is_data"),
-            *placeholders,
-        )
-    )
-    joined = data.unionByName(heads, allowMissingColumns=True)
+    group_keys = keys or [_ONE]
+    borders = block_borders(src, group_keys, order, k, block_rows)
+    src = numbered_blocks(src, group_keys, order, k, block_rows, borders)
+    starts = block_starts(src, item, order, k, group_keys, prefix, borders)
 
+    # Rows learn their segment from one small row for each block
+    if final_only:
+        starts = starts.withColumn("_last", F.max(SEGMENT).over(Window.partitionBy(*group_keys)))
+    rows = join_group_facts(deal_by_key(src, [*group_keys, BLOCK]), F.broadcast(starts), [*group_keys, BLOCK])
     if final_only:
-        schema = ", ".join([*key_fields, f"`{item}` {item_type}", "count BIGINT"])
-    else:
-        fields = [*key_fields, f"`{order}` {_type_of(src, order)}", *[f"`{c}` {_type_of(src, c)}" for c in carry]]
-        schema = ", ".join([*fields, f"`{item}` {item_type}", "count BIGINT"])
-    out = ordered_scan(
-        joined,
-        [*group_keys, SEGMENT],
-        ["_is_data", order],
-        _summary_scan(group_keys, item, order, carry, capacity, final_only, True),
-        schema,
-    )
-    return out.drop(_ONE) if not keys else out
+        rows = rows.where(F.coalesce(F.col(SEGMENT) == F.col("_last"), F.lit(True)))
+    seeds = F.arrays_zip(F.col(_START_ITEMS).alias(item), F.col(_START_COUNTS).alias(_SEED))
+    itself = F.array(F.struct(item, F.lit(None).cast("bigint").alias(_SEED)))
+    seeded = F.when(F.col(order) == F.col(_FIRST), F.concat(seeds, itself)).otherwise(itself)
+
+    def replay(rows: DataFrame, unit: str, dealt: bool) -> DataFrame:
+        """The scan of each ``unit``, in which a row for each counter of the
+        summary at its start comes before the data."""
+        rows = rows.select(*group_keys, unit, order, *carry, F.inline(seeded))
+        rows = rows.withColumn("_is_data", F.col(_SEED).isNull().cast("int"))
+        emitted = group_keys if final_only else [*group_keys, order, *carry]
+        schema = ", ".join([*[f"`{c}` {_type_of(src, c)}" for c in [*emitted, item]], "count BIGINT"])
+        scan = _summary_scan(group_keys, item, order, carry, k - 1, final_only, True)
+        return ordered_scan(rows, [*group_keys, unit], ["_is_data", order], scan, schema, dealt)
+
+    in_tail = F.coalesce(_IN_TAIL, F.lit(False))
+    out = replay(rows.where(~in_tail), BLOCK, True).union(replay(rows.where(in_tail), SEGMENT, False))
+    return out if keys else out.drop(_ONE)

@@ -58,29 +58,38 @@ def key_runs(batches: Iterator[pd.DataFrame], keys: Sequence[str]) -> Iterator[t
             yield tuple(_none_if_na(col[s]) for col in columns), pdf, s, e
 
 
+def deal_by_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Bring each key's rows into one of ``spark.sql.shuffle.partitions``
+    partitions, or all rows into one without keys.
+
+    A fixed partition count: adaptive execution would coalesce the exchange by
+    bytes, but a scan's cost is per-row Python work, so fewer, larger tasks
+    would only lengthen it. Nor does it split or merge such partitions later,
+    so keys stay together under broadcast joins.
+    """
+    if not keys:
+        return df.repartition(1)
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")), *keys)
+
+
 def ordered_scan(
     df: DataFrame,
     keys: Sequence[str],
     order: str | Sequence[str],
     process: Callable[[Iterator[tuple[tuple, pd.DataFrame, int, int]]], Iterator[pd.DataFrame]],
     schema: str,
+    dealt: bool = False,
 ) -> DataFrame:
     """Run ``process`` over each partition's key runs in ``order``.
 
     Without keys every row goes to a single task, which is inherent to a
     global ordered state machine; keyed scans spread keys over
-    ``spark.sql.shuffle.partitions`` tasks.
+    ``spark.sql.shuffle.partitions`` tasks. Rows that :func:`deal_by_key` has
+    brought together (``dealt``) are not shuffled again.
     """
     keys = list(keys)
     orders = [order] if isinstance(order, str) else list(order)
-    if keys:
-        # A fixed partition count: adaptive execution would coalesce the
-        # exchange by bytes, but the scan's cost is per-row Python work, so
-        # fewer, larger tasks would only lengthen it.
-        parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-        parted = df.repartition(parts, *keys).sortWithinPartitions(*keys, *orders)
-    else:
-        parted = df.repartition(1).sortWithinPartitions(*orders)
+    parted = (df if dealt else deal_by_key(df, keys)).sortWithinPartitions(*keys, *orders)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield from process(key_runs(batches, keys))

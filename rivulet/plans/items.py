@@ -28,6 +28,7 @@ from rivulet.sources.tables import materialize, read_table
 
 TABLE = "item_lines"
 REPLAY_ROWS = 300_000
+MOST_BLOCKS = 1 << 17
 
 
 def item_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -47,9 +48,11 @@ def seq_block_span(spark: SparkSession, tables_dir: str, rows_per_block: int | N
 def replay_rows(spark: SparkSession, tables_dir: str, table: str = TABLE, rows_per_block: int | None = None) -> int | None:
     """Block size for replaying ordered summaries in parallel
     (:mod:`rivulet.operators.replay`), so that no feed has to be one task; None
-    if the table has no more rows than a block, by the counts in its files."""
+    if the table has no more rows than a block, by the counts in its files.
+    Blocks of very long tables are larger, which bounds their number."""
     rows_per_block = rows_per_block or REPLAY_ROWS
-    return rows_per_block if read_table(spark, tables_dir, table).count() > rows_per_block else None
+    rows = read_table(spark, tables_dir, table).count()
+    return max(rows_per_block, rows // MOST_BLOCKS) if rows > rows_per_block else None
 
 
 def feed_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:

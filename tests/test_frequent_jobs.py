@@ -4,6 +4,7 @@ and the n/k error bound (parallel jobs)."""
 
 from collections import Counter, defaultdict
 
+import numpy as np
 import pandas as pd
 import pytest
 
@@ -245,3 +246,45 @@ def test_error_report_shows_every_item_within_bound(spark, scale):
     assert rows and all(r.within_bound for r in rows)
     assert all(r.exact == exact[r.item] for r in rows)
     assert {r.item for r in rows} >= {it for it, t in exact.items() if t > n / 100}
+
+
+def _shuffled_rows(df) -> int:
+    """Rows written by the shuffles of a query that has run."""
+
+    def written(node) -> int:
+        kind = node.getClass().getSimpleName()
+        if kind == "ReusedExchangeExec":
+            return 0
+        if kind == "AdaptiveSparkPlanExec":
+            return written(node.executedPlan())
+        if kind.endswith("QueryStageExec"):
+            return written(node.plan())
+        own = node.metrics().apply("shuffleRecordsWritten").value() if kind == "ShuffleExchangeExec" else 0
+        children = node.children()
+        return own + sum(written(children.apply(i)) for i in range(children.size()))
+
+    return written(df._jdf.queryExecution().executedPlan())
+
+
+@pytest.mark.parametrize("job", [items.frequent_items_per_window, items.frequent_items_trace_by_source])
+def test_ordered_summaries_shuffle_rows_twice(spark, job):
+    """Rows cross the network to drop repeated deliveries, and once more to
+    meet their window, feed or block, in which they are then read in place."""
+    d = tables_dir("sf0.01")
+    found = job(spark, d, replay_rows_per_block=3_000)
+    found.collect()
+    assert _shuffled_rows(found) < 2.5 * len(brute.valid_items(d))
+
+
+def test_blocks_keep_null_keys_and_odd_rows(spark):
+    """A long feed without a name is cut like any other, and short feeds, null
+    items and orders that start below zero change nothing."""
+    from rivulet.operators.frequent import frequent_items_final, frequent_items_trace
+
+    rng = np.random.default_rng(5)
+    feeds = rng.choice(np.array([None, None, "long", "short"], dtype=object), 2_000, p=[0.3, 0.3, 0.38, 0.02])
+    rows = [(f, int(at) - 900, int(x) if x else None) for at, (f, x) in enumerate(zip(feeds, rng.integers(0, 9, 2_000)))]
+    df = spark.createDataFrame(rows, "feed STRING, seq BIGINT, item BIGINT")
+    for job in (frequent_items_trace, frequent_items_final):
+        whole = spark_rows(job(df, "item", "seq", 3, keys=["feed"]))
+        assert spark_rows(job(df, "item", "seq", 3, keys=["feed"], block_rows=200)) == whole
