@@ -189,6 +189,7 @@ def frequent_items_trace(
     keys: Sequence[str] = (),
     carry: Sequence[str] = (),
     block_rows: int | None = None,
+    places: DataFrame | None = None,
 ) -> DataFrame:
     """Update a summary per key on each row, in ``order``, and emit every live
     counter after each update: ``(keys..., order, carry..., item, count)``.
@@ -196,8 +197,9 @@ def frequent_items_trace(
     A row after which no counter is live emits nothing. Rows with a NULL item
     are skipped. ``order`` must be unique within a key. With ``block_rows``
     the keys' rows are replayed in parallel blocks of about that many rows
-    (:mod:`rivulet.operators.replay`), with the same result. A streaming
-    input keeps each key's summary in state across micro-batches.
+    (:mod:`rivulet.operators.replay`), with the same result; ``places`` may
+    name a table with the same ``order`` values that is cheaper to read. A
+    streaming input keeps each key's summary in state across micro-batches.
     """
     keys, carry = list(keys), list(carry)
     if df.isStreaming:
@@ -207,7 +209,7 @@ def frequent_items_trace(
     if block_rows:
         from rivulet.operators.replay import replay_summaries
 
-        return replay_summaries(df, item, order, k, keys, block_rows, carry=carry)
+        return replay_summaries(df, item, order, k, keys, block_rows, carry=carry, places=places)
     src = df.where(F.col(item).isNotNull()).select(*keys, order, *carry, item)
     fields = [f"`{c}` {_type_of(src, c)}" for c in [*keys, order, *carry, item]]
     schema = ", ".join([*fields, "count BIGINT"])
@@ -215,11 +217,17 @@ def frequent_items_trace(
 
 
 def frequent_items_final(
-    df: DataFrame, item: str, order: str, k: int, keys: Sequence[str] = (), block_rows: int | None = None
+    df: DataFrame,
+    item: str,
+    order: str,
+    k: int,
+    keys: Sequence[str] = (),
+    block_rows: int | None = None,
+    places: DataFrame | None = None,
 ) -> DataFrame:
     """The summary of each key after all its rows, in ``order``: one row per
     counter left, ``(keys..., item, count)``. Keys whose summary ends empty
-    give no row. ``block_rows`` replays in parallel blocks as in
+    give no row. ``block_rows`` and ``places`` replay in parallel blocks as in
     :func:`frequent_items_trace`. On a stream, where there is no end, each
     key's whole summary is emitted as a map after every row instead:
     ``(keys..., order, counts)``."""
@@ -231,7 +239,7 @@ def frequent_items_final(
     if block_rows:
         from rivulet.operators.replay import replay_summaries
 
-        return replay_summaries(df, item, order, k, keys, block_rows, final_only=True)
+        return replay_summaries(df, item, order, k, keys, block_rows, final_only=True, places=places)
     src = df.where(F.col(item).isNotNull()).select(*keys, order, item)
     fields = [f"`{c}` {_type_of(src, c)}" for c in [*keys, item]]
     schema = ", ".join([*fields, "count BIGINT"])

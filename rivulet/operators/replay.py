@@ -190,14 +190,17 @@ def block_starts(
     return ordered_scan(specs, keys, BLOCK, _chain(keys, k - 1), ", ".join(schema))
 
 
-def block_borders(src: DataFrame, keys: list[str], order: str, k: int, block_rows: int) -> DataFrame:
+def block_borders(
+    src: DataFrame, keys: list[str], order: str, k: int, block_rows: int, places: DataFrame | None = None
+) -> DataFrame:
     """Where to cut the keys that have more rows than a block: for each, the
     places in ``order`` at which its blocks start, and how many of its rows
     come before each. The first block, before all of them, is not listed.
 
-    Rows are counted in pieces of the order, and blocks are whole pieces."""
+    Rows are counted in pieces of the order, and blocks are whole pieces. How
+    rows lie along the order is seen from ``places``, if given."""
     piece_rows = max(k, block_rows // 4)
-    span = suggest_block_span(src.select(order), order, piece_rows)
+    span = suggest_block_span((src if places is None else places).select(order), order, piece_rows)
     pieces = with_block(src.select(*keys, order), order, span).groupBy(*keys, F.col(BLOCK).alias("_piece"))
     pieces = pieces.agg(F.count("*").alias("_rows"), F.min(order).alias("_first"))
     # The greatest start so far is the piece's own. Taken as a running maximum,
@@ -233,16 +236,18 @@ def replay_summaries(
     carry: Sequence[str] = (),
     final_only: bool = False,
     prefix: int = 512,
+    places: DataFrame | None = None,
 ) -> DataFrame:
     """The ordered Misra-Gries trace (or final summary) per key, computed in
     parallel over blocks of about ``block_rows`` rows; identical to one
-    sequential pass per key."""
+    sequential pass per key. ``places`` is any table that holds the order values
+    of ``df``, such as the files it comes from, and is cheaper to read."""
     keys, carry = list(keys), list(carry)
     src = df.where(F.col(item).isNotNull()).select(*keys, order, *carry, item)
     if not keys:
         src = src.withColumn(_ONE, F.lit(0))
     group_keys = keys or [_ONE]
-    borders = block_borders(src, group_keys, order, k, block_rows)
+    borders = block_borders(src, group_keys, order, k, block_rows, places)
     src = numbered_blocks(src, group_keys, order, k, block_rows, borders)
     starts = block_starts(src, item, order, k, group_keys, prefix, borders)
 

@@ -181,9 +181,10 @@ def frequent_items_trace_by_source(
     spark: SparkSession, tables_dir: str, k: int = 3, replay_rows_per_block: int | None = None
 ) -> DataFrame:
     """Per feed, in ``seq`` order, every live counter after each update."""
-    items = valid_items(item_lines(spark, tables_dir))
+    lines = item_lines(spark, tables_dir)
+    items = valid_items(lines)
     rows = replay_rows(spark, tables_dir, TABLE, replay_rows_per_block)
-    trace = frequent_items_trace(items, "item", "seq", k, keys=["source"], carry=["ts"], block_rows=rows)
+    trace = frequent_items_trace(items, "item", "seq", k, keys=["source"], carry=["ts"], block_rows=rows, places=lines)
     return trace.select("source", "seq", "ts", "item", "count")
 
 
@@ -191,9 +192,10 @@ def frequent_items_trace_dominant_item(
     spark: SparkSession, tables_dir: str, k: int = 3, replay_rows_per_block: int | None = None
 ) -> DataFrame:
     """The same trace over feeds in which one item can hold most rows."""
-    items = valid_items(read_table(spark, tables_dir, "hot_item_lines"))
+    lines = read_table(spark, tables_dir, "hot_item_lines")
+    items = valid_items(lines)
     rows = replay_rows(spark, tables_dir, "hot_item_lines", replay_rows_per_block)
-    trace = frequent_items_trace(items, "item", "seq", k, keys=["source"], carry=["ts"], block_rows=rows)
+    trace = frequent_items_trace(items, "item", "seq", k, keys=["source"], carry=["ts"], block_rows=rows, places=lines)
     return trace.select("source", "seq", "ts", "item", "count")
 
 
@@ -201,9 +203,10 @@ def frequent_items_by_key(
     spark: SparkSession, tables_dir: str, k: int = 3, replay_rows_per_block: int | None = None
 ) -> DataFrame:
     """Each feed's summary after its whole ordered history."""
-    items = valid_items(item_lines(spark, tables_dir), ("seq", "source"))
+    lines = item_lines(spark, tables_dir)
+    items = valid_items(lines, ("seq", "source"))
     rows = replay_rows(spark, tables_dir, TABLE, replay_rows_per_block)
-    final = frequent_items_final(items, "item", "seq", k, keys=["source"], block_rows=rows)
+    final = frequent_items_final(items, "item", "seq", k, keys=["source"], block_rows=rows, places=lines)
     return final.select("source", "item", "count")
 
 
@@ -223,9 +226,10 @@ def frequent_items_per_window(
 ) -> DataFrame:
     """An independent summary for every window, built from empty in ``seq``
     order."""
-    items = with_window(valid_items(item_lines(spark, tables_dir), ("seq", "ts")), "ts", width)
+    lines = item_lines(spark, tables_dir)
+    items = with_window(valid_items(lines, ("seq", "ts")), "ts", width)
     rows = replay_rows(spark, tables_dir, TABLE, replay_rows_per_block)
-    final = frequent_items_final(items, "item", "seq", k, keys=["window_start", "window_end"], block_rows=rows)
+    final = frequent_items_final(items, "item", "seq", k, keys=["window_start", "window_end"], block_rows=rows, places=lines)
     return final.select("window_start", "window_end", "item", "count")
 
 
@@ -245,9 +249,11 @@ def two_feed_summaries(
     replay_rows_per_block: int | None = None,
 ) -> DataFrame:
     """The ordered summary of each of two feeds, ranked by count."""
-    items = valid_items(item_lines(spark, tables_dir), ("seq", "source")).where(F.col("source").isin(*feeds))
+    lines = item_lines(spark, tables_dir)
+    items = valid_items(lines, ("seq", "source")).where(F.col("source").isin(*feeds))
     rows = replay_rows(spark, tables_dir, TABLE, replay_rows_per_block)
-    return rank_summary(frequent_items_final(items, "item", "seq", k, keys=["source"], block_rows=rows), ["source"])
+    final = frequent_items_final(items, "item", "seq", k, keys=["source"], block_rows=rows, places=lines)
+    return rank_summary(final, ["source"])
 
 
 def two_source_summary_merge(
@@ -267,9 +273,10 @@ def windowed_frequent_items(
     summary over the whole stream in ``seq`` order, traced per row; per
     window each item's last count minus the window minimum, as one map.
     Long streams are replayed in parallel blocks."""
-    items = valid_items(item_lines(spark, tables_dir), ("seq", "ts"))
+    lines = item_lines(spark, tables_dir)
+    items = valid_items(lines, ("seq", "ts"))
     rows = replay_rows(spark, tables_dir, TABLE, replay_rows_per_block)
-    trace = frequent_items_trace(items, "item", "seq", k, carry=["ts"], block_rows=rows)
+    trace = frequent_items_trace(items, "item", "seq", k, carry=["ts"], block_rows=rows, places=lines)
     return last_count_maps(trace, "ts", width, "seq").select("window_start", "window_end", "counts")
 
 

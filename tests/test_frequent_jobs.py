@@ -288,3 +288,15 @@ def test_blocks_keep_null_keys_and_odd_rows(spark):
     for job in (frequent_items_trace, frequent_items_final):
         whole = spark_rows(job(df, "item", "seq", 3, keys=["feed"]))
         assert spark_rows(job(df, "item", "seq", 3, keys=["feed"], block_rows=200)) == whole
+
+
+def test_block_borders_come_from_any_table_with_the_order(spark):
+    """Borders may lie where the order of a larger table, with repeats and
+    other rows, puts them: summaries stay the same."""
+    from rivulet.operators.frequent import frequent_items_final, frequent_items_trace
+
+    df = spark.range(2_000).selectExpr("id AS seq", "id % 3 = 0 AS feed", "pmod(hash(id), 7) AS item")
+    places = spark.range(-500, 1_500).selectExpr("id AS seq").union(spark.range(900).selectExpr("7L AS seq"))
+    for job in (frequent_items_trace, frequent_items_final):
+        whole = spark_rows(job(df, "item", "seq", 3, keys=["feed"]))
+        assert spark_rows(job(df, "item", "seq", 3, keys=["feed"], block_rows=200, places=places)) == whole
