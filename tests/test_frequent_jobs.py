@@ -300,3 +300,14 @@ def test_block_borders_come_from_any_table_with_the_order(spark):
     for job in (frequent_items_trace, frequent_items_final):
         whole = spark_rows(job(df, "item", "seq", 3, keys=["feed"]))
         assert spark_rows(job(df, "item", "seq", 3, keys=["feed"], block_rows=200, places=places)) == whole
+
+
+def test_windows_by_source_replay_in_blocks(spark, monkeypatch):
+    """Feeds cut into blocks give the same window maps, and their rows are
+    shuffled twice; only the latest counts of each window follow."""
+    d = tables_dir("sf0.01")
+    whole = spark_rows(items.windowed_frequent_items_by_source(spark, d))
+    monkeypatch.setattr(items, "REPLAY_ROWS", 3_000)
+    found = items.windowed_frequent_items_by_source(spark, d)
+    assert spark_rows(found) == whole
+    assert _shuffled_rows(found) < 4.5 * len(brute.valid_items(d))
